@@ -1,15 +1,44 @@
-"""Strict readers that turn delivered text into typed values.
-
-Each one ignores outer spaces and gives null, never an error, for text that is blank or not in its notation.
-"""
+"""Strict notations for turning delivered text into typed values. Outer spaces never matter."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_ANY_YEAR = "(?!0000)[0-9]{4}"
+# The Gregorian calendar: which days occur in which months of which years.
+_CALENDAR = (
+    {"dd": "0[1-9]|1[0-9]|2[0-8]", "MM": "0[1-9]|1[0-2]", "yyyy": _ANY_YEAR},
+    {"dd": "29|30", "MM": "0[13-9]|1[0-2]", "yyyy": _ANY_YEAR},
+    {"dd": "31", "MM": "0[13578]|1[02]", "yyyy": _ANY_YEAR},
+    {"dd": "29", "MM": "02", "yyyy": f"[0-9][0-9]{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"},
+)
+
+
+@dataclass(frozen=True)
+class ValueType:
+    """What a typed column holds, and how that is read from text.
+
+    ``accepts`` tells valid or blank text from invalid text, and ``convert`` reads text that is known to be
+    accepted. They are separate because a query checks every column but converts only those it uses, which
+    also keeps the generated code small enough for the JVM to compile.
+    """
+
+    name: str
+    sql_type: str
+    convert: Callable[[Column | str], Column]
+    accepts: Callable[[Column | str], Column] | None = None
+    max_length: int | None = None
+
+    def parse(self, text: Column | str) -> Column:
+        """The value of any text: null, never an error, if it is blank or invalid."""
+        return F.when(self.accepts(text), self.convert(text)) if self.accepts else self.convert(text)
+
 
 def blank_to_null(text: Column | str) -> Column:
     """The text without outer spaces (U+0020 only), or null if nothing is left."""
@@ -17,40 +46,65 @@ def blank_to_null(text: Column | str) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def parse_decimal(
-    text: Column | str, precision: int = 10, scale: int = 2, decimal_mark: str = ",", group_mark: str = "."
-) -> Column:
-    """Read ``1234,56`` or ``1.234,56``, rounding half away from zero.
+def _is_blank_or(text: Column | str, notation: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A *+(?:{notation}|) *+\z"))
+
+
+def text_type(max_length: int) -> ValueType:
+    return ValueType("text", "string", blank_to_null, max_length=max_length)
+
+
+def decimal_type(precision: int = 10, scale: int = 2, decimal_mark: str = ",", group_mark: str = ".") -> ValueType:
+    """Amounts such as ``1234,56`` or ``1.234,56``, which must fit the type once rounded half away from zero.
 
     Group marks must stand between thousands, so ``12.5`` is refused rather than read as 125.
     """
-    trimmed = F.trim(text)
-    whole = rf"[0-9]{{1,3}}(?:{re.escape(group_mark)}[0-9]{{3}})++|[0-9]++"
-    notation = rf"\A[+-]?(?:{whole})(?:{re.escape(decimal_mark)}[0-9]++)?\z"
-    plain = F.replace(F.replace(trimmed, F.lit(group_mark)), F.lit(decimal_mark), F.lit("."))
-    return F.when(trimmed.rlike(notation), plain.try_cast(f"decimal({precision},{scale})"))
+    sql_type, whole_digits = f"decimal({precision},{scale})", precision - scale
+    group, point = re.escape(group_mark), re.escape(decimal_mark)
+    number = rf"(?:[0-9]++|[0-9]{{1,3}}(?:{group}[0-9]{{3}})++)(?:{point}[0-9]++)?"
+    too_long = rf"(?:[0-9]{group}?+){{{whole_digits + 1}}}"
+    rounds_too_long = rf"(?:9{group}?+){{{whole_digits}}}{point}9{{{scale}}}[5-9]"
+    notation = rf"[+-]?+(?![0{group}]*+(?:{too_long}|{rounds_too_long})){number}"
+
+    def convert(text: Column | str) -> Column:
+        return F.replace(F.replace(text, F.lit(group_mark)), F.lit(decimal_mark), F.lit(".")).try_cast(sql_type)
+
+    return ValueType("amount", sql_type, convert, lambda text: _is_blank_or(text, notation))
 
 
-def parse_date(text: Column | str, layout: str = "dd/MM/yyyy") -> Column:
-    """Read a real calendar day written with all eight digits, in any order of ``dd``, ``MM`` and ``yyyy``.
+def date_type(layout: str = "dd/MM/yyyy") -> ValueType:
+    """Real calendar days written with all eight digits, in any arrangement of ``dd``, ``MM`` and ``yyyy``.
 
     The digits are rearranged and cast, so neither the session's time zone nor its parser policy matters.
     """
-    trimmed = F.trim(text)
-    digits = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
-    notation = re.sub("|".join(digits), lambda part: digits[part.group()], re.escape(layout))
-    iso = F.concat_ws("-", *(F.substring(trimmed, layout.index(part) + 1, len(part)) for part in digits))
-    return F.when(trimmed.rlike(rf"\A{notation}\z"), iso.try_cast("date"))
+    template = re.sub("dd|MM|yyyy", r"(?:{\g<0>})", re.escape(layout))
+    notation = "|".join(template.format(**days) for days in _CALENDAR)
 
+    def convert(text: Column | str) -> Column:
+        parts = (F.substring(F.ltrim(text), layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+        return F.concat_ws("-", *parts).try_cast("date")
 
-def parse_integer(text: Column | str) -> Column:
-    """Read an optional sign and digits that fit 32 bits."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"\A[+-]?[0-9]++\z"), trimmed.try_cast("int"))
+    return ValueType("date", "date", convert, lambda text: _is_blank_or(text, notation))
+
+
+def integer_type() -> ValueType:
+    """An optional sign and digits that fit 32 bits."""
+
+    def convert(text: Column | str) -> Column:
+        return F.trim(text).try_cast("int")
+
+    def accepts(text: Column | str) -> Column:
+        return _is_blank_or(text, "[+-]?[0-9]++") & (convert(text).isNotNull() | (F.trim(text) == ""))
+
+    return ValueType("integer", "int", convert, accepts)
+
+
+AMOUNT, DATE, INTEGER = decimal_type(), date_type(), integer_type()
+parse_decimal, parse_date, parse_integer = AMOUNT.parse, DATE.parse, INTEGER.parse
 
 
 def at_time_of_day(day: Column, text: Column | str) -> Column:
-    """The zoneless timestamp of ``day`` at a time written exactly as ``HH:mm``."""
+    """The zoneless timestamp of ``day`` at a time written exactly as ``HH:mm``; null for any other text."""
     trimmed = F.trim(text)
     moment = F.concat(day.cast("string"), F.lit(" "), trimmed).try_cast("timestamp_ntz")
     return F.when(trimmed.rlike(r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]\z"), moment)

@@ -13,21 +13,26 @@ every row and says why it fails, which is what a load with a quarantine needs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatica.operators.joins import salted_join
+from viatica.operators.joins import HotKeys, salted_join
 from viatica.operators.rules import broken_row_rules, passes_row_rules, typed_columns, typed_value
 from viatica.spec import TableSpec
 
 ROW_RULES, KEY, FOREIGN_KEY = 1, 2, 3
 
 
+@cache
+def _conversions(spec: TableSpec) -> list[Column]:
+    return [field.type.convert(field.name).alias(field.name) for field in spec.typed_fields]
+
+
 def to_typed(raw: DataFrame, spec: TableSpec, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """The ``keep`` columns, then the table's Silver columns. No rule is applied."""
-    typed = raw.select(*keep, *typed_columns(spec, [field.name for field in spec.typed_fields]))
+    """The ``keep`` columns, then the table's Silver columns, of Raw rows that pass the row rules."""
+    typed = raw.select(*keep, *_conversions(spec))
     return typed.select("*", *(column.compute().alias(column.name) for column in spec.derived))
 
 
@@ -59,8 +64,8 @@ def with_parent(rows: DataFrame, spec: TableSpec, parents: DataFrame, stored: Da
 
     Hot keys are looked for in ``stored``, the table behind ``rows``, where that reads only the key.
     """
-    key_source = stored.select(*typed_columns(spec, spec.foreign_key))
-    return salted_join(rows, parents, spec.foreign_key, key_source=key_source)
+    hot = HotKeys(stored, typed_columns(spec, spec.foreign_key))
+    return salted_join(rows, parents, spec.foreign_key, hot=hot)
 
 
 def judge(
@@ -89,7 +94,7 @@ def judge(
     if spec.parent:
         key = [f"_{name}" for name in spec.foreign_key]
         known = parents.select(*scope, *spec.foreign_key, F.lit(True)).toDF(*scope, *key, "_has_parent")
-        rows = salted_join(rows, known, [*scope, *key], "left", key_source=keyed)
+        rows = salted_join(rows, known, [*scope, *key], "left", HotKeys(keyed, [*scope, *key]))
         failures.append((F.isnull("_has_parent"), FOREIGN_KEY, F.lit("foreign_key")))
 
     return rows.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -18,38 +18,40 @@ SAMPLE_BYTES = 256 * 2**20
 MAX_HOT_KEYS = 1000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Hashes of the keys that would fill over half a shuffle partition, with the pieces each should form."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, SAMPLE_BYTES / max(1, source_bytes(rows)))
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(max(fraction, 1e-6), seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    total = counts.pop(None, 0)
-    pieces = {key: math.ceil(2 * partitions * count / total) for key, count in counts.items()}
-    return {key: count for key, count in pieces.items() if count > 1}
+class HotKeys:
+    """The keys that would fill over half a shuffle partition. They are looked for once, when first needed."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[Column | str]):
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """For the hash of each hot key, the number of pieces to split it into."""
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fraction = min(1.0, SAMPLE_BYTES / max(1, source_bytes(self._rows)))
+        sample = self._rows.select(F.xxhash64(*self._keys).alias("key")).sample(max(fraction, 1e-6), seed=0)
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        total = counts.pop(None, 0)
+        pieces = {key: math.ceil(2 * partitions * count / total) for key, count in counts.items()}
+        return {key: count for key, count in pieces.items() if count > 1}
 
 
 def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    key_source: DataFrame | None = None,
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join on ``keys``, where null equals null, splitting the keys that are hot in ``rows``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The rows of a hot key are dealt into
-    pieces, and its rows in ``other`` are repeated once per piece; no other row is copied. ``key_source`` can
-    name a cheaper frame with the same keys, such as the table before validation, to find hot keys in.
+    pieces, and its rows in ``other`` are repeated once per piece; no other row is copied. Pass ``hot`` to
+    find the keys in a cheaper frame than ``rows``, or to share them among joins.
 
     Nothing is salted if all that ``other`` reads is within the session's broadcast limit.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    small = source_bytes(other) <= broadcast_limit(rows.sparkSession)
-    hot = {} if small else hot_keys(rows if key_source is None else key_source, keys)
-    if hot:
-        pieces = _pieces(keys, hot)
+    hot = hot or HotKeys(rows, keys)
+    if source_bytes(other) > broadcast_limit(rows.sparkSession) and hot.pieces:
+        pieces = _pieces(keys, hot.pieces)
         rows = rows.withColumn("_salt", F.when(pieces > 1, F.pmod(_row_hash(rows), pieces)).otherwise(0))
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys = [*keys, "_salt"]
@@ -60,14 +62,15 @@ def salted_join(
 
 def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
     key = F.xxhash64(*keys)
-    by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    by_key = F.expr(f"map({', '.join(map(str, chain.from_iterable(hot.items())))})")
+    # A set lookup first spares ordinary rows the linear search of a map.
     return F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """Differs between rows, exact copies included, yet is the same when a lost task is run again.
+    """Differs between rows, and between copies read by different tasks, yet is the same when a task is rerun.
 
     A random number would not be, and neither would a floating-point sum, whose last digits depend on order.
     """
     exact_columns = [name for name, sql_type in rows.dtypes if sql_type not in ("double", "float")]
-    return F.hash(F.spark_partition_id(), *exact_columns)
+    return F.hash(F.spark_partition_id(), *(f"`{name}`" for name in exact_columns))

@@ -27,3 +27,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= size)
+
+
+def superseding(rows: DataFrame, stored: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
+    """Each group's last row, unless ``stored``, which has one row per group, holds the same or a later one."""
+    position = F.struct(*order)
+    return (
+        last_per_group(rows, keys, order)
+        .join(stored.select(*keys, position.alias("_stored")), keys, "left")
+        .where(F.isnull("_stored") | (position > F.col("_stored")))
+        .select(*rows.columns)
+    )

@@ -44,16 +44,16 @@ def row_rules(spec: TableSpec) -> tuple[RowRule, ...]:
     """Every ``not_null``, ``length``, ``type`` and ``check`` rule of the table, ordered by label."""
     rules = []
     for field in spec.typed_fields:
-        text, value = F.trim(field.name), typed_value(field)
+        text, limit = F.col(field.name), field.type.max_length
         if field.required:
-            rules.append(RowRule("not_null", field, F.isnull(field.name) | (text == "")))
-        if field.type.max_length:
-            rules.append(RowRule("length", field, F.length(text) > field.type.max_length))
-        else:
-            rules.append(RowRule("type", field, (text != "") & value.isNull()))
+            rules.append(RowRule("not_null", field, text.isNull() | (F.trim(text) == "")))
+        if field.type.accepts:
+            rules.append(RowRule("type", field, ~field.type.accepts(text)))
+        # The first half of each of these two is a quick test that spares nearly every row the second.
+        if limit:
+            rules.append(RowRule("length", field, (F.octet_length(text) > limit) & (F.length(F.trim(text)) > limit)))
         if field.non_negative:
-            # Looking for the sign first spares nearly every row a second parse.
-            rules.append(RowRule("check", field, text.startswith("-") & (value < 0)))
+            rules.append(RowRule("check", field, text.contains("-") & (typed_value(field) < 0)))
     return tuple(sorted(rules, key=lambda rule: rule.label))
 
 
@@ -96,10 +96,3 @@ def key_usage(raw: DataFrame, spec: TableSpec) -> DataFrame:
         .groupBy(*typed_columns(spec, spec.key))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
     )
-
-
-def orphan_keys(raw: DataFrame, spec: TableSpec, raw_parents: DataFrame) -> DataFrame:
-    """The non-null foreign keys that no parent row holds, each with its number of ``orphan_rows``."""
-    keys = list(spec.foreign_key)
-    used = raw.select(*typed_columns(spec, keys)).dropna().groupBy(keys).agg(F.count("*").alias("orphan_rows"))
-    return used.join(raw_parents.select(*typed_columns(spec.parent, keys)).distinct(), keys, "left_anti")

@@ -28,6 +28,7 @@ class TravelData:
         self.spark = spark
         self._warehouse = Warehouse(spark, location)
         self._root = self._warehouse.root
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return self._root.child(f"{name}.parquet")
@@ -36,7 +37,10 @@ class TravelData:
         return name in self._warehouse or (self._root.is_folder() and self._root.exists(f"{name}.parquet"))
 
     def table(self, name: str) -> DataFrame:
-        return self._warehouse.read(name) if name in self._warehouse else self.spark.read.parquet(self.path(name))
+        if name not in self._tables:
+            stored = name in self._warehouse
+            self._tables[name] = self._warehouse.read(name) if stored else self.spark.read.parquet(self.path(name))
+        return self._tables[name]
 
     def archives(self) -> DataFrame:
         """The table of received archives or, without one, the ZIP files at or below the location."""
@@ -72,7 +76,7 @@ class TravelData:
         return {spec.raw_table: self.raw(spec) for spec in TABLES}
 
     def silver_trips(self) -> DataFrame:
-        return self._rows_and_source(TRIPS)[0]
+        return self.keyed_rows(TRIPS)
 
     def trips(self) -> DataFrame:
         """The Silver trips, with their ``agency`` and their ``traveller``, if named."""
@@ -82,25 +86,23 @@ class TravelData:
 
     def details(self, spec: TableSpec, *trip_columns: str) -> DataFrame:
         """The Silver payments, tickets or legs, each with the given columns of its trip."""
-        rows, stored = self._rows_and_source(spec)
-        if self._is_stored(spec) and not trip_columns:
-            return rows
-        return with_parent(rows, spec, self.trips().select("id_viagem", *trip_columns), stored)
+        return self.with_trip(self.keyed_rows(spec), spec, *trip_columns)
 
-    def unlinked_details(self, spec: TableSpec) -> DataFrame:
-        """Like ``details``, but orphans may remain.
+    def keyed_rows(self, spec: TableSpec) -> DataFrame:
+        """The typed rows that pass the table's own rules. Orphans may remain.
 
-        For callers that total the rows per trip and then join the trips, which drops the orphans anyway and
-        never shuffles the rows themselves.
+        A caller that totals them per trip before it meets the trips never shuffles the rows themselves.
         """
-        return self._rows_and_source(spec)[0]
+        if self._is_stored(spec):
+            return self.table(spec.silver_table).select(*spec.silver_types)
+        return valid_rows(self.raw(spec), spec)
 
-    def _is_stored(self, spec: TableSpec) -> bool:
-        return spec.silver_table in self._warehouse and spec.quarantine_table in self._warehouse
+    def with_trip(self, rows: DataFrame, spec: TableSpec, *trip_columns: str) -> DataFrame:
+        """Of rows made from ``keyed_rows(spec)``, those with a Silver trip, with the given columns of it."""
+        if self._is_stored(spec) and not trip_columns:
+            return rows
+        stored = self.table(spec.silver_table) if self._is_stored(spec) else self.raw(spec)
+        return with_parent(rows, spec, self.trips().select("id_viagem", *trip_columns), stored)
 
-    def _rows_and_source(self, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-        if self._is_stored(spec):
-            stored = self.table(spec.silver_table)
-            return stored.select(*spec.silver_types), stored
-        raw = self.raw(spec)
-        return valid_rows(raw, spec), raw
+    def _is_stored(self, spec: TableSpec) -> bool:
+        return self._warehouse.last_write(spec.silver_table) is not None

@@ -51,6 +51,10 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls("jdbc:derby:memory:viatica;create=true")
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     @property
     def is_in_memory(self) -> bool:
         return self.url.startswith("jdbc:derby:memory:")
@@ -108,16 +112,18 @@ def read_table(spark: SparkSession, database: Database, name: str, text_columns:
 
 def raw_definition(spec: TableSpec, database: Database) -> str:
     """Unbounded text columns named by the delivered headers, without constraints."""
-    text = "CLOB" if database.url.startswith("jdbc:derby:") else "TEXT"
+    text = "CLOB" if database.is_derby else "TEXT"
     return ", ".join(f"{_quoted([header])} {text}" for header in spec.headers)
 
 
-def silver_definition(spec: TableSpec) -> str:
+def silver_definition(spec: TableSpec, database: Database) -> str:
     """The Silver columns, with every rule of the table as a constraint that the database enforces."""
+    # Derby measures text in UTF-16 units, of which one character can take two.
+    units = 2 if database.is_derby else 1
 
     def column(field: Field) -> str:
         name, limit = _quoted([field.name]), field.type.max_length
-        sql_type = f"varchar({limit})" if limit else field.type.sql_type
+        sql_type = f"varchar({limit * units})" if limit else field.type.sql_type
         return f"{name} {sql_type}" + " NOT NULL" * field.required + f" CHECK ({name} >= 0)" * field.non_negative
 
     parts = [f"{_quoted([spec.identity])} bigint PRIMARY KEY"] if spec.identity else []

@@ -68,8 +68,15 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
+        if not table.paths:
+            return local_rows(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).parquet(*table.paths)
 
+    def last_write(self, name: str) -> str | None:
+        """A value that changes whenever the table's rows do; None if it has never been written to."""
+        paths = self.tables[name].paths if name in self else ()
+        return paths[-1] if paths else None
+
     def replace(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make ``rows`` the whole table, provided that as many as expected reach storage."""
         path = self._write(name, rows)
@@ -82,12 +89,16 @@ class Warehouse:
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def create_missing(self, schemas: Mapping[str, str | StructType]) -> list[str]:
+    def create_missing(self, schemas: Mapping[str, StructType]) -> list[str]:
         """Create those of the tables that do not exist, empty, and return their names."""
         missing = [name for name in schemas if name not in self]
-        self.replace_all({name: local_rows(self.spark, [], schemas[name]) for name in missing})
+        self.tables |= {name: StoredTable(schemas[name], ()) for name in missing}
         return missing
 
+    def drop(self, name: str) -> None:
+        """Leave the table out of later versions, if it exists."""
+        self.tables.pop(name, None)
+
     def add_column(self, name: str, column: str, sql_type: str) -> None:
         """Give the table a column, unless it has it. Stored rows read it as null and are not rewritten."""
         table = self._table(name)
@@ -107,8 +118,8 @@ class Warehouse:
 
         Only the files that hold a stale key are rewritten. Finding them reads nothing but the key columns.
         """
-        if name not in self:
-            return self.replace(name, rows)
+        if not self.last_write(name):
+            return self.append(name, rows)
         table, stored, keys = self.tables[name], self.read(name), stale_keys.columns
         located = stored.select(*keys, F.col("_metadata.file_name").alias("_file"))
         hits = salted_join(located, stale_keys, keys, "left_semi").select("_file").distinct()

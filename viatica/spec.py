@@ -6,27 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql.types import StructType
 
-from viatica.functions.values import blank_to_null, parse_date, parse_decimal, parse_integer
-
-
-@dataclass(frozen=True)
-class ValueType:
-    """What a Silver column holds, and how that is read from Raw text."""
-
-    name: str
-    sql_type: str
-    parse: Callable[[Column | str], Column]
-    max_length: int | None = None
-
-
-AMOUNT = ValueType("amount", "decimal(10,2)", parse_decimal)
-DATE = ValueType("date", "date", parse_date)
-INTEGER = ValueType("integer", "int", parse_integer)
-
-
-def text(max_length: int) -> ValueType:
-    return ValueType("text", "string", blank_to_null, max_length)
+from viatica.functions.values import ValueType
 
 
 @dataclass(frozen=True)
@@ -97,10 +79,15 @@ class TableSpec:
         return typed | {column.name: column.sql_type for column in self.derived}
 
     @property
-    def silver_schema(self) -> str:
+    def silver_schema(self) -> StructType:
         """The stored Silver table, generated id included."""
         types = ({self.identity: "bigint"} if self.identity else {}) | self.silver_types
-        return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
+        return StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, sql_type in types.items()))
+
+    @property
+    def quarantine_schema(self) -> StructType:
+        columns = [f"{name} string" for name in self.columns]
+        return StructType.fromDDL(", ".join([*columns, "stage int", "reasons string"]))
 
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]

@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viatica.functions.measures import days_spanned, net_amount
-from viatica.spec import AMOUNT, DATE, INTEGER, Derived, Field, TableSpec, text
+from viatica.functions.values import AMOUNT, DATE, INTEGER, text_type
+from viatica.spec import Derived, Field, TableSpec
 
 
 def trip_total() -> Column:
@@ -29,24 +30,24 @@ TRIPS = TableSpec(
     silver_table="silver_viagem",
     quarantine_table="quarantine_viagem",
     fields=(
-        Field("id_viagem", "Identificador do processo de viagem", text(20)),
-        Field("num_proposta", "Número da Proposta (PCDP)", text(20)),
-        Field("situacao", "Situação", text(50)),
-        Field("viagem_urgente", "Viagem Urgente", text(5)),
+        Field("id_viagem", "Identificador do processo de viagem", text_type(20)),
+        Field("num_proposta", "Número da Proposta (PCDP)", text_type(20)),
+        Field("situacao", "Situação", text_type(50)),
+        Field("viagem_urgente", "Viagem Urgente", text_type(5)),
         Field("justificativa_urgencia", "Justificativa Urgência Viagem"),
-        Field("cod_orgao_superior", "Código do órgão superior", text(20)),
-        Field("nome_orgao_superior", "Nome do órgão superior", text(255), required=True),
+        Field("cod_orgao_superior", "Código do órgão superior", text_type(20)),
+        Field("nome_orgao_superior", "Nome do órgão superior", text_type(255), required=True),
         Field("cod_orgao_solicitante", "Código órgão solicitante"),
         Field("nome_orgao_solicitante", "Nome órgão solicitante"),
         Field("cpf_viajante", "CPF viajante"),
-        Field("nome_viajante", "Nome", text(255)),
-        Field("cargo", "Cargo", text(255)),
+        Field("nome_viajante", "Nome", text_type(255)),
+        Field("cargo", "Cargo", text_type(255)),
         Field("funcao", "Função"),
         Field("descricao_funcao", "Descrição Função"),
         Field("data_inicio", "Período - Data de início", DATE),
         Field("data_fim", "Período - Data de fim", DATE),
-        Field("destinos", "Destinos", text(4000)),
-        Field("motivo", "Motivo", text(4000)),
+        Field("destinos", "Destinos", text_type(4000)),
+        Field("motivo", "Motivo", text_type(4000)),
         Field("valor_diarias", "Valor diárias", AMOUNT, non_negative=True),
         Field("valor_passagens", "Valor passagens", AMOUNT),
         Field("valor_devolucao", "Valor devolução", AMOUNT),
@@ -67,15 +68,15 @@ PAYMENTS = TableSpec(
     silver_table="silver_pagamento",
     quarantine_table="quarantine_pagamento",
     fields=(
-        Field("id_viagem", "Identificador do processo de viagem", text(20), required=True),
-        Field("num_proposta", "Número da Proposta (PCDP)", text(20)),
+        Field("id_viagem", "Identificador do processo de viagem", text_type(20), required=True),
+        Field("num_proposta", "Número da Proposta (PCDP)", text_type(20)),
         Field("cod_orgao_superior", "Código do órgão superior"),
         Field("nome_orgao_superior", "Nome do órgão superior"),
         Field("cod_orgao_pagador", "Codigo do órgão pagador"),
-        Field("nome_orgao_pagador", "Nome do órgao pagador", text(255)),
+        Field("nome_orgao_pagador", "Nome do órgao pagador", text_type(255)),
         Field("cod_ug_pagadora", "Código da unidade gestora pagadora"),
-        Field("nome_ug_pagadora", "Nome da unidade gestora pagadora", text(255)),
-        Field("tipo_pagamento", "Tipo de pagamento", text(50), required=True),
+        Field("nome_ug_pagadora", "Nome da unidade gestora pagadora", text_type(255)),
+        Field("tipo_pagamento", "Tipo de pagamento", text_type(50), required=True),
         Field("valor", "Valor", AMOUNT, non_negative=True),
     ),
     control_column="valor",
@@ -90,15 +91,15 @@ TICKETS = TableSpec(
     silver_table="silver_passagem",
     quarantine_table="quarantine_passagem",
     fields=(
-        Field("id_viagem", "Identificador do processo de viagem", text(20), required=True),
+        Field("id_viagem", "Identificador do processo de viagem", text_type(20), required=True),
         Field("num_proposta", "Número da Proposta (PCDP)"),
-        Field("meio_transporte", "Meio de transporte", text(50)),
-        Field("pais_origem_ida", "País - Origem ida", text(60)),
-        Field("uf_origem_ida", "UF - Origem ida", text(40)),
-        Field("cidade_origem_ida", "Cidade - Origem ida", text(80)),
-        Field("pais_destino_ida", "País - Destino ida", text(60)),
-        Field("uf_destino_ida", "UF - Destino ida", text(40)),
-        Field("cidade_destino_ida", "Cidade - Destino ida", text(80)),
+        Field("meio_transporte", "Meio de transporte", text_type(50)),
+        Field("pais_origem_ida", "País - Origem ida", text_type(60)),
+        Field("uf_origem_ida", "UF - Origem ida", text_type(40)),
+        Field("cidade_origem_ida", "Cidade - Origem ida", text_type(80)),
+        Field("pais_destino_ida", "País - Destino ida", text_type(60)),
+        Field("uf_destino_ida", "UF - Destino ida", text_type(40)),
+        Field("cidade_destino_ida", "Cidade - Destino ida", text_type(80)),
         Field("pais_origem_volta", "País - Origem volta"),
         Field("uf_origem_volta", "UF - Origem volta"),
         Field("cidade_origem_volta", "Cidade - Origem volta"),
@@ -122,18 +123,18 @@ LEGS = TableSpec(
     silver_table="silver_trecho",
     quarantine_table="quarantine_trecho",
     fields=(
-        Field("id_viagem", "Identificador do processo de viagem ", text(20), required=True),
+        Field("id_viagem", "Identificador do processo de viagem ", text_type(20), required=True),
         Field("num_proposta", "Número da Proposta (PCDP)"),
         Field("sequencia_trecho", "Sequência Trecho", INTEGER),
         Field("origem_data", "Origem - Data", DATE),
         Field("origem_pais", "Origem - País"),
-        Field("origem_uf", "Origem - UF", text(40)),
-        Field("origem_cidade", "Origem - Cidade", text(80)),
+        Field("origem_uf", "Origem - UF", text_type(40)),
+        Field("origem_cidade", "Origem - Cidade", text_type(80)),
         Field("destino_data", "Destino - Data", DATE),
         Field("destino_pais", "Destino - País"),
-        Field("destino_uf", "Destino - UF", text(40)),
-        Field("destino_cidade", "Destino - Cidade", text(80)),
-        Field("meio_transporte", "Meio de transporte", text(50)),
+        Field("destino_uf", "Destino - UF", text_type(40)),
+        Field("destino_cidade", "Destino - Cidade", text_type(80)),
+        Field("meio_transporte", "Meio de transporte", text_type(50)),
         Field("numero_diarias", "Número Diárias", AMOUNT, non_negative=True),
         Field("missao", "Missao?"),
     ),
@@ -194,3 +195,14 @@ def paid_as(kind: str) -> Column:
 def net_payment() -> Column:
     """A payment's value, negative for a refund."""
     return F.when(F.col("tipo_pagamento") == REFUND, -F.col("valor")).otherwise(F.col("valor"))
+
+
+def ticket_cost() -> Column:
+    """A ticket's fare and fee."""
+    return net_amount(["valor_passagem", "taxa_servico"])
+
+
+def purpose_terms(min_length: int = 4) -> Column:
+    """The different words of a trip's purpose, in lower case. A word is a longest run of Unicode letters."""
+    words = F.array_join(F.regexp_extract_all("motivo", F.lit(rf"\p{{L}}{{{min_length},}}"), 0), " ")
+    return F.array_distinct(F.array_remove(F.split(F.lower(words), " "), ""))
