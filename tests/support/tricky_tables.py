@@ -23,7 +23,10 @@ _ODD_VALUES = {
     ],
     "date": ["31/02/2025", "29/02/2024", "29/02/2100", "1/2/2025", "01/01/0000", "02/01/2025 10:00", "05/03/2025\n"],
     "integer": ["1.0", "2147483647", "2147483648", "-2147483648", "+1", "002", "0", "x"],
-    "text": ["NA", "NULL", "água", "água", " x", "\t", 'a;"b"\r\nc\\', "𝄞" * 5, "￮", "€\x81", "z" * 4001],
+    "text": [
+        *("NA", "NULL", "\t", 'a;"b"\r\nc\\', "z" * 4001),
+        *("\u00e1gua", "a\u0301gua", "\u00a0x", "\U0001d11e" * 5, "\uffee", "€\x81"),
+    ],
 }
 _PLACES = [("Norte", "Alta"), ("Norte", "Baixa"), ("Sul", "Alta"), ("Sul", "Foz"), ("", "Além"), (None, "Ilha")]
 _NAMES = ["ANA LIMO", "ANA LIMA", "Ana Limas", "NA LIMASS", "BENTO REIS", "BENTO RIES", "CAIO", "SIGILOSO"]

@@ -65,7 +65,8 @@ def with_parent(rows: DataFrame, spec: TableSpec, parents: DataFrame, stored: Da
     Hot keys are looked for in ``stored``, the table behind ``rows``, where that reads only the key.
     """
     hot = HotKeys(stored, typed_columns(spec, spec.foreign_key))
-    return salted_join(rows, parents, spec.foreign_key, hot=hot)
+    how = "inner" if len(parents.columns) > len(spec.foreign_key) else "left_semi"
+    return salted_join(rows, parents, spec.foreign_key, how, hot)
 
 
 def judge(

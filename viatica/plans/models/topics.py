@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from decimal import Decimal
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatica.functions.measures import money_sum, ratio
+from viatica.functions.measures import MONEY
 from viatica.jobs import job
 from viatica.plans.dataset import TravelData
 from viatica.runtime import local_rows, materialize
@@ -17,37 +20,68 @@ from viatica.travel import is_urgent, purpose_terms
 _VOCABULARY_SIZE = 10_000
 # A word in more than this share of the purposes is boilerplate.
 _MAX_SHARE = 0.15
+_CLUSTERS_PER_THEME = 4
 _TERMS_PER_LABEL = 6
 
 
-def _vocabulary(purposes: DataFrame) -> list[str]:
+@dataclass(frozen=True)
+class _Theme:
+    """Some trips with the mean of their word vectors."""
+
+    centre: np.ndarray
+    trips: int
+    spend: Decimal
+    urgent: int
+
+    def __add__(self, other: _Theme) -> _Theme:
+        centre = np.average([self.centre, other.centre], axis=0, weights=[self.trips, other.trips])
+        return _Theme(centre, self.trips + other.trips, self.spend + other.spend, self.urgent + other.urgent)
+
+    def label(self, vocabulary: list[str]) -> str:
+        strongest = np.argsort(-self.centre)[:_TERMS_PER_LABEL]
+        return ", ".join(vocabulary[term] for term in strongest if self.centre[term] > 0)
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name) for name in ("trips", "spend", "urgent")]
+
+
+def _vocabulary(purposes: DataFrame, trips: int) -> list[str]:
     """The commonest words that are neither boilerplate nor used just once."""
-    usage = purposes.select(F.explode("terms").alias("term"), "trips").groupBy("term").agg(F.sum("trips").alias("uses"))
-    telling = usage.where(F.col("uses").between(2, purposes.agg(F.sum("trips")).scalar() * _MAX_SHARE))
+    usage = purposes.withColumn("term", F.explode("terms")).groupBy("term").agg(F.sum("trips").alias("uses"))
+    telling = usage.where(F.col("uses").between(2, trips * _MAX_SHARE))
     return [row.term for row in telling.orderBy(F.desc("uses"), "term").take(_VOCABULARY_SIZE)]
 
 
-def _cluster(purposes: DataFrame, themes: int) -> tuple[DataFrame, list[str]]:
-    """The purposes with their ``topic`` from 1, or 0 if they have no telling word, and each topic's label."""
-    vocabulary = _vocabulary(purposes)
-    if not vocabulary:
-        return purposes.withColumn("topic", F.lit(0)), []
+def _clusters(purposes: DataFrame, vocabulary: list[str], count: int) -> list[_Theme]:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts", binary=True)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(purposes))
-    model = KMeans(k=themes, weightCol="trips", seed=0, maxIter=15, tol=0.01).fit(vectors)
-    labels = [
-        ", ".join(vocabulary[term] for term in np.argsort(-centre)[:_TERMS_PER_LABEL] if centre[term] > 0)
-        for centre in model.clusterCenters()
-    ]
-    return model.transform(vectors).withColumn("topic", F.col("prediction") + 1), labels
+    model = KMeans(k=count, weightCol="trips", seed=0, maxIter=10, tol=0.01).fit(vectors)
+    centres, totals = model.clusterCenters(), model.transform(vectors).groupBy("prediction").agg(*_totals())
+    return [_Theme(centres[cluster], *figures) for cluster, *figures in sorted(totals.collect())]
+
+
+def _merged(themes: list[_Theme], count: int) -> list[_Theme]:
+    """Join the two themes whose union adds the least variance (Ward's method) until ``count`` are left."""
+    themes = list(themes)
+    while len(themes) > count:
+        centres, sizes = np.array([theme.centre for theme in themes]), np.array([theme.trips for theme in themes])
+        products = centres @ centres.T
+        distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
+        costs = distances / np.add.outer(1 / sizes, 1 / sizes)
+        np.fill_diagonal(costs, np.inf)
+        first, second = sorted(np.unravel_index(costs.argmin(), costs.shape))
+        themes[first] += themes.pop(second)
+    return themes
 
 
 @job
 def purpose_topics(spark: SparkSession, source: str, themes: int = 12) -> DataFrame:
     """Discover themes in the purposes of trips, and report each one's typical words, trips, spend and urgency.
 
-    Purposes are a sentence long and about one thing, so each goes to a single theme, by k-means over its
-    words. Purposes with the same words are clustered once, weighted by their trips.
+    Purposes are a sentence long and about one thing, so each goes to a single theme, by k-means over its words.
+    K-means alone tends to leave two themes in one cluster. It is therefore asked for several times as many
+    clusters as needed, and the closest are then joined. Topic 1 has the most trips.
     """
     purposes = (
         TravelData(spark, source)
@@ -56,11 +90,13 @@ def purpose_topics(spark: SparkSession, source: str, themes: int = 12) -> DataFr
         .groupBy(F.sort_array(purpose_terms()).alias("terms"))
         .agg(F.count("*").alias("trips"), F.sum("valor_total").alias("spend"), F.count_if(is_urgent()).alias("urgent"))
     )
-    clustered, labels = _cluster(materialize(purposes, "purposes"), themes)
-    totals = clustered.groupBy("topic").agg(
-        F.sum("trips").alias("trips"),
-        money_sum("spend").alias("total_spend"),
-        ratio(F.sum("urgent"), F.sum("trips")).alias("urgent_share"),
+    purposes = materialize(purposes, "purposes")
+    everything = _Theme(np.empty(0), *purposes.agg(*_totals()).first())
+    vocabulary = _vocabulary(purposes, everything.trips or 0)
+    clusters = _clusters(purposes, vocabulary, themes * _CLUSTERS_PER_THEME) if vocabulary else [everything]
+    found = sorted((theme for theme in _merged(clusters, themes) if theme.trips), key=lambda theme: -theme.trips)
+    return local_rows(
+        spark,
+        [(n, t.label(vocabulary), t.trips, t.spend, t.urgent / t.trips) for n, t in enumerate(found, 1)],
+        f"topic int, top_terms string, trips bigint, total_spend {MONEY}, urgent_share double",
     )
-    named = totals.join(local_rows(spark, enumerate(labels, 1), "topic int, top_terms string"), "topic", "left")
-    return named.select("topic", "top_terms", "trips", "total_spend", "urgent_share")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.functions import delimited
@@ -69,25 +69,30 @@ def delivery_diff(spark: SparkSession, source: str, target: str | None = None) -
     deliveries = _sound_deliveries(archives)
     changes = Warehouse(spark, target).publish(CHANGE_SET, _changed_records(archives, deliveries))
 
-    per_table = changes.groupBy("delivery_id", "table_name").agg(
-        F.expr("struct(sum(greatest(copies, 0)) AS added, sum(greatest(-copies, 0)) AS removed) AS change")
-    )
-    per_delivery = per_table.groupBy("delivery_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("table_name", "change"))).alias("changes")
+    copies, directions = F.col("copies"), {"added": 1, "removed": -1}
+    totals = changes.groupBy("delivery_id").agg(
+        *(
+            F.sum(F.when((F.col("table_name") == spec.raw_table) & (copies * sign > 0), F.abs(copies))).alias(
+                f"{spec.entity}_{direction}"
+            )
+            for spec in TABLES
+            for direction, sign in directions.items()
+        )
     )
-    sizes = [F.col(spec.entity).alias(spec.raw_table) for spec in TABLES]
-    change = F.try_element_at("changes", "table_name")
-    return (
-        deliveries.join(per_delivery, "delivery_id", "left")
-        .unpivot(["delivery_id", "sender", "previous_delivery_id", "changes"], sizes, "table_name", "records")
-        .select(
-            "delivery_id",
-            "table_name",
+
+    def comparison(spec: TableSpec) -> Column:
+        added, removed = (or_zero(f"{spec.entity}_{direction}") for direction in directions)
+        return F.struct(
+            F.lit(spec.raw_table).alias("table_name"),
             "sender",
             "previous_delivery_id",
-            or_zero(change.added).alias("added"),
-            or_zero(change.removed).alias("removed"),
-            (F.col("records") - or_zero(change.added)).alias("kept"),
-            (F.isnotnull("previous_delivery_id") & F.isnull("changes")).alias("resend"),
+            added.alias("added"),
+            removed.alias("removed"),
+            (F.col(spec.entity) - added).alias("kept"),
         )
+
+    return deliveries.join(totals.withColumn("changed", F.lit(True)), "delivery_id", "left").select(
+        "delivery_id",
+        F.inline(F.array(*map(comparison, TABLES))),
+        (F.isnotnull("previous_delivery_id") & F.isnull("changed")).alias("resend"),
     )

@@ -47,8 +47,6 @@ class Database:
             return cls(settings.pop("url"), settings)
         if not runs_in_one_process(spark):
             raise DatabaseError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls("jdbc:derby:memory:viatica;create=true")
 
     @property
@@ -165,6 +163,9 @@ def _transaction(spark: SparkSession, database: Database) -> Iterator:
     It is opened the way Spark opens its own, so libraries added with ``--jars`` are found.
     """
     jvm = spark._jvm
+    if database.is_in_memory:
+        # Derby would otherwise leave a log file in the working directory.
+        jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     with _reporting_errors():
         properties = jvm.PythonUtils.toScalaMap(dict(database.properties))
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(database.url, "_", properties)
