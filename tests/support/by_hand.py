@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 import zlib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from tests.support.comparing import read_rows
@@ -120,10 +120,9 @@ def deliveries(source: str) -> list[Delivery]:
     """All archives, judged, in delivery order."""
     judged = []
     for row in sorted(read_rows(source, "zip_deliveries"), key=lambda row: (row["received_at"], row["delivery_id"])):
-        members = unzip(row["payload"])
+        members = unzip(row.pop("payload"))
         delivery = Delivery(members) if isinstance(members, str) else judge_files(members)
-        delivery.delivery_id, delivery.sender, delivery.received_at = row["delivery_id"], row["sender"], row["received_at"]
-        judged.append(delivery)
+        judged.append(replace(delivery, **row))
     return judged
 
 

@@ -10,9 +10,9 @@ import zipfile
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from tests.support.builders import archive, csv_file, land, revision, zipped
+from tests.support.builders import archive, csv_file, land, payment, revision, zipped
 from viatica.spec import TableSpec
-from viatica.travel import LEGS, PAYMENTS, TABLES, TICKETS, TRIPS
+from viatica.travel import LEG_ENDS, LEGS, PAYMENTS, ROUTE, TABLES, TICKETS, TRIPS
 
 _TRIPS = 300
 _ODD_VALUES = {
@@ -79,12 +79,11 @@ class _Inventor(random.Random):
     def payment(self) -> dict:
         kind = self.choice(["DIÁRIAS", "PASSAGEM", "DEVOLUÇÃO", "OUTROS GASTOS", "diárias"])
         proposal = f"{self.randrange(250)}/25"
-        return {"id_viagem": self.trip_id(), "num_proposta": proposal, "tipo_pagamento": kind, "valor": self.amount(900)}
+        return payment(self.trip_id(), self.amount(900), num_proposta=proposal, tipo_pagamento=kind)
 
     def ticket(self) -> dict:
         origin, destination = self.skewed(_PLACES), self.skewed(_PLACES[::-1])
-        places = dict(zip(["uf_origem_ida", "cidade_origem_ida", "uf_destino_ida", "cidade_destino_ida"], origin + destination))
-        return places | {
+        return dict(zip(ROUTE, origin + destination)) | {
             "id_viagem": self.trip_id(),
             "meio_transporte": self.skewed(["Aéreo", "Aéreo", "Fluvial", None]),
             "valor_passagem": self.amount(self.choice([200, 200, 9000])),
@@ -95,7 +94,7 @@ class _Inventor(random.Random):
 
     def leg(self) -> dict:
         origin, destination = self.skewed(_PLACES[:-1]), self.skewed(_PLACES[::-1])
-        return dict(zip(["origem_uf", "origem_cidade", "destino_uf", "destino_cidade"], origin + destination)) | {
+        return dict(zip(LEG_ENDS, origin + destination)) | {
             "id_viagem": self.trip_id(),
             "sequencia_trecho": str(self.randrange(1, self.choice([4, 400]))),
             "origem_data": f"{self.day(9):%d/%m/%Y}",
@@ -132,12 +131,14 @@ class _Inventor(random.Random):
             name = self.choice(list(files))
             content = files.pop(name)
             tail = self.choice([b"\x81", b";" * 30, b'x;"open\n;', b"short;\n \t\n\n", b'" "\n', b'"a"b"c;d"e\n'])
-            changed = self.choice([b"", b"\n \n", b"\xef\xbb\xbf" + content, b"\r\n" + content.rstrip(), *[content + tail] * 6])
+            rewritten = [b"", b"\n \n", b"\xef\xbb\xbf" + content, b"\r\n" + content.rstrip()]
+            changed = self.choice(rewritten + [content + tail] * 6)
             files[self.choice([name] * 8 + [name.lower(), f"dados/{name}"])] = changed
         return list(files.items())
 
     def payload(self, seed: int) -> bytes:
-        extras = [("docs/", b""), ("docs/../nota.txt", b"intact"), ("..x", b""), (TRIPS.file_name, b"intact"), ("../x", b"")]
+        extras = [("docs/", b""), ("docs/../nota.txt", b"intact"), ("..x", b"")]
+        extras += [(TRIPS.file_name, b"intact"), ("../x", b"")]
         members = self.sample(extras, self.choice([0, 0, 1, 2])) + self.files(seed)
         payload = zipped(members, self.choice([zipfile.ZIP_STORED, zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED]))
         return self.choice([b"", payload[:-30], *[payload.replace(b"intact", b"broken")] * 5, *[payload] * 15])

@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.builders import trip, write_tables
 from tests.support.comparing import assert_same_rows, read_rows
@@ -28,12 +29,17 @@ def test_values_arrive_unchanged_under_their_headers(spark, tmp_path, database):
     assert_same_rows(stored, [row.values() for row in read_rows(source, TRIPS.raw_table)])
 
 
-@pytest.mark.parametrize(("bad_payment", "complaint"), [((1, "9", "x", 5), "foreign key"), ((1, "2", "x", -5), "check")])
+@pytest.mark.parametrize(
+    ("bad_payment", "complaint"), [((1, "9", "x", 5), "foreign key"), ((1, "2", "x", -5), "check")]
+)
 def test_an_error_in_the_last_table_leaves_all_earlier_rows(spark, database, bad_payment, complaint):
+    definitions = {spec.silver_table: silver_definition(spec, database) for spec in (TRIPS, PAYMENTS)}
+    payment_schema = "id_pagamento bigint, id_viagem string, tipo_pagamento string, valor int"
+
     def load(trip_id, payment):
         trips = local_rows(spark, [(trip_id, "Agency")], "id_viagem string, nome_orgao_superior string")
-        payments = local_rows(spark, [payment], "id_pagamento bigint, id_viagem string, tipo_pagamento string, valor int")
-        create_missing_tables(spark, database, {s.silver_table: silver_definition(s, database) for s in (TRIPS, PAYMENTS)})
+        payments = local_rows(spark, [payment], payment_schema)
+        create_missing_tables(spark, database, definitions)
         replace_rows(spark, database, {TRIPS.silver_table: trips, PAYMENTS.silver_table: payments})
 
     load("1", (1, "1", "x", 5))
@@ -44,6 +50,20 @@ def test_an_error_in_the_last_table_leaves_all_earlier_rows(spark, database, bad
     assert spark.read.jdbc(database.url, "sys.systables").where("TABLETYPE = 'T'").count() == 2
 
 
+def test_rows_staged_twice_by_a_retried_task_are_loaded_once(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(self, url, table, properties):
+        monkeypatch.undo()
+        write(self, url, table, "append", properties)
+        write(self, url, table, "append", properties)
+
+    create_missing_tables(spark, database, {"numbers": '"id" bigint'})
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    replace_rows(spark, database, {"numbers": spark.range(3)})
+    assert_same_rows(spark.read.jdbc(database.url, "numbers"), spark.range(3))
+
+
 def test_settings_come_from_the_session_and_are_not_printed(spark):
     # The password is made up for the test.
     settings = {"spark.viatica.jdbc.url": "jdbc:derby:memory:absent", "spark.viatica.jdbc.password": "made-up"}

@@ -176,8 +176,8 @@ def test_strict_load_takes_a_delivery_whole_or_not_at_all(spark, source, tmp_pat
         bad = [name for (name,) in silver_rows(raw, "SELECT table_name FROM judged_rows WHERE stage IS NOT NULL")]
         first_bad = next((spec.raw_table for spec in TABLES if spec.raw_table in bad), None)
         total = sum(delivery.counts)
-        expected.append((delivery.delivery_id, delivery.sender, total, len(bad), not bad, 0 if bad else total, first_bad))
-        stored[delivery.sender] = 0 if bad else total
+        stored[delivery.sender] = written = 0 if bad else total
+        expected.append((delivery.delivery_id, delivery.sender, total, len(bad), not bad, written, first_bad))
     assert_same_rows(silver_strict_load(spark, source, str(tmp_path / "target")), expected)
 
     warehouse = Warehouse(spark, str(tmp_path / "target"))

@@ -82,7 +82,8 @@ def test_the_forecast_beats_the_daily_mean_without_seeing_june(spark, medium_dat
     history = Counter(agency for agency, day in started.elements() if date(2025, 1, 1) <= day < date(2025, 6, 1))
     rows = as_tuples(trip_demand_forecast(spark, medium_data, str(tmp_path / "target")))
     june = [date(2025, 6, day) for day in range(1, 31)]
-    assert_same_rows([row[:3] for row in rows], [(agency, day, started[agency, day]) for agency in history for day in june])
+    actuals = [(agency, day, started[agency, day]) for agency in history for day in june]
+    assert_same_rows([row[:3] for row in rows], actuals)
 
     error = sum((forecast - actual) ** 2 for _, _, actual, forecast in rows)
     baseline = sum((history[agency] / 151 - actual) ** 2 for agency, _, actual, _ in rows)
@@ -147,7 +148,8 @@ def test_a_trip_paid_far_beyond_its_declaration_ranks_first(spark, tmp_path):
 
 def test_every_trip_is_ranked_by_its_score(spark, source):
     rows = sorted(trip_anomaly_scores(spark, source).collect())
-    assert_same_rows([row[1:4] for row in rows], silver_rows(source, "SELECT id_viagem, agency, valor_total FROM trips"))
+    trips = silver_rows(source, "SELECT id_viagem, agency, valor_total FROM trips")
+    assert_same_rows([row[1:4] for row in rows], trips)
     assert [row.anomaly_rank for row in rows] == list(range(1, len(rows) + 1))
     scores = [row.anomaly_score for row in rows]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))

@@ -13,9 +13,11 @@ from viatica.plans.networks.places import cheapest_connections, place_rank
 
 
 def test_identities_follow_chains_of_close_spellings(spark, source):
-    select = "SELECT cpf_viajante, nome_viajante FROM judged_trips WHERE cpf_viajante > '' AND nome_viajante <> 'SIGILOSO'"
+    select = """SELECT cpf_viajante, nome_viajante FROM judged_trips
+                WHERE cpf_viajante IS NOT NULL AND nome_viajante <> 'SIGILOSO'"""
     rows = Counter(silver_rows(source, select))
-    links = [(a, b) for a, b in combinations(rows, 2) if a[0] == b[0] and edit_distance(a[1].upper(), b[1].upper()) <= 2]
+    same_number = [(a, b) for a, b in combinations(rows, 2) if a[0] == b[0]]
+    links = [(a, b) for a, b in same_number if edit_distance(a[1].upper(), b[1].upper()) <= 2]
     expected = [
         (*alias, rows[alias], len(person), min(person, key=lambda other: (-rows[other], other))[1])
         for person in components(rows, links)

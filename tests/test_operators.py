@@ -40,7 +40,7 @@ def largest_partition_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, skewed, how):
-    other = local_rows(spark, [(0, "a"), (0, "b"), (None, "null"), (5, "c"), (500, "unused")], "key bigint, name string")
+    other = local_rows(spark, [(0, "a"), (0, "b"), (None, "null"), (5, "c"), (500, "d")], "key bigint, name string")
     plain = skewed.join(other, skewed.key.eqNullSafe(other.key), how).drop(other.key)
     assert_same_rows(salted_join(skewed, other, ["key"], how), plain)
 
@@ -91,8 +91,8 @@ def test_quantiles_match_numpy(skewed):
     for key, amount in as_tuples(rows):
         groups.setdefault(key, []).append(amount)
     expected = [
-        (key, len(values), sorted(values)[(len(values) - 1) * 9 // 10], float(np.quantile(np.array(values, float), 0.9)))
-        for key, values in groups.items()
+        (key, len(group), sorted(group)[(len(group) - 1) * 9 // 10], np.quantile(np.array(group, float), 0.9).item())
+        for key, group in groups.items()
     ]
     assert_same_rows(exact_quantiles(rows, ["key"], "amount", high=0.9).select("key", "size", "high.*"), expected)
 
@@ -105,7 +105,8 @@ def test_overlaps_of_short_and_endless_intervals(spark):
         intervals.append((number % 3 // 2, number, start, start + length))
     rows = local_rows(spark, intervals, "owner int, number int, first date, last date")
     pairs = overlapping_pairs(rows, ["owner"], "first", "last", "number").select("earlier.number", "later.number")
-    expected = [(a[1], b[1]) for a, b in combinations(intervals, 2) if a[0] == b[0] and max(a[2], b[2]) <= min(a[3], b[3])]
+    same_owner = [(a, b) for a, b in combinations(intervals, 2) if a[0] == b[0]]
+    expected = [(a[1], b[1]) for a, b in same_owner if max(a[2], b[2]) <= min(a[3], b[3])]
     assert_same_rows(map(sorted, as_tuples(pairs)), expected)
 
 
@@ -140,7 +141,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 @pytest.mark.parametrize("dead_ends", [{}, {(2, 8): 4, (3, 9): 1}])
 def test_page_rank_with_and_without_dead_ends(spark, dead_ends):
     weights = {(1, 2): 3, (2, 3): 1, (3, 1): 2, (1, 3): 1, (7, 1): 5} | dead_ends
-    edges = local_rows(spark, [(*ends, weight) for ends, weight in weights.items()], "source int, target int, weight bigint")
+    links = [(*ends, weight) for ends, weight in weights.items()]
+    edges = local_rows(spark, links, "source int, target int, weight bigint")
     assert_same_rows(page_rank(edges, iterations=3), page_rank_by_hand(weights, iterations=3))
 
 
@@ -153,8 +155,10 @@ def test_shortest_paths_prefer_price_then_fewer_hops(spark):
 
 def test_itemsets_match_counting_all_subsets(spark):
     chance = random.Random(3)
-    baskets = [(number, chance.sample("abcdefghij", chance.randrange(1, 7)), chance.randrange(1, 3)) for number in range(60)]
+    baskets = [(n, chance.sample("abcdefghij", chance.randrange(1, 7)), chance.randrange(1, 3)) for n in range(60)]
     levels = frequent_itemsets(local_rows(spark, baskets, "basket int, items array<string>, weight int"), 5, max_size=3)
     for size, level in enumerate(levels, 1):
-        support = Counter(subset for _, items, weight in baskets for subset in [*combinations(sorted(items), size)] * weight)
+        support = Counter()
+        for _, items, weight in baskets:
+            support.update(dict.fromkeys(combinations(sorted(items), size), weight))
         assert_same_rows(level, [(list(subset), count) for subset, count in support.items() if count >= 5])

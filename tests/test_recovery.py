@@ -66,7 +66,7 @@ def test_a_restart_keeps_finished_tables_and_notices_lost_archives(spark, tmp_pa
     source = write_tables(tmp_path / "source", zip_deliveries=[archive(1, zipped(snapshot("1", "2")))])
     archives = TravelData(spark, source).archives()
     stopped = Reload.start(Warehouse(spark, target), archives)
-    stopped.write(archives, [TRIPS])
+    stopped.write([TRIPS])
     with pytest.raises(PublishError, match="has not written"):
         stopped.publish()
     with pytest.raises(PublishError, match="0 rows instead of 2"):
@@ -74,7 +74,7 @@ def test_a_restart_keeps_finished_tables_and_notices_lost_archives(spark, tmp_pa
 
     assert [row.row_count for row in ingest_raw(spark, source, target, resume=True).collect()] == [2, 2, 0, 0]
     assert Warehouse(spark, target).tables[TRIPS.raw_table] == stopped.journal.tables[TRIPS.raw_table]
-    assert Reload.unfinished(Warehouse(spark, target)) is None
+    assert Reload.unfinished(Warehouse(spark, target), archives) is None
 
 
 def test_a_stopped_run_resumes_after_its_last_layer(spark, tmp_path, target, monkeypatch):
@@ -85,7 +85,8 @@ def test_a_stopped_run_resumes_after_its_last_layer(spark, tmp_path, target, mon
     stopped = Warehouse(spark, target)
     assert TRIPS.raw_table in stopped and TRIPS.silver_table not in stopped
 
-    assert_same_rows(archives_to_gold(spark, source, target, resume=True), [("Agency", 2, Decimal("200.00"), 6, 2, 0, 0)])
+    resumed = archives_to_gold(spark, source, target, resume=True)
+    assert_same_rows(resumed, [("Agency", 2, Decimal("200.00"), 6, 2, 0, 0)])
     assert Warehouse(spark, target).tables[TRIPS.raw_table] == stopped.tables[TRIPS.raw_table]
 
 
@@ -155,7 +156,9 @@ def test_a_replay_releases_held_rows_once(spark, tmp_path, target):
         (stream_cancellation_alerts, False),
     ],
 )
-def test_a_stream_stopped_in_its_second_batch_resumes_exactly(spark, tricky_data, target, monkeypatch, job, after_commit):
+def test_a_stream_stopped_in_its_second_batch_resumes_exactly(
+    spark, tricky_data, target, monkeypatch, job, after_commit
+):
     commit = Warehouse.commit
 
     def failing(self, **progress):
@@ -172,7 +175,8 @@ def test_a_stream_stopped_in_its_second_batch_resumes_exactly(spark, tricky_data
 
 def test_a_ticket_that_lands_in_a_later_run_joins_two_sessions(spark, tmp_path, target):
     def tickets(*times):
-        return [{"id_viagem": "1", "data_emissao": "01/02/2025", "hora_emissao": t, "valor_passagem": "5"} for t in times]
+        ticket = {"id_viagem": "1", "data_emissao": "01/02/2025", "valor_passagem": "5"}
+        return [ticket | {"hora_emissao": time} for time in times]
 
     land(tmp_path, "raw_passagem", tickets("10:00", "11:00"))
     assert stream_booking_sessions(spark, str(tmp_path), target).count() == 2

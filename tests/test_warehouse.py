@@ -1,5 +1,6 @@
 """Commits, merges and scratch space."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from tests.support.comparing import assert_same_rows
 from viatica import runtime
 from viatica.errors import ConcurrentCommit, MissingTable, PublishError
+from viatica.plans.maintenance import compact_tables, run_sql
 from viatica.runtime import local_rows, materialize, scratch_path, scratch_scope
 from viatica.sinks.warehouse import Warehouse
 
@@ -62,18 +64,27 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, warehouse):
     warehouse.append("t", local_rows(spark, [(3, "old"), (3, "old"), (None, "old"), (4, "kept")], schema).coalesce(1))
     touched = set(warehouse.read("t").inputFiles()) - set(untouched)
 
-    warehouse.merge("t", local_rows(spark, [(3,), (None,)], "key int"), local_rows(spark, [(3, "new"), (5, "new")], schema))
+    stale_keys = local_rows(spark, [(3,), (None,)], "key int")
+    warehouse.merge("t", stale_keys, local_rows(spark, [(3, "new"), (5, "new")], schema))
     warehouse.commit()
     merged = warehouse.published().read("t")
     assert_same_rows(merged, [(1, "untouched"), (2, "untouched"), (3, "new"), (4, "kept"), (5, "new")])
     assert set(untouched) <= set(merged.inputFiles()) and touched.isdisjoint(merged.inputFiles())
 
 
-def test_tables_can_be_queried_by_name(spark, warehouse):
-    warehouse.publish("numbers", spark.range(4))
+def test_a_copy_of_the_folder_is_a_warehouse_of_its_own(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "original")).publish("numbers", spark.range(4))
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "original", tmp_path / "copy"))).read("numbers")
+    assert copy.count() == 4 and all("/copy/" in file for file in copy.inputFiles())
+
+
+def test_compaction_joins_small_files_and_keeps_every_row(spark, warehouse):
+    for _ in range(3):
+        warehouse.append("numbers", spark.range(4))
     warehouse.add_column("numbers", "note", "string")
-    warehouse.create_views()
-    assert tuple(spark.sql("SELECT sum(id), count(note) FROM numbers").first()) == (6, 0)
+    warehouse.commit()
+    assert [row[:3] for row in compact_tables(spark, warehouse.root.uri).collect()] == [(2, "numbers", 1)]
+    assert_same_rows(run_sql(spark, warehouse.root.uri, "SELECT sum(id), count(note) FROM numbers"), [(18, 0)])
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):

@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The files that ``rows`` reads, spelled as Hadoop paths rather than as the URLs that Spark reports."""
+    return [unquote(url).replace(":///", ":/", 1) for url in rows.inputFiles()]
 
 
 class Folder:
@@ -19,6 +26,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def relative(self, uri: str) -> str:
+        """The name, as ``child`` takes it, of something below this folder."""
+        return str(PurePosixPath(uri).relative_to(self.uri))
+
     def _path(self, name: str):
         return self._new_path(self.child(name))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 # Repetition is possessive throughout, so matching takes linear time and constant stack on text of any length.
 _FIELD = r'(?>(?:"[^"]*"?)*+[^;\r\n]*)'
 _CLOSED_FIELD = r'(?>(?:"[^"]*")*+(?!")[^;\r\n]*)'
-RECORD = rf"(?<![^\r\n])(?=[ \t]*+[^\r\n]){_FIELD}(?:;{_FIELD})*+"
+# From the start of a line that is not blank: plain text, quoting at the start of a field, or a stray quote.
+RECORD = r'(?<![^\r\n])(?=[ \t]*+[^\r\n])(?:[^"\r\n]+|(?<![^;\r\n])(?:"[^"]*"?)++|")++'
 
 # Stands for the separators while quotes are removed. No cp1252 byte decodes to it.
 _SEPARATOR_MARK = "\x81"

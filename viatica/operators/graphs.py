@@ -83,7 +83,8 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
         while (root != root[root]).any():
             root = root[root]
     chosen = by_priority[root]
-    return pa.record_batch({"node": nodes.take(by_priority), "component": nodes.take(chosen), "priority": priority[chosen]})
+    columns = {"node": nodes.take(by_priority), "component": nodes.take(chosen), "priority": priority[chosen]}
+    return pa.record_batch(columns)
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -104,10 +105,12 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return rows.withColumn("node", F.explode(with_mirror))
 
     outflow = nodes.select("node", "weight_out")
-    along_edges = salted_join(edges, outflow.toDF("source", "total"), ["source"]).select(
-        "source", F.col("target").alias("node"), (damping * F.col("weight") / F.col("total")).alias("share"), F.lit(0.0).alias("base")
+    along_edges = salted_join(edges, outflow.toDF("source", "total"), ["source"]).selectExpr(
+        "source", "target AS node", f"{damping}D * weight / total AS share", "0D AS base"
+    )
+    to_everyone = outflow.withColumns(
+        {"share": F.lit(damping * equal_share), "base": F.lit((1 - damping) * equal_share)}
     )
-    to_everyone = outflow.withColumns({"share": F.lit(damping * equal_share), "base": F.lit((1 - damping) * equal_share)})
     flows = salted_join(along_edges, outflow, ["node"]).unionByName(to_everyone, allowMissingColumns=True)
     # This empty flow keeps the extra node, whose flows also carry the base score, in a graph without dead ends.
     keep_alive = edges.sparkSession.range(1).selectExpr("0D AS share", "0D AS base", "0D AS score")

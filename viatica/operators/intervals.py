@@ -49,9 +49,8 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], start: str, end: str
 
     interval, width = F.struct(*(name for name in rows.columns if name not in keys)), F.col("_width")
     own_width = F.when(F.datediff(end, start) < _COARSE_CELL, _FINE_CELL).otherwise(_COARSE_CELL)
-    covering = rows.withColumn("_width", own_width).select(
-        *keys, width, F.explode(F.sequence(cell(start, width), cell(end, width))).alias("_cell"), interval.alias("earlier")
-    )
+    covered_cells = F.explode(F.sequence(cell(start, width), cell(end, width))).alias("_cell")
+    covering = rows.withColumn("_width", own_width).select(*keys, width, covered_cells, interval.alias("earlier"))
     starting = rows.withColumn("_width", F.explode(F.lit([_FINE_CELL, _COARSE_CELL]))).select(
         *keys, width, cell(start, width).alias("_cell"), interval.alias("later")
     )
@@ -72,12 +71,17 @@ def daily_totals(rows: DataFrame, keys: Sequence[str], start: str, end: str, per
     """
 
     def change(day: Column, sign: int) -> Column:
-        return F.struct(day.alias("since"), F.lit(sign).alias("sign"), (per_day if sign > 0 else -per_day).alias("amount"))
+        amount = per_day if sign > 0 else -per_day
+        return F.struct(day.alias("since"), F.lit(sign).alias("sign"), amount.alias("amount"))
 
     changes = (
         rows.select(*keys, F.inline(F.array(change(F.col(start), 1), change(F.date_add(end, 1), -1))))
         .groupBy(*keys, "since")
-        .agg(F.expr("count_if(sign > 0) AS opened"), F.expr("count_if(sign < 0) AS closed"), F.sum("amount").alias("amount"))
+        .agg(
+            F.expr("count_if(sign > 0) AS opened"),
+            F.expr("count_if(sign < 0) AS closed"),
+            F.sum("amount").alias("amount"),
+        )
     )
     in_order = Window.partitionBy(*keys).orderBy("since")
     stretches = changes.select(
@@ -93,6 +97,11 @@ def daily_totals(rows: DataFrame, keys: Sequence[str], start: str, end: str, per
         stretches.withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", "since"))))
         .withColumn("day", F.date_add("since", "offset"))
         .selectExpr(
-            *keys, "day", "open", "if(day = since, opened, 0) AS starting", "if(day = until, closing, 0) AS ending", "total"
+            *keys,
+            "day",
+            "open",
+            "if(day = since, opened, 0) AS starting",
+            "if(day = until, closing, 0) AS ending",
+            "total",
         )
     )

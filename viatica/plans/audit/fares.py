@@ -44,7 +44,11 @@ def fare_trailing_benchmark(spark: SparkSession, source: str, days: int = 30) ->
     route_day = [*ROUTE, "data_emissao"]
     benchmarks = (
         tickets.groupBy(*route_day)
-        .agg(F.count("*").alias("sold"), F.min("valor_passagem").alias("lowest"), F.sum("valor_passagem").alias("total"))
+        .agg(
+            F.count("*").alias("sold"),
+            F.min("valor_passagem").alias("lowest"),
+            F.sum("valor_passagem").alias("total"),
+        )
         .select(
             *route_day,
             or_zero(F.sum("sold").over(before)).alias("earlier_tickets"),

@@ -65,9 +65,10 @@ def itinerary_breaks(spark: SparkSession, source: str) -> DataFrame:
         .select("id_viagem", "origem_data", "origem_uf", "origem_cidade", *arrival)
     )
     both_places = "origem_cidade IS NOT NULL AND before.destino_cidade IS NOT NULL"
+    same_place = "origem_cidade = before.destino_cidade AND origem_uf <=> before.destino_uf"
     problems = {
         "sequence_gap": "sequencia_trecho != coalesce(before.sequencia_trecho, 0) + 1L",
-        "place_jump": f"{both_places} AND NOT (origem_cidade = before.destino_cidade AND origem_uf <=> before.destino_uf)",
+        "place_jump": f"{both_places} AND NOT ({same_place})",
         "time_reversal": "origem_data < before.destino_data",
         "ends_before_start": "destino_data < origem_data",
     }

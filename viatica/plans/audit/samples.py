@@ -14,7 +14,9 @@ _SHOWN = ["id_viagem", "agency", "valor_total"]
 
 
 @job
-def monetary_unit_sample(spark: SparkSession, source: str, first_point: int = 25_000, interval: int = 50_000) -> DataFrame:
+def monetary_unit_sample(
+    spark: SparkSession, source: str, first_point: int = 25_000, interval: int = 50_000
+) -> DataFrame:
     """Draw trips with a chance that grows with their cost.
 
     Costs are laid end to end in order of trip id, and a trip is drawn once for each sampling point within it.

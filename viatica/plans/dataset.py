@@ -30,6 +30,10 @@ class TravelData:
         self._root = self._warehouse.root
         self._tables: dict[str, DataFrame] = {}
 
+    @classmethod
+    def published_in(cls, warehouse: Warehouse) -> TravelData:
+        return cls(warehouse.spark, warehouse.root.uri)
+
     def path(self, name: str) -> str:
         return self._root.child(f"{name}.parquet")
 

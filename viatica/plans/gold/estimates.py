@@ -47,7 +47,10 @@ def approx_payment_quantiles(spark: SparkSession, source: str) -> DataFrame:
         .details(PAYMENTS, "agency")
         .where(F.isnotnull("valor"))
         .groupBy("agency", "tipo_pagamento")
-        .agg(F.count("*").alias("payments"), F.percentile_approx("valor", shares, _QUANTILE_ACCURACY).alias("estimates"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.percentile_approx("valor", shares, _QUANTILE_ACCURACY).alias("estimates"),
+        )
         .select("*", F.posexplode(F.lit(_PERCENTILES)).alias("index", "percentile"))
         .select("agency", "tipo_pagamento", "percentile", "payments", F.get("estimates", "index").alias("estimate"))
     )
@@ -61,12 +64,19 @@ def approx_heavy_connections(spark: SparkSession, source: str) -> DataFrame:
     """
     legs = TravelData(spark, source).details(LEGS).dropna(subset=["origem_cidade", "destino_cidade"]).select(*LEG_ENDS)
     # Sketches are merged in two steps, so the last task receives a bounded number however many tasks read.
+    merge_group = F.spark_partition_id() % _MERGE_GROUPS
     return (
-        legs.select((F.spark_partition_id() % _MERGE_GROUPS).alias("group"), F.to_json(F.struct("*")).alias("connection"))
+        legs.select(merge_group.alias("group"), F.to_json(F.struct("*")).alias("connection"))
         .groupBy("group")
-        .agg(F.count("*").alias("legs"), F.expr(f"approx_top_k_accumulate(connection, {_TRACKED_CONNECTIONS}) AS sketch"))
-        .agg(F.sum("legs").alias("total_legs"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CONNECTIONS}) AS sketch"))
-        .where("total_legs > 0")
+        .agg(
+            F.count("*").alias("legs"),
+            F.expr(f"approx_top_k_accumulate(connection, {_TRACKED_CONNECTIONS}) AS sketch"),
+        )
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("legs").alias("total_legs"),
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CONNECTIONS}) AS sketch"),
+        )
         .selectExpr("total_legs", f"inline(approx_top_k_estimate(sketch, {_TRACKED_CONNECTIONS}))")
         .where(F.col("count") >= _HEAVY_SHARE * F.col("total_legs"))
         .withColumn("ends", F.from_json("item", legs.schema))

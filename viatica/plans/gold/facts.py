@@ -72,17 +72,14 @@ def archives_to_gold(spark: SparkSession, source: str, target: str | None = None
     Each layer reads what the one before has published, and its commit records that it finished. With
     ``resume``, a stopped run goes on after its last finished layer.
     """
-    warehouse = Warehouse(spark, target)
-
-    def published() -> TravelData:
-        return TravelData(spark, warehouse.root.uri)
-
-    if not resume or "finished_layer" not in warehouse.properties or Reload.unfinished(warehouse):
-        reload_raw(warehouse, TravelData(spark, source).archives(), allow_empty=not target, resume=resume)
+    warehouse, archives = Warehouse(spark, target), TravelData(spark, source).archives()
+    if not resume or "finished_layer" not in warehouse.properties or Reload.unfinished(warehouse, archives):
+        reload_raw(warehouse, archives, resume=resume)
     if warehouse.properties["finished_layer"] == "raw":
-        build_silver(published(), warehouse)
+        build_silver(TravelData.published_in(warehouse), warehouse)
     if warehouse.properties["finished_layer"] == "silver":
         details = [F.sum(spec.entity).alias(spec.entity) for spec in DETAILS]
-        warehouse.replace(AGENCY_SUMMARY, trip_facts(published()).groupBy("agency").agg(*trip_totals(), *details))
+        facts = trip_facts(TravelData.published_in(warehouse))
+        warehouse.replace(AGENCY_SUMMARY, facts.groupBy("agency").agg(*trip_totals(), *details))
         warehouse.commit(finished_layer="gold")
     return warehouse.read(AGENCY_SUMMARY)

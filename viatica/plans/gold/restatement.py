@@ -30,7 +30,9 @@ def spend_as_of(spark: SparkSession, source: str) -> DataFrame:
     data = TravelData(spark, source)
     received = month_of("received_at")
     values = ["id_viagem", F.col("nome_orgao_superior").alias("agency"), "valor_total"]
-    revisions = usable_revisions(data.revisions()).select(*values, *REVISION_ORDER, "withdrawn", received.alias("known_from"))
+    revisions = usable_revisions(data.revisions()).select(
+        *values, *REVISION_ORDER, "withdrawn", received.alias("known_from")
+    )
     # Reduced to a revision per month, a trip has few rows in the windows below, however often it is revised.
     monthly = last_per_group(revisions, ["id_viagem", "known_from"], REVISION_ORDER)
     versions = monthly.unionByName(data.silver_trips().select(*values), allowMissingColumns=True)
@@ -49,7 +51,11 @@ def spend_as_of(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("as_of_month", F.explode("months"))
         .where("(as_of_month < known_from OR as_of_month >= known_until) IS NOT TRUE")
         .groupBy("as_of_month", "agency")
-        .agg(F.sum("trips").alias("trips"), F.sum("revised").alias("revised_trips"), money_sum("spend").alias("total_spend"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("revised").alias("revised_trips"),
+            money_sum("spend").alias("total_spend"),
+        )
     )
 
 

@@ -50,7 +50,9 @@ def _fare_factors() -> dict[str, Column]:
 
 
 @job
-def fare_model(spark: SparkSession, source: str, target: str | None = None, train_before: str = "2025-05-01") -> DataFrame:
+def fare_model(
+    spark: SparkSession, source: str, target: str | None = None, train_before: str = "2025-05-01"
+) -> DataFrame:
     """Learn fares from the tickets issued before a day, and price the later ones.
 
     A ridge regression explains the logarithm of the fare by mode, reach, booking lead and route. A rare or

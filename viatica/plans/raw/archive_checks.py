@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from viatica.jobs import job
 from viatica.plans.dataset import TravelData
+from viatica.plans.raw.layer import archive_verdicts
 from viatica.runtime import materialize
 from viatica.sinks.warehouse import Warehouse
-from viatica.sources.archives import archive_entries, unpack_archives
-from viatica.sources.deliveries import current_deliveries, file_names, judge_archives
+from viatica.sources.archives import archive_blocks, archive_entries, unpack_archives
+from viatica.sources.deliveries import current_deliveries, file_names
 from viatica.travel import TABLES
 
 UNPACKED_FILES = "unpacked_files"
@@ -53,7 +54,8 @@ def zip_expand(spark: SparkSession, source: str, target: str | None = None) -> D
 @job
 def delivery_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Give each archive its verdict, ``ok`` or the first check it fails, and mark the current deliveries."""
-    verdicts = materialize(judge_archives(TravelData(spark, source).archives(), TABLES), "verdicts")
+    blocks = archive_blocks(TravelData(spark, source).archives(), file_names(TABLES))
+    verdicts = materialize(archive_verdicts(blocks), "verdicts")
     current = current_deliveries(verdicts).select("delivery_id", F.lit(True).alias("is_current"))
     return verdicts.join(current, "delivery_id", "left").select(
         "delivery_id", "sender", "verdict", "file_name", F.isnotnull("is_current").alias("is_current")

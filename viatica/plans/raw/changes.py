@@ -10,26 +10,20 @@ from viatica.functions.measures import or_zero
 from viatica.jobs import job
 from viatica.operators.windows import next_row, over_groups, previous_row
 from viatica.plans.dataset import TravelData
+from viatica.plans.raw.layer import archive_verdicts, stage_archives
 from viatica.runtime import materialize
 from viatica.sinks.warehouse import Warehouse
-from viatica.sources.archives import archive_blocks
-from viatica.sources.blocks import stage_blocks
-from viatica.sources.deliveries import (
-    DELIVERY_ORDER,
-    data_records,
-    file_names,
-    is_sound,
-    judge_archives,
-    per_file,
-)
+from viatica.sources.blocks import blocks_of
+from viatica.sources.deliveries import DELIVERY_ORDER, data_records, is_sound, per_file
+from viatica.spec import TableSpec
 from viatica.travel import TABLES
 
 CHANGE_SET = "delivery_changes"
 
 
-def _sound_deliveries(archives: DataFrame) -> DataFrame:
+def _sound_deliveries(blocks: DataFrame) -> DataFrame:
     """The sound deliveries, each with its record counts and the sender's sound ones before and after it."""
-    sound = materialize(judge_archives(archives, TABLES).where(is_sound()), "verdicts")
+    sound = materialize(archive_verdicts(blocks).where(is_sound()), "verdicts")
     linked = over_groups(
         sound, ["sender"], DELIVERY_ORDER, before=previous_row("delivery_id"), after=next_row("delivery_id")
     )
@@ -37,15 +31,15 @@ def _sound_deliveries(archives: DataFrame) -> DataFrame:
     return materialize(linked.selectExpr(*sound.columns, *neighbours), "deliveries")
 
 
-def _changed_records(archives: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _changed_records(blocks: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery, each record whose number of ``copies`` has changed, and by how much.
 
     A record counts +1 for its own delivery and -1 for the next, so one aggregation stands in for a self-join.
     It is keyed by the record, which spreads even one huge delivery over all tasks.
     """
     ids = ["delivery_id", "next_delivery_id"]
-    blocks = archive_blocks(archives.join(deliveries.select(*ids), "delivery_id"), ids, file_names(TABLES))
-    records = data_records(stage_blocks(blocks.where(F.isnotnull("text"))), [*ids, "file_name"])
+    owners = deliveries.select(*ids, F.greatest(*(spec.entity for spec in TABLES)).alias("last_record"))
+    records = data_records(blocks_of(blocks, owners, "delivery_id"), [*ids, "file_name"])
     values = delimited.padded(F.col("fields"), per_file(TABLES, lambda spec: len(spec.fields)))
     return (
         records.withColumn("fields", delimited.fields(F.col("record")))
@@ -65,9 +59,9 @@ def delivery_diff(spark: SparkSession, source: str, target: str | None = None) -
     Records are compared by their decoded values, and repeats count. The records themselves are stored in
     ``delivery_changes``, with positive ``copies`` if added and negative if removed.
     """
-    archives = TravelData(spark, source).archives()
-    deliveries = _sound_deliveries(archives)
-    changes = Warehouse(spark, target).publish(CHANGE_SET, _changed_records(archives, deliveries))
+    blocks = stage_archives(TravelData(spark, source).archives())
+    deliveries = _sound_deliveries(blocks)
+    changes = Warehouse(spark, target).publish(CHANGE_SET, _changed_records(blocks, deliveries))
 
     copies, directions = F.col("copies"), {"added": 1, "removed": -1}
     totals = changes.groupBy("delivery_id").agg(

@@ -9,10 +9,9 @@ from viatica.functions import cp1252, delimited
 from viatica.jobs import job
 from viatica.plans.dataset import TravelData
 from viatica.runtime import spread
-from viatica.sources.blocks import file_blocks, stage_blocks
+from viatica.sources.blocks import blocks_of, file_blocks, stage_blocks
 from viatica.sources.deliveries import block_fault, data_records, file_names, per_file
 from viatica.sources.files import file_size
-from viatica.operators.joins import salted_join
 from viatica.sources.verdicts import BAD_ENCODING, MALFORMED
 from viatica.travel import TABLES
 
@@ -25,9 +24,12 @@ def _required_blocks(spark: SparkSession, source: str) -> DataFrame:
 
 def _records_of_files(blocks: DataFrame, disqualifies: Column) -> DataFrame:
     """The data records of the files in which no block has a ``fault`` that disqualifies them."""
-    checked = stage_blocks(blocks.withColumn("fault", block_fault(TABLES)))
-    refused = checked.where(disqualifies).select("file_id").distinct()
-    records = data_records(salted_join(checked, refused, ["file_id"], "left_anti"), ["file_id", "file_name"])
+    checked = stage_blocks(blocks).withColumn("fault", block_fault(TABLES))
+    files = checked.groupBy("file_id").agg(
+        F.max("first_record").alias("last_record"), F.count_if(disqualifies).alias("faults")
+    )
+    qualified = files.where("faults = 0").drop("faults")
+    records = data_records(blocks_of(checked, qualified, "file_id"), ["file_id", "file_name"])
     return records.withColumns(
         {
             "table_name": per_file(TABLES, lambda spec: spec.raw_table),

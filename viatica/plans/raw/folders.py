@@ -11,10 +11,10 @@ from viatica.jobs import job
 from viatica.operators.profiling import row_counts
 from viatica.operators.relational import union_all
 from viatica.plans.dataset import TravelData
-from viatica.plans.raw.layer import LINEAGE, raw_schema, tables_from_blocks
+from viatica.plans.raw.layer import LINEAGE, raw_rows, raw_schema
 from viatica.runtime import concurrently, materialize
 from viatica.sinks.warehouse import Warehouse
-from viatica.sources.blocks import file_blocks
+from viatica.sources.blocks import file_blocks, stage_blocks
 from viatica.sources.deliveries import file_names, is_sound, judge_deliveries
 from viatica.travel import TABLES, TRIPS
 
@@ -26,19 +26,14 @@ def read_folders(files: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
 
     A folder's id serves as the delivery id of its rows. It has no sender.
     """
-    required = file_names(TABLES)
-    blocks = file_blocks(files, ["folder_id"], required)
-    verdicts = materialize(judge_deliveries(blocks, ["folder_id"], TABLES), "verdicts")
-    counts = [F.col(spec.entity).alias(spec.raw_table) for spec in TABLES]
-    report = verdicts.unpivot(["folder_id", "verdict"], counts, "table_name", "row_count")
+    files = files.withColumns({"sender": F.lit(None).cast("string"), "delivery_id": F.col("folder_id")})
+    blocks = stage_blocks(file_blocks(files, LINEAGE, file_names(TABLES)))
+    verdicts = materialize(judge_deliveries(blocks, ["delivery_id"], TABLES), "verdicts")
+    tables = {spec.raw_table: raw_rows(blocks, verdicts.where(is_sound()), spec) for spec in TABLES}
 
-    sound_files = (
-        files.where(F.col("file_name").isin(required))
-        .join(verdicts.where(is_sound()).select("folder_id"), "folder_id", "left_semi")
-        .withColumns({"sender": F.lit(None).cast("string"), "delivery_id": F.col("folder_id")})
-    )
-    tables = tables_from_blocks(file_blocks(sound_files, LINEAGE, required))
-    return report.select("folder_id", "table_name", "verdict", "row_count"), tables
+    counts = [F.col(spec.entity).alias(spec.raw_table) for spec in TABLES]
+    report = verdicts.unpivot(["delivery_id", "verdict"], counts, "table_name", "row_count")
+    return report.selectExpr("delivery_id AS folder_id", "table_name", "verdict", "row_count"), tables
 
 
 def ensure_tables(warehouse: Warehouse) -> list[str]:
@@ -86,7 +81,7 @@ def table_append(spark: SparkSession, source: str, target: str | None = None) ->
 
     counts = {"rows_before": before, "rows_appended": report, "rows_after": after}
     return (
-        union_all(rows.select("table_name", F.lit(figure).alias("figure"), "row_count") for figure, rows in counts.items())
+        union_all(rows.selectExpr("table_name", f"'{name}' AS figure", "row_count") for name, rows in counts.items())
         .groupBy("table_name", F.col("table_name").isin(created).alias("created"))
         .pivot("figure", list(counts))
         .agg(or_zero(F.sum("row_count")))

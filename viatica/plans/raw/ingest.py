@@ -23,10 +23,6 @@ from viatica.travel import PAYMENTS, TABLES, TRIPS
 REFRESH_LOG = "refresh_log"
 
 
-def _published(warehouse: Warehouse) -> TravelData:
-    return TravelData(warehouse.spark, warehouse.root.uri)
-
-
 def _received_before(archives: DataFrame, day: str) -> DataFrame:
     return archives.where(F.col("received_at") < F.lit(day).cast("timestamp_ntz"))
 
@@ -47,8 +43,8 @@ def ingest_raw(
     ``resume`` finishes a reload that was stopped.
     """
     warehouse = Warehouse(spark, target)
-    reload_raw(warehouse, TravelData(spark, source).archives(), strict, allow_empty or not target, resume)
-    return table_sizes(_published(warehouse).raw_tables()).select("table_name", "row_count", "char_count")
+    reload_raw(warehouse, TravelData(spark, source).archives(), strict, allow_empty, resume)
+    return table_sizes(TravelData.published_in(warehouse).raw_tables()).select("table_name", "row_count", "char_count")
 
 
 @job
@@ -64,12 +60,12 @@ def ingest_restart(
     warehouse = Warehouse(spark, target)
 
     def visible_rows(stage: str) -> DataFrame:
-        return row_counts(_published(warehouse).raw_tables()).select(F.lit(stage).alias("stage"), "*")
+        return row_counts(TravelData.published_in(warehouse).raw_tables()).select(F.lit(stage).alias("stage"), "*")
 
     reload_raw(warehouse, _received_before(archives, first_load_before))
     first_run = visible_rows("first_run")
 
-    Reload.start(warehouse.published(), archives).write(archives, [TRIPS, PAYMENTS])
+    Reload.start(warehouse.published(), archives).write([TRIPS, PAYMENTS])
     after_stop = visible_rows("after_stop")
 
     reload_raw(warehouse.published(), archives, resume=True)
@@ -88,7 +84,7 @@ def full_refresh(
     warehouse = Warehouse(spark, target)
     for offered in (_received_before(archives, first_load_before), archives, archives):
         reload_raw(warehouse, offered)
-    return _published(warehouse).raw(TRIPS, *LINEAGE)
+    return TravelData.published_in(warehouse).raw(TRIPS, *LINEAGE)
 
 
 def refresh_attempts(verdicts: DataFrame) -> DataFrame:
@@ -111,9 +107,9 @@ def atomic_refresh(spark: SparkSession, source: str, target: str | None = None)
     A faulty attempt leaves the sender's previous delivery in all four. Only the final state is written, and
     it is published in one commit with the log.
     """
-    archives = TravelData(spark, source).archives()
     warehouse = Warehouse(spark, target)
-    reload = Reload.start(warehouse, archives)
-    reload.write(archives)
+    reload = Reload.start(warehouse, TravelData(spark, source).archives())
+    reload.check_verdicts()
+    reload.write()
     reload.publish({REFRESH_LOG: refresh_attempts(reload.verdicts)})
     return warehouse.read(REFRESH_LOG)

@@ -85,7 +85,9 @@ def unique_key(spark: SparkSession, source: str) -> DataFrame:
 def foreign_key(spark: SparkSession, source: str) -> DataFrame:
     """Report the trip ids that payments, tickets and legs point to but no Raw trip holds."""
     data = TravelData(spark, source)
-    pointers = union_all(data.raw(spec).select(F.lit(spec.raw_table).alias("table_name"), _trip_id()) for spec in DETAILS)
+    pointers = union_all(
+        data.raw(spec).select(F.lit(spec.raw_table).alias("table_name"), _trip_id()) for spec in DETAILS
+    )
     return (
         pointers.dropna()
         .groupBy("table_name", "id_viagem")
@@ -119,4 +121,8 @@ def rejection_cascade(spark: SparkSession, source: str) -> DataFrame:
         *(count.alias(name) for name, count in counts.items()), money_sum("valor").alias("value_lost")
     )
     cause = F.when(F.col("passing") > 1, "primary_key").otherwise("row_rules").alias("cause")
-    return rejected.join(losses, "id_viagem", "left").select("id_viagem", "trip_rows", cause, *counts, "value_lost").fillna(0)
+    return (
+        rejected.join(losses, "id_viagem", "left")
+        .select("id_viagem", "trip_rows", cause, *counts, "value_lost")
+        .fillna(0)
+    )

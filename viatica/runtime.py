@@ -22,6 +22,9 @@ from viatica.filesystem import Folder, TemporaryFolder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Less stored input than this does not repay the start of a task.
+_MIN_TASK_BYTES = 2**18
+
 _scope: contextvars.ContextVar[Folder | None] = contextvars.ContextVar("scratch_scope", default=None)
 
 
@@ -85,11 +88,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy work. One that fills them is left unshuffled."""
-    spark = rows.sparkSession
+    """Deal a modest input out to idle cores ahead of heavy work. One that fills them is left unshuffled."""
+    spark, size = rows.sparkSession, source_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores) if source_bytes(rows) < cores * split_bytes else rows
+    fills_cores = size >= cores * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows if fills_cores or tasks < 2 else rows.repartition(tasks)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

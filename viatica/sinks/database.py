@@ -21,6 +21,7 @@ from viatica.runtime import concurrently, runs_in_one_process
 from viatica.spec import Field, TableSpec
 
 SETTINGS_PREFIX = "spark.viatica.jdbc."
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -76,30 +77,37 @@ def create_missing_tables(spark: SparkSession, database: Database, definitions:
 def replace_rows(spark: SparkSession, database: Database, tables: Mapping[str, DataFrame]) -> None:
     """Replace the rows of existing tables, given with parents first. On any error all keep their old rows."""
     staging = {name: f"{name}_load_{uuid.uuid4().hex[:12]}" for name in tables}
-
-    def stage(name: str) -> int:
-        writer = tables[name].write.option("numPartitions", database.connections_per_table)
-        writer.jdbc(database.url, staging[name], properties=database.options())
-        return tables[name].count()
-
     try:
         with _reporting_errors():
-            expected = dict(zip(tables, concurrently(spark, stage, tables)))
+            concurrently(spark, lambda name: _stage(database, tables[name], staging[name]), tables)
         with _transaction(spark, database) as connection:
             for name in reversed(list(tables)):
                 _execute(connection, f"DELETE FROM {name}")
             for name, rows in tables.items():
                 columns = _quoted(rows.columns)
-                moved = _execute(connection, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging[name]}")
-                # A task that is lost just after its commit runs again and stages its rows twice.
-                if moved != expected[name]:
-                    raise DatabaseError(f"{name} received {moved} rows instead of {expected[name]}")
+                _execute(connection, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging[name]}")
     finally:
         for name in staging.values():
             with suppress(DatabaseError), _transaction(spark, database) as connection:
                 _execute(connection, f"DROP TABLE {name}")
 
 
+def _stage(database: Database, rows: DataFrame, name: str) -> None:
+    """Fill a new staging table. A task lost just after its commit writes twice, so the count is checked."""
+    writer, expected = rows.write.option("numPartitions", database.connections_per_table), rows.count()
+    for _ in range(_STAGING_ATTEMPTS):
+        writer.jdbc(database.url, name, properties=database.options())
+        with _transaction(rows.sparkSession, database) as connection:
+            count = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
+            count.next()
+            staged = count.getLong(1)
+            count.close()
+            if staged == expected:
+                return
+            _execute(connection, f"DROP TABLE {name}")
+    raise DatabaseError(f"{name} received {staged} rows instead of {expected}")
+
+
 def read_table(spark: SparkSession, database: Database, name: str, text_columns: Sequence[str]) -> DataFrame:
     """Read a whole table over several connections. It need have no key, so text length shares out the rows."""
     length = " + ".join(f"COALESCE(LENGTH({_quoted([column])}), 0)" for column in text_columns)
@@ -138,10 +146,10 @@ def _quoted(columns: Sequence[str]) -> str:
     return ", ".join('"' + column.replace('"', '""') + '"' for column in columns)
 
 
-def _execute(connection, sql: str) -> int:
+def _execute(connection, sql: str) -> None:
     statement = connection.createStatement()
     try:
-        return statement.executeLargeUpdate(sql)
+        statement.execute(sql)
     finally:
         statement.close()
 

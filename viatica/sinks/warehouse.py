@@ -15,16 +15,15 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viatica.errors import ConcurrentCommit, MissingTable, PublishError
-from viatica.filesystem import Folder
+from viatica.filesystem import Folder, input_files
 from viatica.operators.joins import salted_join
 from viatica.runtime import concurrently, local_rows, scratch_path
 
@@ -46,6 +45,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None, version: int | None = None):
         self.spark = spark
+        self.is_scratch = not location
         self.root = Folder(spark, location or scratch_path(spark, "warehouse"))
         self._commits = Folder(spark, self.root.child("commits"))
         self._lock = threading.Lock()
@@ -55,7 +55,7 @@ class Warehouse:
         commit = json.loads(self._commits.read_text(_commit_name(version))) if version else {}
         self.properties: dict[str, str | int] = commit.get("properties", {})
         self.tables: dict[str, StoredTable] = {
-            name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["paths"]))
+            name: StoredTable(StructType.fromJson(table["schema"]), tuple(map(self.root.child, table["paths"])))
             for name, table in commit.get("tables", {}).items()
         }
 
@@ -64,7 +64,9 @@ class Warehouse:
 
     def published(self) -> Warehouse:
         """What a reader who opens the warehouse now sees."""
-        return Warehouse(self.spark, self.root.uri)
+        reopened = Warehouse(self.spark, self.root.uri)
+        reopened.is_scratch = self.is_scratch
+        return reopened
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
@@ -124,7 +126,7 @@ class Warehouse:
         located = stored.select(*keys, F.col("_metadata.file_name").alias("_file"))
         hits = salted_join(located, stale_keys, keys, "left_semi").select("_file").distinct()
         stale_names = {file for (file,) in hits.collect()}
-        files = sorted(map(unquote, stored.inputFiles()))
+        files = sorted(input_files(stored))
         stale = {file for file in files if file.rpartition("/")[2] in stale_names}
 
         rows = _aligned(rows, table)
@@ -139,7 +141,7 @@ class Warehouse:
         with self._lock:
             self.properties |= properties
             tables = {
-                name: {"schema": table.schema.jsonValue(), "paths": table.paths}
+                name: {"schema": table.schema.jsonValue(), "paths": list(map(self.root.relative, table.paths))}
                 for name, table in self.tables.copy().items()
             }
             commit = json.dumps({"tables": tables, "properties": self.properties})

@@ -10,7 +10,7 @@ import lzma
 import posixpath
 import struct
 import zlib
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -21,6 +21,8 @@ from viatica.sources.blocks import BLOCK_BYTES, BLOCK_SCHEMA, cut_blocks
 from viatica.sources.files import create_file, create_folder, list_files, map_files
 from viatica.sources.verdicts import CORRUPT, NOT_ZIP, UNSAFE_PATH
 
+ARCHIVE_COLUMNS = ["delivery_id", "sender", "received_at"]
+
 # What zipfile and its decompressors raise for damaged, encrypted or unsupported content.
 _DAMAGE = (
     BadZipFile,
@@ -63,10 +65,8 @@ def _open(stream: BinaryIO) -> ZipFile:
         raise _Refused(NOT_ZIP) from error
 
 
-def _read_members(
-    archive: ZipFile, wanted: Collection[str] = (), read: Callable[[BinaryIO], Iterable[tuple]] = cut_blocks
-) -> Iterator[tuple]:
-    """Audit all paths, then verify every member's checksum, passing the wanted ones through ``read``."""
+def _read_members(archive: ZipFile, wanted: Collection[str] = ()) -> Iterator[tuple]:
+    """Audit all paths, then verify every member's checksum, yielding the blocks of the wanted ones."""
     if not all(is_safe_path(member.orig_filename) for member in archive.infolist()):
         raise _Refused(UNSAFE_PATH)
     last_of_name = {member.orig_filename: member for member in archive.infolist()}
@@ -75,7 +75,7 @@ def _read_members(
             name = member.orig_filename
             with archive.open(member) as content:
                 if name in wanted and last_of_name[name] is member:
-                    yield from ((name, *result) for result in read(content))
+                    yield from ((name, *block) for block in cut_blocks(content))
                 while content.read(BLOCK_BYTES):
                     pass
     except _DAMAGE as error:
@@ -98,9 +98,7 @@ def archive_entries(archives: DataFrame) -> DataFrame:
     return map_files(archives, ["delivery_id"], read, schema)
 
 
-def archive_blocks(
-    archives: DataFrame, keep: list[str], wanted: Collection[str], block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def archive_blocks(archives: DataFrame, wanted: Collection[str]) -> DataFrame:
     """The blocks of the wanted members, then per archive one row without a file, holding its fault if any.
 
     Damage can come to light after some blocks are out, so only those of a sound archive may be loaded.
@@ -108,12 +106,12 @@ def archive_blocks(
 
     def read(stream: BinaryIO, _: dict) -> Iterator[tuple]:
         try:
-            yield from _read_members(_open(stream), wanted, lambda content: cut_blocks(content, block_bytes))
+            yield from _read_members(_open(stream), wanted)
             yield None, None, None, None
         except _Refused as refusal:
             yield None, None, None, str(refusal)
 
-    return map_files(archives, keep, read, f"file_name string, {BLOCK_SCHEMA}")
+    return map_files(archives, ARCHIVE_COLUMNS, read, f"file_name string, {BLOCK_SCHEMA}")
 
 
 def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:

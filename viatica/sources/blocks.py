@@ -15,6 +15,7 @@ from collections.abc import Collection, Iterator
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viatica.functions.cp1252 import ENCODING
 from viatica.functions.delimited import RECORD
@@ -26,6 +27,7 @@ BLOCK_SCHEMA = "first_record bigint, text string, fault string"
 BLOCK_BYTES = 2**20
 # A record this long is taken for a runaway quote rather than allowed to exhaust a task's memory.
 MAX_RECORD_BYTES = 2**28
+_RECORDS_PER_JOIN_KEY = 4096
 
 # Parquet assumes small rows. Small row groups, measured often, keep a large file's blocks splittable.
 _BLOCK_STORAGE = {
@@ -58,13 +60,11 @@ def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     yield first_record, pending, None
 
 
-def file_blocks(
-    files: DataFrame, keep: list[str], wanted: Collection[str], block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def file_blocks(files: DataFrame, keep: list[str], wanted: Collection[str]) -> DataFrame:
     """The blocks of the files whose ``file_name`` is wanted. Any other file gives one row without text."""
 
     def read(stream: BinaryIO, file: dict) -> Iterator[tuple]:
-        yield from cut_blocks(stream, block_bytes) if file["file_name"] in wanted else [(None, None, None)]
+        yield from cut_blocks(stream) if file["file_name"] in wanted else [(None, None, None)]
 
     return map_files(files, [*keep, "file_name"], read, BLOCK_SCHEMA)
 
@@ -72,3 +72,17 @@ def file_blocks(
 def stage_blocks(blocks: DataFrame) -> DataFrame:
     """Store blocks by file name, so that each is read once and those of a large file part ways."""
     return materialize(blocks, "blocks", ["file_name"], **_BLOCK_STORAGE)
+
+
+def blocks_of(blocks: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+    """The blocks of some files or deliveries, with the other columns of those ``owners``.
+
+    An owner is one row with ``key`` and the number of its ``last_record``. The join is also on a range of record
+    numbers, so the blocks of a large owner do not meet in one task.
+    """
+    ranges = F.expr(f"explode(sequence(0L, last_record DIV {_RECORDS_PER_JOIN_KEY}))")
+    placed = blocks.withColumn("_range", F.expr(f"first_record DIV {_RECORDS_PER_JOIN_KEY}"))
+    # Text compresses so well that Spark could take stored blocks for the smaller side, and broadcast them.
+    if set(owners.columns) == {key, "last_record"}:
+        return placed.join(owners.withColumn("_range", ranges), [key, "_range"], "left_semi").drop("_range")
+    return placed.join(owners.withColumn("_range", ranges).hint("merge"), [key, "_range"]).drop("_range", "last_record")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from viatica.functions import delimited
 from viatica.functions.measures import or_zero
 from viatica.operators.relational import last_per_group
-from viatica.sources.archives import archive_blocks
 from viatica.sources.verdicts import BAD_HEADER, EMPTY_FILE, MALFORMED, MISSING_FILE, OK, checks_in_order
 from viatica.spec import TableSpec
 
@@ -72,11 +71,6 @@ def judge_deliveries(blocks: DataFrame, keys: Sequence[str], specs: Specs) -> Da
     )
 
 
-def judge_archives(archives: DataFrame, specs: Specs) -> DataFrame:
-    keys = ["delivery_id", "sender", "received_at"]
-    return judge_deliveries(archive_blocks(archives, keys, file_names(specs)), keys, specs)
-
-
 def is_sound() -> Column:
     return F.col("verdict") == OK
 

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from viatica.filesystem import input_files
 from viatica.runtime import local_rows, spread
 
 # A task hands its results to the JVM whenever it holds about this many characters.
@@ -45,8 +46,7 @@ def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
         "content AS payload",
     )
     # The source lists files of zero bytes but gives them no row, and they must be reported too.
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in found.inputFiles()]
-    empty = local_rows(spark, paths, "path string").join(files.select("path"), "path", "left_anti")
+    empty = local_rows(spark, zip(input_files(found)), "path string").join(files.select("path"), "path", "left_anti")
     return files.union(empty.selectExpr("path", "0L", "TIMESTAMP_NTZ '1970-01-01'", "X''"))
 
 
@@ -64,7 +64,7 @@ def map_files(
     if "path" in files.columns:
         # A path is a tiny row that stands for much work, so its size must not decide the parallelism.
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        inputs, open_file = files.select(*keep, "path").repartition(tasks), _open_stored
+        inputs, open_file = files.select(*keep, "path").repartition(min(tasks, files.count() or 1)), _open_stored
     else:
         inputs, open_file = spread(files.select(*keep, "payload")), io.BytesIO
 

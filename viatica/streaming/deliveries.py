@@ -4,34 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viatica.jobs import job
 from viatica.operators.relational import superseding, union_all
 from viatica.plans.dataset import TravelData
-from viatica.plans.raw.layer import DELIVERY_LOG, raw_schema, tables_from_archives
-from viatica.runtime import concurrently, local_rows, materialize
+from viatica.plans.raw.layer import DELIVERY_LOG, archive_verdicts, raw_rows, raw_schema, stage_archives
+from viatica.runtime import concurrently, materialize
 from viatica.sinks.warehouse import Warehouse
-from viatica.sources.deliveries import DELIVERY_ORDER, current_deliveries, is_sound, judge_archives
-from viatica.streaming.feeds import ARCHIVE_SCHEMA, archive_feed
+from viatica.sources.deliveries import DELIVERY_ORDER, current_deliveries, is_sound
+from viatica.streaming.feeds import ARCHIVE_HEADER, archive_feed
 from viatica.streaming.runner import drain
 from viatica.travel import TABLES
 
 
 def load_new_archives(warehouse: Warehouse, archives: DataFrame) -> None:
     """Log the archives not seen before, and replace the Raw rows of each sender with a newer sound one."""
-    log = warehouse.read(DELIVERY_LOG)
-    verdicts = materialize(judge_archives(archives, TABLES).join(log, "delivery_id", "left_anti"), "verdicts")
+    log, blocks = warehouse.read(DELIVERY_LOG), stage_archives(archives)
+    verdicts = materialize(archive_verdicts(blocks).join(log, "delivery_id", "left_anti"), "verdicts")
     newer = superseding(verdicts.where(is_sound()), current_deliveries(log), ["sender"], DELIVERY_ORDER)
     newer = materialize(newer, "deliveries")
-    tables, senders = tables_from_archives(archives, newer), newer.select("sender")
+    tables = {spec.raw_table: raw_rows(blocks, newer, spec) for spec in TABLES}
 
     def update(name: str) -> None:
         if name == DELIVERY_LOG:
             warehouse.append(name, verdicts)
         else:
-            warehouse.merge(name, senders, tables[name])
+            warehouse.merge(name, newer.select("sender"), tables[name])
 
     concurrently(warehouse.spark, update, [*tables, DELIVERY_LOG])
+    warehouse.properties["finished_layer"] = "raw"
 
 
 @job
@@ -42,7 +44,8 @@ def stream_delivery_ingest(spark: SparkSession, source: str, target: str | None
     its archives, how many were refused, and the rows now stored for it.
     """
     warehouse = Warehouse(spark, target)
-    log_schema = judge_archives(local_rows(spark, [], ARCHIVE_SCHEMA), TABLES).schema.toNullable()
+    counts = ", ".join(f"{spec.entity} bigint" for spec in TABLES)
+    log_schema = StructType.fromDDL(f"{ARCHIVE_HEADER}, verdict string, file_name string, {counts}")
     warehouse.create_missing({DELIVERY_LOG: log_schema} | {spec.raw_table: raw_schema(spec) for spec in TABLES})
     archives = archive_feed(TravelData(spark, source), warehouse)
     drain(archives, warehouse, "deliveries", lambda batch: load_new_archives(warehouse, batch))
@@ -53,6 +56,8 @@ def stream_delivery_ingest(spark: SparkSession, source: str, target: str | None
         F.max_by("delivery_id", F.when(is_sound(), F.struct(*DELIVERY_ORDER))).alias("delivery_id"),
     )
     entities = [spec.entity for spec in TABLES]
-    rows = union_all(warehouse.read(spec.raw_table).select("sender", F.lit(spec.entity).alias("entity")) for spec in TABLES)
+    rows = union_all(
+        warehouse.read(spec.raw_table).select("sender", F.lit(spec.entity).alias("entity")) for spec in TABLES
+    )
     stored = rows.groupBy("sender").agg(*(F.count_if(F.col("entity") == name).alias(name) for name in entities))
     return senders.join(stored, "sender", "left").fillna(0, entities)

@@ -15,20 +15,16 @@ from viatica.spec import TableSpec
 from viatica.streaming.runner import open_feed
 from viatica.travel import TICKETS, TRIPS
 
+ARCHIVE_HEADER = "delivery_id bigint, sender string, received_at timestamp_ntz"
+REVISION_HEADER = "revision_id bigint, revised_at timestamp_ntz, received_at timestamp_ntz, withdrawn boolean"
+
 
 def _text_columns(spec: TableSpec) -> str:
     return ", ".join(f"{name} string" for name in spec.columns)
 
 
-ARCHIVE_SCHEMA = "delivery_id bigint, sender string, received_at timestamp_ntz, payload binary"
-REVISION_SCHEMA = (
-    "revision_id bigint, revised_at timestamp_ntz, received_at timestamp_ntz, withdrawn boolean, "
-    + _text_columns(TRIPS)
-)
-
-
 def archive_feed(data: TravelData, warehouse: Warehouse) -> DataFrame:
-    return open_feed(warehouse, data.path(ARCHIVES), ARCHIVE_SCHEMA)
+    return open_feed(warehouse, data.path(ARCHIVES), f"{ARCHIVE_HEADER}, payload binary")
 
 
 def raw_feed(data: TravelData, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
@@ -37,7 +33,7 @@ def raw_feed(data: TravelData, warehouse: Warehouse, spec: TableSpec) -> DataFra
 
 def revision_feed(data: TravelData, warehouse: Warehouse) -> DataFrame:
     """The usable revisions, repeats included."""
-    return usable_revisions(open_feed(warehouse, data.path(REVISIONS), REVISION_SCHEMA))
+    return usable_revisions(open_feed(warehouse, data.path(REVISIONS), f"{REVISION_HEADER}, {_text_columns(TRIPS)}"))
 
 
 def issued_ticket_feed(data: TravelData, warehouse: Warehouse) -> DataFrame:

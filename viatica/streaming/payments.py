@@ -35,7 +35,8 @@ def stream_silver_payments(spark: SparkSession, source: str, target: str | None
 
     def append(batch: DataFrame) -> None:
         judged = JudgedTable(batch, PAYMENTS, trips)
-        rows = {silver: judged.silver(next_id(warehouse.read(silver), PAYMENTS.identity)), quarantine: judged.rejected()}
+        first_id = next_id(warehouse.read(silver), PAYMENTS.identity)
+        rows = {silver: judged.silver(first_id), quarantine: judged.rejected()}
         concurrently(spark, lambda name: warehouse.append(name, rows[name]), rows)
 
     drain(raw_feed(data, warehouse, PAYMENTS), warehouse, silver, append)

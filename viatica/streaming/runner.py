@@ -80,7 +80,9 @@ def drain(
         .option("checkpointLocation", warehouse.root.child(f"streams/{name}"))
         .trigger(availableNow=True)
     )
-    with _default_settings(spark, _STATE_SETTINGS):
+    # State partitions cannot be coalesced later, and each costs a commit per batch.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _default_settings(spark, _STATE_SETTINGS | one_per_core):
         query = writer.start()
     query.awaitTermination()
 
