@@ -14,6 +14,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viatica.runtime import materialize
+
 MAX_EDITS = 2
 _SEGMENTS = 6
 
@@ -50,24 +52,28 @@ def _signatures(rows: DataFrame, keys: Sequence[str], text: str, masks: Sequence
         rows.selectExpr("*", f"{every_mask} AS (_first, _second, _first_growth, _second_growth)")
         .withColumn("_length", F.expr(f"length({text}) - _first_growth - _second_growth"))
         .where("_length >= 0")
-        .selectExpr(
-            f"struct({', '.join(rows.columns)}) AS row",
-            f"xxhash64({', '.join([*keys, '_length', '_first', '_second', *kept])}) AS signature",
-        )
+        .withColumn("signature", F.xxhash64(*keys, "_length", "_first", "_second", *map(F.expr, kept)))
     )
 
 
 def close_pairs(rows: DataFrame, keys: Sequence[str], text: str, identity: str) -> DataFrame:
-    """The ``identity`` values, as ``source`` and ``target``, of each pair with equal keys and close texts."""
+    """The ``identity`` values, as ``source`` and ``target``, of each pair with equal keys and close texts.
+
+    Signatures are shuffled with nothing but an id. Texts are fetched again only for the pairs that share one.
+    """
+    rows = materialize(rows.select(identity, *keys, text), "texts")
     filed_masks = [(*segments, 0, 0) for segments in combinations(range(_SEGMENTS), 2)]
-    filed = _signatures(rows, keys, text, filed_masks).toDF("shorter", "signature")
-    lookups = _signatures(rows, keys, text, _lookup_masks()).toDF("longer", "signature")
-    shorter, longer = F.col("shorter"), F.col("longer")
-    in_order = F.struct(F.length(shorter[text]), shorter[identity]) < F.struct(F.length(longer[text]), longer[identity])
-    same_keys = F.struct(*(shorter[key] for key in keys)) == F.struct(*(longer[key] for key in keys))
-    return (
-        filed.join(lookups, "signature")
-        .where(in_order & same_keys & (F.levenshtein(shorter[text], longer[text], MAX_EDITS) >= 0))
-        .select(shorter[identity].alias("source"), longer[identity].alias("target"))
+    filed = _signatures(rows, keys, text, filed_masks).select("signature", F.col(identity).alias("shorter"))
+    lookups = _signatures(rows, keys, text, _lookup_masks()).select("signature", F.col(identity).alias("longer"))
+    # Spark does not foresee how the masks multiply rows, and would broadcast a side that is far too large.
+    pairs = (
+        filed.hint("merge")
+        .join(lookups, "signature")
+        .where("shorter != longer")
+        .selectExpr("least(shorter, longer) AS source", "greatest(shorter, longer) AS target")
         .distinct()
     )
+    for end in ("source", "target"):
+        pairs = pairs.join(rows.select(identity, F.struct(*keys), text).toDF(end, f"{end}_keys", f"{end}_text"), end)
+    is_close = F.levenshtein("source_text", "target_text", MAX_EDITS) >= 0
+    return pairs.where(is_close & (F.col("source_keys") == F.col("target_keys"))).select("source", "target")

@@ -2,101 +2,94 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from decimal import Decimal
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatica.functions.measures import MONEY
+from viatica.functions.measures import money_sum
 from viatica.jobs import job
 from viatica.plans.dataset import TravelData
-from viatica.runtime import local_rows, materialize
+from viatica.runtime import materialize
 from viatica.travel import is_urgent, purpose_terms
 
-_VOCABULARY_SIZE = 10_000
-# A word in more than this share of the purposes is boilerplate.
-_MAX_SHARE = 0.15
-_CLUSTERS_PER_THEME = 4
+# Fixes the size of the correlation matrix, which is all that leaves the executors.
+_VOCABULARY_SIZE = 1000
+# A word says something about a theme if between these shares of the purposes use it.
+_MIN_SHARE, _MAX_SHARE = 0.001, 0.5
+_NEGLIGIBLE_LOADING = 1e-3
+_ROTATION_STEPS = 100
 _TERMS_PER_LABEL = 6
 
 
-@dataclass(frozen=True)
-class _Theme:
-    """Some trips with the mean of their word vectors."""
-
-    centre: np.ndarray
-    trips: int
-    spend: Decimal
-    urgent: int
-
-    def __add__(self, other: _Theme) -> _Theme:
-        centre = np.average([self.centre, other.centre], axis=0, weights=[self.trips, other.trips])
-        return _Theme(centre, self.trips + other.trips, self.spend + other.spend, self.urgent + other.urgent)
-
-    def label(self, vocabulary: list[str]) -> str:
-        strongest = np.argsort(-self.centre)[:_TERMS_PER_LABEL]
-        return ", ".join(vocabulary[term] for term in strongest if self.centre[term] > 0)
+def _vocabulary(trips: DataFrame) -> dict[str, int]:
+    """The commonest telling words, each with the number of trips that use it."""
+    count = trips.count()
+    usage = trips.select(F.explode("terms").alias("term")).groupBy("term").count()
+    telling = usage.where(F.col("count").between(max(2, count * _MIN_SHARE), count * _MAX_SHARE))
+    return dict(telling.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE))
 
 
-def _totals() -> list[Column]:
-    return [F.sum(name) for name in ("trips", "spend", "urgent")]
+def _loadings(trips: DataFrame, vocabulary: list[str], themes: int) -> np.ndarray:
+    """How strongly each word (row) belongs to each theme (column).
 
-
-def _vocabulary(purposes: DataFrame, trips: int) -> list[str]:
-    """The commonest words that are neither boilerplate nor used just once."""
-    usage = purposes.withColumn("term", F.explode("terms")).groupBy("term").agg(F.sum("trips").alias("uses"))
-    telling = usage.where(F.col("uses").between(2, trips * _MAX_SHARE))
-    return [row.term for row in telling.orderBy(F.desc("uses"), "term").take(_VOCABULARY_SIZE)]
+    Themes are the leading factors of the positive correlations between words. A varimax rotation (Kaiser,
+    1958) turns them so that each word loads on few of them.
+    """
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "used", binary=True)
+    affinity = np.sqrt(Correlation.corr(counter.transform(trips), "used").first()[0].toArray().clip(0))
+    np.fill_diagonal(affinity, 0)
+    strengths, directions = np.linalg.eigh(affinity)
+    rotated = factors = directions[:, -themes:] * np.sqrt(strengths[-themes:].clip(0))
+    for _ in range(_ROTATION_STEPS):
+        left, _, right = np.linalg.svd(factors.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
+        rotated = factors @ left @ right
+    loadings = rotated * np.sign((rotated**3).sum(axis=0))
+    return np.where(loadings > _NEGLIGIBLE_LOADING, loadings, 0)
 
 
-def _clusters(purposes: DataFrame, vocabulary: list[str], count: int) -> list[_Theme]:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts", binary=True)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(purposes))
-    model = KMeans(k=count, weightCol="trips", seed=0, maxIter=10, tol=0.01).fit(vectors)
-    centres, totals = model.clusterCenters(), model.transform(vectors).groupBy("prediction").agg(*_totals())
-    return [_Theme(centres[cluster], *figures) for cluster, *figures in sorted(totals.collect())]
+def _best_topic(vocabulary: list[str], loadings: np.ndarray) -> Column:
+    """The theme, from 1, on which a trip's ``terms`` load most; 0 if they load on none."""
+    # The first column wins when all scores are 0. The last row is for unknown words.
+    weights = np.pad(loadings, ((0, 1), (1, 0)))
 
+    @F.arrow_udf("int")
+    def best_topic(terms: pa.Array) -> pa.Array:
+        words = pc.index_in(terms.flatten(), pa.array(vocabulary)).fill_null(len(vocabulary)).to_numpy()
+        scores = np.zeros((len(terms), weights.shape[1]))
+        np.add.at(scores, terms.value_parent_indices().to_numpy(), weights[words])
+        return pa.array(scores.argmax(axis=1), pa.int32())
 
-def _merged(themes: list[_Theme], count: int) -> list[_Theme]:
-    """Join the two themes whose union adds the least variance (Ward's method) until ``count`` are left."""
-    themes = list(themes)
-    while len(themes) > count:
-        centres, sizes = np.array([theme.centre for theme in themes]), np.array([theme.trips for theme in themes])
-        products = centres @ centres.T
-        distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
-        costs = distances / np.add.outer(1 / sizes, 1 / sizes)
-        np.fill_diagonal(costs, np.inf)
-        first, second = sorted(np.unravel_index(costs.argmin(), costs.shape))
-        themes[first] += themes.pop(second)
-    return themes
+    return best_topic("terms")
 
 
 @job
-def purpose_topics(spark: SparkSession, source: str, themes: int = 12) -> DataFrame:
+def purpose_topics(spark: SparkSession, source: str, themes: int = 10) -> DataFrame:
     """Discover themes in the purposes of trips, and report each one's typical words, trips, spend and urgency.
 
-    Purposes are a sentence long and about one thing, so each goes to a single theme, by k-means over its words.
-    K-means alone tends to leave two themes in one cluster. It is therefore asked for several times as many
-    clusters as needed, and the closest are then joined. Topic 1 has the most trips.
+    A purpose is one sentence, too short to show a mixture of themes. So themes are learned from which words
+    occur together anywhere, and each trip goes to a single one. Topic 0 holds the trips that fit none.
     """
-    purposes = (
-        TravelData(spark, source)
-        .trips()
-        .where(F.isnotnull("motivo"))
-        .groupBy(F.sort_array(purpose_terms()).alias("terms"))
-        .agg(F.count("*").alias("trips"), F.sum("valor_total").alias("spend"), F.count_if(is_urgent()).alias("urgent"))
-    )
-    purposes = materialize(purposes, "purposes")
-    everything = _Theme(np.empty(0), *purposes.agg(*_totals()).first())
-    vocabulary = _vocabulary(purposes, everything.trips or 0)
-    clusters = _clusters(purposes, vocabulary, themes * _CLUSTERS_PER_THEME) if vocabulary else [everything]
-    found = sorted((theme for theme in _merged(clusters, themes) if theme.trips), key=lambda theme: -theme.trips)
-    return local_rows(
-        spark,
-        [(n, t.label(vocabulary), t.trips, t.spend, t.urgent / t.trips) for n, t in enumerate(found, 1)],
-        f"topic int, top_terms string, trips bigint, total_spend {MONEY}, urgent_share double",
+    described = TravelData(spark, source).trips().where(F.isnotnull("motivo"))
+    trips = described.select(purpose_terms().alias("terms"), "valor_total", is_urgent().alias("urgent"))
+    trips = materialize(trips, "purposes")
+
+    topic, labels = F.lit(0), [""]
+    if uses := _vocabulary(trips):
+        words = list(uses)
+        loadings = _loadings(trips, words, themes)
+        topic = _best_topic(words, loadings)
+        for prominence in loadings.T**2 * np.sqrt(list(uses.values())):
+            labels.append(", ".join(words[i] for i in np.argsort(-prominence)[:_TERMS_PER_LABEL] if prominence[i]))
+    return (
+        trips.groupBy(topic.alias("topic"))
+        .agg(
+            F.count("*").alias("trips"),
+            money_sum("valor_total").alias("total_spend"),
+            F.avg(F.col("urgent").cast("int")).alias("urgent_share"),
+        )
+        .select("topic", F.get(F.lit(labels), "topic").alias("top_terms"), "trips", "total_spend", "urgent_share")
     )

@@ -32,12 +32,14 @@ def stream_silver_payments(spark: SparkSession, source: str, target: str | None
     silver, quarantine = PAYMENTS.silver_table, PAYMENTS.quarantine_table
     warehouse.create_missing({silver: PAYMENTS.silver_schema, quarantine: PAYMENTS.quarantine_schema})
     trips = materialize(data.trips().select("id_viagem", "agency"), "trips")
+    first_id = next_id(warehouse.read(silver), PAYMENTS.identity)
 
     def append(batch: DataFrame) -> None:
+        nonlocal first_id
         judged = JudgedTable(batch, PAYMENTS, trips)
-        first_id = next_id(warehouse.read(silver), PAYMENTS.identity)
         rows = {silver: judged.silver(first_id), quarantine: judged.rejected()}
         concurrently(spark, lambda name: warehouse.append(name, rows[name]), rows)
+        first_id += judged.accepted().count()
 
     drain(raw_feed(data, warehouse, PAYMENTS), warehouse, silver, append)
 
