@@ -35,6 +35,13 @@ def at_scale(spark) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def daylight_saving(spark) -> Iterator[None]:
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

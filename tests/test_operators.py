@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import combinations, product
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support.comparing import as_tuples, assert_same_rows
 from tests.support.textbook import components, edit_distance, page_rank_by_hand
 from viatica.operators.graphs import connected_components, page_rank, shortest_paths
-from viatica.operators.intervals import overlapping_pairs
+from viatica.operators.intervals import merge_intervals, overlapping_pairs
 from viatica.operators.itemsets import frequent_itemsets
 from viatica.operators.joins import HotKeys, salted_join
 from viatica.operators.numbering import SLICE, dense_ids, store_sorted
@@ -110,6 +110,14 @@ def test_overlaps_of_short_and_endless_intervals(spark):
     assert_same_rows(map(sorted, as_tuples(pairs)), expected)
 
 
+def test_runs_ignore_a_daylight_saving_change_in_the_session(spark, daylight_saving):
+    nights = [datetime(2025, 3, 9, 1, 45), datetime(2025, 11, 2, 1, 45)]
+    moments = [night + timedelta(minutes=later) for night in nights for later in (0, 30, 80)]
+    rows = local_rows(spark, [(0, at, at, 1) for at in moments], "key int, a timestamp_ntz, b timestamp_ntz, n bigint")
+    runs = sorted(as_tuples(merge_intervals(rows, ["key"], "a", "b", timedelta(minutes=30), ["n"])))
+    assert [run[-1] for run in runs] == [2, 1, 2, 1]
+
+
 def test_close_texts_are_all_found(spark):
     chance = random.Random(2)
     texts = {"".join(letters) for length in range(7) for letters in product("a𝄞", repeat=length)}

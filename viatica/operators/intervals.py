@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,24 +16,31 @@ _FINE_CELL, _COARSE_CELL = 8, 4096
 
 
 def merge_intervals(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: Column | int, sums: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: timedelta, sums: Sequence[str]
 ) -> DataFrame:
     """Join each group's intervals into runs, in which none starts over ``max_gap`` after all earlier ones end.
 
     The result has the same columns, with ``sums`` added up, so it can be merged again with more intervals.
-    Intervals that start together are combined first. A group's window thus holds at most one row per point in
-    time, however many rows the group has.
+    Intervals that start in the same stretch of time, one gap long, must share a run and are combined first. A
+    group's window thus holds at most one row per such stretch, however many rows the group has.
     """
+    gap = int(max_gap.total_seconds())
+
+    def seconds(moment: str) -> Column:
+        elapsed = f"CAST({moment} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'"
+        return F.expr(f"CAST(CAST({elapsed} AS INTERVAL SECOND) AS bigint)")
+
     totals = [F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in sums]
+    combined = [F.min(start).alias(start), F.max(end).alias(end), *totals]
     in_order = Window.partitionBy(*keys).orderBy(start)
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max(seconds(end)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        rows.groupBy(*keys, start)
-        .agg(F.max(end).alias(end), *totals)
-        .withColumn("_opens_run", F.col(start) > reach + max_gap)
+        rows.groupBy(*keys, F.floor(seconds(start) / (gap + 1)).alias("_stretch"))
+        .agg(*combined)
+        .withColumn("_opens_run", seconds(start) > reach + gap)
         .withColumn("_run", F.count_if("_opens_run").over(in_order))
         .groupBy(*keys, "_run")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), *totals)
+        .agg(*combined)
         .drop("_run")
     )
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from viatica.runtime import broadcast_limit, source_bytes
 
-# Keys are counted on a sample that stands for about this much stored input.
-SAMPLE_BYTES = 256 * 2**20
+# Keys are counted on a sample of this much stored input, some thousands of rows, per shuffle partition.
+SAMPLE_BYTES_PER_PARTITION = 2**16
 # Any key beyond these holds under a thousandth of the rows, and is left to adaptive skew handling.
 MAX_HOT_KEYS = 1000
 
@@ -28,7 +28,7 @@ class HotKeys:
     def pieces(self) -> dict[int, int]:
         """For the hash of each hot key, the number of pieces to split it into."""
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fraction = min(1.0, SAMPLE_BYTES / max(1, source_bytes(self._rows)))
+        fraction = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / max(1, source_bytes(self._rows)))
         sample = self._rows.select(F.xxhash64(*self._keys).alias("key")).sample(max(fraction, 1e-6), seed=0)
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         total = counts.pop(None, 0)

@@ -39,7 +39,8 @@ def store_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def ids_from_positions(positioned: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Replace stored positions with a leading id column that runs from ``start`` without gaps.
 
-    The rows of each slice must have the indexes 0 to n - 1. Only one count per slice leaves the executors.
+    The rows of each slice must have the indexes 0 to n - 1. One count per slice is collected, and one offset per
+    slice is broadcast.
     """
     sizes = sorted(positioned.groupBy(SLICE).count().collect())
     first_ids = accumulate((size for _, size in sizes), initial=start)

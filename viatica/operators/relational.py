@@ -13,6 +13,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def row_digest(*columns: str) -> Column:
+    """32 bytes that stand for the values, to be shuffled in their place. Null and empty text differ."""
+    return F.unhex(F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in columns))), 256))
+
+
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's last row in ascending ``order``. Every task shuffles at most one row per group."""
     values = [name for name in rows.columns if name not in keys]

@@ -13,6 +13,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viatica.operators.relational import row_digest
 from viatica.spec import Field, TableSpec
 
 
@@ -91,8 +92,7 @@ def row_violations(
 def key_usage(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Per value of the table's key: ``row_count``, and ``variants``, the number of different Raw rows."""
     return (
-        raw.groupBy(*spec.columns)
-        .count()
-        .groupBy(*typed_columns(spec, spec.key))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+        raw.select(*typed_columns(spec, spec.key), row_digest(*spec.columns).alias("digest"))
+        .groupBy(*spec.key)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("digest").alias("variants"))
     )

@@ -99,6 +99,7 @@ def over_groups(
     group = F.struct(*keys) if keys else F.lit(0)
     sliced = store_sorted(rows.withColumn("_group", group), [*keys, *order])
 
+    # Both broadcasts are bounded by the number of slices: one row for each here, two at most in the carries.
     opening_groups = sliced.where(F.col(INDEX) == 0).select("_group")
     summaries = (
         sliced.join(F.broadcast(opening_groups), "_group", "left_semi")

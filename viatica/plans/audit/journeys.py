@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def travel_spells(spark: SparkSession, source: str) -> DataFrame:
         F.lit(1).cast("bigint").alias("trips"),
         money("valor_total").alias("total_spend"),
     )
-    spells = merge_intervals(trips, ["traveller"], "first_day", "last_day", 1, ["trips", "total_spend"])
+    spells = merge_intervals(trips, ["traveller"], "first_day", "last_day", timedelta(days=1), ["trips", "total_spend"])
     days = days_spanned("first_day", "last_day").alias("days")
     return spells.select("traveller", "first_day", "last_day", days, "trips", "total_spend")
 

@@ -73,6 +73,8 @@ class TravelData:
     def raw(self, spec: TableSpec, *lineage: str) -> DataFrame:
         """A Raw table under its short column names, whether it is stored under those or under its headers."""
         stored = self.table(spec.raw_table)
+        if stored.columns == [*lineage, *spec.columns]:
+            return stored
         names = spec.headers if spec.headers[0] in stored.columns else spec.columns
         return stored.select(*lineage, *(f"`{name}`" for name in names)).toDF(*lineage, *spec.columns)
 

@@ -10,6 +10,7 @@ from viatica.functions.values import blank_to_null
 from viatica.jobs import job
 from viatica.operators.graphs import connected_components
 from viatica.operators.joins import salted_join
+from viatica.operators.relational import row_digest
 from viatica.operators.similarity import close_pairs
 from viatica.plans.dataset import TravelData
 from viatica.runtime import materialize
@@ -61,7 +62,7 @@ def co_traveller_groups(spark: SparkSession, source: str) -> DataFrame:
     """
     shared = ["data_inicio", "data_fim", "destinos", "motivo"]
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in shared))
-    journey = F.when(is_complete, F.unhex(F.sha2(F.to_json(F.struct(*shared)), 256))).alias("journey")
+    journey = F.when(is_complete, row_digest(*shared)).alias("journey")
     named = TravelData(spark, source).trips().where(F.isnotnull("traveller"))
     trips = materialize(named.select("traveller", "valor_total", journey), "trips")
 

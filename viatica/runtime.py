@@ -88,12 +88,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a modest input out to idle cores ahead of heavy work. One that fills them is left unshuffled."""
+    """Deal a few modest files out to idle cores ahead of heavy work. A larger input is left unshuffled."""
     spark, size = rows.sparkSession, source_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
     fills_cores = size >= cores * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows if fills_cores or tasks < 2 else rows.repartition(tasks)
+    return rows if fills_cores or tasks < 2 * max(1, len(rows.inputFiles())) else rows.repartition(tasks)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

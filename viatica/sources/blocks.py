@@ -80,9 +80,10 @@ def blocks_of(blocks: DataFrame, owners: DataFrame, key: str) -> DataFrame:
     An owner is one row with ``key`` and the number of its ``last_record``. The join is also on a range of record
     numbers, so the blocks of a large owner do not meet in one task.
     """
-    ranges = F.expr(f"explode(sequence(0L, last_record DIV {_RECORDS_PER_JOIN_KEY}))")
+    every_range = F.expr(f"explode(sequence(0L, last_record DIV {_RECORDS_PER_JOIN_KEY}))")
+    ranges = owners.withColumn("_range", every_range).drop("last_record")
     placed = blocks.withColumn("_range", F.expr(f"first_record DIV {_RECORDS_PER_JOIN_KEY}"))
-    # Text compresses so well that Spark could take stored blocks for the smaller side, and broadcast them.
-    if set(owners.columns) == {key, "last_record"}:
-        return placed.join(owners.withColumn("_range", ranges), [key, "_range"], "left_semi").drop("_range")
-    return placed.join(owners.withColumn("_range", ranges).hint("merge"), [key, "_range"]).drop("_range", "last_record")
+    # Neither form lets Spark broadcast the blocks, which look far smaller in storage than they are.
+    if ranges.columns == [key, "_range"]:
+        return placed.join(ranges, ranges.columns, "left_semi").drop("_range")
+    return placed.join(ranges.hint("merge"), [key, "_range"]).drop("_range")

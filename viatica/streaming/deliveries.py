@@ -14,7 +14,7 @@ from viatica.runtime import concurrently, materialize
 from viatica.sinks.warehouse import Warehouse
 from viatica.sources.deliveries import DELIVERY_ORDER, current_deliveries, is_sound
 from viatica.streaming.feeds import ARCHIVE_HEADER, archive_feed
-from viatica.streaming.runner import drain
+from viatica.streaming.runner import apply_batches
 from viatica.travel import TABLES
 
 
@@ -48,7 +48,7 @@ def stream_delivery_ingest(spark: SparkSession, source: str, target: str | None
     log_schema = StructType.fromDDL(f"{ARCHIVE_HEADER}, verdict string, file_name string, {counts}")
     warehouse.create_missing({DELIVERY_LOG: log_schema} | {spec.raw_table: raw_schema(spec) for spec in TABLES})
     archives = archive_feed(TravelData(spark, source), warehouse)
-    drain(archives, warehouse, "deliveries", lambda batch: load_new_archives(warehouse, batch))
+    apply_batches(archives, warehouse, "deliveries", lambda batch: load_new_archives(warehouse, batch))
 
     senders = warehouse.read(DELIVERY_LOG).groupBy("sender").agg(
         F.count("*").alias("archives"),

@@ -15,7 +15,7 @@ from viatica.plans.silver.layer import JudgedTable
 from viatica.runtime import concurrently, materialize
 from viatica.sinks.warehouse import Warehouse
 from viatica.streaming.feeds import raw_feed
-from viatica.streaming.runner import append_to_table, drain, first_occurrences
+from viatica.streaming.runner import append_to_table, apply_batches, first_occurrences
 from viatica.travel import PAYMENTS
 
 DISTINCT_PAYMENTS = "distinct_payments"
@@ -41,7 +41,7 @@ def stream_silver_payments(spark: SparkSession, source: str, target: str | None
         concurrently(spark, lambda name: warehouse.append(name, rows[name]), rows)
         first_id += judged.accepted().count()
 
-    drain(raw_feed(data, warehouse, PAYMENTS), warehouse, silver, append)
+    apply_batches(raw_feed(data, warehouse, PAYMENTS), warehouse, silver, append)
 
     accepted = (
         warehouse.read(silver)

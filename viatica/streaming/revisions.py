@@ -12,16 +12,12 @@ from viatica.plans.dataset import TravelData
 from viatica.plans.silver.revisions import REVISION_ORDER
 from viatica.sinks.warehouse import Warehouse
 from viatica.streaming.feeds import issued_ticket_feed, revision_feed
-from viatica.streaming.runner import append_to_table, drain, first_occurrences
+from viatica.streaming.runner import append_to_table, apply_batches, first_occurrences
 from viatica.travel import CANCELLED
 
 TRIP_STATES = "trip_states"
 CANCELLATION_ALERTS = "cancellation_alerts"
 
-# A stream cannot foresee which trip will be hot. So every trip's tickets are dealt over this many join keys,
-# and cancellations, which are few, are repeated for each. Stored state depends on the number.
-_SALTS = 16
-
 
 @job
 def stream_trip_state(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -50,17 +46,20 @@ def stream_trip_state(spark: SparkSession, source: str, target: str | None = Non
         warehouse.merge(TRIP_STATES, trips, combined.select("*", "latest.*").drop("latest"))
 
     warehouse.create_missing({TRIP_STATES: states.schema.toNullable()})
-    drain(states, warehouse, TRIP_STATES, update, "update")
+    apply_batches(states, warehouse, TRIP_STATES, update, "update")
     return warehouse.read(TRIP_STATES)
 
 
 @job
 def stream_cancellation_alerts(
-    spark: SparkSession, source: str, target: str | None = None, lookback_days: int = 60
+    spark: SparkSession, source: str, target: str | None = None, lookback_days: int = 60, salts: int = 16
 ) -> DataFrame:
     """Match each cancellation with the trip's tickets bought shortly before, so that fares can be reclaimed.
 
     A cancellation is a revision that withdraws a trip or says it did not take place. Either side may come first.
+
+    A stream cannot foresee which trip will be hot. So every trip's tickets are dealt over ``salts`` join keys, and
+    cancellations, which are few, are repeated for each. The number must stay the same between runs on one target.
     """
     data, warehouse = TravelData(spark, source), Warehouse(spark, target)
     cancellations = (
@@ -68,9 +67,9 @@ def stream_cancellation_alerts(
         .where(F.col("withdrawn") | (F.col("situacao") == CANCELLED))
         .select("revision_id", "id_viagem", "revised_at")
         .dropDuplicates(["revision_id"])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    salt = F.pmod(F.hash("issued_at", "valor_passagem", F.spark_partition_id()), _SALTS)
+    salt = F.pmod(F.hash("issued_at", "valor_passagem", F.spark_partition_id()), salts)
     tickets = issued_ticket_feed(data, warehouse).select("id_viagem", "issued_at", "valor_passagem", salt.alias("salt"))
     alerts = (
         cancellations.join(tickets, ["id_viagem", "salt"])

@@ -9,6 +9,7 @@ and is kept in RocksDB, on disk, unless the session names a state store of its o
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -37,13 +38,18 @@ def open_feed(warehouse: Warehouse, location: str, schema: str, batches: int = B
     spark = warehouse.spark
     rows = spark.read.schema(schema).parquet(location)
     if not Folder(spark, location).is_folder():
-        pieces = f"feeds/{location.rpartition('/')[2]}"
-        location = warehouse.root.child(pieces)
-        if not warehouse.root.exists(f"{pieces}/_SUCCESS"):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(location)
+        feed = f"feed:{location}"
+        if feed not in warehouse.properties:
+            pieces = f"feeds/{uuid.uuid4().hex}"
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            writer.parquet(warehouse.root.child(pieces))
+            warehouse.commit(**{feed: pieces})
+        location = warehouse.root.child(warehouse.properties[feed])
         rows = spark.read.schema(schema).parquet(location)
     files_per_batch = max(1, len(rows.inputFiles()) // batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+    # By default Spark would pass over a file that lands with a modification time over a week old.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(location)
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
@@ -56,23 +62,44 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
-def drain(
+def apply_batches(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], None], output_mode: str = "append"
 ) -> None:
-    """Process all that the stream has to offer, committing what ``apply`` does to the warehouse batch by batch.
+    """Drain the stream, committing what ``apply`` does to the warehouse batch by batch.
 
-    The batch's number is part of that commit, so a batch that Spark replays after a stop is not applied twice.
+    Each batch is stored first. ``apply`` can then read it often, without running stateful operators again.
     """
-    spark, progress = warehouse.spark, f"last_batch:{name}"
+    spark = warehouse.spark
 
-    def commit_batch(batch: DataFrame, number: int) -> None:
+    def store_and_apply(batch: DataFrame) -> None:
         with scratch_scope(spark):
-            # Stored first, a stateful batch is computed once, and is then read with adaptive execution.
             path = scratch_path(spark, "batch")
             batch.write.parquet(path)
-            if number > warehouse.properties.get(progress, -1):
-                apply(spark.read.schema(batch.schema).parquet(path))
-                warehouse.commit(**{progress: number})
+            apply(spark.read.schema(batch.schema).parquet(path))
+
+    _drain(stream, warehouse, name, store_and_apply, output_mode)
+
+
+def append_to_table(stream: DataFrame, warehouse: Warehouse, table: str, output_mode: str = "append") -> DataFrame:
+    """Drain the stream into a table, and return the table."""
+    warehouse.create_missing({table: stream.schema.toNullable()})
+    _drain(stream, warehouse, table, lambda batch: warehouse.append(table, batch), output_mode)
+    return warehouse.read(table)
+
+
+def _drain(
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], None], output_mode: str
+) -> None:
+    """A batch's number is part of its commit, so one that Spark replays after a stop is not applied twice."""
+    spark, progress = warehouse.spark, f"last_batch:{name}"
+
+    def commit_batch(batch: DataFrame, number: int) -> None:
+        if number > warehouse.properties.get(progress, -1):
+            apply(batch)
+            warehouse.commit(**{progress: number})
+        else:
+            # The stream's own state must still take the batch in.
+            batch.write.format("noop").mode("append").save()
 
     writer = (
         stream.writeStream.foreachBatch(commit_batch)
@@ -87,13 +114,6 @@ def drain(
     query.awaitTermination()
 
 
-def append_to_table(stream: DataFrame, warehouse: Warehouse, table: str, output_mode: str = "append") -> DataFrame:
-    """Append every row that the stream emits to a table, and return the table."""
-    warehouse.create_missing({table: stream.schema.toNullable()})
-    drain(stream, warehouse, table, lambda batch: warehouse.append(table, batch), output_mode)
-    return warehouse.read(table)
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Supply the settings that the session lacks, for the duration of the block."""

@@ -13,7 +13,7 @@ from viatica.operators.intervals import merge_intervals
 from viatica.plans.dataset import TravelData
 from viatica.sinks.warehouse import Warehouse
 from viatica.streaming.feeds import issued_ticket_feed
-from viatica.streaming.runner import drain
+from viatica.streaming.runner import apply_batches
 
 TICKET_WINDOWS = "ticket_windows"
 BOOKING_SESSIONS = "booking_sessions"
@@ -37,7 +37,7 @@ def stream_ticket_windows(spark: SparkSession, source: str, target: str | None =
         warehouse.merge(TICKET_WINDOWS, changed.select(*keys), changed)
 
     warehouse.create_missing({TICKET_WINDOWS: totals.schema.toNullable()})
-    drain(totals, warehouse, TICKET_WINDOWS, update, "update")
+    apply_batches(totals, warehouse, TICKET_WINDOWS, update, "update")
     return warehouse.read(TICKET_WINDOWS)
 
 
@@ -50,7 +50,7 @@ def stream_booking_sessions(
     Spark's session windows emit only behind a watermark, which drops late rows. So the stored table is the
     state: each batch is merged with the sessions of its own trips, and a late ticket can join two into one.
     """
-    warehouse, gap = Warehouse(spark, target), F.lit(timedelta(minutes=gap_minutes))
+    warehouse, gap = Warehouse(spark, target), timedelta(minutes=gap_minutes)
     purchases = issued_ticket_feed(TravelData(spark, source), warehouse).select(
         "id_viagem",
         F.col("issued_at").alias("first_issue"),
@@ -66,5 +66,5 @@ def stream_booking_sessions(
         warehouse.merge(BOOKING_SESSIONS, trips, sessions)
 
     warehouse.create_missing({BOOKING_SESSIONS: purchases.schema.toNullable()})
-    drain(purchases, warehouse, BOOKING_SESSIONS, update)
+    apply_batches(purchases, warehouse, BOOKING_SESSIONS, update)
     return warehouse.read(BOOKING_SESSIONS)
