@@ -29,11 +29,11 @@ def undefined_byte_count(data: Column | str) -> Column:
 def first_undefined_offset(data: Column | str) -> Column:
     """The position, from 0, of the first undefined byte; null if there is none."""
     position = F.regexp_instr(_one_character_per_byte(data), F.lit(_UNDEFINED))
-    return F.when(position > 0, position.cast("bigint") - 1)
+    return F.when(undefined_byte_count(data) > 0, position.cast("bigint") - 1)
 
 
 def decode(data: Column | str) -> Column:
     """The text, or null if any byte is undefined."""
     text = _one_character_per_byte(data)
     corrected = F.translate(text, _REMAPPED_BYTES.decode("latin-1"), _REMAPPED_BYTES.decode(ENCODING))
-    return F.when(~text.rlike(_UNDEFINED), corrected)
+    return F.when(undefined_byte_count(data) == 0, corrected)

@@ -1,6 +1,6 @@
 """Algorithms on graphs given as edges with ``source`` and ``target``. A node can be any comparable value.
 
-Every iteration is stored on shared storage, which keeps plans short and lets a job outlive its executors.
+Iterations are stored on shared storage, which keeps plans short and lets a job outlive its executors.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from viatica.operators.joins import HotKeys, salted_join
 from viatica.runtime import materialize
 
-# Bounds the memory that a task needs to contract its edges.
+# Bounds the memory that a task needs to merge the nodes of its edges.
 _EDGES_PER_CHUNK = 1_000_000
 _ITERATIONS_PER_PLAN = 5
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``component``, which is one of that component's nodes.
 
     Nodes are merged into a neighbour of lowest random priority until no edge is left. That takes a
@@ -30,15 +30,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_CHU
     remaining = materialize(edges.select("source", "target").distinct(), "edges")
     merges = []
     while not merges or not remaining.isEmpty():
-        merged = materialize(_merge_neighbours(remaining, len(merges), edges_per_chunk), "components")
-        merges.append(merged)
-        relabelled = remaining
-        for end in ("source", "target"):
-            relabelled = salted_join(relabelled, merged.toDF(end, "merged"), [end], hot=HotKeys(remaining, [end]))
-            relabelled = relabelled.drop(end).withColumnRenamed("merged", end)
-        between = relabelled.where("source != target")
-        undirected = between.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        remaining = materialize(undirected.distinct(), "edges")
+        merges.append(materialize(_merge_neighbours(remaining, seed=len(merges)), "components"))
+        remaining = materialize(_edges_between(remaining, merges[-1]), "edges")
 
     components = merges.pop()
     for earlier in reversed(merges):
@@ -47,24 +40,39 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_CHU
     return components
 
 
-def _merge_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    def contract_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _edges_between(edges: DataFrame, components: DataFrame) -> DataFrame:
+    """The edges that still join different components, once each, with those components as their ends."""
+    renamed = edges
+    for end in ("source", "target"):
+        renamed = salted_join(renamed, components.toDF(end, "component"), [end], hot=HotKeys(edges, [end]))
+        renamed = renamed.drop(end).withColumnRenamed("component", end)
+    return (
+        renamed.where("source != target")
+        .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        .distinct()
+    )
+
+
+def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the node of lowest priority that any one chunk of edges connects it to."""
+
+    def merge_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
-            if sum(map(len, chunk)) >= edges_per_chunk:
-                yield _contract(pa.Table.from_batches(chunk))
+            if sum(map(len, chunk)) >= _EDGES_PER_CHUNK:
+                yield _merge_chunk(pa.Table.from_batches(chunk))
                 chunk = []
         if chunk:
-            yield _contract(pa.Table.from_batches(chunk))
+            yield _merge_chunk(pa.Table.from_batches(chunk))
 
     priorities = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_priority") for end in ("source", "target")]
     schema = edges.selectExpr("source AS node", "source AS component", "0L AS priority").schema.toNullable()
-    proposals = edges.select("*", *priorities).mapInArrow(contract_partition, schema)
+    proposals = edges.select("*", *priorities).mapInArrow(merge_partition, schema)
     return proposals.groupBy("node").agg(F.min_by("component", "priority").alias("component"))
 
 
-def _contract(edges: pa.Table) -> pa.RecordBatch:
+def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     """Each node of these edges, with the node of lowest priority that they connect it to."""
 
     def at_both_ends(suffix: str) -> pa.Array:
@@ -90,34 +98,20 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank from equal scores: ``node``, ``weight_in``, ``weight_out`` and ``score``.
 
-    ``edges`` should be stored, with one row and a positive ``weight`` per connection. A node without outgoing
-    edges shares its score among all. One extra node, null, mirrors what such nodes receive and passes it on
-    for them, so that an iteration is one join and one aggregation, with no global total.
+    ``edges`` should be stored, with one row and a positive ``weight`` per connection.
+
+    A dead end, a node without outgoing edges, shares its score among all nodes. An extra node, the pool, does
+    that for all of them: it receives whatever any dead end receives, and has a flow to every node. An iteration
+    is then one join and one aggregation, with no global total. The pool is the node null.
     """
     ends = "stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)"
     totals = [F.sum(name).alias(name) for name in ("weight_in", "weight_out")]
     nodes = materialize(edges.selectExpr(ends).groupBy("node").agg(*totals), "nodes")
-    count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
-    equal_share = 1 / max(count, 1)
-
-    def mirrored(rows: DataFrame) -> DataFrame:
-        with_mirror = F.expr("if(weight_out = 0, array(node, NULL), array(node))")
-        return rows.withColumn("node", F.explode(with_mirror))
+    equal_share = 1 / max(nodes.count(), 1)
 
-    outflow = nodes.select("node", "weight_out")
-    along_edges = salted_join(edges, outflow.toDF("source", "total"), ["source"]).selectExpr(
-        "source", "target AS node", f"{damping}D * weight / total AS share", "0D AS base"
-    )
-    to_everyone = outflow.withColumns(
-        {"share": F.lit(damping * equal_share), "base": F.lit((1 - damping) * equal_share)}
-    )
-    flows = salted_join(along_edges, outflow, ["node"]).unionByName(to_everyone, allowMissingColumns=True)
-    # This empty flow keeps the extra node, whose flows also carry the base score, in a graph without dead ends.
-    keep_alive = edges.sparkSession.range(1).selectExpr("0D AS share", "0D AS base", "0D AS score")
-    flows = materialize(mirrored(flows).unionByName(keep_alive, allowMissingColumns=True), "flows")
+    flows = materialize(_flows(edges, nodes, damping, equal_share), "flows")
     hot = HotKeys(flows, ["source"])
-
-    scores = mirrored(nodes).withColumn("score", F.lit(equal_share)).unionByName(keep_alive, allowMissingColumns=True)
+    scores = _also_to_pool(nodes.withColumn("score", F.lit(equal_share)), "score")
     scores = scores.groupBy("node").agg(F.sum("score").alias("score"))
     for done in range(1, iterations + 1):
         received = salted_join(flows, scores.toDF("source", "held"), ["source"], hot=hot)
@@ -127,6 +121,28 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return nodes.join(scores, "node")
 
 
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float, equal_share: float) -> DataFrame:
+    """What a ``node`` gets from a ``source`` per iteration: a ``base`` amount and a ``share`` of its score."""
+    outflows = nodes.select("node", "weight_out")
+    along_edges = salted_join(edges, outflows.toDF("source", "total"), ["source"]).select(
+        "source",
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+        F.lit(0.0).alias("base"),
+    )
+    from_pool = outflows.withColumns(
+        {"source": F.lit(None), "share": F.lit(damping * equal_share), "base": F.lit((1 - damping) * equal_share)}
+    )
+    return _also_to_pool(salted_join(along_edges, outflows, ["node"]).unionByName(from_pool), "share", "base")
+
+
+def _also_to_pool(receipts: DataFrame, *amounts: str) -> DataFrame:
+    """Repeat the rows of dead ends for the pool, and give it one of zero ``amounts`` so that it always exists."""
+    receivers = F.explode(F.expr("if(weight_out = 0, array(node, NULL), array(node))"))
+    nothing = receipts.sparkSession.range(1).select(*(F.lit(0.0).alias(name) for name in amounts))
+    return receipts.withColumn("node", receivers).unionByName(nothing, allowMissingColumns=True)
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame, cost_type: str) -> DataFrame:
     """Each ``node`` that the ``origins`` reach, with its least total ``cost`` and the fewest ``hops`` at that.
 

@@ -74,13 +74,14 @@ def header_check(spark: SparkSession, source: str) -> DataFrame:
 
     Order, case, accents and spaces all count.
     """
+    # Per block: the header in the first, an empty list in the others, and null where decoding failed.
+    opening_text = F.when(F.col("first_record") == 0, F.col("text"))
+    found = F.when(~F.col("fault").eqNullSafe(BAD_ENCODING), delimited.header(opening_text))
     headers = (
         _required_blocks(spark, source)
+        .select("file_id", "file_name", found.alias("found"))
         .groupBy("file_id", "file_name")
-        .agg(
-            F.first(F.when(F.col("first_record") == 0, delimited.header("text")), ignorenulls=True).alias("found"),
-            F.count_if(F.col("fault") == BAD_ENCODING).alias("undecodable"),
-        )
+        .agg(F.max("found").alias("found"), F.count_if(F.isnull("found")).alias("undecodable"))
         .where("undecodable = 0")
         .withColumn("expected", per_file(TABLES, lambda spec: spec.headers))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.jobs import job
@@ -62,17 +62,25 @@ def stream_cancellation_alerts(
     cancellations, which are few, are repeated for each. The number must stay the same between runs on one target.
     """
     data, warehouse = TravelData(spark, source), Warehouse(spark, target)
+
+    def period(moment: str) -> Column:
+        """Periods are longer than the lookback, so a cancellation only meets its own and the one before."""
+        return F.floor(F.unix_date(F.col(moment).cast("date")) / (lookback_days + 1))
+
     cancellations = (
         revision_feed(data, warehouse)
         .where(F.col("withdrawn") | (F.col("situacao") == CANCELLED))
         .select("revision_id", "id_viagem", "revised_at")
         .dropDuplicates(["revision_id"])
+        .withColumn("period", F.explode(F.array(period("revised_at") - 1, period("revised_at"))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     salt = F.pmod(F.hash("issued_at", "valor_passagem", F.spark_partition_id()), salts)
-    tickets = issued_ticket_feed(data, warehouse).select("id_viagem", "issued_at", "valor_passagem", salt.alias("salt"))
+    tickets = issued_ticket_feed(data, warehouse).select(
+        "id_viagem", "issued_at", "valor_passagem", period("issued_at").alias("period"), salt.alias("salt")
+    )
     alerts = (
-        cancellations.join(tickets, ["id_viagem", "salt"])
+        cancellations.join(tickets, ["id_viagem", "period", "salt"])
         .where(F.col("issued_at").between(F.col("revised_at") - timedelta(days=lookback_days), F.col("revised_at")))
         .select("revision_id", "id_viagem", "revised_at", "issued_at", "valor_passagem")
     )
