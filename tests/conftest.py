@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 from tests.support import tricky_tables
 from viatica.session import build_session
 
+_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Tests run the same plans on different tables, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 # Makes tiny tables behave like huge ones: nothing is broadcast, and every shuffle keeps all its partitions.
 _AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -19,7 +25,7 @@ _AT_SCALE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -6,8 +6,10 @@ import pytest
 
 from viatica.jobs import all_jobs
 from viatica.operators.conform import valid_rows
+from viatica.operators.relational import last_per_group
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.facts import trip_facts
+from viatica.plans.silver.revisions import REVISION_ORDER, usable_revisions
 from viatica.travel import PAYMENTS, TABLES
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -21,14 +23,22 @@ def explained(rows, capsys, mode="formatted"):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("spec", TABLES, ids=lambda spec: spec.entity)
-def test_the_code_generated_for_rules_can_be_compiled(spark, small_data, capsys, spec):
-    rows = valid_rows(TravelData(spark, small_data).raw(spec), spec)
+def assert_compilable(rows, capsys):
     rows.collect()
     sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", explained(rows, capsys, "codegen"))
     assert sizes and all(0 < int(size) < HUGE_METHOD_BYTES for size in sizes)
 
 
+@pytest.mark.parametrize("spec", TABLES, ids=lambda spec: spec.entity)
+def test_the_code_generated_for_rules_can_be_compiled(spark, small_data, capsys, spec):
+    assert_compilable(valid_rows(TravelData(spark, small_data).raw(spec), spec), capsys)
+
+
+def test_the_code_generated_for_revisions_can_be_compiled(spark, small_data, capsys):
+    usable = usable_revisions(TravelData(spark, small_data).revisions())
+    assert_compilable(last_per_group(usable, ["id_viagem"], REVISION_ORDER), capsys)
+
+
 def test_columns_that_silver_drops_are_not_read(spark, small_data, capsys):
     read = " ".join(re.findall("ReadSchema: .*", explained(trip_facts(TravelData(spark, small_data)), capsys)))
     assert "valor_diarias" in read

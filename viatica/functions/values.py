@@ -42,8 +42,7 @@ class ValueType:
 
 def blank_to_null(text: Column | str) -> Column:
     """The text without outer spaces (U+0020 only), or null if nothing is left."""
-    trimmed = F.trim(text)
-    return F.when(trimmed != "", trimmed)
+    return F.nullif(F.trim(text), F.lit(""))
 
 
 def _is_blank_or(text: Column | str, notation: str) -> Column:

@@ -50,10 +50,10 @@ def row_rules(spec: TableSpec) -> tuple[RowRule, ...]:
             rules.append(RowRule("not_null", field, text.isNull() | (F.trim(text) == "")))
         if field.type.accepts:
             rules.append(RowRule("type", field, ~field.type.accepts(text)))
-        # The first half of each of these two is a quick test that spares nearly every row the second.
         if limit:
-            rules.append(RowRule("length", field, (F.octet_length(text) > limit) & (F.length(F.trim(text)) > limit)))
+            rules.append(RowRule("length", field, F.length(F.trim(text)) > limit))
         if field.non_negative:
+            # Looking for the sign first spares nearly every row the conversion.
             rules.append(RowRule("check", field, text.contains("-") & (typed_value(field) < 0)))
     return tuple(sorted(rules, key=lambda rule: rule.label))
 
