@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import tricky_tables
+from tests.support.settings import AT_SCALE
 from viatica.session import build_session
 
 _SETTINGS = {
@@ -16,11 +17,6 @@ _SETTINGS = {
     # Tests run the same plans on different tables, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# Makes tiny tables behave like huge ones: nothing is broadcast, and every shuffle keeps all its partitions.
-_AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 
 
 @pytest.fixture(scope="session")
@@ -34,10 +30,10 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    for key, value in _AT_SCALE.items():
+    for key, value in AT_SCALE.items():
         spark.conf.set(key, value)
     yield
-    for key in _AT_SCALE:
+    for key in AT_SCALE:
         spark.conf.unset(key)
 
 
