@@ -11,6 +11,7 @@ from tests.support.comparing import assert_same_rows
 from viatica.cli import main
 from viatica.jobs import all_jobs
 from viatica.plans.dataset import TravelData
+from viatica.plans.maintenance import list_deliveries, list_landed_files
 from viatica.sinks.warehouse import Warehouse
 from viatica.travel import LEGS, PAYMENTS, TRIPS
 
@@ -31,7 +32,7 @@ def test_one_archive_is_loaded_and_a_bad_one_exits_with_its_reason(spark, tmp_pa
 
     for content, reason in [(b"", "not_zip"), (b"PK", "not_zip"), (zipped(files | {"../x": b""}), "unsafe_path")]:
         assert main(["ingest_raw", put(tmp_path / "bad.zip", content), "--target", target]) == 1
-        assert reason in capsys.readouterr().err
+        assert f"bad.zip: {reason}" in capsys.readouterr().err
     assert main(["ingest_raw", str(tmp_path / "absent.zip"), "--target", target]) == 1
     assert_same_rows(TravelData(spark, target).raw(TRIPS).select("id_viagem"), [("007",)])
 
@@ -45,6 +46,8 @@ def test_a_folder_of_archives_has_one_sender_per_subfolder(spark, tmp_path):
     assert main(["ingest_raw", str(inbox), "--target", target, "--strict"]) == 0
     loaded = TravelData(spark, target).raw(TRIPS, "sender").select("sender", "id_viagem")
     assert_same_rows(loaded, [("São Braz", "new"), ("Foz 100%", "other")])
+    logged = Warehouse(spark, target).read("delivery_log").join(list_deliveries(spark, str(inbox)), "delivery_id")
+    assert sorted(row.path.rpartition("/")[2] for row in logged.collect()) == ["a.ZIP", "a.zip", "b.zip"]
 
 
 def test_a_file_of_many_blocks_loses_no_record(spark, tmp_path):
@@ -66,6 +69,7 @@ def test_unpacked_folders_are_read_from_storage(spark, tmp_path):
     verdicts = Counter(pq.read_table(tmp_path / "report")["verdict"].to_pylist())
     assert verdicts == {"ok": 4, "empty_file": 4, "missing_file": 4}
     assert Warehouse(spark, str(tmp_path / "target")).read(TRIPS.raw_table).count() == 1
+    assert list_landed_files(spark, str(tmp_path / "landed")).count() == 12
 
 
 def test_help_lists_every_job(capsys):

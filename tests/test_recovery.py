@@ -11,7 +11,7 @@ from tests.support.comparing import as_tuples, assert_same_rows, run_sql
 from viatica.errors import DeliveryRefused, PublishError, RuleViolation
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.facts import archives_to_gold
-from viatica.plans.gold.payments import gold_funding_flows
+from viatica.plans.gold.payments import gold_funding_flows, gold_payment_rollup
 from viatica.plans.gold.restatement import gold_incremental_refresh
 from viatica.plans.raw.folders import table_append
 from viatica.plans.raw.ingest import ingest_raw
@@ -115,6 +115,19 @@ def test_a_second_build_replaces_the_first_and_serves_reports(spark, small_data,
     assert_same_rows(gold_funding_flows(spark, target), run_sql(tricky_data, equivalent_sql(gold_funding_flows)))
 
 
+def test_reports_leave_out_the_payments_of_a_trip_withdrawn_since_the_build(spark, tmp_path, target):
+    source = write_tables(
+        tmp_path,
+        raw_viagem=[trip("1"), trip("2")],
+        raw_pagamento=[payment("1"), payment("2")],
+        trip_revisions=[revision(1, trip("2"), "2025-04-01", withdrawn=True)],
+    )
+    silver_build(spark, source, target)
+    assert gold_payment_rollup(spark, target).first().payments == 2
+    silver_trips_upsert(spark, source, target)
+    assert gold_payment_rollup(spark, target).first().payments == 1
+
+
 def test_revisions_applied_again_change_nothing(spark, tricky_data, target):
     first = as_tuples(gold_incremental_refresh(spark, tricky_data, target))
     unchanged = [(*row[:2], *row[4:], *row[4:]) for row in first if row[4]]

@@ -9,6 +9,10 @@ class DeliveryRefused(PublishError):
     """The deliveries on offer are not good enough to load."""
 
 
+class ReloadStopped(PublishError):
+    """A reload was interrupted on purpose, to rehearse its recovery."""
+
+
 class RuleViolation(PublishError):
     """A strict load met rows that break a table rule."""
 

@@ -59,10 +59,10 @@ def itinerary_breaks(spark: SparkSession, source: str) -> DataFrame:
 
     Legs without a position are left out, and an unknown place or date raises no problem.
     """
+    data = TravelData(spark, source)
     arrival = ["sequencia_trecho", "destino_data", "destino_uf", "destino_cidade"]
     legs = (
-        TravelData(spark, source)
-        .details(LEGS)
+        data.keyed_rows(LEGS)
         .where(F.isnotnull("sequencia_trecho"))
         .select("id_viagem", "origem_data", "origem_uf", "origem_cidade", *arrival)
     )
@@ -75,7 +75,7 @@ def itinerary_breaks(spark: SparkSession, source: str) -> DataFrame:
         "ends_before_start": "destino_data < origem_data",
     }
     found = F.array(*(F.when(F.expr(condition), name) for name, condition in problems.items()))
-    return (
+    breaks = (
         over_groups(legs, ["id_viagem"], ["sequencia_trecho"], before=previous_row(*arrival))
         .select(
             "id_viagem",
@@ -85,3 +85,5 @@ def itinerary_breaks(spark: SparkSession, source: str) -> DataFrame:
         )
         .where(F.isnotnull("problem"))
     )
+    # Only the findings, which are few, need to be matched with their trips.
+    return data.with_trip(breaks, LEGS)

@@ -17,6 +17,11 @@ LANDED_FILES = "landed_files"
 REVISIONS = "trip_revisions"
 
 
+def silver_version(warehouse: Warehouse) -> str:
+    """A value that changes whenever a Silver table does, for example when a revision withdraws a trip."""
+    return " ".join(str(warehouse.last_write(spec.silver_table)) for spec in TABLES)
+
+
 class TravelData:
     """The tables of a warehouse, or of a folder that holds them as ``<table>.parquet``.
 
@@ -105,7 +110,8 @@ class TravelData:
 
     def with_trip(self, rows: DataFrame, spec: TableSpec, *trip_columns: str) -> DataFrame:
         """Of rows made from ``keyed_rows(spec)``, those with a Silver trip, with the given columns of it."""
-        if self._is_stored(spec) and not trip_columns:
+        has_no_orphans = self._warehouse.properties.get("conformed_silver") == silver_version(self._warehouse)
+        if has_no_orphans and not trip_columns:
             return rows
         stored = self.table(spec.silver_table) if self._is_stored(spec) else self.raw(spec)
         return with_parent(rows, spec, self.trips().select("id_viagem", *trip_columns), stored)

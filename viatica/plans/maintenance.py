@@ -1,4 +1,4 @@
-"""Jobs that look after a warehouse. Their source is the warehouse itself."""
+"""Jobs for whoever looks after the warehouse and its inbox."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viatica.errors import MissingTable
 from viatica.jobs import job
+from viatica.plans.dataset import TravelData
 from viatica.runtime import local_rows, source_bytes
 from viatica.sinks.warehouse import Warehouse
 
@@ -17,6 +18,18 @@ def _open(spark: SparkSession, source: str) -> Warehouse:
     return warehouse
 
 
+@job
+def list_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """List the archives on offer, which shows the file behind each delivery id in other reports."""
+    return TravelData(spark, source).archives().drop("payload")
+
+
+@job
+def list_landed_files(spark: SparkSession, source: str) -> DataFrame:
+    """List the unpacked files on offer, which shows what stands behind each file id and folder id."""
+    return TravelData(spark, source).landed_files().drop("payload")
+
+
 @job
 def list_tables(spark: SparkSession, source: str) -> DataFrame:
     """List the published tables, with their files, their size and the version of the warehouse."""

@@ -6,9 +6,12 @@ the last sound one by time of receipt, then id.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viatica.errors import ReloadStopped
 from viatica.functions.measures import or_zero
 from viatica.jobs import job
 from viatica.operators.profiling import row_counts, table_sizes
@@ -18,7 +21,7 @@ from viatica.plans.dataset import TravelData
 from viatica.plans.raw.layer import LINEAGE, Reload, reload_raw
 from viatica.sinks.warehouse import Warehouse
 from viatica.sources.deliveries import DELIVERY_ORDER, is_sound
-from viatica.travel import PAYMENTS, TABLES, TRIPS
+from viatica.travel import TABLES, TRIPS
 
 REFRESH_LOG = "refresh_log"
 
@@ -65,9 +68,11 @@ def ingest_restart(
     reload_raw(warehouse, _received_before(archives, first_load_before))
     first_run = visible_rows("first_run")
 
-    Reload.start(warehouse.published(), archives).write([TRIPS, PAYMENTS])
+    with suppress(ReloadStopped):
+        reload_raw(warehouse.published(), archives, stop_after=2)
     after_stop = visible_rows("after_stop")
 
+    # The warehouse is opened afresh, so the restart knows only what the stopped run left in storage.
     reload_raw(warehouse.published(), archives, resume=True)
     return union_all([first_run, after_stop, visible_rows("after_restart")])
 

@@ -34,8 +34,8 @@ class Database:
     batch_rows: int = 10_000
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
-        """The database of ``spark.viatica.jdbc.url``, with the other ``spark.viatica.jdbc.*`` settings.
+    def from_session(cls, spark: SparkSession, url: str = "") -> Database:
+        """The database at ``url`` or ``spark.viatica.jdbc.url``, with the other ``spark.viatica.jdbc.*`` settings.
 
         Without a URL it is a Derby database in the memory of this process, which only suits local runs.
         """
@@ -44,8 +44,9 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        if "url" in settings:
-            return cls(settings.pop("url"), settings)
+        configured_url = settings.pop("url", "")
+        if url or configured_url:
+            return cls(url or configured_url, settings)
         if not runs_in_one_process(spark):
             raise DatabaseError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
         return cls("jdbc:derby:memory:viatica;create=true")

@@ -77,7 +77,7 @@ class Warehouse:
     def last_write(self, name: str) -> str | None:
         """A value that changes whenever the table's rows do; None if it has never been written to."""
         paths = self.tables[name].paths if name in self else ()
-        return paths[-1] if paths else None
+        return self.root.relative(paths[-1]) if paths else None
 
     def replace(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make ``rows`` the whole table, provided that as many as expected reach storage."""
