@@ -23,7 +23,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Less stored input than this does not repay the start of a task.
-_MIN_TASK_BYTES = 2**18
+_MIN_TASK_BYTES = 2**19
 
 _scope: contextvars.ContextVar[Folder | None] = contextvars.ContextVar("scratch_scope", default=None)
 
