@@ -85,14 +85,19 @@ def _merge_chunk(edges: pa.Table) -> pa.RecordBatch:
     by_priority = np.argsort(priority)
     sources, targets = np.split(np.argsort(by_priority)[ends], 2)
 
-    root = np.arange(len(nodes))
+    chosen = by_priority[lowest_reachable(sources, targets, len(nodes))]
+    columns = {"node": nodes.take(by_priority), "component": nodes.take(chosen), "priority": priority[chosen]}
+    return pa.record_batch(columns)
+
+
+def lowest_reachable(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for each of the nodes 0 to ``nodes`` - 1, the lowest one that these edges connect it to."""
+    root = np.arange(nodes)
     while (root[sources] != root[targets]).any():
         np.minimum.at(root, np.maximum(root[sources], root[targets]), np.minimum(root[sources], root[targets]))
         while (root != root[root]).any():
             root = root[root]
-    chosen = by_priority[root]
-    columns = {"node": nodes.take(by_priority), "component": nodes.take(chosen), "priority": priority[chosen]}
-    return pa.record_batch(columns)
+    return root
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from viatica.filesystem import input_files
 from viatica.runtime import local_rows, spread
 
-# A task hands its results to the JVM whenever it holds about this many characters.
+# A task hands its results to the JVM whenever it holds about this many characters or bytes.
 _BATCH_CHARACTERS = 8 * 2**20
 _ROW_OVERHEAD = 64
 
@@ -88,7 +88,7 @@ def _in_bounded_lists(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += _ROW_OVERHEAD + sum(len(value) for value in row if isinstance(value, str))
+        size += _ROW_OVERHEAD + sum(len(value) for value in row if isinstance(value, (str, bytes)))
         if size >= _BATCH_CHARACTERS:
             yield held
             held, size = [], 0
