@@ -33,6 +33,9 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(self.child(name))
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path(""))
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
@@ -72,7 +75,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/viatica-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path(""))
+        self.create()
         self._fs.deleteOnExit(self._path(""))
 
     def remove(self) -> None:

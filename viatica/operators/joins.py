@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatica.runtime import broadcast_limit, source_bytes
+from viatica.runtime import broadcast_limit, shuffle_partitions, source_bytes
 
 # Keys are counted on a sample of this much stored input, some thousands of rows, per shuffle partition.
 SAMPLE_BYTES_PER_PARTITION = 2**16
@@ -27,7 +27,7 @@ class HotKeys:
     @cached_property
     def pieces(self) -> dict[int, int]:
         """For the hash of each hot key, the number of pieces to split it into."""
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(self._rows.sparkSession)
         fraction = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / max(1, source_bytes(self._rows)))
         sample = self._rows.select(F.xxhash64(*self._keys).alias("key")).sample(max(fraction, 1e-6), seed=0)
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))

@@ -24,6 +24,7 @@ Result = TypeVar("Result")
 
 # Less stored input than this does not repay the start of a task.
 _MIN_TASK_BYTES = 2**19
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: contextvars.ContextVar[Folder | None] = contextvars.ContextVar("scratch_scope", default=None)
 
@@ -65,6 +66,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as it ends, not at some later garbage collection.
+
+    For steps that store their results, so that a job needs the disk space of its largest step rather than of all.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, written with the given Parquet ``options``.
 
@@ -87,6 +102,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a few modest files out to idle cores ahead of heavy work. A larger input is left unshuffled."""
     spark, size = rows.sparkSession, source_bytes(rows)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viatica.filesystem import input_files
-from viatica.runtime import local_rows, spread
+from viatica.runtime import local_rows, shuffle_partitions, spread
 
 # A task hands its results to the JVM whenever it holds about this many characters or bytes.
 _BATCH_CHARACTERS = 8 * 2**20
@@ -63,8 +63,9 @@ def map_files(
     arrow_schema = to_arrow_schema(produced)
     if "path" in files.columns:
         # A path is a tiny row that stands for much work, so its size must not decide the parallelism.
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        inputs, open_file = files.select(*keep, "path").repartition(min(tasks, files.count() or 1)), _open_stored
+        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        inputs = files.select(*keep, F.col("path").alias("_location")).repartition(min(tasks, files.count() or 1))
+        open_file = _open_stored
     else:
         inputs, open_file = spread(files.select(*keep, "payload")), io.BytesIO
 
