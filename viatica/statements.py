@@ -10,10 +10,16 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def stored_sql(job: Callable) -> str | None:
+    """The text of the job's statement, or None if SQL cannot state its result."""
+    statement = files(job.__module__) / "sql" / f"{job.__name__}.sql"
+    return statement.read_text("utf-8") if statement.is_file() else None
+
+
 def equivalent_sql(job: Callable) -> str | None:
-    """The job's statement, or None if SQL cannot state its result."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return over_silver(statement.read_text("utf-8")) if statement.is_file() else None
+    """The statement of a job on the travel tables, with the table expressions that it may use."""
+    statement = stored_sql(job)
+    return statement and over_silver(statement)
 
 
 def over_silver(select: str) -> str:
