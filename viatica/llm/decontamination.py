@@ -90,7 +90,8 @@ def _stretch() -> Column:
 
 
 def _hit_words() -> Column:
-    covered = F.when(F.isnotnull("window"), F.sequence("position", F.col("position") + F.col("length") - 1))
+    last = F.least(F.col("position") + F.col("length") - 1, "n_words")
+    covered = F.when(F.isnotnull("window"), F.sequence("position", last))
     return F.sort_array(F.array_distinct(F.flatten(F.collect_list(covered)))).alias("hit_words")
 
 
