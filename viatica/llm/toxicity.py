@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatica.llm.chunks import text_function
@@ -108,12 +108,18 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_features(examples: DataFrame, max_features: int, min_evidence: float) -> np.ndarray:
-    """The features whose texts differ most surely in grade from the other texts, in ascending order."""
-    total, mean, variance = examples.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-    if not variance:
+    """The features whose texts most surely fall on one side of some threshold more often than other texts do."""
+    sizes = sorted(examples.groupBy("label").count().collect())
+    if len(sizes) < 2:
         return np.empty(0, np.int64)
-    texts = F.count("*")
-    evidence = F.abs(F.try_divide(F.sum("label") - texts * mean, F.sqrt(variance * texts * (1 - texts / total))))
+    total, texts = sum(size for _, size in sizes), F.count("*")
+
+    def standard_errors(grade: int) -> Column:
+        share = sum(size for label, size in sizes if label <= grade) / total
+        surplus = F.count_if(F.col("label") <= grade) - texts * share
+        return F.abs(F.try_divide(surplus, F.sqrt(share * (1 - share) * texts * (1 - texts / total))))
+
+    evidence = F.greatest(F.lit(0.0), *(standard_errors(grade) for grade, _ in sizes[:-1]))
     ranked = (
         examples.select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
