@@ -1,8 +1,11 @@
 """Models beat their baselines on held-out rows, learn nothing from those rows, and survive odd ones."""
 
 import math
+import random
 from collections import Counter
 from datetime import date
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -98,6 +101,12 @@ def test_the_forecast_beats_the_daily_mean_without_seeing_june(spark, medium_dat
     assert_same_rows(blind, [(agency, day, 0, forecast) for agency, day, _, forecast in rows])
 
 
+def test_with_many_trips_the_forecast_is_far_better_than_the_mean(spark, medium_data, tmp_path):
+    trip_demand_forecast(spark, str(Path(medium_data).with_name("sf0.1")), str(tmp_path))
+    error, baseline = metrics(spark, tmp_path, "demand_forecast")
+    assert error <= 0.6 * baseline
+
+
 def test_segments_explain_most_of_the_variance(spark, medium_data):
     rows = as_tuples(traveller_segments(spark, medium_data))
     totals = """SELECT traveller, count(*), sum(valor_total), coalesce(sum(duracao_dias), 0)::BIGINT,
@@ -131,6 +140,24 @@ def test_planted_themes_are_recovered(spark, tmp_path):
     assert sorted((sorted(row.top_terms.split(", ")), row.trips) for row in rows) == [(words, 20) for words in themes]
 
 
+def test_unequal_themes_are_recovered_from_a_large_vocabulary(spark, tmp_path):
+    chance, sizes = random.Random(1), [1500, 1100, 800, 650, 500, 400, 350, 300, 250, 150]
+    endings = ["".join(letters) for letters in product("abcdef", repeat=3)][:200]
+    trips = [
+        trip(f"{theme}{n}", motivo=" ".join(["Viagem para", *(theme + ending for ending in chance.sample(endings, 6))]))
+        for theme, size in zip("klmnopqrst", sizes)
+        for n in range(size)
+    ]
+    rows = purpose_topics(spark, write_tables(tmp_path, raw_viagem=trips)).collect()
+    found = [("".join({word[0] for word in row.top_terms.split(", ")}), row.trips) for row in rows]
+    assert sorted(found) == list(zip("klmnopqrst", sizes))
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, small_data, caplog):
+    urgency_classifier(spark, small_data, max_iterations=2)
+    assert "urgency_classifier stopped after max_iterations = 2" in caplog.text
+
+
 def test_themes_account_for_every_purpose(spark, source):
     rows = purpose_topics(spark, source).collect()
     totals = sum(row.trips for row in rows), sum(row.total_spend for row in rows)

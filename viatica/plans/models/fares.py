@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viatica.jobs import job
 from viatica.plans.dataset import TravelData
-from viatica.plans.models.results import publish_predictions
+from viatica.plans.models.results import publish_predictions, warn_if_unconverged
 from viatica.runtime import materialize
 from viatica.sinks.warehouse import Warehouse
 from viatica.travel import ROUTE, TICKETS
@@ -51,7 +51,11 @@ def _fare_factors() -> dict[str, Column]:
 
 @job
 def fare_model(
-    spark: SparkSession, source: str, target: str | None = None, train_before: str = "2025-05-01"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    train_before: str = "2025-05-01",
+    max_iterations: int = 60,
 ) -> DataFrame:
     """Learn fares from the tickets issued before a day, and price the later ones.
 
@@ -73,8 +77,10 @@ def fare_model(
     count, mean, varies = training.selectExpr("count(*)", "coalesce(avg(label), 0)", "min(label) < max(label)").first()
     if varies:
         hasher = FeatureHasher(inputCols=list(factors), outputCol="features", numFeatures=_FEATURES)
-        ridge = LinearRegression(regParam=_PRIOR_TICKETS / count, standardization=False, maxIter=25, tol=1e-4)
-        later = Pipeline(stages=[hasher, ridge]).fit(training).transform(later)
+        ridge = LinearRegression(regParam=_PRIOR_TICKETS / count, standardization=False, tol=1e-4)
+        model = Pipeline(stages=[hasher, ridge.setMaxIter(max_iterations)]).fit(training)
+        warn_if_unconverged("fare_model", model.stages[-1].summary.totalIterations, max_iterations)
+        later = model.transform(later)
     else:
         later = later.withColumn("prediction", F.lit(mean))
     log_fare = F.least(F.greatest("prediction", F.lit(math.log(_LOWEST_FARE))), F.lit(math.log(_HIGHEST_FARE)))

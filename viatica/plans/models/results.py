@@ -16,6 +16,11 @@ def metrics_table(name: str) -> str:
     return f"{name}_metrics"
 
 
+def warn_if_unconverged(model: str, iterations: int, max_iterations: int) -> None:
+    if iterations >= max_iterations:
+        _log.warning("%s stopped after max_iterations = %d without having converged", model, max_iterations)
+
+
 def publish_predictions(
     warehouse: Warehouse, name: str, predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -16,25 +16,28 @@ from viatica.travel import is_urgent
 
 # A traveller's coordinates, before each is standardised. Segments are numbered by the first.
 _COORDINATES = ["log1p(greatest(total_spend, 0))", "ln(trips)", "log1p(greatest(total_days, 0))", "urgent_share"]
-# K-means starts anew, a few times at most, if it leaves more than this share of the variance within segments.
+# K-means starts anew, for as many attempts as allowed, if it leaves more than this share of the variance within segments.
 _ACCEPTABLE_VARIANCE = 0.35
-_ATTEMPTS = 4
 
 
-def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+def _fit(points: DataFrame, segments: int, total_variance: float, attempts: int, max_iterations: int) -> KMeansModel:
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         return segments - np.count_nonzero(model.summary.clusterSizes), model.summary.trainingCost / total_variance
 
-    attempts = []
-    for seed in range(_ATTEMPTS):
-        attempts.append(KMeans(k=segments, seed=seed, maxIter=15, tol=0.02).fit(points))
-        if shortfall(attempts[-1]) <= (0, _ACCEPTABLE_VARIANCE):
+    models = []
+    for seed in range(attempts):
+        models.append(KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.02).fit(points))
+        if shortfall(models[-1]) <= (0, _ACCEPTABLE_VARIANCE):
             break
-    return min(attempts, key=shortfall)
+    best = min(models, key=shortfall)
+    warn_if_unconverged("traveller_segments", best.summary.numIter, max_iterations)
+    return best
 
 
 @job
-def traveller_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
+def traveller_segments(
+    spark: SparkSession, source: str, segments: int = 5, attempts: int = 4, max_iterations: int = 40
+) -> DataFrame:
     """Cluster travellers by how often, how long, how expensively and how urgently they travel.
 
     Segment 1 spends the least and the last one the most.
@@ -50,7 +53,7 @@ def traveller_segments(spark: SparkSession, source: str, segments: int = 5) -> D
         return travellers.withColumn("segment", F.lit(1))
 
     points = travellers.withColumn("features", array_to_vector(F.array(*varying)))
-    model = _fit(points, segments, count * len(varying))
+    model = _fit(points, segments, count * len(varying), attempts, max_iterations)
     numbers = np.argsort(np.argsort([centre[0] for centre in model.clusterCenters()])) + 1
     segment = F.get(F.lit(numbers.tolist()), "prediction").alias("segment")
     return model.transform(points).select(*travellers.columns, segment)

@@ -1,95 +1,153 @@
-"""Themes in the free-text purposes of trips."""
+"""Themes in the free-text purposes of trips.
+
+Themes are the leading factors of how often words occur together, relative to how often each occurs. That matrix is
+never built: each step of a subspace iteration multiplies by it in one pass over the trips. Words are hashed, so every
+one takes part however many there are, and what leaves the executors has a fixed size.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viatica.functions.measures import money_sum
 from viatica.jobs import job
+from viatica.operators.relational import top_per_group
 from viatica.plans.dataset import TravelData
+from viatica.plans.models.results import warn_if_unconverged
 from viatica.runtime import materialize
 from viatica.travel import is_urgent, purpose_terms
 
-# Fixes the size of the correlation matrix, which is all that leaves the executors.
-_VOCABULARY_SIZE = 1000
-# A word says something about a theme if between these shares of the purposes use it.
-_MIN_SHARE, _MAX_SHARE = 0.001, 0.5
-_NEGLIGIBLE_LOADING = 1e-3
+# Added to each word's uses, so that a few rare words which happen to meet do not look like a theme.
+_PRIOR_USES = 5
+# The iteration carries this many factors beyond those wanted, which makes it converge sooner.
+_SPARE_FACTORS = 10
+# A word of which the themes explain less than this share counts for less than a whole one.
+_LEAST_EXPLAINED = 0.1
+_TOLERANCE = 0.003
+_NEGLIGIBLE_SCORE = 1e-6
 _ROTATION_STEPS = 100
 _TERMS_PER_LABEL = 6
 
 
-def _vocabulary(trips: DataFrame) -> dict[str, int]:
-    """The commonest telling words, each with the number of trips that use it."""
-    count = trips.count()
-    usage = trips.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = usage.where(F.col("count").between(max(2, count * _MIN_SHARE), count * _MAX_SHARE))
-    return dict(telling.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE))
-
-
-def _loadings(trips: DataFrame, vocabulary: list[str], themes: int) -> np.ndarray:
-    """How strongly each word (row) belongs to each theme (column).
-
-    Themes are the leading factors of the positive correlations between words. A varimax rotation (Kaiser,
-    1958) turns them so that each word loads on few of them.
+def _sum_rows(rows: np.ndarray, taken: np.ndarray, into: np.ndarray, count: int) -> np.ndarray:
+    """``count`` sums, each of the ``taken`` rows that ``into`` assigns to it."""
+    return np.column_stack([np.bincount(into, column[taken], count) for column in rows.T])
+
+
+def _times_cooccurrence(trips: DataFrame, used: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each ``used`` feature, the sum over its trips of the mean vector of the trip's other features."""
+    shared, names = trips.sparkSession.sparkContext.broadcast((used, vectors)), [f"x{n}" for n in range(len(vectors.T))]
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used, vectors = shared.value
+        totals = np.zeros_like(vectors)
+        for (features,) in (batch.columns for batch in batches):
+            words, owners = np.searchsorted(used, features.flatten()), features.value_parent_indices().to_numpy()
+            shares = 1 / np.maximum(np.bincount(owners, minlength=len(features)) - 1, 1)
+            means = _sum_rows(vectors, words, owners, len(features)) * shares[:, None]
+            totals += _sum_rows(means, owners, words, len(used))
+            totals -= vectors * np.bincount(words, shares[owners], len(used))[:, None]
+        rows = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([rows, *totals[rows].T], ["row", *names])
+
+    schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
+    sums = trips.select("features").mapInArrow(multiply, schema).groupBy("row").sum(*names).toArrow()
+    shared.unpersist()
+    product = np.zeros_like(vectors)
+    product[sums["row"].to_numpy()] = np.column_stack(sums.columns[1:])
+    return product
+
+
+def _leading_factors(trips: DataFrame, used: np.ndarray, uses: np.ndarray, themes: int, steps: int) -> np.ndarray:
+    scale, strengths = 1 / np.sqrt(uses + _PRIOR_USES)[:, None], np.inf
+    basis = np.random.default_rng(0).normal(size=(len(used), themes + _SPARE_FACTORS))
+    for step in range(1, steps + 1):
+        basis = np.linalg.qr(basis).Q
+        image = scale * _times_cooccurrence(trips, used, scale * basis)
+        earlier, (strengths, directions) = strengths, np.linalg.eigh(basis.T @ image)
+        # The shift keeps factors of negative strength, which are words that exclude each other, from taking over.
+        basis = image + basis * strengths[-1] / 4
+        if np.abs(strengths - earlier)[-themes:].max() < _TOLERANCE:
+            break
+    warn_if_unconverged("purpose_topics", step, steps)
+    return (image @ directions * (strengths > 0))[:, -themes:]
+
+
+def _theme_shares(factors: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """About the share of each word's uses (row) that belongs to each theme (column), the largest theme first.
+
+    A varimax rotation (Kaiser, 1958) turns the factors so that each word loads on few of them. All but rare words
+    have an equal say in it, or those that every purpose uses would get a factor of their own.
     """
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "used", binary=True)
-    affinity = np.sqrt(Correlation.corr(counter.transform(trips), "used").first()[0].toArray().clip(0))
-    np.fill_diagonal(affinity, 0)
-    strengths, directions = np.linalg.eigh(affinity)
-    rotated = factors = directions[:, -themes:] * np.sqrt(strengths[-themes:].clip(0))
+    say = uses / (uses + _PRIOR_USES) / np.maximum(np.linalg.norm(factors, axis=1), _NEGLIGIBLE_SCORE)
+    rotated = directions = factors * say[:, None]
     for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd(factors.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
-        rotated = factors @ left @ right
-    loadings = rotated * np.sign((rotated**3).sum(axis=0))
-    return np.where(loadings > _NEGLIGIBLE_LOADING, loadings, 0)
-
-
-def _best_topic(vocabulary: list[str], loadings: np.ndarray) -> Column:
-    """The theme, from 1, on which a trip's ``terms`` load most; 0 if they load on none."""
-    # The first column wins when all scores are 0. The last row is for unknown words.
-    weights = np.pad(loadings, ((0, 1), (1, 0)))
+        left, _, right = np.linalg.svd(directions.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
+        rotated = directions @ left @ right
+    loadings = (factors @ left @ right * np.sign((rotated**3).sum(axis=0))).clip(0)
+    sizes = np.sqrt(uses) @ loadings
+    shares = (loadings * sizes / np.sqrt(uses)[:, None])[:, np.argsort(-sizes)]
+    return shares / np.maximum(shares.sum(axis=1, keepdims=True), _LEAST_EXPLAINED)
+
+
+def _best_topic(trips: DataFrame, themes: int, max_iterations: int) -> Column:
+    """The theme, from 1, that a trip's words belong to most clearly; 0 if they belong to none."""
+    usage = trips.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow().sort_by("feature")
+    used, uses = (column.to_numpy() for column in usage.columns)
+    if not len(used):
+        return F.lit(0)
+    # Squaring mutes the words that all themes use.
+    weights = _theme_shares(_leading_factors(trips, used, uses, themes, max_iterations), uses) ** 2
+    shared = trips.sparkSession.sparkContext.broadcast((used, weights))
 
     @F.arrow_udf("int")
-    def best_topic(terms: pa.Array) -> pa.Array:
-        words = pc.index_in(terms.flatten(), pa.array(vocabulary)).fill_null(len(vocabulary)).to_numpy()
-        scores = np.zeros((len(terms), weights.shape[1]))
-        np.add.at(scores, terms.value_parent_indices().to_numpy(), weights[words])
+    def best_topic(features: pa.Array) -> pa.Array:
+        used, weights = shared.value
+        words, owners = np.searchsorted(used, features.flatten()), features.value_parent_indices().to_numpy()
+        scores = np.insert(_sum_rows(weights, words, owners, len(features)), 0, _NEGLIGIBLE_SCORE, axis=1)
         return pa.array(scores.argmax(axis=1), pa.int32())
 
-    return best_topic("terms")
+    return best_topic("features")
+
+
+def _labels(assigned: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per ``topic``, the words that its trips use most in excess of all trips."""
+    usage = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    expected = F.sum("count").over(Window.partitionBy("term")) * (F.col("trips") / assigned.count())
+    # There is one row per theme to broadcast.
+    excess = usage.join(F.broadcast(topics), "topic").withColumn("excess", F.col("count") / expected)
+    telling = [F.desc(F.col("count") * F.ln("excess")), "term"]
+    ranked = top_per_group(excess.where("excess > 1.001"), ["topic"], telling, _TERMS_PER_LABEL)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return ranked.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
 
 
 @job
-def purpose_topics(spark: SparkSession, source: str, themes: int = 10) -> DataFrame:
+def purpose_topics(
+    spark: SparkSession, source: str, themes: int = 10, features: int = 2**18, max_iterations: int = 30
+) -> DataFrame:
     """Discover themes in the purposes of trips, and report each one's typical words, trips, spend and urgency.
 
     A purpose is one sentence, too short to show a mixture of themes. So themes are learned from which words
-    occur together anywhere, and each trip goes to a single one. Topic 0 holds the trips that fit none.
+    occur together anywhere, and each trip goes to a single one. Topic 0 holds the trips that fit none. All words
+    count; they are hashed to ``features`` places.
     """
+    hashed = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(features))))
     described = TravelData(spark, source).trips().where(F.isnotnull("motivo"))
     trips = described.select(purpose_terms().alias("terms"), "valor_total", is_urgent().alias("urgent"))
-    trips = materialize(trips, "purposes")
-
-    topic, labels = F.lit(0), [""]
-    if uses := _vocabulary(trips):
-        words = list(uses)
-        loadings = _loadings(trips, words, themes)
-        topic = _best_topic(words, loadings)
-        for prominence in loadings.T**2 * np.sqrt(list(uses.values())):
-            labels.append(", ".join(words[i] for i in np.argsort(-prominence)[:_TERMS_PER_LABEL] if prominence[i]))
-    return (
-        trips.groupBy(topic.alias("topic"))
-        .agg(
-            F.count("*").alias("trips"),
-            money_sum("valor_total").alias("total_spend"),
-            F.avg(F.col("urgent").cast("int")).alias("urgent_share"),
-        )
-        .select("topic", F.get(F.lit(labels), "topic").alias("top_terms"), "trips", "total_spend", "urgent_share")
+    trips = materialize(trips.withColumn("features", hashed), "purposes")
+
+    assigned = trips.withColumn("topic", _best_topic(trips, themes, max_iterations))
+    topics = assigned.groupBy("topic").agg(
+        F.count("*").alias("trips"),
+        money_sum("valor_total").alias("total_spend"),
+        F.avg(F.col("urgent").cast("int")).alias("urgent_share"),
     )
+    topics = materialize(topics, "topics")
+    labelled = topics.join(_labels(assigned, topics), "topic", "left").fillna("", "top_terms")
+    return labelled.select("topic", "top_terms", "trips", "total_spend", "urgent_share")

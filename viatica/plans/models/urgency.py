@@ -13,7 +13,7 @@ from viatica.functions.measures import ratio
 from viatica.jobs import job
 from viatica.operators.windows import over_groups, running_sum
 from viatica.plans.dataset import TravelData
-from viatica.plans.models.results import publish_predictions
+from viatica.plans.models.results import publish_predictions, warn_if_unconverged
 from viatica.runtime import materialize
 from viatica.sinks.warehouse import Warehouse
 from viatica.travel import NOT_URGENT, URGENT, is_urgent, purpose_terms
@@ -36,7 +36,11 @@ def area_under_curve(scored: DataFrame) -> DataFrame:
 
 @job
 def urgency_classifier(
-    spark: SparkSession, source: str, target: str | None = None, train_before: str = "2025-06-01"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    train_before: str = "2025-06-01",
+    max_iterations: int = 60,
 ) -> DataFrame:
     """Learn urgency from the trips that start before a day, and give each later one its chance of being urgent.
 
@@ -58,8 +62,10 @@ def urgency_classifier(
     count, urgent = training.agg(F.count("*"), F.count_if("urgent")).first()
     if 0 < urgent < count:
         hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-        learner = Pipeline(stages=[hasher, LogisticRegression(regParam=_PENALTY, maxIter=15, tol=1e-4)])
-        later = learner.fit(training.withColumn("label", F.col("urgent").cast("double"))).transform(later)
+        learner = Pipeline(stages=[hasher, LogisticRegression(regParam=_PENALTY, maxIter=max_iterations, tol=1e-4)])
+        model = learner.fit(training.withColumn("label", F.col("urgent").cast("double")))
+        warn_if_unconverged("urgency_classifier", model.stages[-1].summary.totalIterations, max_iterations)
+        later = model.transform(later)
         probability = vector_to_array("probability")[1]
     else:
         probability = F.lit((urgent + 1) / (count + 2))
