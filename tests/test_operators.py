@@ -1,6 +1,7 @@
 """The general operators give the same rows as plain Spark or Python, and stay balanced on hot keys."""
 
 import random
+import string
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -19,7 +20,7 @@ from viatica.operators.itemsets import frequent_itemsets
 from viatica.operators.joins import HotKeys, salted_join
 from viatica.operators.numbering import SLICE, dense_ids, store_sorted
 from viatica.operators.quantiles import exact_quantiles
-from viatica.operators.similarity import close_pairs
+from viatica.operators.similarity import candidate_pairs, close_pairs
 from viatica.operators.windows import group_sum, latest, next_row, over_groups, previous_row, running_sum
 from viatica.runtime import local_rows
 
@@ -39,10 +40,12 @@ def largest_partition_share(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row(spark, skewed, how):
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salting_changes_no_row(spark, skewed, how, nulls_match):
     other = local_rows(spark, [(0, "a"), (0, "b"), (None, "null"), (5, "c"), (500, "d")], "key bigint, name string")
-    plain = skewed.join(other, skewed.key.eqNullSafe(other.key), how).drop(other.key)
-    assert_same_rows(salted_join(skewed, other, ["key"], how), plain)
+    same_key = skewed.key.eqNullSafe(other.key) if nulls_match else skewed.key == other.key
+    plain = skewed.join(other, same_key, how).drop(other.key)
+    assert_same_rows(salted_join(skewed, other, ["key"], how, nulls_match=nulls_match), plain)
 
 
 def test_salting_spreads_even_exact_copies(spark, skewed):
@@ -127,14 +130,32 @@ def test_close_texts_are_all_found(spark):
             position = chance.randrange(len(text) + 1)
             text = text[:position] + chance.choice(["", "a", "é"]) + text[position + chance.randrange(2) :]
             texts.add(text)
-    rows = [(number, number % 11 == 0, text) for number, text in enumerate([*sorted(texts), "aaa"])]
+    # These share all but their first two segments, so their signature is crowded and gets split.
+    texts |= {"".join(chance.choices("abcd", k=chance.randint(4, 8))) + " of one family" for _ in range(400)}
+    rows = [(number % 11 == 0, text) for number, text in enumerate(sorted(texts))]
     expected = [
-        (a[0], b[0])
+        (*a, b[1])
         for a, b in combinations(rows, 2)
-        if a[1] == b[1] and abs(len(a[2]) - len(b[2])) <= 2 and edit_distance(a[2], b[2]) <= 2
+        if a[0] == b[0] and abs(len(a[1]) - len(b[1])) <= 2 and edit_distance(a[1], b[1]) <= 2
     ]
-    pairs = close_pairs(local_rows(spark, rows, "number int, block boolean, text string"), ["block"], "text", "number")
-    assert_same_rows(map(sorted, as_tuples(pairs)), expected)
+    pairs = close_pairs(local_rows(spark, rows + rows[:50], "block boolean, text string"), ["block"], "text")
+    assert_same_rows(pairs, expected)
+
+
+def test_names_with_one_surname_are_not_all_compared(spark):
+    chance = random.Random(3)
+    given = sorted({"".join(chance.choices(string.ascii_uppercase, k=8)) for _ in range(20_000)})
+    rows = local_rows(spark, [("number", f"{name} DA SILVA SANTOS") for name in given], "tax string, name string")
+    candidates = candidate_pairs(rows, ["tax"], "name")
+    assert candidates.count() < len(given) ** 2 / 2 / 1000
+
+    # Two edits leave six of the eight letters in place, so only names that share as many need the full check.
+    letters = np.array([[name.count(c) > n for c in string.ascii_uppercase for n in range(8)] for name in given], "f4")
+    similar = ((a, b) for a in range(0, len(given), 1000) for b in np.argwhere(letters[a : a + 1000] @ letters.T >= 6))
+    pairs = ((given[first + row], given[column]) for first, (row, column) in similar if first + row < column)
+    expected = [pair for pair in pairs if edit_distance(*pair) <= 2]
+    assert expected
+    assert_same_rows(close_pairs(rows, ["tax"], "name").selectExpr("left(source, 8)", "left(target, 8)"), expected)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

@@ -119,7 +119,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     scores = _also_to_pool(nodes.withColumn("score", F.lit(equal_share)), "score")
     scores = scores.groupBy("node").agg(F.sum("score").alias("score"))
     for done in range(1, iterations + 1):
-        received = salted_join(flows, scores.toDF("source", "held"), ["source"], hot=hot)
+        received = salted_join(flows, scores.toDF("source", "held"), ["source"], hot=hot, nulls_match=True)
         scores = received.groupBy("node").agg(F.expr("sum(base + share * held) AS score"))
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")

@@ -65,7 +65,7 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], start: str, end: str
     earlier, later = F.col("earlier"), F.col("later")
     in_order = F.struct(earlier[start], earlier[identity]) < F.struct(later[start], later[identity])
     return (
-        salted_join(starting, covering, [*keys, "_width", "_cell"])
+        salted_join(starting, covering, [*keys, "_width", "_cell"], nulls_match=True)
         .where(in_order & (later[start] <= earlier[end]))
         .select(*keys, earlier, later)
     )

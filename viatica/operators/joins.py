@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from itertools import chain
@@ -14,8 +15,6 @@ from viatica.runtime import broadcast_limit, shuffle_partitions, source_bytes
 
 # Keys are counted on a sample of this much stored input, some thousands of rows, per shuffle partition.
 SAMPLE_BYTES_PER_PARTITION = 2**16
-# Any key beyond these holds under a thousandth of the rows, and is left to adaptive skew handling.
-MAX_HOT_KEYS = 1000
 
 
 class HotKeys:
@@ -30,22 +29,29 @@ class HotKeys:
         partitions = shuffle_partitions(self._rows.sparkSession)
         fraction = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / max(1, source_bytes(self._rows)))
         sample = self._rows.select(F.xxhash64(*self._keys).alias("key")).sample(max(fraction, 1e-6), seed=0)
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        # The total comes first, and there is no room for more hot keys than there are half partitions.
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(1 + 2 * partitions))
         total = counts.pop(None, 0)
         pieces = {key: math.ceil(2 * partitions * count / total) for key, count in counts.items()}
         return {key: count for key, count in pieces.items() if count > 1}
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join on ``keys``, where null equals null, splitting the keys that are hot in ``rows``.
+    """Join on ``keys``, splitting the keys that are hot in ``rows``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The rows of a hot key are dealt into
     pieces, and its rows in ``other`` are repeated once per piece; no other row is copied. Pass ``hot`` to
     find the keys in a cheaper frame than ``rows``, or to share them among joins.
 
-    Nothing is salted if all that ``other`` reads is within the session's broadcast limit.
+    Nothing is salted if all that ``other`` reads is within the session's broadcast limit. With ``nulls_match``,
+    null equals null, at the price of shuffling even a side that is already partitioned by the keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
@@ -56,7 +62,8 @@ def salted_join(
         other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys = [*keys, "_salt"]
     twins = {key: f"_other_{key}" for key in keys}
-    same_key = reduce(lambda a, b: a & b, (F.equal_null(key, twin) for key, twin in twins.items()))
+    equal = F.equal_null if nulls_match else operator.eq
+    same_key = reduce(operator.and_, (equal(F.col(key), F.col(twin)) for key, twin in twins.items()))
     return rows.join(other.withColumnsRenamed(twins), same_key, how).drop("_salt", *twins.values())
 
 

@@ -4,6 +4,10 @@ Cut a text into segments. Two edits touch at most two of them, so a close text m
 (the partition filter of Li, Deng, Wang and Feng, PVLDB 2011). Each text is therefore filed under signatures
 that leave out two segments, and looks up the signatures that a close, no longer text could have. Only texts
 that already agree in most of their characters are ever compared.
+
+Very many texts can still share a signature, such as all names with one surname. What is left out of two close
+texts is close as well, so deleting at most two characters from each makes it equal. A crowded signature is
+therefore split by every such deletion, which loses no pair.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viatica.operators.joins import salted_join
 from viatica.runtime import materialize
 
 MAX_EDITS = 2
@@ -34,46 +39,68 @@ def _lookup_masks() -> list[_Mask]:
 
 
 def _signatures(rows: DataFrame, keys: Sequence[str], text: str, masks: Sequence[_Mask]) -> DataFrame:
-    """Each row once per mask, with a hash of its keys and of the text before, between and after the gaps."""
+    """Each row once per mask, with a hash of its keys and the text around the gaps, and the text in them."""
 
     def cut(segment: str) -> str:
         return f"int(_length * ({segment}) DIV {_SEGMENTS})"
 
-    def piece(first: str, end: str, shift: str) -> str:
-        return f"substr({text}, greatest({cut(first)} + {shift}, 0) + 1, {cut(end)} - {cut(first)})"
+    def piece(first: str, end: str, shift: str, growth: str = "0") -> str:
+        return f"substr({text}, greatest({cut(first)} + {shift}, 0) + 1, {cut(end)} - {cut(first)} + {growth})"
 
     kept = [
         piece("0", "_first", "0"),
         piece("_first + 1", "_second", "_first_growth"),
         piece("_second + 1", str(_SEGMENTS), "_first_growth + _second_growth"),
     ]
+    left_out = [piece("_first", "_first + 1", "0", "_first_growth")]
+    left_out.append(piece("_second", "_second + 1", "_first_growth", "_second_growth"))
     every_mask = f"inline(array({', '.join(f'struct{mask}' for mask in masks)}))"
     return (
         rows.selectExpr("*", f"{every_mask} AS (_first, _second, _first_growth, _second_growth)")
         .withColumn("_length", F.expr(f"length({text}) - _first_growth - _second_growth"))
         .where("_length >= 0")
         .withColumn("signature", F.xxhash64(*keys, "_length", "_first", "_second", *map(F.expr, kept)))
+        .selectExpr(*keys, text, "signature", f"concat({', '.join(left_out)}) AS _left_out")
     )
 
 
-def close_pairs(rows: DataFrame, keys: Sequence[str], text: str, identity: str) -> DataFrame:
-    """The ``identity`` values, as ``source`` and ``target``, of each pair with equal keys and close texts.
-
-    Signatures are shuffled with nothing but an id. Texts are fetched again only for the pairs that share one.
-    """
-    rows = materialize(rows.select(identity, *keys, text), "texts")
-    filed_masks = [(*segments, 0, 0) for segments in combinations(range(_SEGMENTS), 2)]
-    filed = _signatures(rows, keys, text, filed_masks).select("signature", F.col(identity).alias("shorter"))
-    lookups = _signatures(rows, keys, text, _lookup_masks()).select("signature", F.col(identity).alias("longer"))
+def _split_crowds(signed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Replace each crowded signature with one for every way to delete up to two of the characters left out."""
+    marked = salted_join(signed, crowded.withColumn("_is_crowded", F.lit(True)), ["signature"], "left")
+    # Deleting at the position just past the end deletes nothing.
+    deletions = """flatten(transform(sequence(1, length(_left_out) + 1), i ->
+        transform(sequence(i + 1, length(_left_out) + 2), j ->
+            concat(left(_left_out, i - 1), substr(_left_out, i + 1, j - i - 1), substr(_left_out, j + 1)))))"""
+    remainder = F.explode(F.when(F.col("_is_crowded"), F.array_distinct(F.expr(deletions))).otherwise(F.lit([""])))
+    refined = marked.withColumn("_remainder", remainder).withColumn("signature", F.xxhash64("signature", "_remainder"))
+    return refined.drop("_left_out", "_is_crowded", "_remainder")
+
+
+def candidate_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The ``keys`` with a ``shorter`` and a ``longer`` text, once for each signature that the two share."""
+    rows = materialize(rows.select(*keys, text).distinct(), "texts")
+    filed = _signatures(rows, keys, text, [(*segments, 0, 0) for segments in combinations(range(_SEGMENTS), 2)])
+    lookups = _signatures(rows, keys, text, _lookup_masks())
+    # Splitting pays once a text has more others to compare with than it has deletions.
+    deletions = F.pow(F.max(F.length("_left_out")) + 2, 2) / 2
+    crowds = filed.groupBy("signature").agg((F.count("*") > deletions).alias("is_crowded"))
+    crowded = materialize(crowds.where("is_crowded").select("signature"), "crowds")
+    filed, lookups = _split_crowds(filed, crowded), _split_crowds(lookups, crowded)
     # Spark does not foresee how the masks multiply rows, and would broadcast a side that is far too large.
-    pairs = (
-        filed.hint("merge")
-        .join(lookups, "signature")
+    return (
+        filed.withColumnRenamed(text, "shorter")
+        .hint("merge")
+        .join(lookups.withColumnRenamed(text, "longer"), ["signature", *keys])
         .where("shorter != longer")
-        .selectExpr("least(shorter, longer) AS source", "greatest(shorter, longer) AS target")
+        .drop("signature")
+    )
+
+
+def close_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """Each pair of different, close texts with equal non-null ``keys``, once: those, ``source`` and ``target``."""
+    return (
+        candidate_pairs(rows, keys, text)
+        .where(F.levenshtein("shorter", "longer", MAX_EDITS) >= 0)
+        .selectExpr(*keys, "least(shorter, longer) AS source", "greatest(shorter, longer) AS target")
         .distinct()
     )
-    for end in ("source", "target"):
-        pairs = pairs.join(rows.select(identity, F.struct(*keys), text).toDF(end, f"{end}_keys", f"{end}_text"), end)
-    is_close = F.levenshtein("source_text", "target_text", MAX_EDITS) >= 0
-    return pairs.where(is_close & (F.col("source_keys") == F.col("target_keys"))).select("source", "target")

@@ -27,7 +27,7 @@ def fare_outliers(spark: SparkSession, source: str, times_median: int = 3, min_t
     # A median of cents has three places at most. As a decimal, a fare of exactly the limit is never flagged.
     limit = F.col("median_fare").cast("decimal(11,3)") * times_median
     return (
-        salted_join(tickets, routes, ROUTE)
+        salted_join(tickets, routes, ROUTE, nulls_match=True)
         .where(F.col("valor_passagem") > limit)
         .withColumn("ratio", ratio("valor_passagem", "median_fare"))
     )
@@ -56,4 +56,5 @@ def fare_trailing_benchmark(spark: SparkSession, source: str, days: int = 30) ->
             ratio(F.sum("total").over(before), F.sum("sold").over(before)).alias("earlier_mean"),
         )
     )
-    return salted_join(tickets, benchmarks, route_day).withColumn("ratio", ratio("valor_passagem", "earlier_mean"))
+    compared = salted_join(tickets, benchmarks, route_day, nulls_match=True)
+    return compared.withColumn("ratio", ratio("valor_passagem", "earlier_mean"))

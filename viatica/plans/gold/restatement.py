@@ -82,7 +82,7 @@ def refresh_monthly_totals(warehouse: Warehouse, usable: DataFrame) -> None:
     changes = materialize(_totals(changes), "changes")
 
     groups = changes.select(*_GROUP)
-    affected = salted_join(warehouse.read(MONTHLY_TOTALS), groups, _GROUP, "left_semi")
+    affected = salted_join(warehouse.read(MONTHLY_TOTALS), groups, _GROUP, "left_semi", nulls_match=True)
     warehouse.merge(MONTHLY_TOTALS, groups, _totals(affected.unionByName(changes)).where("trips > 0"))
     warehouse.commit(monthly_totals_of=warehouse.last_write(TRIPS.silver_table))
 

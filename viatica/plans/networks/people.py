@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.functions.measures import money_sum
@@ -40,12 +40,17 @@ def traveller_identities(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("cpf_viajante", "nome_viajante")
         .agg(F.count("*").alias("alias_rows"))
     )
-    aliases = materialize(aliases.withColumn("alias", F.monotonically_increasing_id()), "aliases")
+    aliases = materialize(aliases, "aliases")
+
+    def node(spelling: Column | str) -> Column:
+        return F.to_json(F.array("cpf_viajante", spelling))
 
     shared_numbers = aliases.groupBy("cpf_viajante").count().where("count > 1").select("cpf_viajante")
-    spellings = aliases.select("alias", "cpf_viajante", F.upper("nome_viajante").alias("name"))
+    spellings = aliases.select("cpf_viajante", F.upper("nome_viajante").alias("name"))
     candidates = salted_join(spellings, shared_numbers, ["cpf_viajante"], "left_semi")
-    members = _with_component(aliases, "alias", close_pairs(candidates, ["cpf_viajante"], "name", "alias"))
+    links = close_pairs(candidates, ["cpf_viajante"], "name").select(node("source"), node("target"))
+    members = aliases.withColumn("alias", node(F.upper("nome_viajante")))
+    members = _with_component(members, "alias", links.toDF("source", "target"))
     persons = members.groupBy("component").agg(
         F.count("*").alias("aliases"),
         F.min_by("nome_viajante", F.struct(-F.col("alias_rows"), "nome_viajante")).alias("canonical_name"),
