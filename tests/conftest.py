@@ -68,3 +68,8 @@ def source(request) -> str:
         return request.getfixturevalue("medium_data")
     request.getfixturevalue("at_scale")
     return request.getfixturevalue("tricky_data")
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "target")

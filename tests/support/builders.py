@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import warnings
 import zipfile
 from collections.abc import Iterable, Mapping
@@ -84,3 +85,15 @@ def zipped(members: Mapping[str, bytes] | list[tuple[str, bytes]], compression:
 def archive(delivery_id: int, payload: bytes, sender: str = "post", received_at: str = "2025-03-01") -> dict:
     moment = datetime.fromisoformat(received_at)
     return {"delivery_id": delivery_id, "sender": sender, "received_at": moment, "payload": payload}
+
+
+def snapshot(*ids: str) -> dict[str, bytes]:
+    """A delivery of these trips, with one payment each."""
+    return delivery_files(trips=list(map(trip, ids)), payments=list(map(payment, ids)))
+
+
+def put(path: Path, content: bytes, modified: int = 1_000_000) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (modified, modified))
+    return str(path)

@@ -1,12 +1,11 @@
 """The command line, on real ZIP files and folders."""
 
-import os
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.builders import delivery_files, payment, trip, zipped
+from tests.support.builders import delivery_files, payment, put, trip, zipped
 from tests.support.comparing import assert_same_rows
 from viatica.cli import main
 from viatica.jobs import all_jobs
@@ -18,13 +17,6 @@ from viatica.travel import LEGS, PAYMENTS, TRIPS
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def put(path, content, modified=1_000_000):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    os.utime(path, (modified, modified))
-    return str(path)
-
-
 def test_one_archive_is_loaded_and_a_bad_one_exits_with_its_reason(spark, tmp_path, capsys):
     target, files = str(tmp_path / "target"), delivery_files(trips=[trip("007")])
     assert main(["ingest_raw", put(tmp_path / "good.zip", zipped(files)), "--target", target]) == 0

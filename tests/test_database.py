@@ -1,18 +1,20 @@
 """The database sink, against a Derby database in the memory of the test process."""
 
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support.builders import trip, write_tables
+from tests.support.builders import payment, trip, write_tables
 from tests.support.comparing import assert_same_rows, read_rows
 from viatica.errors import DatabaseError
 from viatica.plans.dataset import TravelData
 from viatica.plans.raw.export import load_raw_database
+from viatica.plans.silver.build import silver_to_database
 from viatica.runtime import local_rows
-from viatica.sinks.database import Database, create_missing_tables, read_table, replace_rows, silver_definition
-from viatica.travel import PAYMENTS, TRIPS
+from viatica.sinks.database import Database, create_missing_tables, measure, read_table, replace_rows, silver_definition
+from viatica.travel import PAYMENTS, TABLES, TRIPS
 
 
 @pytest.fixture
@@ -30,9 +32,9 @@ def test_values_arrive_unchanged_under_their_headers(spark, tmp_path, database):
 
 
 @pytest.mark.parametrize(
-    ("bad_payment", "complaint"), [((1, "9", "x", 5), "foreign key"), ((1, "2", "x", -5), "check")]
+    ("bad_payment", "constraint"), [((1, "9", "x", 5), "FOREIGN_KEY"), ((1, "2", "x", -5), "VALOR_CHECK")]
 )
-def test_an_error_in_the_last_table_leaves_all_earlier_rows(spark, database, bad_payment, complaint):
+def test_an_error_in_the_last_table_leaves_all_earlier_rows(spark, database, bad_payment, constraint):
     definitions = {spec.silver_table: silver_definition(spec, database) for spec in (TRIPS, PAYMENTS)}
     payment_schema = "id_pagamento bigint, id_viagem string, tipo_pagamento string, valor int"
 
@@ -43,13 +45,43 @@ def test_an_error_in_the_last_table_leaves_all_earlier_rows(spark, database, bad
         replace_rows(spark, database, {TRIPS.silver_table: trips, PAYMENTS.silver_table: payments})
 
     load("1", (1, "1", "x", 5))
-    with pytest.raises(DatabaseError, match=complaint):
+    with pytest.raises(DatabaseError, match=f"loading rows into silver_pagamento: .*SILVER_PAGAMENTO_{constraint}"):
         load("2", bad_payment)
     for spec in (TRIPS, PAYMENTS):
         assert_same_rows(read_table(spark, database, spec.silver_table, ["id_viagem"]).select("id_viagem"), [("1",)])
     assert spark.read.jdbc(database.url, "sys.systables").where("TABLETYPE = 'T'").count() == 2
 
 
+def test_all_eight_tables_are_created_and_an_error_names_its_file_and_table(spark, tmp_path, database):
+    create_missing_tables(spark, database, {PAYMENTS.raw_table: "other_column int"})
+    with pytest.raises(DatabaseError, match="loading 2025_Pagamento.csv into raw_pagamento: .*is not a column"):
+        load_raw_database(TravelData(spark, write_tables(tmp_path)), database)
+    tables = spark.read.jdbc(database.url, "sys.systables").where("TABLETYPE = 'T'").selectExpr("lower(TABLENAME)")
+    assert_same_rows(tables, [(name,) for spec in TABLES for name in (spec.raw_table, spec.silver_table)])
+
+
+def test_identity_columns_go_on_after_the_loaded_ids(spark, tmp_path, database):
+    source = write_tables(tmp_path, raw_viagem=[trip("1")], raw_pagamento=[payment("1")] * 3)
+    loaded = silver_to_database(spark, source, url=database.url).where("table_name = 'silver_pagamento'")
+    assert_same_rows(loaded, [("silver_pagamento", 3, Decimal("30.00"))])
+    later = local_rows(spark, [("1", "x")], "id_viagem string, tipo_pagamento string")
+    later.write.jdbc(database.url, PAYMENTS.silver_table, "append")
+    assert measure(spark, database, PAYMENTS.silver_table, ['MAX("id_pagamento")', "COUNT(*)"]) == [4, 4]
+
+
+def test_the_caller_chooses_the_number_of_connections(spark, database, monkeypatch):
+    write, tasks = DataFrameWriter.jdbc, []
+
+    def count_tasks(self, url, table, properties):
+        tasks.append(self._df.rdd.getNumPartitions())
+        write(self, url, table, properties=properties)
+
+    create_missing_tables(spark, database, {"numbers": '"id" bigint'})
+    monkeypatch.setattr(DataFrameWriter, "jdbc", count_tasks)
+    replace_rows(spark, Database.from_session(spark, database.url, connections=6), {"numbers": spark.range(0, 9, 1, 1)})
+    assert tasks == [6]
+
+
 def test_rows_staged_twice_by_a_retried_task_are_loaded_once(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
 

@@ -11,7 +11,7 @@ from tests.support.builders import write_tables
 from tests.support.comparing import assert_same_rows, read_rows, silver_rows
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.facts import archives_to_gold
-from viatica.plans.raw.archive_checks import delivery_verdicts, zip_audit, zip_expand
+from viatica.plans.raw.archive_checks import delivery_verdicts, refusal_notices, zip_audit, zip_expand
 from viatica.plans.raw.changes import delivery_diff
 from viatica.plans.raw.export import archives_to_database
 from viatica.plans.raw.file_checks import cp1252_decode, csv_raw_scan, header_check, malformed_records
@@ -57,6 +57,29 @@ def test_verdicts_name_the_first_failure(spark, source):
     assert_same_rows(delivery_verdicts(spark, source), expected)
 
 
+def notice_by_hand(delivery, payload):
+    """The member, table, expected and found header, byte offset and record number of a refusal."""
+    spec, details = by_hand.SPEC_OF_FILE.get(delivery.file_name), [None] * 4
+    if delivery.verdict == "unsafe_path":
+        return next(name for name in by_hand.member_names(payload) if not by_hand.is_safe(name)), None, *details
+    content = by_hand.unzip(payload).get(spec.file_name) if spec else None
+    if delivery.verdict == "bad_encoding":
+        details[2] = next(offset for offset, byte in enumerate(content) if by_hand.decoded(bytes([byte])) is None)
+    elif delivery.verdict == "bad_header":
+        details[:2] = spec.headers, next(iter(by_hand.split_records(by_hand.decoded(content))[0]), [])
+    elif delivery.verdict == "malformed":
+        records = by_hand.split_records(by_hand.decoded(content))[0]
+        details[3] = next((n for n, record in enumerate(records) if len(record) > len(spec.fields)), len(records) - 1)
+    return delivery.file_name, spec and spec.raw_table, *details
+
+
+def test_refusal_notices_locate_the_first_fault(spark, source):
+    payloads = {row["delivery_id"]: row["payload"] for row in read_rows(source, "zip_deliveries")}
+    refused = [delivery for delivery in by_hand.deliveries(source) if delivery.verdict != "ok"]
+    expected = [(d.delivery_id, d.sender, d.verdict, *notice_by_hand(d, payloads[d.delivery_id])) for d in refused]
+    assert_same_rows(refusal_notices(spark, source), expected)
+
+
 def test_audit_lists_every_entry(spark, source):
     expected = []
     for row in read_rows(source, "zip_deliveries"):

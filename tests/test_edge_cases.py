@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.builders import archive, delivery_files, trip, write_tables, zipped
+from tests.support.builders import archive, delivery_files, put, trip, write_tables, zipped
 from tests.support.comparing import as_tuples, assert_same_rows
 from viatica.jobs import all_jobs
-from viatica.plans.raw.archive_checks import delivery_verdicts, zip_expand
+from viatica.plans.raw.archive_checks import delivery_verdicts, refusal_notices, zip_expand
+from viatica.plans.raw.file_checks import header_check, malformed_records
 from viatica.sinks.warehouse import Warehouse
 from viatica.sources import archives, files
 from viatica.travel import LEGS, PAYMENTS, TRIPS
@@ -69,6 +70,32 @@ def test_unusual_archives_get_a_verdict_and_never_fail_the_job(spark, tmp_path):
     assert_same_rows(verdicts, [(n, *case[1:]) for n, case in enumerate(cases)])
 
 
+def test_files_are_judged_whole_however_long_a_record_or_a_blank_run(spark, tmp_path):
+    sound, filler = delivery_files(), 70 * 2**20
+    runaway = sound[TRIPS.file_name] + b'short\n1;2;"' + b"x" * 63 * 2**20 + b";\n" * 2**20
+    contents = [runaway, runaway + b"\x81", sound[TRIPS.file_name] + b" " * filler + b"\n" * 2**22 + b"short"]
+    source = write_tables(
+        tmp_path,
+        zip_deliveries=[archive(n, zipped(sound | {TRIPS.file_name: file})) for n, file in enumerate(contents)],
+    )
+    notices = refusal_notices(spark, source).select("delivery_id", "verdict", "byte_offset", "record_number")
+    assert_same_rows(notices, [(0, "malformed", None, 2), (1, "bad_encoding", len(runaway), None)])
+
+    for number, content in enumerate(contents):
+        put(tmp_path / "landed" / str(number) / TRIPS.file_name, content)
+    faults = malformed_records(spark, str(tmp_path / "landed")).select("record_number", "field_count", "reason")
+    assert_same_rows(faults, [(1, 1, "too_few_fields")] * 2 + [(2, 3, "unclosed_quote")])
+    assert header_check(spark, str(tmp_path / "landed")).count() == 2
+
+
+def test_a_long_path_is_renamed_only_if_the_storage_refuses_it(spark, tmp_path, target):
+    deep, too_deep = "folder/" * 150 + "file", "folder/" * 1000 + "file"
+    source = write_tables(tmp_path, zip_deliveries=[archive(1, zipped({deep: b"1", too_deep: b"2"}))])
+    zip_expand(spark, source, target)
+    paths = dict(Warehouse(spark, target).read("unpacked_files").select("file_name", "path").collect())
+    assert paths[deep].endswith(deep) and "/1/member-" in paths[too_deep]
+
+
 def test_no_single_damaged_byte_makes_the_checks_fail(spark, tmp_path):
     payload = zipped(delivery_files() | {"é": b"x"})
     damaged = [payload[:at] + byte + payload[at + 1 :] for at in range(len(payload)) for byte in (b"\0", b"\xff")]

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from tests.support.comparing import assert_same_rows
 from viatica.jobs import all_jobs
-from viatica.operators.conform import valid_rows
+from viatica.operators.conform import judge, shared_keys, valid_rows
 from viatica.operators.relational import last_per_group
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.facts import trip_facts
+from viatica.plans.raw.layer import archive_verdicts, stage_archives
 from viatica.plans.silver.revisions import REVISION_ORDER, usable_revisions
-from viatica.travel import PAYMENTS, TABLES
+from viatica.sources.deliveries import current_deliveries
+from viatica.travel import LEGS, PAYMENTS, TABLES, TICKETS, TRIPS
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -55,6 +58,28 @@ def test_the_collective_trip_is_salted_in_the_foreign_key_join(spark, tricky_dat
     assert len(re.findall("hashpartitioning.*_salt", plan)) == 2
 
 
+def test_judging_shuffles_whole_rows_once_for_legs_and_never_for_trips(spark, medium_data, capsys):
+    data, parents = TravelData(spark, medium_data), spark.range(10**6).selectExpr("string(id) AS id_viagem")
+    # The shared keys fit this limit. The tables that they come from do not, nor do the parents.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    for spec, only_in_whole_rows, shuffles in [(TRIPS, "cpf_viajante", 0), (LEGS, "missao", 1)]:
+        raw = data.raw(spec)
+        plan = explained(judge(raw, spec, shared_keys(raw, spec), parents), capsys)
+        assert len(re.findall(rf"\) Exchange\nInput .*{only_in_whole_rows}", plan)) == shuffles
+
+
+def test_trips_are_not_shuffled_again_to_meet_their_tickets(spark, small_data, capsys):
+    plan = explained(TravelData(spark, small_data).details(TICKETS, "agency"), capsys, "simple")
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_only_the_current_archives_are_staged(spark, small_data):
+    archives = TravelData(spark, small_data).archives()
+    current = current_deliveries(archive_verdicts(archives))
+    assert 0 < current.count() < archives.count()
+    assert_same_rows(stage_archives(archives, current).select("delivery_id").distinct(), current.select("delivery_id"))
+
+
 def test_top_travellers_are_limited_before_the_shuffle(spark, small_data, capsys):
     plan = explained(all_jobs()["gold_top_travellers"](spark, small_data), capsys, "simple")
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -3,11 +3,13 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.support.builders import archive, delivery_files, land, payment, revision, trip, write_tables, zipped
+from tests.support.builders import SCHEMAS, archive, land, payment, put, revision, snapshot, trip, write_tables, zipped
 from tests.support.comparing import as_tuples, assert_same_rows, run_sql
+from tests.support.stopping import Stop, run_until_second_batch, stop_at_table
 from viatica.errors import DeliveryRefused, PublishError, RuleViolation
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.facts import archives_to_gold
@@ -21,45 +23,26 @@ from viatica.plans.silver.repair import quarantine_replay
 from viatica.plans.silver.revisions import silver_trips_upsert
 from viatica.sinks.warehouse import Warehouse
 from viatica.statements import equivalent_sql
+from viatica.streaming.deliveries import stream_delivery_ingest
 from viatica.streaming.payments import stream_payment_dedup, stream_silver_payments
 from viatica.streaming.revisions import stream_cancellation_alerts, stream_trip_state
+from viatica.streaming.runner import MAX_BATCH_BYTES, fold_copies
 from viatica.streaming.tickets import stream_booking_sessions, stream_ticket_windows
 from viatica.travel import LEGS, TABLES, TRIPS
 
 
-class Stop(Exception):
-    """Stands for a crash."""
-
-
-def stop_at_table(monkeypatch, table):
-    write = Warehouse._write
-
-    def failing(self, name, rows):
-        if name == table:
-            raise Stop
-        return write(self, name, rows)
-
-    monkeypatch.setattr(Warehouse, "_write", failing)
-
-
-def snapshot(*ids):
-    return delivery_files(trips=list(map(trip, ids)), payments=list(map(payment, ids)))
-
-
-@pytest.fixture
-def target(tmp_path):
-    return str(tmp_path / "target")
-
-
 def test_refusals_leave_the_earlier_tables(spark, tmp_path, target):
     good, bad = archive(1, zipped(snapshot("1"))), archive(2, zipped(snapshot("2") | {LEGS.file_name: b"x"}), "other")
     ingest_raw(spark, write_tables(tmp_path / "good", zip_deliveries=[good]), target)
     published = Warehouse(spark, target).tables
-    with pytest.raises(DeliveryRefused, match="delivery 2 of other: bad_header in 2025_Trecho.csv"):
+    with pytest.raises(DeliveryRefused, match="delivery 2 of other: bad_header in 2025_Trecho.csv") as refusal:
         ingest_raw(spark, write_tables(tmp_path / "both", zip_deliveries=[good, bad]), target, strict=True)
+    assert str(refusal.value).endswith(f"table_name 'raw_trecho'; expected {LEGS.headers}; found ['x']")
     with pytest.raises(DeliveryRefused):
         ingest_raw(spark, write_tables(tmp_path / "bad", zip_deliveries=[bad]), target)
-    assert Warehouse(spark, target).tables == published
+    warehouse = Warehouse(spark, target)
+    assert all(warehouse.tables[spec.raw_table] == published[spec.raw_table] for spec in TABLES)
+    assert_same_rows(warehouse.read("delivery_log").select("delivery_id", "verdict"), [(1, "ok"), (2, "bad_header")])
 
 
 def test_a_restart_keeps_finished_tables_and_notices_lost_archives(spark, tmp_path, target):
@@ -172,18 +155,46 @@ def test_a_replay_releases_held_rows_once(spark, tmp_path, target):
 def test_a_stream_stopped_in_its_second_batch_resumes_exactly(
     spark, tricky_data, target, monkeypatch, job, after_commit
 ):
-    commit = Warehouse.commit
+    run_until_second_batch(monkeypatch, lambda: job(spark, tricky_data, target), after_commit)
+    assert_same_rows(job(spark, tricky_data, target), run_sql(tricky_data, equivalent_sql(job)))
 
-    def failing(self, **progress):
-        if after_commit or 1 not in progress.values():
-            commit(self, **progress)
-        if 1 in progress.values():
-            raise Stop
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Warehouse, "commit", failing)
-        job(spark, tricky_data, target)
-    assert_same_rows(job(spark, tricky_data, target), run_sql(tricky_data, equivalent_sql(job)))
+def test_a_stream_of_zip_files_stops_resumes_and_notices_replaced_and_empty_ones(spark, tmp_path, target, monkeypatch):
+    inbox = tmp_path / "in box+"
+
+    def run():
+        return stream_delivery_ingest(spark, str(inbox), target).select("sender", "archives", "refused", "trips")
+
+    put(inbox / "north" / "1.zip", zipped(snapshot("1")), modified=1000)
+    put(inbox / "north" / "2.zip", zipped(snapshot("1", "2")), modified=2000)
+    put(inbox / "south" / "1.zip", zipped(snapshot("3")), modified=3000)
+    run_until_second_batch(monkeypatch, run, after_commit=False)
+    assert_same_rows(run(), [("north", 2, 0, 2), ("south", 1, 0, 1)])
+    put(inbox / "north" / "3.zip", b"")
+    put(inbox / "south" / "1.zip", zipped(snapshot("3", "4", "5")), modified=4000)
+    assert_same_rows(run(), [("north", 3, 1, 2), ("south", 2, 0, 3)])
+
+
+def test_rows_added_to_a_feed_of_one_file_are_noticed(spark, tmp_path, target):
+    for count in (3, 6):
+        rows = pa.Table.from_pylist([payment(str(n)) for n in range(count)], SCHEMAS["raw_pagamento"])
+        pq.write_table(rows, tmp_path / "raw_pagamento.parquet")
+        assert stream_payment_dedup(spark, str(tmp_path), target).count() == count
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_bytes(spark, tmp_path, target):
+    for number in range(6):
+        land(tmp_path, "raw_pagamento", [payment(str(number))])
+    spark.conf.set(MAX_BATCH_BYTES, "100")
+    try:
+        assert stream_payment_dedup(spark, str(tmp_path), target).count() == 6
+    finally:
+        spark.conf.unset(MAX_BATCH_BYTES)
+    assert Warehouse(spark, target).properties["last_batch:distinct_payments"] == 5
+
+
+def test_copies_are_folded_before_any_shuffle(spark):
+    assert_same_rows(fold_copies(spark.range(0, 9000, 1, 3).selectExpr("id % 2 AS id")), [(0,), (1,)] * 3)
 
 
 def test_a_ticket_that_lands_in_a_later_run_joins_two_sessions(spark, tmp_path, target):

@@ -9,6 +9,10 @@ class DeliveryRefused(PublishError):
     """The deliveries on offer are not good enough to load."""
 
 
+class RecordTooLong(PublishError):
+    """A delivered record is longer than any value that Spark can store."""
+
+
 class ReloadStopped(PublishError):
     """A reload was interrupted on purpose, to rehearse its recovery."""
 

@@ -42,6 +42,11 @@ class Folder:
     def is_folder(self, name: str = "") -> bool:
         return self._fs.isDirectory(self._path(name))
 
+    def version(self, name: str = "") -> str:
+        """A value that changes when a file is written anew."""
+        status = self._fs.getFileStatus(self._path(name))
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
     def names(self, name: str = "") -> list[str]:
         """The sorted visible entries of a subfolder; none if it is absent."""
         if not self.is_folder(name):

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Repetition is possessive throughout, so matching takes linear time and constant stack on text of any length.
-_FIELD = r'(?>(?:"[^"]*"?)*+[^;\r\n]*)'
+FIELD = r'(?>(?:"[^"]*"?)*+[^;\r\n]*)'
 _CLOSED_FIELD = r'(?>(?:"[^"]*")*+(?!")[^;\r\n]*)'
 # From the start of a line that is not blank: plain text, quoting at the start of a field, or a stray quote.
 RECORD = r'(?<![^\r\n])(?=[ \t]*+[^\r\n])(?:[^"\r\n]+|(?<![^;\r\n])(?:"[^"]*"?)++|")++'
@@ -31,7 +31,7 @@ def records(text: Column | str) -> Column:
 
 def fields(record: Column) -> Column:
     """The values of a record that was decoded from cp1252."""
-    marked = F.regexp_replace(record, rf"\G({_FIELD});", f"$1{_SEPARATOR_MARK}")
+    marked = F.regexp_replace(record, rf"\G({FIELD});", f"$1{_SEPARATOR_MARK}")
     # "a""b" is a run of quoted pieces: the first loses both its quotes, each later one its closing quote.
     unquoted = F.regexp_replace(marked, rf'(?<![^{_SEPARATOR_MARK}])"([^"]*)"?|\G("[^"]*)"?', "$1$2")
     return F.when(record.contains('"'), F.split(unquoted, _SEPARATOR_MARK)).otherwise(F.split(record, ";"))
@@ -54,6 +54,11 @@ def is_well_formed(text: Column, width: int) -> Column:
     return text.rlike(rf"\A(?:{record}(?:[\r\n]++|\z))*+\z")
 
 
+def first_malformed(text: Column, width: int) -> Column:
+    """How many records of a text that is not well formed come before the first one at fault."""
+    return F.array_position(F.transform(records(text), lambda record: is_well_formed(record, width)), False) - 1
+
+
 def has_unclosed_quote(record: Column) -> Column:
     return record.contains('"') & ~record.rlike(rf"\A{_CLOSED_FIELD}(?:;{_CLOSED_FIELD})*+\z")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from viatica.operators.joins import HotKeys, salted_join
 from viatica.operators.rules import broken_row_rules, passes_row_rules, typed_columns, typed_value
+from viatica.runtime import materialize
 from viatica.spec import TableSpec
 
 ROW_RULES, KEY, FOREIGN_KEY = 1, 2, 3
@@ -41,41 +42,53 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 
 def valid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The typed rows that pass the row rules and the key.
-
-    The key is checked by aggregation, so the holders of an overused key collapse before they are shuffled.
-    """
+    """The typed rows that pass the row rules and the key."""
     typed = to_typed(raw.where(passes_row_rules(spec)), spec)
-    if not spec.key:
-        return typed
+    return sole_holders(typed, spec) if spec.key else typed
+
+
+def sole_holders(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that pass the key. It is checked by aggregation, so an overused key collapses before the shuffle."""
     values = [F.first(name).alias(name) for name in typed.columns if name not in spec.key]
-    sole_holders = (
+    unique = (
         typed.where(~_any_null(spec.key))
         .groupBy(*spec.key)
         .agg(F.count("*").alias("_holders"), *values)
         .where(F.col("_holders") == 1)
         .select(*typed.columns)
     )
-    return sole_holders if spec.primary_key else sole_holders.unionByName(typed.where(_any_null(spec.key)))
+    return unique if spec.primary_key else unique.unionByName(typed.where(_any_null(spec.key)))
 
 
-def with_parent(rows: DataFrame, spec: TableSpec, parents: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that have a parent, with all columns of ``parents``.
+def with_parent(
+    rows: DataFrame, spec: TableSpec, parents: DataFrame, stored: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that have a parent, which agrees with them in ``scope``, with all columns of ``parents``.
 
     Hot keys are looked for in ``stored``, the table behind ``rows``, where that reads only the key.
     """
-    hot = HotKeys(stored, typed_columns(spec, spec.foreign_key))
-    how = "inner" if len(parents.columns) > len(spec.foreign_key) else "left_semi"
-    return salted_join(rows, parents, spec.foreign_key, how, hot)
+    keys, hot = [*spec.foreign_key, *scope], HotKeys(stored, [*typed_columns(spec, spec.foreign_key), *scope])
+    return salted_join(rows, parents, keys, "inner" if len(parents.columns) > len(keys) else "left_semi", hot)
+
+
+def shared_keys(raw: DataFrame, spec: TableSpec, scope: Sequence[str] = ()) -> DataFrame | None:
+    """The keys that several rows hold which pass the row rules; None if the table has no key.
+
+    They are usually few. Stored, they have a measured size, by which Spark can spare the rows a shuffle to meet them.
+    """
+    if not spec.key:
+        return None
+    keys = raw.where(passes_row_rules(spec)).select(*scope, *typed_columns(spec, spec.key)).where(~_any_null(spec.key))
+    return materialize(keys.groupBy(*keys.columns).count().where("count > 1").drop("count"), "keys")
 
 
 def judge(
-    raw: DataFrame, spec: TableSpec, parents: DataFrame | None = None, scope: Sequence[str] = ()
+    raw: DataFrame, spec: TableSpec, shared: DataFrame | None, parents: DataFrame | None, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Every Raw row, unchanged, with the first ``stage`` it fails and the ``reasons``; both null if accepted.
 
-    ``parents`` holds the typed keys of the accepted parents. With ``scope`` columns, keys and parents are
-    looked up only among rows that agree in them.
+    ``shared`` comes from ``shared_keys``, and ``parents`` holds the typed keys of the accepted parents. With ``scope``
+    columns, keys and parents are looked up only among rows that agree in them.
     """
     key_values = {f"_{name}": typed_value(spec.field(name)) for name in (*spec.key, *spec.foreign_key)}
     keyed = raw.withColumns(key_values)
@@ -84,9 +97,8 @@ def judge(
 
     if spec.key:
         key = [f"_{name}" for name in spec.key]
-        holders = keyed.where(passes_row_rules(spec) & ~_any_null(key)).groupBy(*scope, *key).count()
-        shared = holders.where(F.col("count") > 1).select(*scope, *key, F.lit(True).alias("_shared"))
-        rows = salted_join(rows, shared, [*scope, *key], "left")
+        marked = shared.select("*", F.lit(True)).toDF(*scope, *key, "_shared")
+        rows = salted_join(rows, marked, [*scope, *key], "left", HotKeys(keyed, [*scope, *key]))
         if spec.primary_key:
             failures.append((F.isnotnull("_shared") | _any_null(key), KEY, F.lit("primary_key")))
         else:

@@ -16,16 +16,16 @@ from viatica.runtime import materialize
 from viatica.travel import COMPLETED, LEGS
 
 
-def _absences(spark: SparkSession, source: str) -> DataFrame:
+def _absences(data: TravelData) -> DataFrame:
     """The trips on which a named traveller was really away."""
     took_place = (F.col("situacao") == COMPLETED) & (F.col("duracao_dias") >= 1)
-    return TravelData(spark, source).trips().where(F.isnotnull("traveller") & took_place)
+    return data.trips().where(F.isnotnull("traveller") & took_place)
 
 
 @job
 def travel_spells(spark: SparkSession, source: str) -> DataFrame:
     """Merge each traveller's overlapping and back-to-back trips into unbroken spells away."""
-    trips = _absences(spark, source).select(
+    trips = _absences(TravelData(spark, source)).select(
         "traveller",
         F.col("data_inicio").alias("first_day"),
         F.col("data_fim").alias("last_day"),
@@ -41,11 +41,13 @@ def travel_spells(spark: SparkSession, source: str) -> DataFrame:
 def overlapping_trips(spark: SparkSession, source: str) -> DataFrame:
     """Find the pairs of one traveller's trips that share a day, and whether both claim per-diems."""
     claims = (or_zero("valor_diarias") > 0).alias("claims")
-    trips = _absences(spark, source).select("traveller", "id_viagem", "data_inicio", "data_fim", claims)
-    pairs = overlapping_pairs(materialize(trips, "trips"), ["traveller"], "data_inicio", "data_fim", "id_viagem")
+    data = TravelData(spark, source)
+    trip = F.struct(*data.trip_key).alias("trip")
+    trips = _absences(data).select("traveller", trip, "data_inicio", "data_fim", claims)
+    pairs = overlapping_pairs(materialize(trips, "trips"), ["traveller"], "data_inicio", "data_fim", "trip")
     return pairs.select(
-        F.least("earlier.id_viagem", "later.id_viagem").alias("first_id"),
-        F.greatest("earlier.id_viagem", "later.id_viagem").alias("second_id"),
+        F.least("earlier.trip.id_viagem", "later.trip.id_viagem").alias("first_id"),
+        F.greatest("earlier.trip.id_viagem", "later.trip.id_viagem").alias("second_id"),
         "traveller",
         F.col("later.data_inicio").alias("overlap_start"),
         days_spanned("later.data_inicio", F.least("earlier.data_fim", "later.data_fim")).alias("shared_days"),
@@ -64,7 +66,7 @@ def itinerary_breaks(spark: SparkSession, source: str) -> DataFrame:
     legs = (
         data.keyed_rows(LEGS)
         .where(F.isnotnull("sequencia_trecho"))
-        .select("id_viagem", "origem_data", "origem_uf", "origem_cidade", *arrival)
+        .select(*data.trip_key, "origem_data", "origem_uf", "origem_cidade", *arrival)
     )
     both_places = "origem_cidade IS NOT NULL AND before.destino_cidade IS NOT NULL"
     same_place = "origem_cidade = before.destino_cidade AND origem_uf <=> before.destino_uf"
@@ -76,9 +78,9 @@ def itinerary_breaks(spark: SparkSession, source: str) -> DataFrame:
     }
     found = F.array(*(F.when(F.expr(condition), name) for name, condition in problems.items()))
     breaks = (
-        over_groups(legs, ["id_viagem"], ["sequencia_trecho"], before=previous_row(*arrival))
+        over_groups(legs, data.trip_key, ["sequencia_trecho"], before=previous_row(*arrival))
         .select(
-            "id_viagem",
+            *data.trip_key,
             "sequencia_trecho",
             F.explode(found).alias("problem"),
             F.col("before.sequencia_trecho").alias("previous_sequence"),

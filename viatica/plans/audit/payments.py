@@ -22,13 +22,13 @@ def trip_cost_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Find trips whose declared per-diems, refund or ticket costs differ from their payments and tickets."""
     data = TravelData(spark, source)
     kind = F.col("tipo_pagamento")
-    paid = data.keyed_rows(PAYMENTS).groupBy("id_viagem").agg(
+    paid = data.keyed_rows(PAYMENTS).groupBy(*data.trip_key).agg(
         *(
             F.struct(F.sum(paid_as(name)).alias("total"), F.count_if(kind == name).alias("rows")).alias(item)
             for item, name in {"per_diem": PER_DIEM, "refund": REFUND}.items()
         )
     )
-    bought = data.keyed_rows(TICKETS).groupBy("id_viagem").agg(
+    bought = data.keyed_rows(TICKETS).groupBy(*data.trip_key).agg(
         F.struct(F.sum(ticket_cost()).alias("total"), F.count("*").alias("rows")).alias("tickets")
     )
     comparisons = [
@@ -43,9 +43,9 @@ def trip_cost_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     ]
     return (
         data.trips()
-        .join(paid, "id_viagem", "left")
-        .join(bought, "id_viagem", "left")
-        .select("id_viagem", F.inline(F.array(*comparisons)))
+        .join(paid, data.trip_key, "left")
+        .join(bought, data.trip_key, "left")
+        .select(*data.trip_key, F.inline(F.array(*comparisons)))
         .where("difference != 0")
     )
 
@@ -57,7 +57,7 @@ def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     repeated = (
         data.keyed_rows(PAYMENTS)
         .where("valor > 0")
-        .groupBy("id_viagem", "tipo_pagamento", "valor")
+        .groupBy(*data.trip_key, "tipo_pagamento", "valor")
         .agg(F.count("*").alias("copies"), F.count_distinct("nome_ug_pagadora").alias("paying_units"))
         .where("copies > 1")
     )
@@ -70,7 +70,7 @@ def cancelled_trip_losses(spark: SparkSession, source: str) -> DataFrame:
     data = TravelData(spark, source)
     balances = (
         data.keyed_rows(PAYMENTS)
-        .groupBy("id_viagem")
+        .groupBy(*data.trip_key)
         .agg(money_sum(paid_as(REFUND)).alias("refunded"), money_sum(net_payment()).alias("outstanding"))
         .where("outstanding > 0")
     )
@@ -78,8 +78,8 @@ def cancelled_trip_losses(spark: SparkSession, source: str) -> DataFrame:
     losses = (
         data.trips()
         .where(F.col("situacao") == CANCELLED)
-        .join(balances, "id_viagem")
-        .select("id_viagem", "agency", "data_inicio", paid, "refunded", "outstanding")
+        .join(balances, data.trip_key)
+        .select(*data.trip_key, "agency", "data_inicio", paid, "refunded", "outstanding")
     )
     losses = materialize(losses, "losses")
     agencies = losses.groupBy("agency").agg(money_sum("outstanding").alias("agency_outstanding"))

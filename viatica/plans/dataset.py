@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatica.operators.conform import valid_rows, with_parent
+from viatica.operators.conform import sole_holders, valid_rows, with_parent
+from viatica.plans.lineage import has_conformed_silver, has_current_silver
 from viatica.sinks.warehouse import Warehouse
 from viatica.sources.archives import list_archives
 from viatica.sources.files import list_files
@@ -17,23 +18,24 @@ LANDED_FILES = "landed_files"
 REVISIONS = "trip_revisions"
 
 
-def silver_version(warehouse: Warehouse) -> str:
-    """A value that changes whenever a Silver table does, for example when a revision withdraws a trip."""
-    return " ".join(str(warehouse.last_write(spec.silver_table)) for spec in TABLES)
-
-
 class TravelData:
     """The tables of a warehouse, or of a folder that holds them as ``<table>.parquet``.
 
-    Silver rows are read from the stored Silver tables where there are any. Otherwise they are derived from
-    Raw as part of the query, which gives the same rows without their generated ids.
+    Silver rows are read from the stored Silver tables where those are up to date with Raw. Otherwise they are
+    derived from Raw as part of the query, which gives the same rows without their generated ids.
+
+    ``trip_key`` lists the columns that identify a trip. It includes the sender where each sender's rows were judged
+    apart, since two of them may then hold the same id.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._warehouse = Warehouse(spark, location)
         self._root = self._warehouse.root
+        self.uri = self._root.uri
         self._tables: dict[str, DataFrame] = {}
+        self._scope = ["sender"] if all(map(self._is_stored_by_sender, TABLES)) else []
+        self.trip_key = ["id_viagem", *self._scope]
 
     @classmethod
     def published_in(cls, warehouse: Warehouse) -> TravelData:
@@ -53,15 +55,15 @@ class TravelData:
 
     def archives(self) -> DataFrame:
         """The table of received archives or, without one, the ZIP files at or below the location."""
-        return self.table(ARCHIVES) if self.has(ARCHIVES) else list_archives(self.spark, self._root.uri)
+        return self.table(ARCHIVES) if self.has(ARCHIVES) else list_archives(self.spark, self.uri)
 
     def landed_files(self) -> DataFrame:
         """The table of unpacked deliveries or, without one, the files in the location's subfolders."""
         if self.has(LANDED_FILES):
             return self.table(LANDED_FILES)
-        folder_and_name = F.split(F.substr("path", F.lit(len(self._root.uri) + 2)), "/", 2)
+        folder_and_name = F.split(F.substr("path", F.lit(len(self.uri) + 2)), "/", 2)
         return (
-            list_files(self.spark, self._root.uri)
+            list_files(self.spark, self.uri)
             .where(F.size(folder_and_name) == 2)
             .withColumns(
                 {
@@ -87,11 +89,13 @@ class TravelData:
         return {spec.raw_table: self.raw(spec) for spec in TABLES}
 
     def silver_trips(self) -> DataFrame:
-        return self.keyed_rows(TRIPS)
+        """The Silver trips of all senders together, each id once. Trips of two senders that share one are left out."""
+        trips = self.keyed_rows(TRIPS)
+        return sole_holders(trips.drop(*self._scope), TRIPS) if self._scope else trips
 
     def trips(self) -> DataFrame:
         """The Silver trips, with their ``agency`` and their ``traveller``, if named."""
-        return self.silver_trips().withColumns(
+        return self.keyed_rows(TRIPS).withColumns(
             {"agency": F.col("nome_orgao_superior"), "traveller": traveller(F.col("nome_viajante"))}
         )
 
@@ -105,16 +109,20 @@ class TravelData:
         A caller that totals them per trip before it meets the trips never shuffles the rows themselves.
         """
         if self._is_stored(spec):
-            return self.table(spec.silver_table).select(*spec.silver_types)
+            return self.table(spec.silver_table).select(*spec.silver_types, *self._scope)
         return valid_rows(self.raw(spec), spec)
 
     def with_trip(self, rows: DataFrame, spec: TableSpec, *trip_columns: str) -> DataFrame:
         """Of rows made from ``keyed_rows(spec)``, those with a Silver trip, with the given columns of it."""
-        has_no_orphans = self._warehouse.properties.get("conformed_silver") == silver_version(self._warehouse)
-        if has_no_orphans and not trip_columns:
+        if has_conformed_silver(self._warehouse) and not trip_columns:
             return rows
         stored = self.table(spec.silver_table) if self._is_stored(spec) else self.raw(spec)
-        return with_parent(rows, spec, self.trips().select("id_viagem", *trip_columns), stored)
+        return with_parent(rows, spec, self.trips().select(*self.trip_key, *trip_columns), stored, self._scope)
 
     def _is_stored(self, spec: TableSpec) -> bool:
-        return self._warehouse.last_write(spec.silver_table) is not None
+        """Tables that were judged by sender serve only as long as all four are."""
+        return has_current_silver(self._warehouse, spec) and self._is_stored_by_sender(spec) == bool(self._scope)
+
+    def _is_stored_by_sender(self, spec: TableSpec) -> bool:
+        tables = self._warehouse.tables
+        return has_current_silver(self._warehouse, spec) and "sender" in tables[spec.silver_table].schema.names

@@ -74,14 +74,14 @@ def gold_leg_flows(spark: SparkSession, source: str) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for those of the three that a row is not grouped by.
     """
     dimensions = ["origem_uf", "destino_uf", "meio_transporte"]
+    data = TravelData(spark, source)
     totals = (
-        TravelData(spark, source)
-        .details(LEGS)
+        data.details(LEGS)
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.count("*").alias("legs"),
-            F.count_distinct("id_viagem").alias("trips"),
+            F.count_distinct(*data.trip_key).alias("trips"),
             money_sum("numero_diarias").alias("per_diems"),
         )
     )

@@ -9,7 +9,7 @@ from viatica.functions.measures import money_sum, ratio
 from viatica.jobs import job
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.spend import trip_totals
-from viatica.plans.raw.layer import Reload, reload_raw
+from viatica.plans.raw.layer import Reload, last_reload, reload_raw
 from viatica.plans.silver.layer import build_silver
 from viatica.sinks.warehouse import Warehouse
 from viatica.travel import DETAILS, LEGS, PAYMENTS, TICKETS, net_payment, place, ticket_cost
@@ -32,10 +32,10 @@ def trip_facts(data: TravelData) -> DataFrame:
             F.count_distinct(place("destino_uf", "destino_cidade")).alias("places"),
         ],
     }
-    trips = facts = data.trips().select("id_viagem", "agency", "data_inicio", "duracao_dias", "valor_total")
+    trips = facts = data.trips().select(*data.trip_key, "agency", "data_inicio", "duracao_dias", "valor_total")
     for spec, measures in totals.items():
-        per_trip = data.keyed_rows(spec).groupBy("id_viagem").agg(F.count("*").alias(spec.entity), *measures)
-        facts = facts.join(per_trip, "id_viagem", "left")
+        per_trip = data.keyed_rows(spec).groupBy(*data.trip_key).agg(F.count("*").alias(spec.entity), *measures)
+        facts = facts.join(per_trip, data.trip_key, "left")
     return facts.fillna(0, facts.columns[len(trips.columns) :])
 
 
@@ -49,10 +49,10 @@ def gold_trip_facts(spark: SparkSession, source: str, target: str | None = None)
 def gold_per_diem_rates(spark: SparkSession, source: str) -> DataFrame:
     """Compare the amount paid per daily allowance by agency and post, over trips that have both above 0."""
     data = TravelData(spark, source)
-    allowances = data.keyed_rows(LEGS).groupBy("id_viagem").agg(F.sum("numero_diarias").alias("allowances"))
+    allowances = data.keyed_rows(LEGS).groupBy(*data.trip_key).agg(F.sum("numero_diarias").alias("allowances"))
     return (
         data.trips()
-        .join(allowances, "id_viagem")
+        .join(allowances, data.trip_key)
         .where("allowances > 0 AND valor_diarias > 0")
         .groupBy("agency", "cargo")
         .agg(
@@ -73,7 +73,10 @@ def archives_to_gold(spark: SparkSession, source: str, target: str | None = None
     ``resume``, a stopped run goes on after its last finished layer.
     """
     warehouse, archives = Warehouse(spark, target), TravelData(spark, source).archives()
-    if not resume or "finished_layer" not in warehouse.properties or Reload.unfinished(warehouse, archives):
+    if not resume:
+        # Were this run to stop before its first layer, a resume would otherwise take the last run's Gold for its own.
+        warehouse.commit(finished_layer="", reload=last_reload(warehouse))
+    if not warehouse.properties.get("finished_layer") or Reload.unfinished(warehouse, archives):
         reload_raw(warehouse, archives, resume=resume)
     if warehouse.properties["finished_layer"] == "raw":
         build_silver(TravelData.published_in(warehouse), warehouse)

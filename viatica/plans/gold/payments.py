@@ -18,14 +18,14 @@ def gold_payment_rollup(spark: SparkSession, source: str) -> DataFrame:
     ``depth`` is the number of columns grouped by, which tells a subtotal from a group whose name is null.
     """
     levels = ["tipo_pagamento", "nome_orgao_pagador", "nome_ug_pagadora"]
+    data = TravelData(spark, source)
     totals = (
-        TravelData(spark, source)
-        .details(PAYMENTS)
+        data.details(PAYMENTS)
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             F.count("*").alias("payments"),
-            F.count_distinct("id_viagem").alias("trips"),
+            F.count_distinct(*data.trip_key).alias("trips"),
             money_sum("valor").alias("total_value"),
             ratio(F.sum("valor"), F.count("valor")).alias("mean_value"),
         )

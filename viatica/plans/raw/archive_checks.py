@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from viatica.jobs import job
 from viatica.plans.dataset import TravelData
-from viatica.plans.raw.layer import archive_verdicts
+from viatica.plans.raw.layer import archive_refusals, archive_verdicts
 from viatica.runtime import materialize
 from viatica.sinks.warehouse import Warehouse
-from viatica.sources.archives import archive_blocks, archive_entries, unpack_archives
+from viatica.sources.archives import archive_entries, unpack_archives
 from viatica.sources.deliveries import current_deliveries, file_names
 from viatica.travel import TABLES
 
@@ -34,7 +34,8 @@ def zip_expand(spark: SparkSession, source: str, target: str | None = None) -> D
     """Unpack every intact archive into a folder of its own, and list the required files with their SHA-256.
 
     Each run unpacks below a new folder and then publishes ``unpacked_files``, which holds every file's path,
-    so nothing from an earlier run shows through. ``refused_archives`` says why the others were left out.
+    so nothing from an earlier run shows through. Like an old table version, the earlier run's folder is not deleted.
+    ``refused_archives`` says why the others were left out.
     """
     warehouse = Warehouse(spark, target)
     folder = warehouse.root.child(f"unpacked/{uuid.uuid4().hex}")
@@ -54,9 +55,18 @@ def zip_expand(spark: SparkSession, source: str, target: str | None = None) -> D
 @job
 def delivery_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Give each archive its verdict, ``ok`` or the first check it fails, and mark the current deliveries."""
-    blocks = archive_blocks(TravelData(spark, source).archives(), file_names(TABLES))
-    verdicts = materialize(archive_verdicts(blocks), "verdicts")
+    verdicts = materialize(archive_verdicts(TravelData(spark, source).archives()), "verdicts")
     current = current_deliveries(verdicts).select("delivery_id", F.lit(True).alias("is_current"))
     return verdicts.join(current, "delivery_id", "left").select(
         "delivery_id", "sender", "verdict", "file_name", F.isnotnull("is_current").alias("is_current")
     )
+
+
+@job
+def refusal_notices(spark: SparkSession, source: str) -> DataFrame:
+    """Tell the sender of each refused archive what to mend: the file, its table, and where the first fault lies.
+
+    That is the unsafe name, the expected and the found header, the offset of an undefined byte, or the number of a
+    malformed record. Details that do not apply to the verdict are null.
+    """
+    return archive_refusals(TravelData(spark, source).archives())

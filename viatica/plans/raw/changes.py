@@ -21,9 +21,9 @@ from viatica.travel import TABLES
 CHANGE_SET = "delivery_changes"
 
 
-def _sound_deliveries(blocks: DataFrame) -> DataFrame:
+def _sound_deliveries(archives: DataFrame) -> DataFrame:
     """The sound deliveries, each with its record counts and the sender's sound ones before and after it."""
-    sound = materialize(archive_verdicts(blocks).where(is_sound()), "verdicts")
+    sound = materialize(archive_verdicts(archives).where(is_sound()), "verdicts")
     linked = over_groups(
         sound, ["sender"], DELIVERY_ORDER, before=previous_row("delivery_id"), after=next_row("delivery_id")
     )
@@ -59,8 +59,9 @@ def delivery_diff(spark: SparkSession, source: str, target: str | None = None) -
     Records are compared by their decoded values, and repeats count. The records themselves are stored in
     ``delivery_changes``, with positive ``copies`` if added and negative if removed.
     """
-    blocks = stage_archives(TravelData(spark, source).archives())
-    deliveries = _sound_deliveries(blocks)
+    archives = TravelData(spark, source).archives()
+    deliveries = _sound_deliveries(archives)
+    blocks = stage_archives(archives, deliveries)
     changes = Warehouse(spark, target).publish(CHANGE_SET, _changed_records(blocks, deliveries))
 
     copies, directions = F.col("copies"), {"added": 1, "removed": -1}

@@ -11,6 +11,7 @@ from viatica.jobs import job
 from viatica.operators.profiling import row_counts
 from viatica.operators.relational import union_all
 from viatica.plans.dataset import TravelData
+from viatica.plans.lineage import note_new_raw
 from viatica.plans.raw.layer import LINEAGE, raw_rows, raw_schema
 from viatica.runtime import concurrently, materialize
 from viatica.sinks.warehouse import Warehouse
@@ -27,9 +28,11 @@ def read_folders(files: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     A folder's id serves as the delivery id of its rows. It has no sender.
     """
     files = files.withColumns({"sender": F.lit(None).cast("string"), "delivery_id": F.col("folder_id")})
-    blocks = stage_blocks(file_blocks(files, LINEAGE, file_names(TABLES)))
-    verdicts = materialize(judge_deliveries(blocks, ["delivery_id"], TABLES), "verdicts")
-    tables = {spec.raw_table: raw_rows(blocks, verdicts.where(is_sound()), spec) for spec in TABLES}
+    required = file_names(TABLES)
+    verdicts = materialize(judge_deliveries(file_blocks(files, LINEAGE, required), ["delivery_id"], TABLES), "verdicts")
+    sound_files = files.where(F.col("file_name").isin(required)).join(verdicts.where(is_sound()), "delivery_id", "semi")
+    blocks = stage_blocks(file_blocks(sound_files, LINEAGE, required))
+    tables = {spec.raw_table: raw_rows(blocks, spec) for spec in TABLES}
 
     counts = [F.col(spec.entity).alias(spec.raw_table) for spec in TABLES]
     report = verdicts.unpivot(["delivery_id", "verdict"], counts, "table_name", "row_count")
@@ -57,7 +60,8 @@ def load_counts(spark: SparkSession, source: str, target: str | None = None) ->
     warehouse = Warehouse(spark, target)
     report, tables = read_folders(TravelData(spark, source).landed_files())
     warehouse.replace_all(tables | {LOAD_REPORT: report})
-    warehouse.commit(finished_layer="raw")
+    note_new_raw(warehouse)
+    warehouse.commit()
     return warehouse.read(LOAD_REPORT)
 
 
@@ -76,7 +80,8 @@ def table_append(spark: SparkSession, source: str, target: str | None = None) ->
 
     report, tables = read_folders(data.landed_files())
     concurrently(spark, lambda name: warehouse.append(name, tables[name]), tables)
-    warehouse.commit(finished_layer="raw")
+    note_new_raw(warehouse)
+    warehouse.commit()
     after = row_counts({name: warehouse.read(name) for name in names})
 
     counts = {"rows_before": before, "rows_appended": report, "rows_after": after}

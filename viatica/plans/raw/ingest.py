@@ -26,7 +26,7 @@ from viatica.travel import TABLES, TRIPS
 REFRESH_LOG = "refresh_log"
 
 
-def _received_before(archives: DataFrame, day: str) -> DataFrame:
+def received_before(archives: DataFrame, day: str) -> DataFrame:
     return archives.where(F.col("received_at") < F.lit(day).cast("timestamp_ntz"))
 
 
@@ -42,11 +42,11 @@ def ingest_raw(
     """Load every sender's current archive into the Raw tables, and report rows and characters per table.
 
     A refused delivery loads nothing, is recorded with its reason in ``delivery_log``, and stops the others
-    only if ``strict``. If no delivery is sound, a named target is left alone unless ``allow_empty``.
-    ``resume`` finishes a reload that was stopped.
+    only if ``strict``. If no delivery is sound, the job fails rather than empty tables that hold rows, unless
+    ``allow_empty``. ``resume`` finishes a reload that was stopped.
     """
     warehouse = Warehouse(spark, target)
-    reload_raw(warehouse, TravelData(spark, source).archives(), strict, allow_empty, resume)
+    reload_raw(warehouse, TravelData(spark, source).archives(), strict, allow_empty or None, resume)
     return table_sizes(TravelData.published_in(warehouse).raw_tables()).select("table_name", "row_count", "char_count")
 
 
@@ -65,15 +65,15 @@ def ingest_restart(
     def visible_rows(stage: str) -> DataFrame:
         return row_counts(TravelData.published_in(warehouse).raw_tables()).select(F.lit(stage).alias("stage"), "*")
 
-    reload_raw(warehouse, _received_before(archives, first_load_before))
+    reload_raw(warehouse, received_before(archives, first_load_before), allow_empty=True)
     first_run = visible_rows("first_run")
 
     with suppress(ReloadStopped):
-        reload_raw(warehouse.published(), archives, stop_after=2)
+        reload_raw(warehouse.published(), archives, allow_empty=True, stop_after=2)
     after_stop = visible_rows("after_stop")
 
     # The warehouse is opened afresh, so the restart knows only what the stopped run left in storage.
-    reload_raw(warehouse.published(), archives, resume=True)
+    reload_raw(warehouse.published(), archives, allow_empty=True, resume=True)
     return union_all([first_run, after_stop, visible_rows("after_restart")])
 
 
@@ -87,8 +87,8 @@ def full_refresh(
     """
     archives = TravelData(spark, source).archives()
     warehouse = Warehouse(spark, target)
-    for offered in (_received_before(archives, first_load_before), archives, archives):
-        reload_raw(warehouse, offered)
+    for offered in (received_before(archives, first_load_before), archives, archives):
+        reload_raw(warehouse, offered, allow_empty=True)
     return TravelData.published_in(warehouse).raw(TRIPS, *LINEAGE)
 
 
@@ -114,7 +114,6 @@ def atomic_refresh(spark: SparkSession, source: str, target: str | None = None)
     """
     warehouse = Warehouse(spark, target)
     reload = Reload.start(warehouse, TravelData(spark, source).archives())
-    reload.check_verdicts()
     reload.write()
     reload.publish({REFRESH_LOG: refresh_attempts(reload.verdicts)})
     return warehouse.read(REFRESH_LOG)

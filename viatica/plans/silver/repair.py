@@ -11,11 +11,12 @@ from viatica.functions.values import blank_to_null
 from viatica.jobs import job
 from viatica.operators.conform import FOREIGN_KEY, to_typed
 from viatica.operators.joins import HotKeys, salted_join
-from viatica.operators.numbering import dense_ids, next_id
+from viatica.operators.numbering import dense_ids
 from viatica.operators.relational import last_per_group, union_all
 from viatica.operators.rules import passes_row_rules
 from viatica.plans.dataset import TravelData
-from viatica.plans.silver.layer import APPLIED_REVISIONS, build_silver, violations
+from viatica.plans.lineage import APPLIED_REVISIONS, has_current_silver, next_silver_id
+from viatica.plans.silver.layer import build_silver, violations
 from viatica.plans.silver.revisions import REVISION_ORDER, apply_revisions, usable_revisions
 from viatica.runtime import concurrently, materialize
 from viatica.sinks.warehouse import Warehouse
@@ -46,7 +47,7 @@ def quarantine_replay(spark: SparkSession, source: str, target: str | None = Non
     second replay finds nothing to add. Returns one row per table and trip id that was held.
     """
     data, warehouse = TravelData(spark, source), Warehouse(spark, target)
-    if any(spec.quarantine_table not in warehouse for spec in TABLES):
+    if not has_current_silver(warehouse, *TABLES) or any(spec.quarantine_table not in warehouse for spec in TABLES):
         build_silver(data, warehouse)
     held = {spec: warehouse.read(spec.quarantine_table).where(F.col("stage") == FOREIGN_KEY) for spec in DETAILS}
     waiting = violations(held).groupBy("table_name", "id_viagem").agg(F.count("*").alias("held_rows"))
@@ -58,7 +59,7 @@ def quarantine_replay(spark: SparkSession, source: str, target: str | None = Non
     def release(spec: TableSpec) -> None:
         keyed = held[spec].withColumn("trip", blank_to_null("id_viagem"))
         released = salted_join(keyed, arrived.selectExpr("id_viagem AS trip"), ["trip"], "left_semi")
-        first_id = next_id(warehouse.read(spec.silver_table), spec.identity)
+        first_id = next_silver_id(warehouse, spec)
         warehouse.append(spec.silver_table, dense_ids(to_typed(released, spec), spec.identity, first_id))
         warehouse.merge(spec.quarantine_table, released.select("id_viagem", "stage").distinct(), held[spec].limit(0))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viatica.errors import PublishError
 from viatica.functions.measures import month_of
 from viatica.jobs import job
 from viatica.operators.conform import to_typed
@@ -17,7 +18,7 @@ from viatica.operators.relational import superseding
 from viatica.operators.rules import passes_row_rules
 from viatica.operators.windows import next_row, over_groups, previous_row, running_sum
 from viatica.plans.dataset import TravelData
-from viatica.plans.silver.layer import APPLIED_REVISIONS
+from viatica.plans.lineage import APPLIED_REVISIONS, has_current_silver, note_new_silver
 from viatica.runtime import concurrently, materialize
 from viatica.sinks.warehouse import Warehouse
 from viatica.travel import TRIPS
@@ -40,12 +41,13 @@ def usable_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def ensure_stored_trips(data: TravelData, warehouse: Warehouse) -> None:
-    """Store the Silver trips unless the warehouse has them.
+    """Store the Silver trips unless the warehouse has them, up to date with Raw.
 
     Revisions mostly concern recent trips, so keeping each month in files of its own lets merges skip the rest.
     """
-    if not warehouse.last_write(TRIPS.silver_table):
+    if not has_current_silver(warehouse, TRIPS):
         by_month = data.silver_trips().withColumn("month", month_of("data_inicio")).hint("rebalance", "month")
+        note_new_silver(warehouse, TRIPS)
         warehouse.publish(TRIPS.silver_table, by_month.drop("month"))
 
 
@@ -55,6 +57,8 @@ def apply_revisions(warehouse: Warehouse, usable: DataFrame) -> DataFrame:
     ``applied_revisions`` remembers each trip's deciding revision, withdrawals included. Only a later one
     replaces it, so old, late and repeated revisions change nothing.
     """
+    if "sender" in warehouse.read(TRIPS.silver_table).columns:
+        raise PublishError("the stored trips are keyed by sender, which revisions do not name; rebuild Silver first")
     warehouse.create_missing({APPLIED_REVISIONS: StructType.fromDDL(_APPLIED_COLUMNS)})
     warehouse.add_column(TRIPS.silver_table, "revision_id", "bigint")
     applied = warehouse.read(APPLIED_REVISIONS)

@@ -130,3 +130,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``concurrently``, for actions that differ in more than their argument."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -7,37 +7,45 @@ kept to what PostgreSQL and Derby share.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viatica.errors import DatabaseError
 from viatica.runtime import concurrently, runs_in_one_process
 from viatica.spec import Field, TableSpec
 
 SETTINGS_PREFIX = "spark.viatica.jdbc."
+DEFAULT_CONNECTIONS = 4
 _STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``properties`` are JDBC options such as ``user`` and ``password``."""
+    """Connection settings. ``properties`` are JDBC options such as ``user``, ``password`` and ``batchsize``.
+
+    Each table is written over ``connections`` at once, which should be what the database can take.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections_per_table: int = 4
+    connections: int = DEFAULT_CONNECTIONS
     batch_rows: int = 10_000
 
     @classmethod
-    def from_session(cls, spark: SparkSession, url: str = "") -> Database:
+    def from_session(cls, spark: SparkSession, url: str = "", connections: int = 0) -> Database:
         """The database at ``url`` or ``spark.viatica.jdbc.url``, with the other ``spark.viatica.jdbc.*`` settings.
 
-        Without a URL it is a Derby database in the memory of this process, which only suits local runs.
+        Without a URL it is a Derby database in the memory of this process, which only suits local runs. Without a
+        number of ``connections``, the setting of that name counts.
         """
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
@@ -45,11 +53,13 @@ class Database:
             if key.startswith(SETTINGS_PREFIX)
         }
         configured_url = settings.pop("url", "")
+        configured_connections = int(settings.pop("connections", DEFAULT_CONNECTIONS))
+        connections = connections or configured_connections
         if url or configured_url:
-            return cls(url or configured_url, settings)
+            return cls(url or configured_url, settings, connections)
         if not runs_in_one_process(spark):
             raise DatabaseError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        return cls("jdbc:derby:memory:viatica;create=true")
+        return cls("jdbc:derby:memory:viatica;create=true", connections=connections)
 
     @property
     def is_derby(self) -> bool:
@@ -75,18 +85,40 @@ def create_missing_tables(spark: SparkSession, database: Database, definitions:
                 _execute(connection, f"CREATE TABLE {name} ({definition})")
 
 
-def replace_rows(spark: SparkSession, database: Database, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the rows of existing tables, given with parents first. On any error all keep their old rows."""
+def replace_rows(
+    spark: SparkSession,
+    database: Database,
+    tables: Mapping[str, DataFrame],
+    origins: Mapping[str, str] | None = None,
+    identities: Mapping[str, str] | None = None,
+) -> None:
+    """Replace the rows of existing tables, given with parents first. On any error all keep their old rows.
+
+    The error names the table and, from ``origins``, the file that its rows came from. The columns in ``identities``
+    go on to generate ids after the highest one loaded.
+    """
     staging = {name: f"{name}_load_{uuid.uuid4().hex[:12]}" for name in tables}
+
+    def loading(name: str):
+        return _reporting_errors(f"loading {(origins or {}).get(name, 'rows')} into {name}: ")
+
+    def stage(name: str) -> None:
+        with loading(name):
+            _stage(database, tables[name], staging[name])
+
     try:
-        with _reporting_errors():
-            concurrently(spark, lambda name: _stage(database, tables[name], staging[name]), tables)
+        concurrently(spark, stage, tables)
         with _transaction(spark, database) as connection:
             for name in reversed(list(tables)):
-                _execute(connection, f"DELETE FROM {name}")
+                with loading(name):
+                    _execute(connection, f"DELETE FROM {name}")
             for name, rows in tables.items():
                 columns = _quoted(rows.columns)
-                _execute(connection, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging[name]}")
+                with loading(name):
+                    _execute(connection, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging[name]}")
+            for name, column in (identities or {}).items():
+                (next_id,) = _first_row(connection, f"SELECT COALESCE(MAX({_quoted([column])}), 0) + 1 FROM {name}")
+                _execute(connection, f"ALTER TABLE {name} ALTER COLUMN {_quoted([column])} RESTART WITH {next_id}")
     finally:
         for name in staging.values():
             with suppress(DatabaseError), _transaction(spark, database) as connection:
@@ -94,26 +126,44 @@ def replace_rows(spark: SparkSession, database: Database, tables: Mapping[str, D
 
 
 def _stage(database: Database, rows: DataFrame, name: str) -> None:
-    """Fill a new staging table. A task lost just after its commit writes twice, so the count is checked."""
-    writer, expected = rows.write.option("numPartitions", database.connections_per_table), rows.count()
+    """Fill a new staging table. A task lost just after its commit writes twice, so the count is checked.
+
+    The rows are shuffled to the connections, so that the whole cluster and not only those few tasks computes them.
+    """
+    writer, expected = rows.repartition(database.connections).write, rows.count()
     for _ in range(_STAGING_ATTEMPTS):
         writer.jdbc(database.url, name, properties=database.options())
         with _transaction(rows.sparkSession, database) as connection:
-            count = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
-            count.next()
-            staged = count.getLong(1)
-            count.close()
+            (staged,) = _first_row(connection, f"SELECT COUNT(*) FROM {name}")
             if staged == expected:
                 return
             _execute(connection, f"DROP TABLE {name}")
     raise DatabaseError(f"{name} received {staged} rows instead of {expected}")
 
 
+def measure(spark: SparkSession, database: Database, name: str, aggregates: Sequence[str]) -> list[Decimal]:
+    """Have the database compute numeric SQL aggregates over a table. One over no values is 0."""
+    with _transaction(spark, database) as connection:
+        return _first_row(connection, f"SELECT {', '.join(aggregates)} FROM {name}")
+
+
+def measure_text(spark: SparkSession, database: Database, name: str, columns: Sequence[str]) -> list[int]:
+    """A table's rows and, over these text columns, its nulls, empty values and code points."""
+    per_value = ["CASE WHEN {} IS NULL THEN 1 END", "CASE WHEN LENGTH({}) = 0 THEN 1 END", "LENGTH({})"]
+    sums = [f"SUM(CAST({figure.format(_quoted([column]))} AS BIGINT))" for column in columns for figure in per_value]
+    rows, *figures = map(int, measure(spark, database, name, ["COUNT(*)", *sums]))
+    nulls, empty, length = (sum(figures[kind :: len(per_value)]) for kind in range(len(per_value)))
+    if database.is_derby:
+        # Derby counts a character beyond U+FFFF as two, and has no function that would find those.
+        wide = F.regexp_count(F.concat_ws("", "*"), F.lit(r"[\x{10000}-\x{10FFFF}]"))
+        length -= read_table(spark, database, name, columns).agg(F.sum(wide)).first()[0] or 0
+    return [rows, nulls, empty, length]
+
+
 def read_table(spark: SparkSession, database: Database, name: str, text_columns: Sequence[str]) -> DataFrame:
     """Read a whole table over several connections. It need have no key, so text length shares out the rows."""
     length = " + ".join(f"COALESCE(LENGTH({_quoted([column])}), 0)" for column in text_columns)
-    parts = database.connections_per_table
-    shares = [f"MOD({length}, {parts}) = {part}" for part in range(parts)]
+    shares = [f"MOD({length}, {database.connections}) = {part}" for part in range(database.connections)]
     return spark.read.jdbc(database.url, name, predicates=shares, properties=database.options())
 
 
@@ -124,23 +174,27 @@ def raw_definition(spec: TableSpec, database: Database) -> str:
 
 
 def silver_definition(spec: TableSpec, database: Database) -> str:
-    """The Silver columns, with every rule of the table as a constraint that the database enforces."""
+    """The Silver columns, with every rule of the table as a named constraint that the database enforces."""
     # Derby measures text in UTF-16 units, of which one character can take two.
     units = 2 if database.is_derby else 1
 
     def column(field: Field) -> str:
         name, limit = _quoted([field.name]), field.type.max_length
         sql_type = f"varchar({limit * units})" if limit else field.type.sql_type
-        return f"{name} {sql_type}" + " NOT NULL" * field.required + f" CHECK ({name} >= 0)" * field.non_negative
+        return f"{name} {sql_type}" + " NOT NULL" * field.required
 
-    parts = [f"{_quoted([spec.identity])} bigint PRIMARY KEY"] if spec.identity else []
-    parts += map(column, spec.typed_fields)
-    parts += (f"{_quoted([derived.name])} {derived.sql_type}" for derived in spec.derived)
-    if spec.key:
-        parts.append(f"{'PRIMARY KEY' if spec.primary_key else 'UNIQUE'} ({_quoted(spec.key)})")
+    columns = [f"{_quoted([spec.identity])} bigint GENERATED BY DEFAULT AS IDENTITY"] if spec.identity else []
+    columns += map(column, spec.typed_fields)
+    columns += (f"{_quoted([derived.name])} {derived.sql_type}" for derived in spec.derived)
+
+    checked = (field.name for field in spec.fields if field.non_negative)
+    rules = {f"{name}_check": f"CHECK ({_quoted([name])} >= 0)" for name in checked}
+    rules["primary_key"] = f"PRIMARY KEY ({_quoted(spec.primary_key or [spec.identity])})"
+    if spec.unique_key:
+        rules["unique_key"] = f"UNIQUE ({_quoted(spec.unique_key)})"
     if spec.parent:
-        parts.append(f"FOREIGN KEY ({_quoted(spec.foreign_key)}) REFERENCES {spec.parent.silver_table}")
-    return ", ".join(parts)
+        rules["foreign_key"] = f"FOREIGN KEY ({_quoted(spec.foreign_key)}) REFERENCES {spec.parent.silver_table}"
+    return ", ".join([*columns, *(f"CONSTRAINT {spec.silver_table}_{name} {rule}" for name, rule in rules.items())])
 
 
 def _quoted(columns: Sequence[str]) -> str:
@@ -155,14 +209,24 @@ def _execute(connection, sql: str) -> None:
         statement.close()
 
 
+def _first_row(connection, sql: str) -> list[Decimal]:
+    statement = connection.createStatement()
+    try:
+        result = statement.executeQuery(sql)
+        result.next()
+        return [Decimal(result.getString(column + 1) or 0) for column in range(result.getMetaData().getColumnCount())]
+    finally:
+        statement.close()
+
+
 @contextmanager
-def _reporting_errors() -> Iterator[None]:
+def _reporting_errors(context: str = "") -> Iterator[None]:
+    """Turn a failure into a ``DatabaseError`` with all of the database's own message, but no stack trace."""
     try:
         yield
-    except Py4JJavaError as error:
-        raise DatabaseError(error.java_exception.toString().partition("\n")[0]) from error
-    except PySparkException as error:
-        raise DatabaseError(str(error).partition("\n")[0]) from error
+    except (Py4JJavaError, PySparkException, DatabaseError) as error:
+        message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        raise DatabaseError(context + re.split(r"\n\s*(?:at |JVM stacktrace)", message)[0]) from error
 
 
 @contextmanager

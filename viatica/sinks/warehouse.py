@@ -45,7 +45,6 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None, version: int | None = None):
         self.spark = spark
-        self.is_scratch = not location
         self.root = Folder(spark, location or scratch_path(spark, "warehouse"))
         self._commits = Folder(spark, self.root.child("commits"))
         self._lock = threading.Lock()
@@ -64,9 +63,7 @@ class Warehouse:
 
     def published(self) -> Warehouse:
         """What a reader who opens the warehouse now sees."""
-        reopened = Warehouse(self.spark, self.root.uri)
-        reopened.is_scratch = self.is_scratch
-        return reopened
+        return Warehouse(self.spark, self.root.uri)
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
@@ -124,7 +121,7 @@ class Warehouse:
             return self.append(name, rows)
         table, stored, keys = self.tables[name], self.read(name), stale_keys.columns
         located = stored.select(*keys, F.col("_metadata.file_name").alias("_file"))
-        hits = salted_join(located, stale_keys, keys, "left_semi").select("_file").distinct()
+        hits = salted_join(located, stale_keys, keys, "left_semi", nulls_match=True).select("_file").distinct()
         stale_names = {file for (file,) in hits.collect()}
         files = sorted(input_files(stored))
         stale = {file for file in files if file.rpartition("/")[2] in stale_names}
@@ -132,7 +129,7 @@ class Warehouse:
         rows = _aligned(rows, table)
         if stale:
             neighbours = self.spark.read.schema(table.schema).parquet(*stale)
-            rows = salted_join(neighbours, stale_keys, keys, "left_anti").unionByName(rows)
+            rows = salted_join(neighbours, stale_keys, keys, "left_anti", nulls_match=True).unionByName(rows)
         kept = [file for file in files if file not in stale]
         self.tables[name] = StoredTable(table.schema, (*kept, self._write(name, rows)))
 

@@ -10,6 +10,7 @@ import lzma
 import posixpath
 import struct
 import zlib
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator
 from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile, ZipInfo
@@ -22,6 +23,7 @@ from viatica.sources.files import create_file, create_folder, list_files, map_fi
 from viatica.sources.verdicts import CORRUPT, NOT_ZIP, UNSAFE_PATH
 
 ARCHIVE_COLUMNS = ["delivery_id", "sender", "received_at"]
+ARCHIVE_PATTERN = "*.[zZ][iI][pP]"
 
 # What zipfile and its decompressors raise for damaged, encrypted or unsupported content.
 _DAMAGE = (
@@ -35,17 +37,26 @@ _DAMAGE = (
     struct.error,
     zlib.error,
 )
-_MAX_NAME_BYTES = 255
-_MAX_PATH_BYTES = 768
+# Every kind of storage takes a path of this many bytes. Some refuse a longer one.
+_PORTABLE_PATH_BYTES = 255
 
 
 class _Refused(Exception):
-    """Carries the verdict on an archive."""
+    """Carries the verdict on an archive, and the member that it is due to, if that is known."""
+
+    def __init__(self, verdict: str, member: str | None = None):
+        super().__init__(verdict)
+        self.member = member
 
 
 def list_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The ZIP files at or below ``location``. The sender is the name of the folder that holds the file."""
-    return list_files(spark, location, "*.[zZ][iI][pP]").select(
+    """The ZIP files at or below ``location``."""
+    return as_archives(list_files(spark, location, ARCHIVE_PATTERN))
+
+
+def as_archives(files: DataFrame) -> DataFrame:
+    """Listed files as archives. The sender is the name of the folder that holds the file."""
+    return files.select(
         F.xxhash64("path", "modified_at").alias("delivery_id"),
         F.element_at(F.split("path", "/"), -2).alias("sender"),
         F.col("modified_at").alias("received_at"),
@@ -67,9 +78,10 @@ def _open(stream: BinaryIO) -> ZipFile:
 
 def _read_members(archive: ZipFile, wanted: Collection[str] = ()) -> Iterator[tuple]:
     """Audit all paths, then verify every member's checksum, yielding the blocks of the wanted ones."""
-    if not all(is_safe_path(member.orig_filename) for member in archive.infolist()):
-        raise _Refused(UNSAFE_PATH)
     last_of_name = {member.orig_filename: member for member in archive.infolist()}
+    for name in last_of_name:
+        if not is_safe_path(name):
+            raise _Refused(UNSAFE_PATH, name)
     try:
         for member in archive.infolist():
             name = member.orig_filename
@@ -107,9 +119,9 @@ def archive_blocks(archives: DataFrame, wanted: Collection[str]) -> DataFrame:
     def read(stream: BinaryIO, _: dict) -> Iterator[tuple]:
         try:
             yield from _read_members(_open(stream), wanted)
-            yield None, None, None, None
+            yield None, None, None, None, None
         except _Refused as refusal:
-            yield None, None, None, str(refusal)
+            yield None, None, None, str(refusal), refusal.member
 
     return map_files(archives, ARCHIVE_COLUMNS, read, f"file_name string, {BLOCK_SCHEMA}")
 
@@ -117,7 +129,8 @@ def archive_blocks(archives: DataFrame, wanted: Collection[str]) -> DataFrame:
 def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Write each intact archive's members below ``folder/<delivery_id>`` when the result is computed.
 
-    Gives one row per file written, or one with the ``fault`` of a refused archive, which leaves no files.
+    Gives one row per file written, or one with the ``fault`` of a refused archive, which leaves no files. A member
+    whose path is taken, or is refused by the storage, is named by a digest instead.
     """
 
     def read(stream: BinaryIO, delivery: dict) -> Iterator[tuple]:
@@ -128,46 +141,49 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
             yield None, None, None, None, str(refusal)
             return
         for relative, member in _layout(archive).items():
-            path = f"{folder}/{delivery['delivery_id']}/{relative}"
-            if member.orig_filename.endswith("/"):
-                create_folder(path)
-            else:
-                yield member.orig_filename, path, *_extract(archive, member, path), None
+            top = f"{folder}/{delivery['delivery_id']}"
+            try:
+                yield from _extract(archive, member, f"{top}/{relative}")
+            except OSError:
+                if len(f"{top}/{relative}".encode()) <= _PORTABLE_PATH_BYTES:
+                    raise
+                yield from _extract(archive, member, f"{top}/{_digest_name(member.orig_filename)}")
 
     schema = "file_name string, path string, size_bytes bigint, sha256 string, fault string"
     return map_files(archives, ["delivery_id"], read, schema)
 
 
 def _layout(archive: ZipFile) -> dict[str, ZipInfo]:
-    """Where each member goes. One whose path is taken or cannot be stored is named by a digest instead."""
+    """Where each member goes, below the archive's folder."""
     members = {member.orig_filename: member for member in archive.infolist()}
     paths = {name: posixpath.normpath(name) for name in members}
     folders = {"."} | {path for name, path in paths.items() if name.endswith("/")}
-    for path in filter(_is_storable, paths.values()):
-        while path := posixpath.dirname(path):
-            folders.add(path)
+    in_order = sorted(paths.values())
+
+    def holds_members(path: str) -> bool:
+        first_inside = bisect_left(in_order, f"{path}/")
+        return first_inside < len(in_order) and in_order[first_inside].startswith(f"{path}/")
 
     layout: dict[str, ZipInfo] = {}
     for name in sorted(members, key=lambda name: paths[name] != name):
         path = paths[name]
-        clashes = not name.endswith("/") and (path in layout or path in folders)
-        if clashes or not _is_storable(path):
-            path = f"member-{hashlib.sha256(name.encode()).hexdigest()}"
-        layout[path] = members[name]
+        clashes = not name.endswith("/") and (path in layout or path in folders or holds_members(path))
+        layout[_digest_name(name) if clashes or "\0" in path else path] = members[name]
     return layout
 
 
-def _is_storable(path: str) -> bool:
-    encoded = path.encode()
-    fits = len(encoded) <= _MAX_PATH_BYTES and max(map(len, encoded.split(b"/"))) <= _MAX_NAME_BYTES
-    return fits and b"\0" not in encoded
+def _digest_name(name: str) -> str:
+    return f"member-{hashlib.sha256(name.encode()).hexdigest()}"
 
 
-def _extract(archive: ZipFile, member: ZipInfo, path: str) -> tuple[int, str]:
+def _extract(archive: ZipFile, member: ZipInfo, path: str) -> Iterator[tuple]:
+    """Write a member, and give the row that lists it unless it is a folder."""
+    if member.orig_filename.endswith("/"):
+        return create_folder(path)
     size, digest = 0, hashlib.sha256()
     with archive.open(member) as content, create_file(path) as output:
         while chunk := content.read(BLOCK_BYTES):
             output.write(chunk)
             digest.update(chunk)
             size += len(chunk)
-    return size, digest.hexdigest()
+    yield member.orig_filename, path, size, digest.hexdigest(), None

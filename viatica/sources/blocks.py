@@ -5,7 +5,7 @@ it therefore does no more than decode it and cut it between records. Checking an
 in the JVM and in as many tasks as it takes.
 
 A block has ``file_name``, ``first_record`` (the number of its first record, the header being 0), ``text``,
-and a ``fault`` in place of the text if the file could not be read.
+and in place of the text a ``fault`` and its ``place`` if the file could not be read.
 """
 
 from __future__ import annotations
@@ -17,16 +17,19 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viatica.errors import RecordTooLong
 from viatica.functions.cp1252 import ENCODING
-from viatica.functions.delimited import RECORD
+from viatica.functions.delimited import FIELD, RECORD
 from viatica.runtime import materialize
 from viatica.sources.files import map_files
-from viatica.sources.verdicts import BAD_ENCODING, BAD_HEADER, MALFORMED
+from viatica.sources.verdicts import BAD_ENCODING
 
-BLOCK_SCHEMA = "first_record bigint, text string, fault string"
+BLOCK_SCHEMA = "first_record bigint, text string, fault string, place string"
 BLOCK_BYTES = 2**20
-# A record this long is taken for a runaway quote rather than allowed to exhaust a task's memory.
-MAX_RECORD_BYTES = 2**28
+# A record that has not ended after this many blocks is measured first, and only then read, if its text is needed.
+_BLOCKS_ON_TRUST = 32
+# The most that one value of a Spark column can hold.
+_VALUE_BYTES = 2**31 - 16
 _RECORDS_PER_JOIN_KEY = 4096
 
 # Parquet assumes small rows. Small row groups, measured often, keep a large file's blocks splittable.
@@ -38,33 +41,89 @@ _BLOCK_STORAGE = {
 }
 
 
-def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, str | None, str | None]]:
-    """The blocks of one file. Even an empty file has one, and a fault ends them."""
-    first_record, pending = 0, ""
-    while chunk := stream.read(max(block_bytes, len(pending))):
-        try:
-            pending += chunk.decode(ENCODING)
-        except UnicodeDecodeError:
-            yield first_record, None, BAD_ENCODING
-            return
+class _UndefinedByte(Exception):
+    """Carries the position of a byte to which the encoding assigns no character."""
+
+
+def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple]:
+    """The blocks of one file, to its end or its first undefined byte. Even an empty file has one."""
+    first_record = 0
+    try:
+        for text, records in _whole_records(stream, block_bytes):
+            yield first_record, text, None, None
+            first_record += records
+    except _UndefinedByte as position:
+        yield first_record, None, BAD_ENCODING, str(position)
+
+
+def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[str, int]]:
+    """Texts of whole records, each but the last with the number of records in it. Only the last can be blank."""
+    pending, is_header = "", True
+    while chunk := _read_text(stream, max(block_bytes, len(pending))):
+        pending += chunk
         if len(pending) < block_bytes:
             continue
-        # The last record may go on in the next chunk, so it is held back.
-        starts = [record.start() for record in re.finditer(RECORD, pending)]
-        if len(starts) > 1:
-            yield first_record, pending[: starts[-1]], None
-            first_record, pending = first_record + len(starts) - 1, pending[starts[-1] :]
-        elif len(pending) > MAX_RECORD_BYTES:
-            yield first_record, None, MALFORMED if first_record else BAD_HEADER
-            return
-    yield first_record, pending, None
+        spans = [record.span() for record in re.finditer(RECORD, pending)]
+        # The last line may go on in the next chunk, so it is held back. Blank lines before it need not be.
+        goes_on = spans and spans[-1][1] == len(pending)
+        held_from = spans.pop()[0] if goes_on else len(pending.rstrip(" \t"))
+        if spans:
+            yield pending[:held_from], len(spans)
+            is_header = False
+        pending = "\n" + pending[held_from:]
+        if len(pending) > _BLOCKS_ON_TRUST * block_bytes:
+            if record := _long_record(stream, pending[1:], block_bytes, is_header):
+                yield record, 1
+                is_header = False
+            pending = "\n"
+    yield pending, 0
+
+
+def _long_record(stream: BinaryIO, beginning: str, block_bytes: int, is_header: bool) -> str:
+    """Read on to the end of a line, and give its record; nothing if it is blank.
+
+    A data record whose quote never closes takes the rest of the file and is never loaded. It is given as one with
+    equally many fields, all empty, so that a stray quote costs no memory in a file of any size.
+    """
+    start, length, separators, field, is_blank = stream.tell() - len(beginning), 0, 0, "", True
+    next_field, chunk = re.compile(FIELD).match, beginning
+    while chunk:
+        text, field_start = field + chunk, 0
+        while text.startswith(";", end := next_field(text, field_start).end()):
+            separators, field_start = separators + 1, end + 1
+        length, is_blank = length + end - len(field), is_blank and not text[:end].strip(" \t")
+        field = _abridged(text[field_start:end])
+        chunk = _read_text(stream, block_bytes) if end == len(text) else ""
+
+    is_runaway = field == '"' and not is_header
+    if is_blank or is_runaway:
+        stream.seek(start + length)
+        return "" if is_blank else ";" * separators + field
+    if length > _VALUE_BYTES:
+        raise RecordTooLong(f"the record at byte {start} has {length} bytes, more than a Spark value can hold")
+    stream.seek(start)
+    return _read_text(stream, length)
+
+
+def _abridged(field: str) -> str:
+    """At most two characters that the rest of a field continues in the same way as its real beginning."""
+    after_quoting = field[re.match(r'(?:"[^"]*")*+', field).end() :]
+    return '""' if field and not after_quoting else after_quoting[:1]
+
+
+def _read_text(stream: BinaryIO, size: int) -> str:
+    chunk = stream.read(size)
+    try:
+        return chunk.decode(ENCODING)
+    except UnicodeDecodeError as error:
+        raise _UndefinedByte(stream.tell() - len(chunk) + error.start) from error
 
 
 def file_blocks(files: DataFrame, keep: list[str], wanted: Collection[str]) -> DataFrame:
     """The blocks of the files whose ``file_name`` is wanted. Any other file gives one row without text."""
 
     def read(stream: BinaryIO, file: dict) -> Iterator[tuple]:
-        yield from cut_blocks(stream) if file["file_name"] in wanted else [(None, None, None)]
+        yield from cut_blocks(stream) if file["file_name"] in wanted else [(None, None, None, None)]
 
     return map_files(files, [*keep, "file_name"], read, BLOCK_SCHEMA)
 

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from viatica.functions import delimited
 from viatica.functions.measures import or_zero
 from viatica.operators.relational import last_per_group
-from viatica.sources.verdicts import BAD_HEADER, EMPTY_FILE, MALFORMED, MISSING_FILE, OK, checks_in_order
+from viatica.sources.verdicts import (
+    BAD_ENCODING,
+    BAD_HEADER,
+    EMPTY_FILE,
+    MALFORMED,
+    MISSING_FILE,
+    OK,
+    UNSAFE_PATH,
+    checks_in_order,
+)
 from viatica.spec import TableSpec
 
 Specs = tuple[TableSpec, ...]
@@ -43,24 +52,26 @@ def block_fault(specs: Specs) -> Column:
     )
 
 
-def judge_deliveries(blocks: DataFrame, keys: Sequence[str], specs: Specs) -> DataFrame:
+def judge_deliveries(blocks: DataFrame, keys: Sequence[str], specs: Specs, **evidence: Column) -> DataFrame:
     """One row per delivery, as identified by ``keys``.
 
     It has the ``verdict``, the ``file_name`` at fault, and under each table's entity name the number of data
-    records to load, which is 0 unless the delivery is sound. Only these few numbers are shuffled.
+    records to load, which is 0 unless the delivery is sound. Only these few numbers are shuffled. Any ``evidence``
+    is computed on faulty blocks, and given for the first block that fails the earliest check.
     """
     checks = checks_in_order(file_names(specs))
     labels = F.split(F.lit("\n".join(f"{fault}/{name or ''}" for fault, name in checks)), "\n")
     label = F.concat(block_fault(specs), F.lit("/"), F.coalesce("file_name", F.lit("")))
     data_records = F.regexp_count("text", F.lit(delimited.RECORD)) - (F.col("first_record") == 0).cast("int")
-    measured = blocks.select(
-        *keys, "file_name", F.array_position(labels, label).alias("check"), data_records.alias("records")
-    )
+    measured = blocks.withColumns({"check": F.array_position(labels, label), "records": data_records})
+    measured = measured.withColumns({name: F.when(F.isnotnull("check"), value) for name, value in evidence.items()})
+    earliest_fault = F.when(F.isnotnull("check"), F.struct("check", "first_record"))
 
     def records_in(spec: TableSpec) -> Column:
         return F.sum(F.when(F.col("file_name") == spec.file_name, or_zero("records"))).alias(spec.entity)
 
-    deliveries = measured.groupBy(*keys).agg(F.min("check").alias("check"), *map(records_in, specs))
+    first_evidence = (F.min_by(name, earliest_fault).alias(name) for name in evidence)
+    deliveries = measured.groupBy(*keys).agg(F.min("check").alias("check"), *map(records_in, specs), *first_evidence)
     absent = [F.when(F.isnull(spec.entity), checks.index((MISSING_FILE, spec.file_name)) + 1) for spec in specs]
     failure = F.split(F.try_element_at(labels, F.least("check", *absent).cast("int")), "/")
     return deliveries.withColumn("failure", failure).selectExpr(
@@ -68,6 +79,32 @@ def judge_deliveries(blocks: DataFrame, keys: Sequence[str], specs: Specs) -> Da
         f"coalesce(failure[0], '{OK}') AS verdict",
         "nullif(failure[1], '') AS file_name",
         *(f"if(failure IS NULL, {spec.entity}, 0) AS {spec.entity}" for spec in specs),
+        *evidence,
+    )
+
+
+def explain_refusals(blocks: DataFrame, keys: Sequence[str], specs: Specs) -> DataFrame:
+    """One row per delivery that is not sound: its ``verdict``, and those details of it that apply.
+
+    These are the ``member_name`` and ``table_name`` at fault, the ``expected`` and ``found`` header, the
+    ``byte_offset`` of the first undefined byte, and the ``record_number`` of the first malformed record.
+    """
+    text, verdict = F.col("text"), F.col("verdict")
+    first_malformed = per_file(specs, lambda spec: delimited.first_malformed(text, len(spec.fields)))
+    evidence = {"place": F.col("place"), "found": delimited.header(text), "at": F.col("first_record") + first_malformed}
+    return (
+        judge_deliveries(blocks, keys, specs, **evidence)
+        .where(~is_sound())
+        .select(
+            *keys,
+            verdict,
+            F.when(verdict == UNSAFE_PATH, F.col("place")).otherwise(F.col("file_name")).alias("member_name"),
+            per_file(specs, lambda spec: spec.raw_table).alias("table_name"),
+            F.when(verdict == BAD_HEADER, per_file(specs, lambda spec: spec.headers)).alias("expected"),
+            F.when(verdict == BAD_HEADER, F.col("found")).alias("found"),
+            F.when(verdict == BAD_ENCODING, F.col("place").cast("bigint")).alias("byte_offset"),
+            F.when(verdict == MALFORMED, F.col("at")).alias("record_number"),
+        )
     )
 
 

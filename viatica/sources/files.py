@@ -10,7 +10,7 @@ import io
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from viatica.filesystem import input_files
 from viatica.runtime import local_rows, shuffle_partitions, spread
 
 # A task hands its results to the JVM whenever it holds about this many characters or bytes.
@@ -39,15 +38,29 @@ def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
     No content is read unless ``payload`` is used.
     """
     found = spark.read.load(location, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = found.selectExpr(
+    files = described(found)
+    # The source lists files of zero bytes but gives them no row, and they must be reported too.
+    empty = _listed_paths(found).join(files.select("path"), "path", "left_anti")
+    return files.union(empty.selectExpr("path", "0L", "TIMESTAMP_NTZ '1970-01-01'", "X''"))
+
+
+def described(binary_files: DataFrame) -> DataFrame:
+    """The rows of Spark's ``binaryFile`` source, with times in UTC and under the names used here."""
+    return binary_files.selectExpr(
         "path",
         "length AS size_bytes",
         "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at",
         "content AS payload",
     )
-    # The source lists files of zero bytes but gives them no row, and they must be reported too.
-    empty = local_rows(spark, zip(input_files(found)), "path string").join(files.select("path"), "path", "left_anti")
-    return files.union(empty.selectExpr("path", "0L", "TIMESTAMP_NTZ '1970-01-01'", "X''"))
+
+
+def _listed_paths(source: DataFrame) -> DataFrame:
+    """The ``path`` of every file in a source's listing, which goes from there into a DataFrame within the JVM."""
+    spark, jvm = source.sparkSession, source.sparkSession._jvm
+    urls = jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).toSeq()
+    dataset = spark._jsparkSession.createDataset(urls, jvm.org.apache.spark.sql.Encoders.STRING())
+    listing = DataFrame(dataset.toDF(), spark)
+    return listing.selectExpr("regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^/]*:)///', '$1/') AS path")
 
 
 def file_size(files: DataFrame) -> Column:
@@ -147,6 +160,11 @@ def create_file(location: str) -> Iterator[BinaryIO]:
     folder = posixpath.dirname(path)
     filesystem.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
-        yield stream
-    filesystem.move(draft, path)
+    try:
+        with filesystem.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+            yield stream
+        filesystem.move(draft, path)
+    except Exception:
+        with suppress(OSError):
+            filesystem.delete_file(draft)
+        raise

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viatica.jobs import job
 from viatica.operators.relational import superseding, union_all
-from viatica.plans.dataset import TravelData
+from viatica.plans.dataset import ARCHIVES, TravelData
+from viatica.plans.lineage import note_new_raw
 from viatica.plans.raw.layer import DELIVERY_LOG, archive_verdicts, raw_rows, raw_schema, stage_archives
 from viatica.runtime import concurrently, materialize
 from viatica.sinks.warehouse import Warehouse
@@ -20,11 +23,12 @@ from viatica.travel import TABLES
 
 def load_new_archives(warehouse: Warehouse, archives: DataFrame) -> None:
     """Log the archives not seen before, and replace the Raw rows of each sender with a newer sound one."""
-    log, blocks = warehouse.read(DELIVERY_LOG), stage_archives(archives)
-    verdicts = materialize(archive_verdicts(blocks).join(log, "delivery_id", "left_anti"), "verdicts")
+    log = warehouse.read(DELIVERY_LOG)
+    verdicts = materialize(archive_verdicts(archives).join(log, "delivery_id", "left_anti"), "verdicts")
     newer = superseding(verdicts.where(is_sound()), current_deliveries(log), ["sender"], DELIVERY_ORDER)
     newer = materialize(newer, "deliveries")
-    tables = {spec.raw_table: raw_rows(blocks, newer, spec) for spec in TABLES}
+    blocks = stage_archives(archives, newer)
+    tables = {spec.raw_table: raw_rows(blocks, spec) for spec in TABLES}
 
     def update(name: str) -> None:
         if name == DELIVERY_LOG:
@@ -33,7 +37,8 @@ def load_new_archives(warehouse: Warehouse, archives: DataFrame) -> None:
             warehouse.merge(name, newer.select("sender"), tables[name])
 
     concurrently(warehouse.spark, update, [*tables, DELIVERY_LOG])
-    warehouse.properties["finished_layer"] = "raw"
+    if not newer.isEmpty():
+        note_new_raw(warehouse)
 
 
 @job
@@ -43,12 +48,17 @@ def stream_delivery_ingest(spark: SparkSession, source: str, target: str | None
     All four tables and ``delivery_log`` change together after every batch. Returns one row per sender, with
     its archives, how many were refused, and the rows now stored for it.
     """
-    warehouse = Warehouse(spark, target)
+    data, warehouse = TravelData(spark, source), Warehouse(spark, target)
     counts = ", ".join(f"{spec.entity} bigint" for spec in TABLES)
     log_schema = StructType.fromDDL(f"{ARCHIVE_HEADER}, verdict string, file_name string, {counts}")
     warehouse.create_missing({DELIVERY_LOG: log_schema} | {spec.raw_table: raw_schema(spec) for spec in TABLES})
-    archives = archive_feed(TravelData(spark, source), warehouse)
-    apply_batches(archives, warehouse, "deliveries", lambda batch: load_new_archives(warehouse, batch))
+    apply_batches(archive_feed(data, warehouse), warehouse, "deliveries", partial(load_new_archives, warehouse))
+    if not data.has(ARCHIVES):
+        # A stream of files passes over those that are empty, or that replace an earlier one of their name.
+        overlooked = data.archives().join(warehouse.read(DELIVERY_LOG), "delivery_id", "left_anti")
+        if not overlooked.isEmpty():
+            load_new_archives(warehouse, overlooked)
+            warehouse.commit()
 
     senders = warehouse.read(DELIVERY_LOG).groupBy("sender").agg(
         F.count("*").alias("archives"),

@@ -11,8 +11,10 @@ from viatica.operators.rules import passes_row_rules
 from viatica.plans.dataset import ARCHIVES, REVISIONS, TravelData
 from viatica.plans.silver.revisions import usable_revisions
 from viatica.sinks.warehouse import Warehouse
+from viatica.sources.archives import ARCHIVE_PATTERN, as_archives
+from viatica.sources.files import described
 from viatica.spec import TableSpec
-from viatica.streaming.runner import open_feed
+from viatica.streaming.runner import open_feed, watching
 from viatica.travel import TICKETS, TRIPS
 
 ARCHIVE_HEADER = "delivery_id bigint, sender string, received_at timestamp_ntz"
@@ -24,7 +26,11 @@ def _text_columns(spec: TableSpec) -> str:
 
 
 def archive_feed(data: TravelData, warehouse: Warehouse) -> DataFrame:
-    return open_feed(warehouse, data.path(ARCHIVES), f"{ARCHIVE_HEADER}, payload binary")
+    """The table of received archives or, without one, the ZIP files below the location."""
+    if data.has(ARCHIVES):
+        return open_feed(warehouse, data.path(ARCHIVES), f"{ARCHIVE_HEADER}, payload binary")
+    options = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": ARCHIVE_PATTERN}
+    return as_archives(described(watching(data.spark.read.load(data.uri, **options)).load(data.uri, **options)))
 
 
 def raw_feed(data: TravelData, warehouse: Warehouse, spec: TableSpec) -> DataFrame:

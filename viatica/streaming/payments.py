@@ -19,19 +19,22 @@ from viatica.streaming.runner import append_to_table, apply_batches, first_occur
 from viatica.travel import PAYMENTS
 
 DISTINCT_PAYMENTS = "distinct_payments"
+STREAMED_PAYMENTS = f"{PAYMENTS.silver_table}_stream"
+STREAMED_QUARANTINE = f"{PAYMENTS.quarantine_table}_stream"
 
 
 @job
 def stream_silver_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Validate payments as they arrive, appending good ones to Silver and the others to the quarantine.
 
-    The Silver trips are known beforehand. Returns the stored payments and their value by outcome and, for
-    accepted ones, by agency.
+    The stream has tables of its own, ``silver_pagamento_stream`` and ``quarantine_pagamento_stream``, so it and a
+    batch build never double or drop each other's rows. The Silver trips are known beforehand. Returns the stored
+    payments and their value by outcome and, for accepted ones, by agency.
     """
     data, warehouse = TravelData(spark, source), Warehouse(spark, target)
-    silver, quarantine = PAYMENTS.silver_table, PAYMENTS.quarantine_table
+    silver, quarantine = STREAMED_PAYMENTS, STREAMED_QUARANTINE
     warehouse.create_missing({silver: PAYMENTS.silver_schema, quarantine: PAYMENTS.quarantine_schema})
-    trips = materialize(data.trips().select("id_viagem", "agency"), "trips")
+    trips = materialize(data.silver_trips().selectExpr("id_viagem", "nome_orgao_superior AS agency"), "trips")
     first_id = next_id(warehouse.read(silver), PAYMENTS.identity)
 
     def append(batch: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,14 @@ from viatica.plans.dataset import TravelData
 from viatica.plans.silver.revisions import REVISION_ORDER
 from viatica.sinks.warehouse import Warehouse
 from viatica.streaming.feeds import issued_ticket_feed, revision_feed
-from viatica.streaming.runner import append_to_table, apply_batches, first_occurrences
+from viatica.streaming.runner import append_to_table, apply_batches, first_occurrences, fold_copies
 from viatica.travel import CANCELLED
 
 TRIP_STATES = "trip_states"
 CANCELLATION_ALERTS = "cancellation_alerts"
 
+_SALTS = f"salts:{CANCELLATION_ALERTS}"
+
 
 @job
 def stream_trip_state(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -52,16 +55,20 @@ def stream_trip_state(spark: SparkSession, source: str, target: str | None = Non
 
 @job
 def stream_cancellation_alerts(
-    spark: SparkSession, source: str, target: str | None = None, lookback_days: int = 60, salts: int = 16
+    spark: SparkSession, source: str, target: str | None = None, lookback_days: int = 60
 ) -> DataFrame:
     """Match each cancellation with the trip's tickets bought shortly before, so that fares can be reclaimed.
 
     A cancellation is a revision that withdraws a trip or says it did not take place. Either side may come first.
 
-    A stream cannot foresee which trip will be hot. So every trip's tickets are dealt over ``salts`` join keys, and
-    cancellations, which are few, are repeated for each. The number must stay the same between runs on one target.
+    A stream cannot foresee which trip will be hot. So every trip's tickets are dealt over several join keys, and
+    cancellations, which are few, are repeated for each. Their number grows with the root of the state partitions,
+    which weighs the one cost against the other, and is stored, since the state depends on it.
     """
     data, warehouse = TravelData(spark, source), Warehouse(spark, target)
+    if _SALTS not in warehouse.properties:
+        warehouse.commit(**{_SALTS: math.isqrt(16 * state_partitions(spark))})
+    salts = warehouse.properties[_SALTS]
 
     def period(moment: str) -> Column:
         """Periods are longer than the lookback, so a cancellation only meets its own and the one before."""
@@ -71,6 +78,7 @@ def stream_cancellation_alerts(
         revision_feed(data, warehouse)
         .where(F.col("withdrawn") | (F.col("situacao") == CANCELLED))
         .select("revision_id", "id_viagem", "revised_at")
+        .transform(fold_copies)
         .dropDuplicates(["revision_id"])
         .withColumn("period", F.explode(F.array(period("revised_at") - 1, period("revised_at"))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

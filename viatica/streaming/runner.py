@@ -10,17 +10,22 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from viatica.filesystem import Folder
-from viatica.runtime import scratch_path, scratch_scope
+from viatica.runtime import materialize, scratch_path, scratch_scope, source_bytes
 from viatica.sinks.warehouse import Warehouse
 
 BATCHES = 3
+# The setting for the most stored bytes that one batch takes, unless a single file is larger.
+MAX_BATCH_BYTES = "spark.viatica.stream.maxBatchBytes"
+_BATCH_BYTES_PER_CORE = 2**28
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,26 +35,52 @@ _STATE_SETTINGS = {
 }
 
 
-def open_feed(warehouse: Warehouse, location: str, schema: str, batches: int = BATCHES) -> DataFrame:
-    """Stream the Parquet files of a landing folder, in about ``batches`` batches.
-
-    A location that is one file would be one batch, so it is first cut into pieces, once, below the warehouse.
-    """
+def open_feed(warehouse: Warehouse, location: str, schema: str) -> DataFrame:
+    """Stream the Parquet files of a landing folder, or the rows of one file and those added to it later."""
     spark = warehouse.spark
-    rows = spark.read.schema(schema).parquet(location)
     if not Folder(spark, location).is_folder():
-        feed = f"feed:{location}"
-        if feed not in warehouse.properties:
-            pieces = f"feeds/{uuid.uuid4().hex}"
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(warehouse.root.child(pieces))
-            warehouse.commit(**{feed: pieces})
-        location = warehouse.root.child(warehouse.properties[feed])
-        rows = spark.read.schema(schema).parquet(location)
-    files_per_batch = max(1, len(rows.inputFiles()) // batches)
+        location = _landed_in_pieces(warehouse, location, schema)
+    return watching(spark.read.schema(schema).parquet(location)).parquet(location)
+
+
+def watching(landed: DataFrame) -> DataStreamReader:
+    """A reader for the files behind ``landed`` and those to come, in several batches of a bounded size."""
+    spark = landed.sparkSession
+    limit = int(spark.conf.get(MAX_BATCH_BYTES, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    batch_bytes = min(limit, source_bytes(landed) // BATCHES + 1)
     # By default Spark would pass over a file that lands with a modification time over a week old.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(schema).parquet(location)
+    return spark.readStream.schema(landed.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def _landed_in_pieces(warehouse: Warehouse, file: str, schema: str) -> str:
+    """A folder below the warehouse with the file's rows in pieces, since the file itself would be a single batch.
+
+    When the file has changed, the rows that the folder lacks are added. A stream cannot take any back.
+    """
+    spark, feed = warehouse.spark, f"feeds/{uuid.uuid5(uuid.NAMESPACE_URL, file).hex}"
+    folder, version = warehouse.root.child(feed), Folder(spark, file).version()
+    if warehouse.properties.get(feed) != version:
+        rows = spark.read.schema(schema).parquet(file)
+        if warehouse.root.exists(feed):
+            rows = materialize(rows.exceptAll(spark.read.schema(schema).parquet(folder)), "added")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES)).parquet(folder, "append")
+        warehouse.commit(**{feed: version})
+    return folder
+
+
+def fold_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that one task reads together, so that few are left to meet in a shuffle."""
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema.toNullable())
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Those of a new stream. They cannot be coalesced later and each costs a commit per batch, hence one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
@@ -107,9 +138,7 @@ def _drain(
         .option("checkpointLocation", warehouse.root.child(f"streams/{name}"))
         .trigger(availableNow=True)
     )
-    # State partitions cannot be coalesced later, and each costs a commit per batch.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _default_settings(spark, _STATE_SETTINGS | one_per_core):
+    with _default_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions(spark))}):
         query = writer.start()
     query.awaitTermination()
 
