@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from viatica.jobs import job
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.spend import trip_totals
+from viatica.plans.models.results import warn_if_unconverged
 from viatica.runtime import materialize
 from viatica.travel import is_urgent
 
 # A traveller's coordinates, before each is standardised. Segments are numbered by the first.
 _COORDINATES = ["log1p(greatest(total_spend, 0))", "ln(trips)", "log1p(greatest(total_days, 0))", "urgent_share"]
-# K-means starts anew, for as many attempts as allowed, if it leaves more than this share of the variance within segments.
+# K-means starts anew, while attempts are left, if it leaves more than this share of the variance within segments.
 _ACCEPTABLE_VARIANCE = 0.35
 
 

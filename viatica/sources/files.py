@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from viatica.runtime import local_rows, shuffle_partitions, spread
+from viatica.runtime import shuffle_partitions, spread
 
 # A task hands its results to the JVM whenever it holds about this many characters or bytes.
 _BATCH_CHARACTERS = 8 * 2**20

@@ -13,7 +13,7 @@ from viatica.plans.dataset import TravelData
 from viatica.plans.silver.revisions import REVISION_ORDER
 from viatica.sinks.warehouse import Warehouse
 from viatica.streaming.feeds import issued_ticket_feed, revision_feed
-from viatica.streaming.runner import append_to_table, apply_batches, first_occurrences, fold_copies
+from viatica.streaming.runner import append_to_table, apply_batches, first_occurrences, fold_copies, state_partitions
 from viatica.travel import CANCELLED
 
 TRIP_STATES = "trip_states"
