@@ -46,6 +46,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_every_latin_character_is_encoded_alike_in_a_plain_word(encoders):
+    encoder, library = encoders
+    text = " ".join(f"{character}, a{character}b {character}" for character in map(chr, range(0x180)))
+    assert encoder.encode(pa.array([text]))[0].tolist() == [*library.encode(text, add_special_tokens=False).ids, 7]
+
+
 def test_an_unfamiliar_tokenizer_is_given_whole_texts(spark, tmp_path):
     definition = json.loads(Path(BYTE_BPE).read_text("utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True

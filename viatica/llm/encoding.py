@@ -5,21 +5,25 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from itertools import chain, compress
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from viatica.llm.ragged import cut_rows, from_binary, row_sums, to_binary
+from viatica.llm.ragged import cut_rows, from_binary, offsets_of, row_sums, runs, to_binary
+from viatica.llm.words import Words, map_bytes, word_hashes
 
 # A worker stops remembering new words at this size. The frequent ones are the first that it meets.
 _MEMORY_BYTES = 2**26
-_BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 8192
+_BYTES_PER_CALL = 2**14
+# A word of these letters, with or without a space before it, is one pre-token, spelled letter by letter.
+_LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_IS_PUNCTUATION = bytes(byte in b",.;:!?" for byte in range(256))
 
 # Tokenizer steps that treat the text on either side of a word's end separately.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -57,14 +61,15 @@ def load_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Encod
     definition = Path(tokenizer_path).read_text("utf-8")
     size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     dtype, by_word = np.dtype("<u2" if size <= 2**16 else "<u4"), _keeps_words_apart(json.loads(definition))
-    # A worker keeps a broadcast value from task to task, and with it the tokenizer and the words stored in it.
-    shared = spark.sparkContext.broadcast({"definition": definition, "known": {}, "free_bytes": _MEMORY_BYTES})
+    # A worker keeps a broadcast value from task to task, and with it the memory that is stored in it.
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, lengths = from_binary(texts)
+        worker, (data, lengths) = shared.value, from_binary(texts)
+        if "memory" not in worker:
+            worker["memory"] = _WordMemory(worker["definition"], dtype, by_word)
         words, words_per_text = cut_rows(data, lengths, _word_ends(data) & by_word)
-        encoded = pa.array(_encode_words(shared.value, words.dictionary.to_pylist(), dtype), pa.large_binary())
-        ids, ids_per_word = from_binary(encoded.take(words.indices), dtype)
+        ids, ids_per_word = from_binary(worker["memory"].encode(words.dictionary).take(words.indices), dtype)
         counts = row_sums(ids_per_word, words_per_text)
         return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
@@ -78,41 +83,87 @@ def _keeps_words_apart(definition: dict) -> bool:
     def is_among(step: dict, kinds: tuple[dict, ...]) -> bool:
         return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
 
+    def is_still_found(token: dict) -> bool:
+        content = np.frombuffer(token["content"].encode(), np.uint8)
+        spans_words = token["rstrip"] or token["single_word"] or (content <= 0x20).any() or _word_ends(content).any()
+        return not spans_words and not token["content"].isalpha()
+
     used = steps("normalizer", "normalizers") + steps("pre_tokenizer", "pretokenizers")
-    added = definition.get("added_tokens", [])
     return (
         any(is_among(step, _SPLITTING_STEPS) for step in used)
         and all(is_among(step, _SPLITTING_STEPS + _NEUTRAL_STEPS) for step in used)
-        and all(token["content"].split() == [token["content"]] and not token["rstrip"] for token in added)
+        and all(map(is_still_found, definition.get("added_tokens", [])))
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks each space and line feed that follows a character which is certainly not white space."""
+    """Marks bytes that certainly start a new pre-token, whatever comes before and after.
+
+    These are a space or line feed after anything but white space, a letter after such a line feed, and punctuation
+    after a letter.
+    """
     earlier = np.pad(data, (3, 0))
     # In UTF-8, white space beyond ASCII has two bytes and starts with C2, or three and starts with E1 to E3.
     maybe_blank = (earlier[2:-1] <= 0x20) | (earlier[1:-2] == 0xC2) | ((earlier[:-3] >= 0xE1) & (earlier[:-3] <= 0xE3))
-    return ((data == ord(" ")) | (data == ord("\n"))) & ~maybe_blank
-
-
-def _encode_words(worker: dict, words: list[bytes], dtype: np.dtype) -> list[bytes]:
-    """The ids of each word, as bytes, from the worker's memory or else from the library."""
-    if "tokenizer" not in worker:
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        worker["tokenizer"] = Tokenizer.from_str(worker["definition"])
-        worker["tokenizer"].no_truncation()
-        worker["tokenizer"].no_padding()
-    encoded = list(map(worker["known"].get, words))
-    missing = list(compress(range(len(words)), (ids is None for ids in encoded)))
-    for start in range(0, len(missing), _WORDS_PER_CALL):
-        positions = missing[start : start + _WORDS_PER_CALL]
-        texts = [words[position].decode(errors="replace") for position in positions]
-        lists = [found.ids for found in worker["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)]
-        packed = to_binary(np.fromiter(chain.from_iterable(lists), dtype), np.fromiter(map(len, lists), np.int64))
-        for position, ids in zip(positions, packed.to_pylist()):
-            encoded[position] = ids
-        if worker["free_bytes"] > 0:
-            worker["known"].update((words[position], encoded[position]) for position in positions)
-            worker["free_bytes"] -= packed.nbytes + sum(map(len, texts)) + _BYTES_PER_ENTRY * len(texts)
-    return encoded
+    ends_line, is_letter = (data == ord("\n")) & ~maybe_blank, map_bytes(data, _IS_LETTER).view(bool)
+    marks = ends_line | ((data == ord(" ")) & ~maybe_blank)
+    marks[1:] |= (ends_line[:-1] & is_letter[1:]) | (is_letter[:-1] & map_bytes(data[1:], _IS_PUNCTUATION).view(bool))
+    return marks
+
+
+class _WordMemory:
+    """A tokenizer with the words it has encoded, held in arrays and found by their sorted hashes."""
+
+    def __init__(self, definition: str, dtype: np.dtype, by_word: bool):
+        self._tokenizer, self._dtype, self._by_word = Tokenizer.from_str(definition), dtype, by_word
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # The empty word, under the largest hash, lets every search end at an entry.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words = self._ids = pa.array([b""])
+        self._spellings: dict[int, str] = {}
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes."""
+        data, lengths = from_binary(words)
+        offsets = offsets_of(lengths)
+        hashes = word_hashes(Words(data, offsets[:-1], offsets[1:], np.ones_like(lengths)))
+        order, rows = np.argsort(hashes), np.empty(len(words), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows[order] = self._rows[places]
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)[order]
+
+        new, new_words = order[is_new], words.take(order[is_new])
+        rows[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._ask_library(new_words.cast(pa.string()))])
+        if sum(part.nbytes for part in (ids, self._words, new_words, self._hashes, self._rows)) < _MEMORY_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._rows = np.insert(self._rows, places[is_new], rows[new])
+        return ids.take(rows)
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.and_(pc.match_substring_regex(words, f"^ ?[{_LATIN_1_LETTERS}]+$"), self._by_word)
+        encoded = [pa.array([], pa.binary())]
+        for encode, chosen in ((self._encode_texts, pc.invert(is_plain)), (self._encode_pre_tokens, is_plain)):
+            texts = words.filter(chosen)
+            for start, count in zip(*runs(offsets_of(from_binary(texts)[1])[:-1] // _BYTES_PER_CALL)):
+                ids, ids_per_word = encode(texts.slice(start, count).to_numpy(zero_copy_only=False).tolist())
+                encoded.append(to_binary(np.array(ids, self._dtype), ids_per_word))
+        return pa.concat_arrays(encoded).take(np.argsort(pc.sort_indices(is_plain), kind="stable"))
+
+    def _encode_texts(self, texts: list[str]) -> tuple[list[int], np.ndarray]:
+        found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return found.ids, np.bincount(np.array(found.word_ids, np.int64), minlength=len(texts))
+
+    def _encode_pre_tokens(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Plain words go straight to the tokenizer's model. The steps before it cost twice as much as it does."""
+        if not self._spellings:
+            self._spellings = {ord(first): self._spelled(f"{first}a")[:-1] for first in f" {_LATIN_1_LETTERS}"}
+        found = list(map(self._tokenizer.model.tokenize, "\n".join(words).translate(self._spellings).split("\n")))
+        return [token.id for tokens in found for token in tokens], np.fromiter(map(len, found), np.int64)
+
+    def _spelled(self, word: str) -> str:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        [(pre_token, _)] = pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+        return pre_token
