@@ -28,7 +28,7 @@ _LONGEST_IN_STEP = 256
 _SYMBOLS_AT_ONCE = 2**17
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_LIMITS = (0x80, 0x800, 0x10000)
-_PROBE = "Unquestionably,  12,345 naïve tokenizers\tmisunderstand <s> \U0010fffd\U0010fffd antidisestablishmentarianism.\n"
+_PROBE = "Unquestionably,  12,345 naïve tokenizers\tmisunderstand <s> \U0010fffd\U0010fffd disestablishment.\n"
 
 
 class MergeTable(NamedTuple):
