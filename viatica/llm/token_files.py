@@ -4,7 +4,7 @@ Ids are replaced with their rank by frequency in the corpus, so the commonest ta
 1 to 4 little-endian bytes, with those widths apart from the data, four to a control byte (Stream VByte: Lemire, Kurz
 and Rupp, 2018).
 
-A folder holds ``part-N.tokens`` files and ``manifest.json``, which is written last and lists the id of each rank and
+A folder holds ``part-*.tokens`` files and ``manifest.json``, which is written last and lists the id of each rank and
 the files in order. A file is a series of frames, each made of these little-endian parts:
 
     header    "VTOK", documents (uint32), ids (uint64), data bytes (uint64), CRC-32 of the rest (uint32)
@@ -19,22 +19,23 @@ import json
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.filesystem import Folder
-from viatica.llm.chunks import in_chunks
+from viatica.llm.chunks import in_chunks, text_function
 from viatica.llm.documents import document_order
 from viatica.llm.encoding import Encoder, load_encoder
-from viatica.llm.ragged import offsets_of, to_binary
-from viatica.runtime import local_rows
+from viatica.llm.ragged import from_binary, offsets_of, runs, to_binary
+from viatica.operators.numbering import INDEX, SLICE, store_positions
+from viatica.runtime import freeing_shuffles, local_rows
 from viatica.sources.files import create_file, map_files
 
 MANIFEST = "manifest.json"
@@ -78,31 +79,28 @@ def write_token_files(docs: DataFrame, target: str, tokenizer_path: str, end_id:
     written, ordered by a hash of their text. A null or empty text is ``end_id`` alone, no text is cut, and an empty
     table gives a manifest without files. A folder that already holds files is refused.
 
-    Texts are tokenized twice, first to count all ids and then to write them, which spares a stored copy of the corpus.
+    Texts are sorted and tokenized once. Their ids wait in scratch space, in that order, until all have been counted.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, target)
     if folder.names():
         raise ValueError(f"{target} is not empty")
     encoder, location = load_encoder(spark, tokenizer_path, end_id), folder.uri
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    id_of_rank = _ids_by_frequency(texts, encoder)
+    encoded, dtype = _encoded_in_order(docs, encoder), encoder.dtype
+    id_of_rank = _ids_by_frequency(encoded, encoder.vocabulary_size, dtype)
     rank_of_id = np.zeros(encoder.vocabulary_size, np.uint32)
     rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, name, written = in_chunks(batches), f"part-{TaskContext.get().partitionId():07d}.tokens", 0
-        if (first := next(chunks, None)) is None:
-            return
-        with create_file(f"{location}/{name}") as stream:
-            for chunk in chain([first], chunks):
-                ids, counts = encoder.encode(chunk["text"])
-                stream.write(_frame(chunk["doc_id"], counts, rank_of_id[ids]))
-                written += len(ids)
-        yield pa.record_batch({"name": [name], "ids": [written]})
-
-    # The last sort key spreads even identical rows over many files.
-    ordered = texts.withColumn("origin", F.spark_partition_id()).orderBy(*document_order("doc_id", "text"), "origin")
-    files = sorted(ordered.drop("origin").mapInArrow(write_partition, "name string, ids bigint").collect())
+        for name, chunks in groupby(_with_file_names(in_chunks(batches, "ids")), itemgetter(0)):
+            written = 0
+            with create_file(f"{location}/{name}") as stream:
+                for _, chunk in chunks:
+                    ids, counts = from_binary(chunk["ids"], dtype)
+                    stream.write(_frame(chunk["doc_id"], counts, rank_of_id[ids]))
+                    written += len(ids)
+            yield pa.record_batch({"name": [name], "ids": [written]})
+
+    files = sorted(encoded.mapInArrow(write_partition, "name string, ids bigint").collect())
     manifest = {"end_id": end_id, "id_of_rank": id_of_rank, "files": [file.asDict() for file in files]}
     if not folder.create_text(MANIFEST, json.dumps(manifest)):
         raise ValueError(f"another job has written to {target}")
@@ -136,16 +134,41 @@ def read_token_files(spark: SparkSession, source: str) -> DataFrame:
     return map_files(listing, listing.columns, read, schema).drop(*listing.columns)
 
 
-def _ids_by_frequency(texts: DataFrame, encoder: Encoder) -> list[int]:
+def _encoded_in_order(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each ``doc_id`` with its ``ids``, stored with positions that rise in the order of the documents."""
+
+    def encode_texts(texts: pa.Array) -> dict:
+        return {"ids": to_binary(*encoder.encode(texts))}
+
+    # The last sort key spreads even identical rows over many slices.
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("origin"))
+    ids = text_function(encode_texts, "ids binary")("text")["ids"].alias("ids")
+    with freeing_shuffles(docs.sparkSession):
+        return store_positions(texts.orderBy(*document_order("doc_id", "text"), "origin").select("doc_id", ids))
+
+
+def _with_file_names(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut chunks of stored documents where their positions jump. A file starts there, named by that position."""
+    name, expected = "", None
+    for chunk in chunks:
+        slices, indexes = chunk[SLICE].to_numpy(), chunk[INDEX].to_numpy()
+        for start, length in zip(*runs(slices, indexes - np.arange(len(chunk)))):
+            if (slices[start], indexes[start]) != expected:
+                name = f"part-{slices[start]:07d}-{indexes[start]:010d}.tokens"
+            expected = slices[start], indexes[start] + length
+            yield name, chunk.slice(start, length)
+
+
+def _ids_by_frequency(encoded: DataFrame, vocabulary_size: int, dtype: np.dtype) -> list[int]:
     """The ids that occur, commonest first, and lowest first among equals. There is at most a vocabulary of them."""
 
     def count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(encoder.vocabulary_size, np.int64)
-        for chunk in in_chunks(batches):
-            counts += np.bincount(encoder.encode(chunk["text"])[0], minlength=len(counts))
+        counts = np.zeros(vocabulary_size, np.int64)
+        for chunk in in_chunks(batches, "ids"):
+            counts += np.bincount(from_binary(chunk["ids"], dtype)[0], minlength=len(counts))
         yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
-    uses = texts.select("text").mapInArrow(count_ids, "id bigint, uses bigint").groupBy("id").sum("uses").collect()
+    uses = encoded.select("ids").mapInArrow(count_ids, "id bigint, uses bigint").groupBy("id").sum("uses").collect()
     return [token for token, _ in sorted(uses, key=lambda row: (-row[1], row[0]))]
 
 
