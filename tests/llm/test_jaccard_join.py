@@ -49,7 +49,7 @@ def test_components_of_odd_rows_and_drifting_copies(spark, at_scale):
     ("threshold", "width", "subset_size", "boundary"), [("0.8", 5, 2, 20), ("0.5", 2, 3, 12), ("0.7", 3, 2, 1000)]
 )
 def test_no_link_is_lost_whichever_sets_are_light(spark, monkeypatch, threshold, width, subset_size, boundary):
-    monkeypatch.setattr(jaccard_join, "LIST_BLOCK", 4)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 100)
     ids, texts = zip(*sorted(drifting_copies(random.Random(boundary))))
     sets, names = [frozenset(by_hand.shingles(text, width)) for text in texts], {}
     members = [(doc_id, names.setdefault(found, doc_id)) for doc_id, found in zip(ids, sets) if found]
@@ -70,7 +70,21 @@ def test_a_large_group_of_near_copies_takes_one_link_per_member(spark):
     components = connected_components(spokes).toDF("key", "component")
     assert spokes.count() <= 1500
     assert as_tuples(components.groupBy("component").count().select("count")) == [(1500,)]
-    assert join.links_across(components).count() == 0
+    assert join.bridges(components).count() == 0
+
+
+def test_a_large_group_around_the_threshold_is_exact_without_listing_its_pairs(spark):
+    generator, rows = random.Random(4), []
+    base = prose(generator, 300)
+    for doc_id in range(2500):
+        edited = generator.sample(range(300), 5)
+        rows.append((doc_id, " ".join(f"e{doc_id}" if at in edited else word for at, word in enumerate(base))))
+    sets, common = [by_hand.shingles(text) for _, text in rows], by_hand.shingles(" ".join(base))
+    held = np.array([[shingle in found for shingle in common] for found in sets], np.float32)
+    links = np.argwhere(np.triu(9 * held @ held.T >= 4 * 2 * len(common), 1))
+    firsts = by_hand.first_reachable(len(rows), links)
+    assert 100 < len(set(firsts)) < 2000 and len(links) > 1000
+    assert_same_rows(near_duplicates(documents(spark, rows)).select("doc_id", "component_id"), enumerate(firsts))
 
 
 def test_the_boundary_follows_the_cost(spark):

@@ -12,37 +12,37 @@ checked on the whole sets.
 
 No group of copies is expanded into its pairs. Equal sets are folded into one. To find components, each set is first
 checked against the most central set of its longest list, and lists are then searched only across the components
-that this leaves apart.
+that this leaves apart. For that search, sets with the same longest list form blocks, and a list names blocks rather
+than sets. A set is sent once to each block that it meets, and a task hands back only a spanning forest of its links.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from viatica.llm.documents import fingerprint, first_of_components, with_keys
 from viatica.llm.ragged import from_lists, offsets_of, ranges, rows_of, runs
 from viatica.llm.recurrence import recurring_features
 from viatica.llm.words import gram_hashes, map_bytes, split_words, word_hashes
-from viatica.operators.graphs import connected_components
+from viatica.operators.graphs import connected_components, lowest_reachable
 from viatica.operators.joins import salted_join
 from viatica.runtime import freeing_shuffles, materialize
 
-# A longer list is cut into blocks of this size, and each pair of blocks can go to a different task.
-LIST_BLOCK = 4096
+# A block holds about this many shingles, and each set counts as at least the root of that.
+BLOCK_SHINGLES = 2**20
 
 # Shuffling one posting costs about as much as comparing it with this many others.
 _POSTING_COST = 50
 _SIZE_CLASSES_PER_DOUBLING = 8
-_SKETCH = [f"bits_{word}" for word in range(8)]
+_LISTS_AT_ONCE = 2048
 _ASCII_LOWER = bytes(range(256)).lower()
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def similar_pairs(
     keyed = with_keys(docs)
     with freeing_shuffles(docs.sparkSession):
         join = SetJoin(keyed, threshold, shingle_words, **tuning)
-        links = materialize(join.links_across(join.distinct.selectExpr("key", "key AS component")), "links")
+        links = materialize(join.all_links(), "links")
 
     def named(pairs: DataFrame, source_name: str, target_name: str) -> DataFrame:
         ids = keyed.select("key", "row.doc_id")
@@ -92,8 +92,8 @@ def similar_pairs(
 def _components(keyed: DataFrame, threshold: float, shingle_words: int, tuning: dict) -> DataFrame:
     with freeing_shuffles(keyed.sparkSession):
         join = SetJoin(keyed, threshold, shingle_words, **tuning)
-        spokes = materialize(join.links_to_hubs().drop("similarity"), "links")
-        bridges = join.links_across(connected_components(spokes).toDF("key", "component")).drop("similarity")
+        spokes = materialize(join.links_to_hubs(), "links")
+        bridges = join.bridges(connected_components(spokes).toDF("key", "component"))
         components = first_of_components(keyed, spokes.union(bridges).union(join.copies()), "doc_id")
     sizes = join.sets.select("key", F.col("size").alias("n_shingles"))
     return components.join(sizes, "key").select("key", "doc_id", "n_shingles", "component_id", "kept")
@@ -137,57 +137,69 @@ class SetJoin:
     def links_to_hubs(self) -> DataFrame:
         """At most one link per set, with the hub of its longest list. Most groups of near copies need no more."""
         hub = F.max_by("hub", F.struct("length", "hub")).alias("source")
-        return self._verified(self._postings.where("hub != key").groupBy(F.col("key").alias("target")).agg(hub))
-
-    def links_across(self, components: DataFrame) -> DataFrame:
-        """Every link between distinct sets that do not have the same ``component`` under their ``key``.
-
-        In each list only the outsiders, which are not in the hub's component, look for partners. So a list that is
-        mostly connected already costs little, and one that is wholly connected nothing.
-        """
-        component = F.coalesce("component", "key")
-        labelled = self._postings.join(components, "key", "left").withColumn("component", component)
-        mixed_lists = (
-            labelled.groupBy("signature")
-            .agg(
-                F.max_by("component", _centrality()).alias("main"),
-                (F.min("component") != F.max("component")).alias("is_mixed"),
-                F.ceil(F.count("*") / LIST_BLOCK).alias("blocks"),
-            )
-            .where("is_mixed")
-        )
-        sketch_schema = ", ".join(f"{name} bigint" for name in ["key", "own", *_SKETCH])
-        sketches = self.distinct.select("key", "size", "features").mapInArrow(_sketches, sketch_schema)
-        mixed = salted_join(labelled, materialize(mixed_lists, "lists"), ["signature"]).join(sketches, "key")
-        mixed = mixed.withColumn("is_outsider", F.col("component") != F.col("main"))
-        mixed = materialize(mixed.drop("hub", "length", "main", "is_mixed"), "postings")
-
-        own_block, every_block = F.pmod(F.xxhash64("key"), F.col("blocks")), F.expr("explode(sequence(0L, blocks - 1))")
-        seeking = mixed.where("is_outsider").withColumn("row", own_block).withColumn("column", every_block)
-        sought = mixed.withColumn("column", own_block).withColumn("row", every_block)
-        same_tile = F.expr("a.signature = b.signature AND a.row = b.row AND a.column = b.column")
-        once = F.expr("a.component != b.component AND (NOT b.is_outsider OR a.key < b.key)")
-        sizes = F.col("a.size") + F.col("b.size")
-        differing = F.expr(" + ".join(["a.own + b.own", *(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH)]))
-        possible = self._is_enough(F.least("a.room", "b.room", F.shiftright(sizes - differing, 1)), sizes)
-        candidates = (
-            seeking.alias("a")
-            .join(sought.alias("b"), same_tile & once & possible)
-            .groupBy(F.least("a.key", "b.key").alias("source"), F.greatest("a.key", "b.key").alias("target"))
-            .agg(F.sum(F.greatest("a.weight", "b.weight")).alias("met"))
-        )
-        return self._verified(candidates.where(F.col("met") >= self._subset_size).drop("met"))
-
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are links, with their ``similarity``."""
-        pairs = materialize(candidates, "candidates")
+        pairs = materialize(self._postings.where("hub != key").groupBy(F.col("key").alias("target")).agg(hub), "spokes")
         for end in ("source", "target"):
             sets = self.distinct.select(F.col("key").alias(end), F.struct("size", "features").alias(f"{end}_set"))
             pairs = salted_join(pairs, sets, [end])
         overlap = F.size(F.array_intersect("source_set.features", "target_set.features")).cast("bigint")
         sizes = F.col("source_set.size") + F.col("target_set.size")
-        similarity = (overlap / (sizes - overlap)).alias("similarity")
-        return pairs.where(self._is_enough(overlap, sizes)).select("source", "target", similarity)
+        return pairs.where(self._is_enough(overlap, sizes)).select("source", "target")
+
+    def all_links(self) -> DataFrame:
+        """Every link between distinct sets, with its ``similarity``."""
+        threshold = self._threshold
+
+        def list_links(tile):
+            keys, (first, second, similarity) = tile["key"].to_numpy(), _links_in_tile(tile, threshold)
+            source, target = np.sort([keys[first], keys[second]], axis=0)
+            return pa.table({"source": source, "target": target, "similarity": similarity})
+
+        tiles = self._tiles(self.distinct.selectExpr("key", "key AS component"))
+        return tiles.applyInArrow(list_links, "source bigint, target bigint, similarity double")
+
+    def bridges(self, components: DataFrame) -> DataFrame:
+        """Pairs that, added to what is known to be one ``component``, connect exactly what all links connect."""
+        threshold = self._threshold
+
+        def span_links(tile):
+            keys, (first, second, _) = tile["key"].to_numpy(), _links_in_tile(tile, threshold)
+            roots = keys[lowest_reachable(first, second, len(keys))]
+            return pa.table({"source": roots, "target": keys}).filter(roots != keys)
+
+        return self._tiles(components).applyInArrow(span_links, "source bigint, target bigint")
+
+    def _tiles(self, components: DataFrame) -> GroupedData:
+        """For each two blocks, or one block twice, those of their sets that might link with a set of the other."""
+        mixed = self._in_mixed_lists(components)
+        placed = materialize(mixed.join(_blocks(mixed), "key"), "postings")
+        # An outsider scans all blocks of a list, and any other set only those with an outsider.
+        scanned_by = F.when(F.max("is_outsider"), F.lit([True, False])).otherwise(F.lit([True]))
+        entries = (
+            placed.groupBy("signature", F.col("block").alias("partner"))
+            .agg(F.max("room").alias("most_room"), F.min("size").alias("smallest"), scanned_by.alias("is_outsider"))
+            .withColumn("is_outsider", F.explode("is_outsider"))
+        )
+        meetings = (
+            salted_join(placed, entries, ["signature", "is_outsider"])
+            .where(self._is_enough(F.least("room", "most_room"), F.col("size") + F.col("smallest")))
+            .groupBy("key", "block", "partner")
+            .agg(F.sum("weight").alias("met"))
+            .where(F.col("met") >= self._subset_size)
+        )
+        sides = ["block <= partner AS in_row", "block >= partner AS in_column"]
+        tile = "struct(least(block, partner) AS row, greatest(block, partner) AS column) AS tile"
+        sent = materialize(meetings.selectExpr("key", tile, *sides), "meetings")
+        return salted_join(sent, self.distinct.select("key", "size", "features"), ["key"]).groupBy("tile")
+
+    def _in_mixed_lists(self, components: DataFrame) -> DataFrame:
+        """The postings of lists that hold several components. Those not in the hub's component are outsiders."""
+        component = F.coalesce("component", "key")
+        labelled = self._postings.join(components, "key", "left").withColumn("component", component)
+        lists = labelled.groupBy("signature").agg(
+            F.max_by("component", _centrality()).alias("main"), F.expr("min(component) < max(component) AS is_mixed")
+        )
+        mixed = salted_join(labelled, materialize(lists.where("is_mixed"), "lists"), ["signature"])
+        return materialize(mixed.selectExpr(*self._postings.columns, "component != main AS is_outsider"), "postings")
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets whose sizes add up to ``sizes`` link with this ``overlap``, in exact integers."""
@@ -239,7 +251,7 @@ class SetJoin:
             room = F.least("recurring", F.col("recurring") - F.col(places[-1]) + self._subset_size).cast("bigint")
             return rows.select(signature.alias("signature"), "key", "size", room.alias("room"), weight.alias("weight"))
 
-        # Lists also hold the light sets that a heavy one can link with, and those too small to share a whole subset.
+        # Lists also hold the light sets that a heavy one can link with, and those that need not share a whole subset.
         is_tiny = self._least_overlap() < self._subset_size
         listed = sets.where(is_tiny | (F.col("size") >= math.ceil(self._threshold * (self.boundary + 1))))
         return postings(sets.where(F.col("size") <= self.boundary), chosen, F.lit(self._subset_size)).union(
@@ -275,13 +287,34 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return shingles[distinct], np.bincount(rows[distinct], minlength=len(texts))
 
 
-def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per set, how many shingles are its ``own``, and a bitmap in which each recurring one flips a bit.
+def _blocks(postings: DataFrame) -> DataFrame:
+    """Each ``key`` with its ``block``, shared with sets whose longest list, and standing in it, are the same."""
+    homes = postings.groupBy("key", "size").agg(F.max(F.struct("length", "signature", "is_outsider")).alias("home"))
+    homes = materialize(homes, "homes")
+    volume = F.sum(F.greatest("size", F.lit(math.isqrt(BLOCK_SHINGLES))))
+    sizes = homes.groupBy("home").agg(F.ceil(volume / BLOCK_SHINGLES).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    return salted_join(homes, sizes, ["home"]).select("key", block.alias("block"))
+
+
+def _links_in_tile(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of the tile that link, with their similarity.
 
-    Two sets differ in at least as many recurring shingles as their bitmaps do in bits (Sandes et al., 2020).
+    Each inverted list of the tile is a column of ones and zeros, so matrix products count every overlap exactly.
     """
-    for batch in batches:
-        features, counts = from_lists(batch["features"])
-        bitmaps = np.zeros((len(_SKETCH), len(batch)), np.int64)
-        np.bitwise_xor.at(bitmaps, ((features >> 6) % len(_SKETCH), rows_of(counts)), 1 << (features & 63))
-        yield pa.record_batch([batch["key"], batch["size"].to_numpy() - counts, *bitmaps], ["key", "own", *_SKETCH])
+    features, counts = from_lists(tile["features"].combine_chunks())
+    sizes, order = tile["size"].to_numpy(), np.argsort(features)
+    lengths = runs(features[order])[1]
+    holders, lengths = rows_of(counts)[order][np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
+    rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_row", "in_column"))
+
+    overlaps, starts = np.zeros((len(rows), len(columns)), np.int64), offsets_of(lengths)
+    for first in range(0, len(lengths), _LISTS_AT_ONCE):
+        part = lengths[first : first + _LISTS_AT_ONCE]
+        lists = np.zeros((len(tile), len(part)), np.float32)
+        lists[holders[starts[first] : starts[first + len(part)]], rows_of(part)] = 1
+        overlaps += (lists[rows] @ lists[columns].T).astype(np.int64)
+    unions = sizes[rows, None] + sizes[columns] - overlaps
+    linked = overlaps * threshold.denominator >= unions * threshold.numerator
+    at = np.nonzero(np.triu(linked, 1) if np.array_equal(rows, columns) else linked)
+    return rows[at[0]], columns[at[1]], overlaps[at] / unions[at]
