@@ -34,6 +34,14 @@ def test_recall_of_pairs_just_above_the_threshold_and_none_below(spark):
     assert links.sum() >= 0.95 * true_links.sum()
 
 
+def test_a_group_with_a_third_of_all_vectors_is_not_parted_by_the_cells(spark):
+    generator = np.random.default_rng(3)
+    group = generator.normal(size=64) + 0.1 * generator.normal(size=(1500, 64))
+    vectors = np.vstack([group, generator.normal(size=(3000, 64))])
+    expected = [(n, 1499, 0, n == 0) if n < 1500 else (n, 0, n, True) for n in range(4500)]
+    assert_same_rows(near_duplicate_vectors(documents(spark, enumerate(vectors.tolist()), VECTORS)), expected)
+
+
 def test_a_crowded_cell_is_cut_into_blocks_and_counts_each_link_once(spark, at_scale):
     generator = np.random.default_rng(2)
     crowd = generator.normal(size=16) + 0.3 * generator.normal(size=(150, 16))

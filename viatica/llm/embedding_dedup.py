@@ -1,8 +1,9 @@
 """Semantic near-duplicates: spherical k-means cells, and blocked cosine products within each (Abbas et al., 2023).
 
 A vector joins its few nearest cells, so that a pair on a border is still found. Each pair counts in only the first
-cell that both share. Equal vectors are folded beforehand. A large cell is cut into blocks, of which a task compares
-two, and gives back only link counts and a spanning forest, never the pairs.
+cell that both share. Equal vectors are folded beforehand. K-means would put many centroids into a large group of
+near copies and so part them; such centroids are merged. A large cell is cut into blocks instead, of which a task
+compares two, and gives back only link counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from viatica.runtime import materialize
 # Bounds the broadcast of the centroids at 64 MiB, and with it the number of cells.
 MAX_CENTROID_VALUES = 2**24
 _PRODUCTS_AT_ONCE = 2**22
+_NO_CELL = 2**31 - 1
 
 
 def near_duplicate_vectors(
@@ -59,7 +61,8 @@ def near_duplicate_vectors(
     distinct = materialize(folded, "vectors")
 
     centroids = _fit_centroids(distinct, cells, probes, training_rows_per_cell, training_steps)
-    tiles = _tiles(materialize(_assign(distinct, centroids, probes), "cells"), block_rows)
+    assigned = _assign(distinct, _without_near_copies(centroids, min(threshold, threshold**2)), probes, threshold)
+    tiles = _tiles(materialize(assigned, "cells"), block_rows)
 
     def compare_tile(tile):
         return _compare_tile(tile, threshold)
@@ -94,15 +97,31 @@ def _fit_centroids(distinct: DataFrame, cells: int | None, probes: int, rows_per
     return np.array(model.clusterCenters(), np.float32)
 
 
-def _assign(distinct: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
-    """Add each vector's nearest ``cells``."""
+def _without_near_copies(centroids: np.ndarray, cosine: float) -> np.ndarray:
+    """The centroids that have less than this cosine with every one before them."""
+    step, is_copy = max(1, _PRODUCTS_AT_ONCE // len(centroids)), []
+    for start in range(0, len(centroids), step):
+        close = centroids[start : start + step] @ centroids[: start + step].T >= cosine
+        is_copy.append(np.tril(close, start - 1).any(axis=1))
+    return centroids[~np.concatenate(is_copy)]
+
+
+def _assign(distinct: DataFrame, centroids: np.ndarray, probes: int, threshold: float) -> DataFrame:
+    """Add each vector's nearest ``cells``, with ``_NO_CELL`` for those that are much further than the nearest.
+
+    Of two linked vectors with different nearest cells, at least one is within this margin of the other's.
+    """
+    margin = math.sqrt(2 - 2 * threshold) + 1e-3
     shared, probes = distinct.sparkSession.sparkContext.broadcast(centroids), min(probes, len(centroids))
     step = max(1, _PRODUCTS_AT_ONCE // sum(centroids.shape))
 
     def nearest_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            closeness = _matrix(part["embedding"], shared.value.shape[1]).astype(np.float32) @ shared.value.T
+            matrix = _matrix(part["embedding"], shared.value.shape[1]).astype(np.float32)
+            closeness, reach = matrix @ shared.value.T, margin * np.linalg.norm(matrix, axis=1, keepdims=True)
             nearest = np.argpartition(closeness, -probes, axis=1)[:, -probes:].astype(np.int32)
+            too_far = np.take_along_axis(closeness, nearest, axis=1) < closeness.max(axis=1, keepdims=True) - reach
+            nearest[too_far] = _NO_CELL
             yield part.append_column("cells", to_lists(nearest.ravel(), np.full(len(part), probes)))
 
     rows = distinct.select("key", "copies", "embedding")
@@ -111,7 +130,7 @@ def _assign(distinct: DataFrame, centroids: np.ndarray, probes: int) -> DataFram
 
 def _tiles(assigned: DataFrame, block_rows: int) -> DataFrame:
     """Each vector once for every tile, a ``row`` and a ``column`` block of one of its cells, that it takes part in."""
-    members = assigned.withColumn("cell", F.explode("cells"))
+    members = assigned.withColumn("cell", F.explode("cells")).where(F.col("cell") != _NO_CELL)
     # There is at most one row per centroid to broadcast.
     blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     return (
