@@ -104,7 +104,7 @@ def test_dropping_keeps_one_unchanged_row_per_group(spark):
 
 def test_common_features_skip_the_count_but_are_still_reported(spark, monkeypatch):
     monkeypatch.setattr(recurrence, "SAMPLE_FRACTION", 0.25)
-    monkeypatch.setattr(recurrence, "ENTRIES_PER_TASK", 100)
+    monkeypatch.setattr(recurrence, "ENTRIES_PER_BUCKET", 100)
     features = {key: [-1, 1000 + key // 3, 5000 + key] for key in range(400)} | {400: [], 401: [7, 7]}
     rows = [(key, " ".join(map(str, found))) for key, found in features.items()]
     texts = local_rows(spark, rows, "key bigint, text string")

@@ -64,7 +64,7 @@ def near_duplicate_vectors(
     assigned = _assign(distinct, _without_near_copies(centroids, min(threshold, threshold**2)), probes, threshold)
     tiles = _tiles(materialize(assigned, "cells"), block_rows)
 
-    def compare_tile(tile):
+    def compare_tile(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
     compared = tiles.groupBy("cell", "dimensions", "row", "column")

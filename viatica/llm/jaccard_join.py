@@ -116,9 +116,9 @@ class SetJoin:
         found = recurring_features(keyed.select("key", "row.text"), lambda texts: _shingle_sets(texts, shingle_words))
         can_link = F.size("features") >= F.greatest(self._least_overlap(), F.lit(1))
         own_shingles = F.when(F.size("features") < F.col("size"), F.col("key"))
-        linkable = {"identity": fingerprint("features", own_shingles), "features": "features", "counts": "counts"}
-        columns = (F.when(can_link, F.coalesce(value)).alias(name) for name, value in linkable.items())
-        self.sets = materialize(found.select("key", "size", *columns), "sets")
+        found = found.withColumn("identity", fingerprint("features", own_shingles))
+        if_linkable = (F.when(can_link, F.col(name)).alias(name) for name in ("identity", "features", "counts"))
+        self.sets = materialize(found.select("key", "size", *if_linkable), "sets")
 
         same_in_all = (F.first(name).alias(name) for name in ("size", "features", "counts"))
         folded = self.sets.dropna().groupBy("identity").agg(F.min("key").alias("key"), *same_in_all)
@@ -149,7 +149,7 @@ class SetJoin:
         """Every link between distinct sets, with its ``similarity``."""
         threshold = self._threshold
 
-        def list_links(tile):
+        def list_links(tile: pa.Table) -> pa.Table:
             keys, (first, second, similarity) = tile["key"].to_numpy(), _links_in_tile(tile, threshold)
             source, target = np.sort([keys[first], keys[second]], axis=0)
             return pa.table({"source": source, "target": target, "similarity": similarity})
@@ -161,7 +161,7 @@ class SetJoin:
         """Pairs that, added to what is known to be one ``component``, connect exactly what all links connect."""
         threshold = self._threshold
 
-        def span_links(tile):
+        def span_links(tile: pa.Table) -> pa.Table:
             keys, (first, second, _) = tile["key"].to_numpy(), _links_in_tile(tile, threshold)
             roots = keys[lowest_reachable(first, second, len(keys))]
             return pa.table({"source": roots, "target": keys}).filter(roots != keys)

@@ -2,7 +2,7 @@
 
 A corpus has about as many features as words, and most occur once. Rather than as a row each, they are shuffled in
 packed blocks: first by feature, to be counted, and then, only if they recur, back by document. Features that are
-common enough to swell a task are spotted on a sample and skip the counting.
+common enough to swell a bucket are spotted on a sample and skip the counting.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from viatica.llm.chunks import in_chunks, map_chunks
@@ -22,14 +22,15 @@ from viatica.runtime import shuffle_partitions
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 Entries = tuple[np.ndarray, ...]
 
-ENTRIES_PER_TASK = 2_000_000
+# A task works through its buckets one at a time, so this bounds its memory whatever the number of partitions.
+ENTRIES_PER_BUCKET = 2_000_000
 SAMPLE_FRACTION = 0.001
 # Bounds the broadcast at 16 MiB. Any further feature has under a millionth of all entries, and is simply counted.
 MAX_COMMON_FEATURES = 2**20
 
 _MIN_SAMPLED = 8
-_ROWS_PER_BATCH = 1024
-_BLOCK_SCHEMA = "task int, keys binary, features binary, counts binary"
+_BLOCK_SCHEMA = "bucket int, keys binary, features binary, counts binary"
+_DOCUMENT_SCHEMA = "key bigint, size bigint, features array<bigint>, counts array<int>"
 # An entry is a document's key, a feature and its count. These two counts mark other kinds of entry.
 _NOT_COUNTED, _HOLDS_SIZE = 0, -1
 
@@ -43,7 +44,8 @@ def recurring_features(texts: DataFrame, features_of: Features) -> DataFrame:
     """
     spark = texts.sparkSession
     total, common = _common_features(texts, features_of)
-    tasks = max(shuffle_partitions(spark), math.ceil(total / ENTRIES_PER_TASK))
+    partitions = shuffle_partitions(spark)
+    buckets = partitions * max(1, math.ceil(total / ENTRIES_PER_BUCKET / partitions))
     shared = spark.sparkContext.broadcast(common)
 
     def entries_of(chunk: pa.RecordBatch) -> Entries:
@@ -56,24 +58,22 @@ def recurring_features(texts: DataFrame, features_of: Features) -> DataFrame:
 
     def send_to_count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, features, counts in _pooled(map(entries_of, in_chunks(batches))):
-            yield _blocks((keys, features, counts), np.where(counts == _NOT_COUNTED, features, keys), tasks)
+            yield _blocks((keys, features, counts), np.where(counts == _NOT_COUNTED, features, keys), buckets)
 
-    def count_features(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_features(blocks: pa.Table) -> pa.Table:
         keys, features, counts = _entries(blocks)
         pending = np.flatnonzero(counts == _NOT_COUNTED)
         pending = pending[np.argsort(features[pending])]
         repeats = runs(features[pending])[1]
         counts[pending] = np.repeat(repeats, repeats)
         wanted = counts != 1
-        yield _blocks((keys[wanted], features[wanted], counts[wanted]), keys[wanted], tasks)
-
-    return (
-        texts.mapInArrow(send_to_count, _BLOCK_SCHEMA)
-        .repartitionById(tasks, "task")
-        .mapInArrow(count_features, _BLOCK_SCHEMA)
-        .repartitionById(tasks, "task")
-        .mapInArrow(_by_document, "key bigint, size bigint, features array<bigint>, counts array<int>")
-    )
+        return pa.table(_blocks((keys[wanted], features[wanted], counts[wanted]), keys[wanted], buckets))
+
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    counted = by_bucket(texts.mapInArrow(send_to_count, _BLOCK_SCHEMA)).applyInArrow(count_features, _BLOCK_SCHEMA)
+    return by_bucket(counted).applyInArrow(_by_document, _DOCUMENT_SCHEMA)
 
 
 def _common_features(texts: DataFrame, features_of: Features) -> tuple[float, tuple[np.ndarray, np.ndarray]]:
@@ -97,30 +97,29 @@ def _pooled(parts: Iterable[Entries]) -> Iterator[Entries]:
     held = []
     for part in parts:
         held.append(part)
-        if sum(len(entries[0]) for entries in held) >= ENTRIES_PER_TASK // 2:
+        if sum(len(entries[0]) for entries in held) >= ENTRIES_PER_BUCKET // 2:
             pool, held = tuple(map(np.concatenate, zip(*held))), []
             yield pool
     if held:
         yield tuple(map(np.concatenate, zip(*held)))
 
 
-def _blocks(entries: Entries, by: np.ndarray, tasks: int) -> pa.RecordBatch:
-    task = (scramble(by) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
-    order = np.argsort(task, kind="stable")
-    starts, lengths = runs(task[order])
-    columns = [task[order[starts]].astype(np.int32), *(to_binary(column[order], lengths) for column in entries)]
-    return pa.record_batch(columns, names=["task", "keys", "features", "counts"])
+def _blocks(entries: Entries, by: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = (scramble(by) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts, lengths = runs(bucket[order])
+    columns = [bucket[order[starts]].astype(np.int32), *(to_binary(column[order], lengths) for column in entries)]
+    return pa.record_batch(columns, names=["bucket", "keys", "features", "counts"])
 
 
-def _entries(blocks: Iterable[pa.RecordBatch]) -> Entries:
-    held = list(blocks)
+def _entries(blocks: pa.Table) -> Entries:
     return tuple(
-        np.concatenate([np.empty(0, dtype), *(from_binary(batch[name], dtype)[0] for batch in held)])
+        np.concatenate([from_binary(part, dtype)[0] for part in blocks[name].chunks])
         for name, dtype in (("keys", np.int64), ("features", np.int64), ("counts", np.int32))
     )
 
 
-def _by_document(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_document(blocks: pa.Table) -> pa.Table:
     keys, features, counts = _entries(blocks)
     order = np.lexsort((features, counts, keys))
     starts, lengths = runs(keys[order])
@@ -131,4 +130,4 @@ def _by_document(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         "features": to_lists(features[recurring], lengths - 1),
         "counts": to_lists(counts[recurring], lengths - 1),
     }
-    yield from pa.table(rows).to_batches(_ROWS_PER_BATCH)
+    return pa.table(rows)

@@ -85,7 +85,7 @@ def _repeated_intervals(texts: DataFrame, window_words: int) -> DataFrame:
     def contested_passages(chunk: pa.RecordBatch) -> dict:
         return _contested_passages(chunk, window_words)
 
-    def search_shard(shard):
+    def search_shard(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window_words).cast(findings_schema)
 
     recurring = materialize(recurring_features(texts, anchors_of).where(F.size("counts") > 0), "anchors")
