@@ -106,12 +106,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, min_task_bytes: int = _MIN_TASK_BYTES) -> DataFrame:
     """Deal a few modest files out to idle cores ahead of heavy work. A larger input is left unshuffled."""
     spark, size = rows.sparkSession, source_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
     fills_cores = size >= cores * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    tasks = min(cores, size // _MIN_TASK_BYTES)
+    tasks = min(cores, size // min_task_bytes)
     return rows if fills_cores or tasks < 2 * max(1, len(rows.inputFiles())) else rows.repartition(tasks)
 
 
