@@ -57,10 +57,10 @@ def test_without_two_grades_all_texts_get_the_same(spark, labels, grade):
 
 def test_the_training_sample_is_bounded_even_and_independent_of_partitioning(spark):
     rows = spark.range(5000).withColumn("label", (F.col("id") % 100 == 0).cast("int"))
-    sample = balanced_sample(rows, "id", F.col("id"), 200)
+    sample = balanced_sample(rows, "id", F.col("id"), 200).toArrow()
     assert 120 < len(sample) <= 200 and sum(sample["label"].to_pylist()) == 50
     assert sum(sample["weight"].to_pylist()) == pytest.approx(5000, rel=0.25)
-    assert sample == balanced_sample(rows.repartition(3), "id", F.col("id"), 200)
+    assert sample == balanced_sample(rows.repartition(3), "id", F.col("id"), 200).toArrow()
 
 
 def test_held_out_sample_documents(spark, medium_data):

@@ -8,7 +8,7 @@ and the language that wins most of its pairs is chosen.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import chain, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from viatica.llm.chunks import text_function
 from viatica.llm.ragged import from_binary, offsets_of, to_binary
 from viatica.llm.training import balanced_sample, logistic, minimize
 from viatica.llm.words import map_bytes
+from viatica.runtime import local_rows
 
 UNDETERMINED = "und"
 FEATURES = 2**12
@@ -69,28 +70,18 @@ def fit_languages(
 
     vector = text_function(gram_features, "vector binary")("text")["vector"]
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
-    sample = balanced_sample(labelled, "text", F.when(_has_letter(), vector), max_training_rows).drop_null()
-    labels = np.array(sample["label"].to_pylist(), object)
-    vectors = from_binary(sample["value"].combine_chunks(), np.float16)[0].reshape(-1, FEATURES)
-
-    def machines(contests: Sequence[tuple[Sequence[str], Sequence[str]]]) -> np.ndarray:
-        fitted = np.zeros((FEATURES, len(contests)), np.float32)
-        for column, (side, other_side) in enumerate(contests):
-            involved = np.isin(labels, [*side, *other_side])
-            positive = np.isin(labels[involved], side)
-            fitted[:, column] = _fit_machine(vectors[involved].astype(np.float32), positive, cost, max_steps)
-        return fitted
+    sample = balanced_sample(labelled, "text", F.when(_has_letter(), vector), max_training_rows).dropna()
 
     family_of = {language: family for family, members in families.items() for language in members}
-    learned, by_family = sorted(set(labels)), {}
+    learned, by_family = sorted(label for (label,) in sample.select("label").distinct().collect()), {}
     for language in learned:
         by_family.setdefault(family_of.get(language), []).append(language)
     languages = list(by_family.values())
-    return LanguageModel(
-        languages,
-        machines([(members, learned) for members in languages]),
-        [machines([([first], [second]) for first, second in combinations(members, 2)]) for members in languages],
-    )
+    pairs = [[([first], [first, second]) for first, second in combinations(members, 2)] for members in languages]
+    contests = [[(members, learned) for members in languages], *pairs]
+    machines = _fit_machines(sample, list(chain.from_iterable(contests)), cost, max_steps)
+    family_machines, *pair_machines = np.split(machines, np.cumsum(list(map(len, contests)))[:-1], axis=1)
+    return LanguageModel(languages, family_machines, pair_machines)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -173,6 +164,27 @@ def _features(texts: pa.Array) -> np.ndarray:
     return vectors
 
 
+def _fit_machines(sample: DataFrame, contests: Sequence[tuple[list, list]], cost: float, max_steps: int) -> np.ndarray:
+    """One column of weights per contest, which names the languages on its positive side and all that take part.
+
+    Each machine is fitted by a task of its own, on no more than the sample.
+    """
+
+    def fit_contest(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("draw", "ascending"), ("label", "ascending")])
+        vectors = from_binary(examples["value"].combine_chunks(), np.float16)[0].reshape(-1, FEATURES)
+        weights = _fit_machine(vectors.astype(np.float32), examples["positive"].to_numpy(), cost, max_steps)
+        return pa.table({"contest": examples["contest"][:1], "weights": [weights.tobytes()]})
+
+    sides = [(label, number, label in side) for number, (side, labels) in enumerate(contests) for label in labels]
+    entrants = local_rows(sample.sparkSession, sides, "label string, contest int, positive boolean")
+    examples = sample.join(F.broadcast(entrants), "label").repartitionById(max(len(contests), 1), "contest")
+    machines = np.zeros((FEATURES, len(contests)), np.float32)
+    for fitted in examples.groupBy("contest").applyInArrow(fit_contest, "contest int, weights binary").collect():
+        machines[:, fitted.contest] = np.frombuffer(fitted.weights)
+    return machines
+
+
 def _fit_machine(vectors: np.ndarray, positive: np.ndarray, cost: float, max_steps: int) -> np.ndarray:
     """The weights of a linear support vector machine with squared hinge loss, solved in the primal."""
     signs = np.where(positive, 1, -1).astype(np.float32)

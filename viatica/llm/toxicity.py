@@ -55,7 +55,7 @@ def fit_toxicity(
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("label"))
     graded = graded.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = docs.sparkSession.createDataFrame(balanced_sample(graded, "doc_id", F.col("doc_id"), max_training_rows))
+    chosen = balanced_sample(graded, "doc_id", F.col("doc_id"), max_training_rows)
 
     def word_features(texts: pa.Array) -> dict:
         return {"features": to_lists(*_features(texts))}

@@ -6,18 +6,17 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatica.runtime import local_rows
+from viatica.runtime import local_rows, materialize
 
 _DRAWS = 2**53
 _REMEMBERED_STEPS = 10
 
 
-def balanced_sample(rows: DataFrame, identity: str, value: Column, max_rows: int) -> pa.Table:
-    """At most ``max_rows`` rows with a non-null ``label``, of which each label gets an equal share.
+def balanced_sample(rows: DataFrame, identity: str, value: Column, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` stored rows with a non-null ``label``, of which each label gets an equal share.
 
     Rows are drawn by a hash of the column ``identity``, so the sample does not depend on partitioning, and holds
     the copies of a row once. It has ``label``, ``value``, and as ``weight`` the number of rows that each stands for.
@@ -27,16 +26,14 @@ def balanced_sample(rows: DataFrame, identity: str, value: Column, max_rows: int
     if len(counted) > max_rows:
         raise ValueError(f"a sample of {max_rows} rows cannot hold every label")
     weights = [(label, max(1.0, size * len(counted) / max_rows)) for label, size in counted]
-    return (
+    drawn = (
         rows.join(F.broadcast(local_rows(rows.sparkSession, weights, sizes.schema)), "label")
         .withColumn("draw", F.pmod(F.xxhash64(identity), F.lit(_DRAWS)) * F.col("weight"))
         .where(F.col("draw") < _DRAWS)
         .dropDuplicates(["draw", "label"])
         .select("draw", "label", "weight", value.alias("value"))
-        .orderBy("draw", "label")
-        .limit(max_rows)
-        .toArrow()
     )
+    return materialize(drawn.orderBy("draw", "label").limit(max_rows), "sample")
 
 
 def minimize(
