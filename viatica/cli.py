@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,10 +22,11 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="viatica", description="Load, check and analyse travel records.")
+def command_line(program: str, purpose: str, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """A parser with one command for each function of ``(spark, source, ...)``."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
@@ -45,8 +46,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    return run_command(command_line("viatica", "Load, check and analyse travel records.", all_jobs()).parse_args(argv))
+
+
+def run_command(arguments: argparse.Namespace) -> int:
     """Run one job. Returns 1, after printing the reason, if it fails."""
-    arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("viatica").setLevel(logging.INFO)
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(arguments.job)}
