@@ -120,6 +120,20 @@ def test_clashing_names_are_all_unpacked_and_a_second_run_shows_no_stale_file(sp
     assert [path.name for path in unpacked()["new"].parent.iterdir()] == list(unpacked()) == ["new"]
 
 
+def test_unpacking_again_adds_only_missing_files_and_leaves_none_unlisted(spark, tmp_path, target):
+    first, second = archive(1, zipped({"a": b"1", "b/c": b"2"})), archive(2, zipped({"a": b"3"}))
+
+    def files_after(name, deliveries):
+        zip_expand(spark, write_tables(tmp_path / name, zip_deliveries=deliveries), target)
+        stored = {path: path.stat().st_mtime_ns for path in Path(target, "unpacked").rglob("*") if path.is_file()}
+        listed = Warehouse(spark, target).read("unpacked_files").select("path", "sha256")
+        assert_same_rows(listed, [(f"file:{path}", hashlib.sha256(path.read_bytes()).hexdigest()) for path in stored])
+        return stored
+
+    before, after = files_after("first", [first]), files_after("second", [first, second])
+    assert len(after) == 3 and before.items() < after.items()
+
+
 def test_failing_storage_is_not_taken_for_a_bad_archive():
     class Unreachable(io.BytesIO):
         def readinto(self, buffer):

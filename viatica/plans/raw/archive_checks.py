@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +31,12 @@ def zip_audit(spark: SparkSession, source: str) -> DataFrame:
 def zip_expand(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Unpack every intact archive into a folder of its own, and list the required files with their SHA-256.
 
-    Each run unpacks below a new folder and then publishes ``unpacked_files``, which holds every file's path,
-    so nothing from an earlier run shows through. Like an old table version, the earlier run's folder is not deleted.
-    ``refused_archives`` says why the others were left out.
+    ``unpacked_files`` holds every file's path, and ``refused_archives`` says why the others were left out. A folder
+    is named by its archive's content, so a further run adds only what is missing, and a changed archive shows none
+    of its earlier files. The folder of an archive that is no longer on offer is unlisted, but not deleted.
     """
     warehouse = Warehouse(spark, target)
-    folder = warehouse.root.child(f"unpacked/{uuid.uuid4().hex}")
+    folder = warehouse.root.child("unpacked")
     outcome = materialize(unpack_archives(TravelData(spark, source).archives(), folder), "unpacked")
     refused = F.isnotnull("fault")
     warehouse.replace_all(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import lzma
+import os
 import posixpath
 import struct
 import zlib
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.sources.blocks import BLOCK_BYTES, BLOCK_SCHEMA, cut_blocks
-from viatica.sources.files import create_file, create_folder, list_files, map_files
+from viatica.sources.files import create_file, create_folder, file_exists, list_files, map_files
 from viatica.sources.verdicts import CORRUPT, NOT_ZIP, UNSAFE_PATH
 
 ARCHIVE_COLUMNS = ["delivery_id", "sender", "received_at"]
@@ -127,10 +128,11 @@ def archive_blocks(archives: DataFrame, wanted: Collection[str]) -> DataFrame:
 
 
 def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Write each intact archive's members below ``folder/<delivery_id>`` when the result is computed.
+    """Write each intact archive's members below ``folder/<its digest>/<delivery_id>`` when the result is computed.
 
-    Gives one row per file written, or one with the ``fault`` of a refused archive, which leaves no files. A member
-    whose path is taken, or is refused by the storage, is named by a digest instead.
+    Gives one row per file, or one with the ``fault`` of a refused archive, which leaves no files. A member whose path
+    is taken, or is refused by the storage, is named by a digest instead. A path always stands for the same bytes, so
+    a file that is already there is not written again.
     """
 
     def read(stream: BinaryIO, delivery: dict) -> Iterator[tuple]:
@@ -140,8 +142,9 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
         except _Refused as refusal:
             yield None, None, None, None, str(refusal)
             return
+        stream.seek(0)
+        top = f"{folder}/{hashlib.file_digest(stream, 'sha256').hexdigest()[:32]}/{delivery['delivery_id']}"
         for relative, member in _layout(archive).items():
-            top = f"{folder}/{delivery['delivery_id']}"
             try:
                 yield from _extract(archive, member, f"{top}/{relative}")
             except OSError:
@@ -177,11 +180,11 @@ def _digest_name(name: str) -> str:
 
 
 def _extract(archive: ZipFile, member: ZipInfo, path: str) -> Iterator[tuple]:
-    """Write a member, and give the row that lists it unless it is a folder."""
+    """Write a member if it is missing, and give the row that lists it unless it is a folder."""
     if member.orig_filename.endswith("/"):
         return create_folder(path)
     size, digest = 0, hashlib.sha256()
-    with archive.open(member) as content, create_file(path) as output:
+    with archive.open(member) as content, open(os.devnull, "wb") if file_exists(path) else create_file(path) as output:
         while chunk := content.read(BLOCK_BYTES):
             output.write(chunk)
             digest.update(chunk)

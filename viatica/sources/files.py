@@ -148,6 +148,11 @@ def _open_stored(location: str) -> BinaryIO:
     return io.BufferedReader(_StoredFile(filesystem.open_input_file(path)))
 
 
+def file_exists(location: str) -> bool:
+    filesystem, path = _resolve(location)
+    return filesystem.get_file_info(path).is_file
+
+
 def create_folder(location: str) -> None:
     filesystem, path = _resolve(location)
     filesystem.create_dir(path)
