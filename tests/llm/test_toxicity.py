@@ -47,6 +47,12 @@ def test_odd_rows_are_harmless_and_the_end_of_a_long_text_counts(spark, model):
     assert_same_rows(scored, [(doc_id, 5 * (doc_id == 1), doc_id == 1) for doc_id, _ in rows])
 
 
+def test_a_form_that_was_never_labelled_is_known_by_its_stem(spark, model):
+    rows = [(1, "they are vexmongers"), (2, "Vexmongering again"), (3, "a vexing question")]
+    scored = score_toxicity(documents(spark, rows), model).select("doc_id", "toxic")
+    assert_same_rows(scored, [(1, True), (2, True), (3, False)])
+
+
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(1, 3), (2, 3)], 3)])
 def test_without_two_grades_all_texts_get_the_same(spark, labels, grade):
     docs = documents(spark, [(1, "some text"), (2, None)])

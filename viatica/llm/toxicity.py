@@ -1,7 +1,8 @@
 """Toxicity as ordered severity grades, by cumulative-link (proportional-odds) ordinal regression.
 
-A text is the sparse set of its hashed, lower-cased words. One weight vector turns that into a latent severity, and
-one threshold lies between each two grades: P(grade <= k) = logistic(threshold[k] - severity) (McCullagh, 1980).
+A text is the sparse set of its hashed, lower-cased words and their stems, through which the forms of a word share
+their evidence. One weight vector turns that into a latent severity, and one threshold lies between each two grades:
+P(grade <= k) = logistic(threshold[k] - severity) (McCullagh, 1980).
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from viatica.llm.words import ASCII_NON_ALPHANUMERIC, split_words, word_hashes
 from viatica.runtime import materialize
 
 FEATURES = 2**22
+# A word's stems are its beginnings of these lengths, which needs no knowledge of its language.
+_STEM_BYTES = range(4, 9)
 # Below this size, the absolute value in the penalty on a weight is rounded off, to give it a gradient.
 _SMOOTHING = 0.02
 
@@ -47,8 +50,9 @@ def fit_toxicity(
     """Learn from ``labels``, which give a ``doc_id`` an integer ``grade``; a higher one is more severe.
 
     The model is fitted on at most ``max_training_rows`` labelled documents, drawn evenly from the grades and
-    weighted back to their true shares. It uses the ``max_features`` words that go with the grade most clearly, if
-    they do so by ``min_evidence`` standard errors. An L1 ``penalty`` keeps long harmless texts from adding up noise.
+    weighted back to their true shares. It uses the ``max_features`` words and stems that go with the grade most
+    clearly, if they do so by ``min_evidence`` standard errors. An L1 ``penalty`` keeps long harmless texts from adding
+    up noise.
 
     Labels with a null id or grade, or without a document, are ignored. Repeated labels count once, and
     contradictory ones each count. With nothing to learn from, the model gives every text grade 0.
@@ -102,7 +106,14 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, and their number."""
     words = split_words(pc.utf8_lower(texts), ASCII_NON_ALPHANUMERIC)
-    cells = np.sort(rows_of(words.counts) * FEATURES + (word_hashes(words) % FEATURES).astype(np.int64))
+    owners, hashes = [rows_of(words.counts)], [word_hashes(words)]
+    for length in _STEM_BYTES:
+        has_stem = words.ends - words.starts >= length
+        stems = words._replace(starts=words.starts[has_stem], ends=words.starts[has_stem] + length)
+        owners.append(owners[0][has_stem])
+        # Inverted, so that a stem is another feature than the whole word that is spelled like it.
+        hashes.append(~word_hashes(stems))
+    cells = np.sort(np.concatenate(owners) * FEATURES + (np.concatenate(hashes) % FEATURES).astype(np.int64))
     rows, features = np.divmod(cells[runs(cells)[0]], FEATURES)
     return features, np.bincount(rows, minlength=len(texts))
 
