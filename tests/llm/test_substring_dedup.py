@@ -1,3 +1,4 @@
+import heapq
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ from tests.llm import by_hand
 from tests.llm.corpora import CLASHING, assert_matches_statement, documents, in_id_order, odd_rows, prose
 from tests.support.comparing import assert_same_rows
 from viatica.llm import substring_dedup
-from viatica.llm.fm_index import FMIndex
+from viatica.llm.fm_index import FMIndex, WaveletTree, huffman_lengths
 from viatica.llm.queries import repeat_removal_report
 from viatica.llm.substring_dedup import find_repeats, remove_repeats
 
@@ -18,6 +19,33 @@ def ragged(texts):
     return np.array([ord(letter) - ord("a") for letter in "".join(texts)], np.int64), np.array(list(map(len, texts)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 10**6), min_size=1, max_size=60))
+def test_codes_are_as_short_as_those_of_the_textbook_algorithm(counts):
+    weights, least_bits = sorted(counts), 0
+    while len(weights) > 1:
+        merged = heapq.heappop(weights) + heapq.heappop(weights)
+        heapq.heappush(weights, merged)
+        least_bits += merged
+    lengths = huffman_lengths(np.array(counts))
+    assert lengths @ np.array(counts) == least_bits and (0.5**lengths).sum() == 1
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2) | st.integers(0, 700), min_size=1, max_size=200))
+def test_the_wavelet_tree_counts_like_the_plain_sequence(sequence):
+    asked = [(symbol, at) for symbol in {*sequence, max(sequence) // 2} for at in range(len(sequence) + 1)]
+    expected = [sum(other < symbol for other in sequence) + sequence[:at].count(symbol) for symbol, at in asked]
+    assert WaveletTree(np.array(sequence)).sorted_position(*np.array(asked).T).tolist() == expected
+
+
+def test_the_wavelet_tree_shrinks_with_the_entropy():
+    symbols = np.minimum(np.random.default_rng(1).zipf(1.5, 200_000), 2**16) - 1
+    shares = np.unique(symbols, return_counts=True)[1] / len(symbols)
+    entropy = -shares @ np.log2(shares)
+    assert 8 * WaveletTree(symbols).nbytes / len(symbols) < 1.5 * (entropy + 1) < 16
+
+
 @settings(deadline=None, max_examples=200)
 @given(
     st.lists(st.text("abc", max_size=25), min_size=1, max_size=8),

@@ -1,12 +1,14 @@
 """The FM-index that a task builds over its shard, and searches for thousands of patterns in step.
 
-The index keeps neither the texts nor their suffix array. It holds the Burrows-Wheeler transform in a wavelet tree,
-and per suffix the shared prefix with the one before and the number of its text, each in the narrowest integer type
-(Ferragina and Manzini, 2000; matching statistics after Ohlebusch, Gog and Kügel, 2010).
+The index keeps neither the texts nor their suffix array. It holds the Burrows-Wheeler transform in a compressed
+wavelet tree, and per suffix the shared prefix with the one before and the number of its text, each in the narrowest
+integer type (Ferragina and Manzini, 2000; matching statistics after Ohlebusch, Gog and Kügel, 2010).
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 
 from viatica.llm.ragged import offsets_of, rows_of, runs
@@ -15,29 +17,57 @@ _BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
 class WaveletTree:
-    """A sequence of symbols as one bit vector per level, in the layout without pointers known as a wavelet matrix."""
+    """A sequence of symbols as their Huffman codes, with one bit vector per level and no pointers.
+
+    This is the Huffman-shaped wavelet matrix of Claude, Navarro and Ordóñez (2015). Lower symbols get the shorter
+    codes, so a code follows from the number of nodes per level and needs no table. Any numbering gives right answers.
+    One from commonest to rarest takes less than a bit per symbol above the sequence's entropy.
+    """
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
-        for level in range(int(symbols.max()).bit_length()):
-            bits = ((symbols >> level) & 1).astype(bool)
+        counts = np.bincount(symbols)
+        leaves = np.bincount(huffman_lengths(counts))[:-1].tolist()
+        inner_nodes = accumulate(leaves[1:], lambda parents, ending: 2 * parents - ending, initial=1)
+        # Per level: the number of symbols whose code has ended, and that of the nodes that split the others.
+        self._shape = list(zip(accumulate(leaves), inner_nodes))
+
+        self._levels, order, starts = [], np.arange(len(symbols)), offsets_of(counts)
+        for (ended, _), code_bits in zip(self._shape, self._code_bits(symbols)):
+            start = int(starts[ended])
+            going = order[start:]
+            bits = code_bits[going]
             words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
             ones_before = offsets_of(np.bitwise_count(words)).astype(np.int32)
-            self._levels.append((words, ones_before, len(bits) - int(ones_before[-1])))
-            symbols = np.concatenate([symbols[~bits], symbols[bits]])
+            self._levels.append((start, words, ones_before, len(symbols) - int(ones_before[-1])))
+            order[start:] = np.concatenate([going[~bits], going[bits]])
+
+    @property
+    def nbytes(self) -> int:
+        """The size of the bit vectors, and of the counts beside them that take half as much again."""
+        return sum(words.nbytes + ones_before.nbytes for _, words, ones_before, _ in self._levels)
 
     def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere, plus that of equal ones before the position.
 
-        Levels run from the lowest bit up, so the last one is in sorted order and no table of counts is needed.
+        Each level moves its ones behind its zeros. Codes that end there sort first, in the order of their symbols,
+        and the next level starts behind them. So the last leaves all in order, and no table of counts is needed.
         """
-        for level, (words, ones_before, zeros) in enumerate(self._levels):
-            word = positions >> 6
-            ones = ones_before.take(word) + np.bitwise_count(words.take(word) & _BITS_BELOW.take(positions & 63))
+        for bits, (start, words, ones_before, first_one) in zip(self._code_bits(symbols), self._levels):
+            within = np.maximum(positions - start, 0)
+            word = within >> 6
+            ones = ones_before.take(word) + np.bitwise_count(words.take(word) & _BITS_BELOW.take(within & 63))
             positions = positions - ones
-            positions += ((symbols >> level) & 1) * (zeros + ones - positions)
+            positions += bits * (first_one + ones - positions)
         return positions
 
+    def _code_bits(self, symbols: np.ndarray) -> list[np.ndarray]:
+        """Per level, each symbol's bit, found by climbing from its leaf to the root. It is 0 once a code has ended."""
+        nodes, bits = symbols.astype(np.int32), []
+        for ended, inner_nodes in reversed(self._shape):
+            bits.append(nodes >= ended + inner_nodes)
+            nodes -= bits[-1] * np.int32(inner_nodes)
+        return bits[::-1]
+
 
 class MinimumTree:
     """Finds the next value below a bound. Past the end of the values lies one that is below every bound."""
@@ -67,7 +97,10 @@ class MinimumTree:
 
 
 class FMIndex:
-    """An index over one or more texts, given as ragged arrays of symbols from 0 up, and numbered from 0."""
+    """An index over one or more texts, given as ragged arrays of symbols from 0 up, and numbered from 0.
+
+    It is smallest if the symbols are numbered from commonest to rarest.
+    """
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
         # Each text ends in a terminator of its own, so no shared prefix runs on into the next text.
@@ -113,6 +146,19 @@ class FMIndex:
         return np.where(length > 0, low, 0), np.where(length > 0, high, self._rows), length
 
 
+def huffman_lengths(counts: np.ndarray) -> np.ndarray:
+    """The length of each symbol's code. All trees that weigh no more than the lightest two are paired in one step."""
+    weights, tree_of, lengths = counts, np.arange(len(counts)), np.zeros(len(counts), np.uint8)
+    while len(weights) > 1:
+        order = np.argsort(weights, kind="stable")
+        weights, tree_of = weights[order], np.argsort(order)[tree_of]
+        pairs = np.searchsorted(weights, weights[0] + weights[1], "right") // 2
+        lengths += tree_of < 2 * pairs
+        tree_of = np.maximum(tree_of // 2, tree_of - pairs)
+        weights = np.r_[weights[: 2 * pairs : 2] + weights[1 : 2 * pairs : 2], weights[2 * pairs :]]
+    return lengths
+
+
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, by prefix doubling, and the length of the prefix that each two neighbours in it share."""
     ranks = [text]

@@ -146,7 +146,7 @@ def _search_shard(shard: pa.Table, window_words: int) -> pa.Table:
     encoded = shard["text"].combine_chunks().dictionary_encode()
     words, number = split_words(encoded.dictionary), encoded.indices.to_numpy().astype(np.int64)
     spellings, offsets = _spellings(words), offsets_of(words.counts)
-    symbols = spellings.dictionary_encode().indices.to_numpy()
+    symbols = _frequency_ranks(spellings)
     index = FMIndex(symbols, words.counts)
 
     # The index has each distinct passage once, numbered by first occurrence. That occurrence is matched with the
@@ -183,6 +183,12 @@ def _spellings(words: Words) -> pa.Array:
     return to_binary(words.data, np.diff(bounds, prepend=0)).take(np.arange(1, len(bounds), 2))
 
 
+def _frequency_ranks(spellings: pa.Array) -> np.ndarray:
+    """A number for each word, the same for equal ones, from 0 for the commonest."""
+    numbers = spellings.dictionary_encode().indices.to_numpy()
+    return np.argsort(np.argsort(-np.bincount(numbers))).astype(np.int32)[numbers]
+
+
 def _joined(spellings: pa.Array, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pc.binary_join(to_lists(spellings.take(ranges(firsts, lengths)), lengths), b" ")
 
