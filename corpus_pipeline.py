@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences: ``run(spark, sf_dir)``.
+"""From raw documents to packed training sequences: ``run(spark, sf_dir)``, or ``python corpus_pipeline.py run``.
 
 ``sf_dir`` is a folder with the Parquet tables ``documents`` and ``benchmark``. Each stage works on all that the one
 before it kept, and all but the last return the columns they were given, extra ones included. An empty table passes
@@ -7,8 +7,12 @@ through as an empty table, and no text is too long.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from viatica.cli import command_line, run_command
 from viatica.llm.decontamination import drop_contaminated
 from viatica.llm.encoding import tokenizer_file
 from viatica.llm.jaccard_join import drop_near_duplicates
@@ -16,7 +20,8 @@ from viatica.llm.language_id import fit_languages, keep_identified
 from viatica.llm.packing import pack_documents
 from viatica.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH, read_table
 from viatica.llm.substring_dedup import remove_repeats
-from viatica.runtime import freeing_shuffles, materialize
+from viatica.runtime import freeing_shuffles, scratch_scope
+from viatica.sinks.warehouse import Warehouse
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +70,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order. Each one's result is written as Parquet to shared scratch space and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    with freeing_shuffles(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages in order, and return the pieces of the packed sequences.
+
+    Each stage's result is published as a Parquet table of its name in the warehouse ``target``, or else in shared
+    scratch space, and is read again by the next. The stage's working tables are then removed. With ``resume``, a
+    stopped run goes on after its last finished stage; it must be given the same folder, with unchanged tables.
+    """
+    warehouse, docs = Warehouse(spark, target), read_table(spark, sf_dir, "documents")
+    started_on = warehouse.properties.get("corpus") if resume else None
+    if started_on is None:
+        for name, _ in STAGES:
+            warehouse.drop(name)
+        warehouse.commit(corpus=str(sf_dir))
+    elif started_on != str(sf_dir):
+        raise ValueError(f"cannot resume on {sf_dir} a run that was started on {started_on}")
+
+    for name, stage in STAGES:
+        if name not in warehouse:
+            with freeing_shuffles(spark), scratch_scope(spark):
+                warehouse.publish(name, stage(spark, docs, sf_dir))
+        docs = warehouse.read(name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    return run_command(command_line("corpus_pipeline.py", "Prepare a training corpus.", {"run": run}).parse_args(argv))
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -7,6 +7,8 @@ import corpus_pipeline
 from tests.llm import by_hand
 from tests.llm.corpora import WORD_BPE, documents, odd_rows, prose
 from tests.support.comparing import assert_same_rows, read_rows
+from tests.support.stopping import Stop, stop_at_table
+from viatica.filesystem import Folder
 from viatica.llm.queries import read_table
 from viatica.runtime import materialize
 
@@ -54,6 +56,34 @@ def test_sample_documents_end_as_the_ids_of_their_cleaned_texts(spark, small_dat
     assert packed == dict(zip(doc_ids, map(by_hand.as_bytes, by_hand.library_ids(WORD_BPE, texts, 1))))
 
 
+def test_a_stopped_run_resumes_after_its_last_stage_and_never_from_an_older_run(spark, tmp_path, target, monkeypatch):
+    source, output, working_files = str(tmp_path), str(tmp_path / "output"), []
+
+    def drop_first(spark, docs, sf_dir):
+        kept = materialize(docs.orderBy("doc_id").offset(1), "kept")
+        working_files.append(kept.inputFiles()[0])
+        return kept
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", drop_first)])
+    documents(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{source}/documents.parquet")
+    assert_same_rows(corpus_pipeline.run(spark, source, target).select("doc_id"), [(3,)])
+    documents(spark, [(4, "d")]).write.parquet(f"{source}/documents.parquet", mode="append")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at_table(patch, "second")
+        corpus_pipeline.run(spark, source, target)
+
+    assert corpus_pipeline.main(["run", source, "--target", target, "--resume", "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output).select("doc_id"), [(3,), (4,)])
+    assert len(working_files) == 5 and not any(Folder(spark, file).exists() for file in working_files)
+
+
+def test_a_run_is_not_resumed_on_another_corpus(spark, small_data, medium_data, target, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    corpus_pipeline.run(spark, small_data, target, resume=True)
+    with pytest.raises(ValueError, match="was started on"):
+        corpus_pipeline.run(spark, medium_data, target, resume=True)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table(spark, small_data, name, stage):
     assert materialize(stage(spark, documents(spark, [], DOCUMENTS), small_data), name).collect() == []
