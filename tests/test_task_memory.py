@@ -7,8 +7,9 @@ import zipfile
 
 import pytest
 
-from tests.support.builders import archive, snapshot, write_tables, zipped
+from tests.support.builders import archive, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
+from viatica.plans.gold.estimates import approx_heavy_connections
 from viatica.plans.silver.sync import silver_snapshot_sync
 from viatica.runtime import local_rows
 from viatica.sources.files import map_files
@@ -62,3 +63,28 @@ def test_silver_is_synced_from_large_archives_in_small_batches(spark, large_arch
     changed = silver_snapshot_sync(spark, large_archives).where("rows_after > 0")
     expected = [("silver_viagem", 2, 1, 0, 1, 2, 3, None, None), ("silver_pagamento", 2, 1, 0, 1, 2, 3, 3, 4)]
     assert_same_rows(changed, expected)
+
+
+@pytest.fixture(scope="module")
+def legs_without_position(tmp_path_factory):
+    """200 sound trips, a repeated and an absent one, each with one numbered leg out and two unnumbered legs back."""
+    sound = list(map(str, range(200)))
+    legs = [
+        {"id_viagem": trip_id, "sequencia_trecho": position, "origem_cidade": origin, "destino_cidade": destination}
+        for trip_id in [*sound, "repeated", "absent"]
+        for position, origin, destination in [("1", "A", "B"), (None, "B", "A"), (None, "B", "A")]
+    ]
+    trips = list(map(trip, [*sound, "repeated", "repeated"]))
+    return write_tables(tmp_path_factory.mktemp("legs"), raw_viagem=trips, raw_trecho=legs)
+
+
+def assert_one_join(rows, capsys):
+    """In a join of their own, the few legs without a position would draw all trips into one task."""
+    rows.explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+
+
+def test_heavy_connections_match_all_legs_with_their_trips_in_one_join(spark, legs_without_position, at_scale, capsys):
+    connections = approx_heavy_connections(spark, legs_without_position)
+    assert_one_join(connections, capsys)
+    assert_same_rows(connections, [(None, "A", None, "B", 200, 600), (None, "B", None, "A", 400, 600)])
