@@ -10,6 +10,7 @@ import pytest
 from tests.support.builders import archive, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
 from viatica.plans.gold.estimates import approx_heavy_connections
+from viatica.plans.raw.ingest import ingest_raw
 from viatica.plans.silver.sync import silver_snapshot_sync
 from viatica.runtime import local_rows
 from viatica.sources.files import map_files
@@ -65,6 +66,11 @@ def test_silver_is_synced_from_large_archives_in_small_batches(spark, large_arch
     assert_same_rows(changed, expected)
 
 
+def test_large_archives_are_ingested_in_small_batches(spark, large_archives, small_batches):
+    loaded = ingest_raw(spark, large_archives).select("table_name", "row_count")
+    assert_same_rows(loaded, [("raw_viagem", 3), ("raw_pagamento", 3), ("raw_passagem", 0), ("raw_trecho", 0)])
+
+
 @pytest.fixture(scope="module")
 def legs_without_position(tmp_path_factory):
     """200 sound trips, a repeated and an absent one, each with one numbered leg out and two unnumbered legs back."""
