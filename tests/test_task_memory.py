@@ -10,6 +10,7 @@ import pytest
 from tests.support.builders import archive, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
 from viatica.plans.gold.estimates import approx_heavy_connections
+from viatica.plans.raw.archive_checks import delivery_verdicts
 from viatica.plans.raw.ingest import ingest_raw
 from viatica.plans.silver.sync import silver_snapshot_sync
 from viatica.runtime import local_rows
@@ -71,6 +72,11 @@ def test_large_archives_are_ingested_in_small_batches(spark, large_archives, sma
     assert_same_rows(loaded, [("raw_viagem", 3), ("raw_pagamento", 3), ("raw_passagem", 0), ("raw_trecho", 0)])
 
 
+def test_large_archives_are_judged_in_small_batches(spark, large_archives, small_batches):
+    verdicts = delivery_verdicts(spark, large_archives).select("delivery_id", "verdict", "is_current")
+    assert_same_rows(verdicts, [(1, "ok", False), (2, "ok", True), (3, "corrupt", False), (4, "not_zip", False)])
+
+
 @pytest.fixture(scope="module")
 def legs_without_position(tmp_path_factory):
     """200 sound trips, a repeated and an absent one, each with one numbered leg out and two unnumbered legs back."""
