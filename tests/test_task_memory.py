@@ -11,6 +11,7 @@ from tests.support.builders import archive, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
 from viatica.plans.gold.estimates import approx_heavy_connections
 from viatica.plans.raw.archive_checks import delivery_verdicts
+from viatica.plans.raw.changes import delivery_diff
 from viatica.plans.raw.ingest import ingest_raw
 from viatica.plans.silver.sync import silver_snapshot_sync
 from viatica.runtime import local_rows
@@ -77,6 +78,11 @@ def test_large_archives_are_judged_in_small_batches(spark, large_archives, small
     assert_same_rows(verdicts, [(1, "ok", False), (2, "ok", True), (3, "corrupt", False), (4, "not_zip", False)])
 
 
+def test_large_archives_are_compared_in_small_batches(spark, large_archives, small_batches):
+    trips = delivery_diff(spark, large_archives).where("table_name = 'raw_viagem'")
+    assert_same_rows(trips.select("delivery_id", "added", "removed", "kept"), [(1, 2, 0, 0), (2, 2, 1, 1)])
+
+
 @pytest.fixture(scope="module")
 def legs_without_position(tmp_path_factory):
     """200 sound trips, a repeated and an absent one, each with one numbered leg out and two unnumbered legs back."""
