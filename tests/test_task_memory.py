@@ -10,11 +10,12 @@ import pytest
 from tests.support.builders import archive, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
 from viatica.plans.gold.estimates import approx_heavy_connections
+from viatica.plans.networks import places
 from viatica.plans.raw.archive_checks import delivery_verdicts
 from viatica.plans.raw.changes import delivery_diff
 from viatica.plans.raw.ingest import ingest_raw
 from viatica.plans.silver.sync import silver_snapshot_sync
-from viatica.runtime import local_rows
+from viatica.runtime import local_rows, materialize
 from viatica.sources.files import map_files
 
 BATCH_BYTES = 8 * 2**20
@@ -106,3 +107,15 @@ def test_heavy_connections_match_all_legs_with_their_trips_in_one_join(spark, le
     connections = approx_heavy_connections(spark, legs_without_position)
     assert_one_join(connections, capsys)
     assert_same_rows(connections, [(None, "A", None, "B", 200, 600), (None, "B", None, "A", 400, 600)])
+
+
+def test_place_ranks_match_all_legs_with_their_trips_in_one_join(
+    spark, legs_without_position, at_scale, capsys, monkeypatch
+):
+    def store_checked(connections, label):
+        assert_one_join(connections, capsys)
+        return materialize(connections, label)
+
+    monkeypatch.setattr(places, "materialize", store_checked)
+    ranks = places.place_rank(spark, legs_without_position)
+    assert_same_rows(ranks, [(None, "A", 400, 200, 0.5), (None, "B", 200, 400, 0.5)])
