@@ -13,10 +13,12 @@ from viatica.plans.gold.estimates import approx_heavy_connections
 from viatica.plans.networks import places
 from viatica.plans.raw.archive_checks import delivery_verdicts
 from viatica.plans.raw.changes import delivery_diff
+from viatica.plans.raw.folders import load_counts
 from viatica.plans.raw.ingest import ingest_raw
 from viatica.plans.silver.sync import silver_snapshot_sync
 from viatica.runtime import local_rows, materialize
 from viatica.sources.files import map_files
+from viatica.travel import TRIPS
 
 BATCH_BYTES = 8 * 2**20
 
@@ -84,6 +86,17 @@ def test_large_archives_are_compared_in_small_batches(spark, large_archives, sma
     assert_same_rows(trips.select("delivery_id", "added", "removed", "kept"), [(1, 2, 0, 0), (2, 2, 1, 1)])
 
 
+def test_large_landed_files_are_loaded_in_small_batches(spark, tmp_path, small_batches):
+    files = snapshot("1", "2")
+    files[TRIPS.file_name] = files[TRIPS.file_name].replace(b"\r\n", b"\r\n" + (b" " * 1023 + b"\n") * 6000)
+    rows = [
+        {"file_id": number, "folder_id": 1, "file_name": name, "payload": payload}
+        for number, (name, payload) in enumerate(files.items())
+    ]
+    report = load_counts(spark, write_tables(tmp_path, landed_files=rows)).where("row_count > 0")
+    assert_same_rows(report, [(1, "raw_viagem", "ok", 2), (1, "raw_pagamento", "ok", 2)])
+
+
 @pytest.fixture(scope="module")
 def legs_without_position(tmp_path_factory):
     """200 sound trips, a repeated and an absent one, each with one numbered leg out and two unnumbered legs back."""
