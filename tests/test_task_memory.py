@@ -9,6 +9,7 @@ import pytest
 
 from tests.support.builders import archive, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
+from viatica.plans.dataset import TravelData
 from viatica.plans.gold.estimates import approx_heavy_connections
 from viatica.plans.networks import places
 from viatica.plans.raw.archive_checks import delivery_verdicts
@@ -16,7 +17,7 @@ from viatica.plans.raw.changes import delivery_diff
 from viatica.plans.raw.folders import load_counts
 from viatica.plans.raw.ingest import ingest_raw
 from viatica.plans.silver.sync import silver_snapshot_sync
-from viatica.runtime import local_rows, materialize
+from viatica.runtime import local_rows, materialize, source_bytes
 from viatica.sources.files import map_files
 from viatica.travel import TRIPS
 
@@ -132,3 +133,22 @@ def test_place_ranks_match_all_legs_with_their_trips_in_one_join(
     monkeypatch.setattr(places, "materialize", store_checked)
     ranks = places.place_rank(spark, legs_without_position)
     assert_same_rows(ranks, [(None, "A", 400, 200, 0.5), (None, "B", 200, 400, 0.5)])
+
+
+@pytest.fixture
+def trips_over_broadcast_limit(spark, legs_without_position, at_scale):
+    """Stored trips that just exceed the limit, while Spark's estimate for their ids alone is far below it."""
+    trips = TravelData(spark, legs_without_position).raw(TRIPS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", source_bytes(trips) - 1)
+    return legs_without_position
+
+
+def assert_no_broadcast(rows, capsys):
+    rows.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_heavy_connections_send_neither_all_trips_nor_all_legs_to_every_task(spark, trips_over_broadcast_limit, capsys):
+    connections = approx_heavy_connections(spark, trips_over_broadcast_limit)
+    assert_no_broadcast(connections, capsys)
+    assert_same_rows(connections, [(None, "A", None, "B", 200, 600), (None, "B", None, "A", 400, 600)])

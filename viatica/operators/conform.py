@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from viatica.operators.joins import HotKeys, salted_join
 from viatica.operators.rules import broken_row_rules, passes_row_rules, typed_columns, typed_value
-from viatica.runtime import materialize
+from viatica.runtime import broadcast_limit, materialize, source_bytes
 from viatica.spec import TableSpec
 
 ROW_RULES, KEY, FOREIGN_KEY = 1, 2, 3
@@ -69,6 +69,9 @@ def with_parent(
     only the key.
     """
     keys, hot = [*spec.foreign_key, *scope], HotKeys(stored, [*typed_columns(spec, spec.foreign_key), *scope])
+    if source_bytes(parents) > broadcast_limit(rows.sparkSession):
+        # A few columns of a compressed table look far smaller to Spark than they are, and would go whole to every task.
+        parents = parents.hint("merge")
     # Spark repeats a semi join for each part of a union, and a small part then meets all parents in a single task.
     return salted_join(rows, parents, keys, "inner", hot)
 
