@@ -152,3 +152,15 @@ def test_heavy_connections_send_neither_all_trips_nor_all_legs_to_every_task(spa
     connections = approx_heavy_connections(spark, trips_over_broadcast_limit)
     assert_no_broadcast(connections, capsys)
     assert_same_rows(connections, [(None, "A", None, "B", 200, 600), (None, "B", None, "A", 400, 600)])
+
+
+def test_place_ranks_send_neither_all_trips_nor_all_legs_to_every_task(
+    spark, trips_over_broadcast_limit, capsys, monkeypatch
+):
+    def store_checked(connections, label):
+        assert_no_broadcast(connections, capsys)
+        return materialize(connections, label)
+
+    monkeypatch.setattr(places, "materialize", store_checked)
+    ranks = places.place_rank(spark, trips_over_broadcast_limit)
+    assert_same_rows(ranks, [(None, "A", 400, 200, 0.5), (None, "B", 200, 400, 0.5)])
