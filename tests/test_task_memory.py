@@ -3,10 +3,14 @@
 import hashlib
 import io
 import random
+import tracemalloc
 import zipfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tests.support import by_hand
 from tests.support.builders import archive, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
 from viatica.plans.dataset import TravelData
@@ -18,6 +22,7 @@ from viatica.plans.raw.folders import load_counts
 from viatica.plans.raw.ingest import ingest_raw
 from viatica.plans.silver.sync import silver_snapshot_sync
 from viatica.runtime import local_rows, materialize, source_bytes
+from viatica.sources.blocks import cut_blocks
 from viatica.sources.files import map_files
 from viatica.travel import TRIPS
 
@@ -164,3 +169,52 @@ def test_place_ranks_send_neither_all_trips_nor_all_legs_to_every_task(
     monkeypatch.setattr(places, "materialize", store_checked)
     ranks = places.place_rank(spark, trips_over_broadcast_limit)
     assert_same_rows(ranks, [(None, "A", 400, 200, 0.5), (None, "B", 200, 400, 0.5)])
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.builds(str.__mul__, st.text('a€;"\r\n '), st.sampled_from([1, 1, 70]))), st.integers(1, 9))
+def test_shapes_have_the_fields_and_the_open_quote_of_their_records(parts, block_bytes):
+    text, widths, is_open = "".join(parts), [], False
+    for first_record, block, fault, _ in cut_blocks(io.BytesIO(text.encode("cp1252")), block_bytes, shapes_only=True):
+        assert (first_record, fault, bool(block)) == (len(widths), None, bool(text))
+        records, ends_open = by_hand.split_records(block)
+        widths, is_open = [*widths, *map(len, records)], is_open or ends_open
+    records, ends_open = by_hand.split_records(text)
+    assert (widths, is_open) == (list(map(len, records)), ends_open)
+
+
+@pytest.mark.parametrize("before, after", [(b'"', b""), (b'a\n"', b""), (b'a\n"', b'"\nb')])
+def test_the_shape_of_a_long_record_takes_the_memory_of_a_few_blocks(before, after):
+    block_bytes = 2**14
+    stream = io.BytesIO(before + b"x;\n" * 100 * block_bytes + after)
+    tracemalloc.start()
+    try:
+        list(cut_blocks(stream, block_bytes, shapes_only=True))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * block_bytes
+
+
+def with_stray_quotes(files):
+    """Three copies of a delivery, in each of which quoting makes one record larger than a batch may be.
+
+    It is the header, a record that never ends, and one with too many fields.
+    """
+    trips, lines = files[TRIPS.file_name], (b"x" * 1023 + b"\n") * (2 * BATCH_BYTES // 1024)
+    damaged = [b'"' + trips + lines, trips + b'"' + lines, trips + b'"' + lines + b'"' + b";" * len(TRIPS.fields)]
+    return [files | {TRIPS.file_name: content} for content in damaged]
+
+
+@pytest.fixture(scope="module")
+def stray_quotes(tmp_path_factory):
+    """Two snapshots of one sender, then three with stray quotes."""
+    later = map(zipped, [snapshot(*"234"), *with_stray_quotes(snapshot("5"))])
+    rows = [archive(n, payload, received_at="2025-05-01") for n, payload in enumerate(later, 2)]
+    return write_tables(tmp_path_factory.mktemp("quotes"), zip_deliveries=[archive(1, zipped(snapshot(*"12"))), *rows])
+
+
+def test_silver_is_synced_without_holding_what_a_stray_quote_encloses(spark, stray_quotes, small_batches):
+    changed = silver_snapshot_sync(spark, stray_quotes).where("rows_after > 0")
+    expected = [("silver_viagem", 2, 1, 0, 1, 2, 3, None, None), ("silver_pagamento", 2, 1, 0, 1, 2, 3, 3, 4)]
+    assert_same_rows(changed, expected)
