@@ -3,6 +3,7 @@
 import hashlib
 import io
 import random
+import re
 import tracemalloc
 import zipfile
 
@@ -13,6 +14,8 @@ from hypothesis import strategies as st
 from tests.support import by_hand
 from tests.support.builders import archive, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
+from tests.support.textbook import page_rank_by_hand
+from viatica.operators import graphs
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.estimates import approx_heavy_connections
 from viatica.plans.networks import places
@@ -218,3 +221,19 @@ def test_silver_is_synced_without_holding_what_a_stray_quote_encloses(spark, str
     changed = silver_snapshot_sync(spark, stray_quotes).where("rows_after > 0")
     expected = [("silver_viagem", 2, 1, 0, 1, 2, 3, None, None), ("silver_pagamento", 2, 1, 0, 1, 2, 3, 3, 4)]
     assert_same_rows(changed, expected)
+
+
+def test_page_rank_sends_the_scores_and_never_all_connections_to_every_task(spark, capsys, monkeypatch):
+    weights = {(source, target): 1 + source * target % 7 for source in range(30) for target in range(source + 1, 40)}
+    links = local_rows(spark, [(*ends, n) for ends, n in weights.items()], "source int, target int, weight bigint")
+    sent = []
+
+    def store_checked(rows, label):
+        if label == "scores":
+            rows.explain("formatted")
+            sent.extend(re.findall(r"\) BroadcastExchange\nInput .*", capsys.readouterr().out))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graphs, "materialize", store_checked)
+    assert_same_rows(graphs.page_rank(links, iterations=10), page_rank_by_hand(weights, iterations=10))
+    assert len(sent) == 10 and not any("share#" in columns for columns in sent)

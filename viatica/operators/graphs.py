@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viatica.operators.joins import HotKeys, salted_join
-from viatica.runtime import materialize
+from viatica.runtime import broadcast_limit, materialize, source_bytes
 
 # Bounds the memory that a task needs to merge the nodes of its edges.
 _EDGES_PER_CHUNK = 1_000_000
@@ -116,10 +116,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     flows = materialize(_flows(edges, nodes, damping, equal_share), "flows")
     hot = HotKeys(flows, ["source"])
+    # Flows repeat their ends and so look small in storage. Left to choose, Spark would send all of them to every task.
+    strategy = "broadcast" if source_bytes(nodes) <= broadcast_limit(edges.sparkSession) else "merge"
     scores = _also_to_pool(nodes.withColumn("score", F.lit(equal_share)), "score")
     scores = scores.groupBy("node").agg(F.sum("score").alias("score"))
     for done in range(1, iterations + 1):
-        received = salted_join(flows, scores.toDF("source", "held"), ["source"], hot=hot, nulls_match=True)
+        held = scores.toDF("source", "held").hint(strategy)
+        received = salted_join(flows, held, ["source"], hot=hot, nulls_match=True)
         scores = received.groupBy("node").agg(F.expr("sum(base + share * held) AS score"))
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
