@@ -237,3 +237,14 @@ def test_page_rank_sends_the_scores_and_never_all_connections_to_every_task(spar
     monkeypatch.setattr(graphs, "materialize", store_checked)
     assert_same_rows(graphs.page_rank(links, iterations=10), page_rank_by_hand(weights, iterations=10))
     assert len(sent) == 10 and not any("share#" in columns for columns in sent)
+
+
+def test_folders_are_loaded_without_holding_what_a_stray_quote_encloses(spark, tmp_path, small_batches):
+    rows = [
+        {"file_id": 10 * folder + number, "folder_id": folder, "file_name": name, "payload": payload}
+        for folder, files in enumerate([snapshot("1", "2"), *with_stray_quotes(snapshot("3"))])
+        for number, (name, payload) in enumerate(files.items())
+    ]
+    report = load_counts(spark, write_tables(tmp_path, landed_files=rows)).where("table_name = 'raw_viagem'")
+    expected = [(0, "ok", 2), (1, "bad_header", 0), (2, "malformed", 0), (3, "malformed", 0)]
+    assert_same_rows(report.drop("table_name"), expected)

@@ -128,11 +128,17 @@ def _read_text(stream: BinaryIO, size: int) -> str:
         raise _UndefinedByte(stream.tell() - len(chunk) + error.start) from error
 
 
-def file_blocks(files: DataFrame, keep: list[str], wanted: Collection[str]) -> DataFrame:
-    """The blocks of the files whose ``file_name`` is wanted. Any other file gives one row without text."""
+def file_blocks(files: DataFrame, keep: list[str], wanted: Collection[str], shapes_only: bool = False) -> DataFrame:
+    """The blocks of the files whose ``file_name`` is wanted. Any other file gives one row without text.
+
+    ``shapes_only`` is as in ``cut_blocks``.
+    """
 
     def read(stream: BinaryIO, file: dict) -> Iterator[tuple]:
-        yield from cut_blocks(stream) if file["file_name"] in wanted else [(None, None, None, None)]
+        if file["file_name"] in wanted:
+            yield from cut_blocks(stream, shapes_only=shapes_only)
+        else:
+            yield None, None, None, None
 
     return map_files(files, [*keep, "file_name"], read, BLOCK_SCHEMA)
 
