@@ -248,3 +248,9 @@ def test_folders_are_loaded_without_holding_what_a_stray_quote_encloses(spark, t
     report = load_counts(spark, write_tables(tmp_path, landed_files=rows)).where("table_name = 'raw_viagem'")
     expected = [(0, "ok", 2), (1, "bad_header", 0), (2, "malformed", 0), (3, "malformed", 0)]
     assert_same_rows(report.drop("table_name"), expected)
+
+
+def test_archives_are_judged_without_holding_what_a_stray_quote_encloses(spark, stray_quotes, small_batches):
+    refused = delivery_verdicts(spark, stray_quotes).where("verdict != 'ok'")
+    expected = [(n, verdict, TRIPS.file_name) for n, verdict in enumerate(["bad_header", "malformed", "malformed"], 3)]
+    assert_same_rows(refused.select("delivery_id", "verdict", "file_name"), expected)
