@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import by_hand
-from tests.support.builders import archive, snapshot, trip, write_tables, zipped
+from tests.support.builders import archive, delivery_files, snapshot, trip, write_tables, zipped
 from tests.support.comparing import assert_same_rows
 from tests.support.textbook import page_rank_by_hand
 from viatica.operators import graphs
@@ -254,3 +254,16 @@ def test_archives_are_judged_without_holding_what_a_stray_quote_encloses(spark,
     refused = delivery_verdicts(spark, stray_quotes).where("verdict != 'ok'")
     expected = [(n, verdict, TRIPS.file_name) for n, verdict in enumerate(["bad_header", "malformed", "malformed"], 3)]
     assert_same_rows(refused.select("delivery_id", "verdict", "file_name"), expected)
+
+
+def test_archives_are_ingested_without_holding_what_a_stray_quote_encloses(spark, stray_quotes, small_batches):
+    loaded = ingest_raw(spark, stray_quotes).select("table_name", "row_count")
+    assert_same_rows(loaded, [("raw_viagem", 3), ("raw_pagamento", 3), ("raw_passagem", 0), ("raw_trecho", 0)])
+
+
+def test_a_sound_record_of_several_blocks_is_ingested_whole(spark, tmp_path, target):
+    purpose = 'a "long";\r\npurpose ' * 2**18
+    payload = zipped(delivery_files(trips=[trip("1", motivo=purpose), trip("2", motivo="short")]))
+    ingest_raw(spark, write_tables(tmp_path, zip_deliveries=[archive(1, payload)]), target)
+    loaded = TravelData(spark, target).raw(TRIPS).select("id_viagem", "motivo")
+    assert_same_rows(loaded, [("1", purpose), ("2", "short")])
