@@ -267,3 +267,8 @@ def test_a_sound_record_of_several_blocks_is_ingested_whole(spark, tmp_path, tar
     ingest_raw(spark, write_tables(tmp_path, zip_deliveries=[archive(1, payload)]), target)
     loaded = TravelData(spark, target).raw(TRIPS).select("id_viagem", "motivo")
     assert_same_rows(loaded, [("1", purpose), ("2", "short")])
+
+
+def test_archives_are_compared_without_holding_what_a_stray_quote_encloses(spark, stray_quotes, small_batches):
+    trips = delivery_diff(spark, stray_quotes).where("table_name = 'raw_viagem'")
+    assert_same_rows(trips.select("delivery_id", "added", "removed", "kept"), [(1, 2, 0, 0), (2, 2, 1, 1)])
