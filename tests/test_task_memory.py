@@ -1,11 +1,13 @@
 """What one task holds at a time does not grow with its input. All files and damage are made up for the tests."""
 
 import hashlib
+import importlib
 import io
 import random
 import re
 import tracemalloc
 import zipfile
+import zlib
 
 import pytest
 from hypothesis import given, settings
@@ -27,9 +29,11 @@ from viatica.plans.silver.sync import silver_snapshot_sync
 from viatica.runtime import local_rows, materialize, source_bytes
 from viatica.sources.blocks import cut_blocks
 from viatica.sources.files import map_files
+from viatica.sources.members import open_member
 from viatica.travel import TRIPS
 
 BATCH_BYTES = 8 * 2**20
+WORKER_BYTES = 32 * 2**20
 
 
 @pytest.fixture
@@ -272,3 +276,57 @@ def test_a_sound_record_of_several_blocks_is_ingested_whole(spark, tmp_path, tar
 def test_archives_are_compared_without_holding_what_a_stray_quote_encloses(spark, stray_quotes, small_batches):
     trips = delivery_diff(spark, stray_quotes).where("table_name = 'raw_viagem'")
     assert_same_rows(trips.select("delivery_id", "added", "removed", "kept"), [(1, 2, 0, 0), (2, 2, 1, 1)])
+
+
+@pytest.fixture
+def small_workers(spark, monkeypatch):
+    """Fails any task whose Python code holds over ``WORKER_BYTES`` at once."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def map_traced(rows, function, schema):
+        def traced(batches):
+            # Arrow imports pandas on first use, which is not the task's own memory.
+            importlib.import_module("pandas")
+            tracemalloc.start()
+            try:
+                yield from function(batches)
+                _, peak = tracemalloc.get_traced_memory()
+            finally:
+                tracemalloc.stop()
+            if peak > WORKER_BYTES:
+                raise ValueError(f"a task held {peak} bytes")
+
+        return map_in_arrow(rows, traced, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_traced)
+
+
+@pytest.fixture(scope="module", params=[zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA], ids=["bzip2", "lzma"])
+def compression(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def tightly_packed(tmp_path_factory, compression):
+    """Two snapshots of one sender and one with a wrong checksum. Each is tiny, but unpacks to all a task may hold."""
+    padding = bytes(WORKER_BYTES)
+    first, second = (zipped(snapshot(*ids) | {"padding.bin": padding}, compression) for ids in ("12", "234"))
+    later = [second, second.replace(zlib.crc32(padding).to_bytes(4, "little"), bytes(4))]
+    rows = [archive(1, first), *(archive(n, payload, received_at="2025-05-01") for n, payload in enumerate(later, 2))]
+    return write_tables(tmp_path_factory.mktemp("packed"), zip_deliveries=rows)
+
+
+@pytest.mark.parametrize("size", [0, 1, 2**20, 2**20 + 2**18])
+def test_a_member_is_read_whole_and_again_from_any_position(compression, size):
+    content = random.Random(size).randbytes(size)
+    packed = zipfile.ZipFile(io.BytesIO(zipped({"file": content}, compression)))
+    with open_member(packed, packed.getinfo("file")) as stream:
+        for start in (0, size // 3, size):
+            stream.seek(start)
+            assert (stream.read(size + 1), stream.tell(), stream.read(1)) == (content[start:], size, b"")
+
+
+def test_tightly_packed_archives_are_ingested_without_holding_a_member(spark, tightly_packed, small_workers):
+    loaded = ingest_raw(spark, tightly_packed).select("table_name", "row_count")
+    assert_same_rows(loaded, [("raw_viagem", 3), ("raw_pagamento", 3), ("raw_passagem", 0), ("raw_trecho", 0)])
