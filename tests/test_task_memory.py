@@ -330,3 +330,8 @@ def test_a_member_is_read_whole_and_again_from_any_position(compression, size):
 def test_tightly_packed_archives_are_ingested_without_holding_a_member(spark, tightly_packed, small_workers):
     loaded = ingest_raw(spark, tightly_packed).select("table_name", "row_count")
     assert_same_rows(loaded, [("raw_viagem", 3), ("raw_pagamento", 3), ("raw_passagem", 0), ("raw_trecho", 0)])
+
+
+def test_tightly_packed_archives_are_judged_without_holding_a_member(spark, tightly_packed, small_workers):
+    verdicts = delivery_verdicts(spark, tightly_packed).select("delivery_id", "verdict", "is_current")
+    assert_same_rows(verdicts, [(1, "ok", False), (2, "ok", True), (3, "corrupt", False)])
