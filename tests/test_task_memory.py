@@ -335,3 +335,8 @@ def test_tightly_packed_archives_are_ingested_without_holding_a_member(spark, ti
 def test_tightly_packed_archives_are_judged_without_holding_a_member(spark, tightly_packed, small_workers):
     verdicts = delivery_verdicts(spark, tightly_packed).select("delivery_id", "verdict", "is_current")
     assert_same_rows(verdicts, [(1, "ok", False), (2, "ok", True), (3, "corrupt", False)])
+
+
+def test_tightly_packed_archives_are_compared_without_holding_a_member(spark, tightly_packed, small_workers):
+    trips = delivery_diff(spark, tightly_packed).where("table_name = 'raw_viagem'")
+    assert_same_rows(trips.select("delivery_id", "added", "removed", "kept"), [(1, 2, 0, 0), (2, 2, 1, 1)])
