@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -5,9 +6,11 @@ import pytest
 from tests.llm import by_hand
 from tests.llm.corpora import CLASHING, assert_matches_statement, documents, odd_rows, prose
 from tests.support.comparing import assert_same_rows
+from tests.support.plans import counted
 from viatica.llm import decontamination
 from viatica.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination
 from viatica.llm.queries import contamination_report
+from viatica.runtime import materialize
 
 ITEMS = "item_id bigint, text string"
 
@@ -30,6 +33,36 @@ def test_a_hash_hit_counts_only_if_the_words_agree(spark, monkeypatch):
     assert_same_rows(found, [(1, 3, [], []), (2, 3, [2, 3], [7])])
 
 
+def test_clean_text_is_not_looked_up_at_every_word(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(decontamination, "materialize", lambda *step: steps.append(step[0]) or materialize(*step))
+    text, item = (" ".join(f"{stem}{n}" for n in range(size)) for stem, size in [("Text", 6000), ("item", 20)])
+    found = find_contamination(documents(spark, [(1, text)]), documents(spark, [(7, item)], ITEMS))
+    assert_same_rows(found, [(1, 6000, [], [])])
+    assert 0 < sum(sum(counted(rows, "BroadcastHashJoin", "numOutputRows")) for rows in steps) < 6000 / 5
+
+
+@pytest.mark.parametrize("window_words", [1, 2, 7, 10])
+def test_a_window_is_found_wherever_it_starts_and_part_of_one_is_not(spark, window_words):
+    items = {length: [f"w{length}n{n}" for n in range(length)] for length in range(1, window_words + 1)}
+    rows, expected = [(None, None), (0, "")], [(None, 0, [], []), (0, 0, [], [])]
+    for (length, item), before, after in itertools.product(items.items(), range(14), [0, 1, 6]):
+        for words, hit in [(item, True), (item[1:], False), (item[:-1], False)]:
+            rows.append((before, " ".join(["x"] * before + words + ["x"] * after)))
+            hit_words = list(range(before + 1, before + length + 1))
+            expected.append((before, before + len(words) + after, hit_words if hit else [], [length] if hit else []))
+    benchmark = documents(spark, [(length, " ".join(item)) for length, item in items.items()], ITEMS)
+    assert_same_rows(find_contamination(documents(spark, rows), benchmark, window_words), expected)
+
+
+def test_only_ascii_characters_separate_words_or_lose_their_case(spark):
+    characters = [*map(chr, range(0x140)), *"Σσςẞ\u212a\u2028\U00010400\U00010428"]
+    rows = list(enumerate(f"{character}Z{character}a" for character in characters))
+    items = [(number, text.lower()) for number, text in rows]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert_same_rows(found, [(doc_id, *by_hand.contamination(text, items)) for doc_id, text in rows])
+
+
 def test_documents_or_spans_are_removed(spark):
     rows = [(1, "  Say: Red Fox! Then stop."), (2, "red hen"), (3, None), (4, "red fox"), (2, "red hen")]
     docs, benchmark = documents(spark, rows), documents(spark, [(1, "red fox")], ITEMS)

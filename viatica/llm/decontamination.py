Scan clean text more cheaply in decontamination

Symptom: contamination_report took 410 CPU seconds a GB, although little of the text comes from the benchmark.
Evidence: On 0.51 GB the document scan alone took 200 s of JVM CPU. It lower-cased with a map lookup per character, tested each character against a chain of regex ranges, and hashed ten words at every word.
Fix: The scan lower-cases only runs of capitals, lists separators singly, and looks up five words at every sixth word, which no ten-word window can avoid. Only the passages it finds go on to the broadcast table of windows, where every hit is verified as before.
Effect: at 0.6 GB of input CPU 401 -> 242 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.63 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3108 -> 854 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 6.21 GB, longest task 69 -> 20 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 232 -> 223 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -2,8 +2,8 @@
 
 Texts are normalised by lower-casing A-Z. A word is a run of anything but ASCII punctuation, white space and control
 characters. A window is ``window_words`` consecutive words of a benchmark item, or all words of a shorter item. The
-windows are broadcast as a hash table. Every stretch of a document is looked up in it by hash, and a hit counts only
-if the words agree too. Texts are not shuffled for this; only hits are.
+windows are broadcast as a hash table. Every stretch of a document that could be a window is looked up in it by hash,
+and a hit counts only if the words agree too. Texts are not shuffled for this; only hits are.
 
 Null and empty texts have no words, in documents and items alike, and an empty benchmark hits nothing. Repeated
 documents are each judged, and repeated items count once. An item without an id hits words but is not listed.
@@ -23,10 +23,11 @@ from viatica.operators.relational import union_all
 from viatica.runtime import materialize
 
 WINDOW_WORDS = 10
-# A benchmark whose windows take more than this is broadcast in parts, with one scan of the documents for each.
+# A hash table that takes more than this is broadcast in parts, with one scan of the rows to look up for each.
 MAX_BROADCAST_BYTES = 2**28
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, since Java looks single characters up in a table, but tests ranges in a slow chain of calls.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _BYTES_PER_ENTRY = 64
 
 
@@ -74,9 +75,17 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return with_text(keyed.join(hits, "key", "left").withColumn("parts", parts), F.coalesce(remainder, "row.text"))
 
 
+def _lower_ascii(text: Column) -> Column:
+    """Lower-cases A-Z alone. ``translate`` would do so too, but at the price of a map lookup for every character."""
+    runs = F.regexp_extract_all(text, F.lit(f"[{string.ascii_uppercase}]+|[^{string.ascii_uppercase}]+"), 0)
+    # "[" is the character after "Z", so only runs of capitals sort between the two bounds.
+    lowered = F.transform(runs, lambda run: F.when((run >= "A") & (run < "["), F.lower(run)).otherwise(run))
+    return F.concat_ws("", lowered)
+
+
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]++"), 0).alias("words")
+    lowered = _lower_ascii(F.coalesce(text, F.lit("")))
+    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0).alias("words")
 
 
 def _positions() -> Column:
@@ -110,27 +119,66 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return materialize(windows.where(F.col("window") != "").distinct(), "windows")
 
 
+def _broadcast_parts(table: DataFrame, size: int, max_broadcast_bytes: int) -> list[DataFrame]:
+    """A table of ``size`` bytes, dealt by its ``hash`` into as many broadcasts as it needs."""
+    parts = max(1, math.ceil(size / max_broadcast_bytes))
+    return [F.broadcast(table.where(F.pmod("hash", F.lit(parts)) == part)) for part in range(parts)]
+
+
+def _passages(keyed: DataFrame, windows: DataFrame, lengths: list[int], max_broadcast_bytes: int) -> DataFrame:
+    """The ``words`` of each passage in which a window of ``length`` may occur, and the number of ``words_before`` it.
+
+    An anchor is a run of words half as long as the longest window, or all of a window that is shorter still. A window
+    holds ``step`` anchors in a row, so looking one up at every ``step``-th word of a document misses no occurrence.
+    Each document also has a row for its first word, with null ``words`` if no window can start there.
+    """
+    anchor_words = F.least("length", F.lit(math.ceil(max(lengths) / 2)))
+    step = F.col("length") - anchor_words + 1
+    anchor_hash = F.xxhash64(F.slice("words", F.col("anchor"), anchor_words))
+    anchors = (
+        windows.select("length", F.split("window", " ").alias("words"))
+        .withColumn("anchor", F.explode(F.sequence(F.lit(1), step)))
+        .select(anchor_hash.alias("hash"))
+    )
+    anchors = materialize(anchors.distinct(), "anchors")
+
+    last_anchor = F.greatest(F.size("words") - anchor_words + 1, F.lit(1))
+    places = (
+        keyed.select("key", "row.doc_id", _words("row.text"))
+        .withColumn("length", F.explode_outer(F.lit(lengths)))
+        .withColumn("anchor", F.explode_outer(F.sequence(F.lit(1), last_anchor, step)))
+    )
+    start = F.greatest(F.col("anchor") - step + 1, F.lit(1))
+    passage = F.when(F.isnotnull("hash"), F.slice("words", start, F.col("anchor") + F.col("length") - start))
+
+    def scan_for(table: DataFrame) -> DataFrame:
+        found = places.join(table, anchor_hash == F.col("hash"), "left")
+        found = found.where(F.isnotnull("hash") | (F.col("anchor") == 1))
+        counts = [F.size("words").alias("n_words"), (start - 1).alias("words_before")]
+        return materialize(found.select("key", "doc_id", "length", *counts, passage.alias("words")), "passages")
+
+    return union_all(map(scan_for, _broadcast_parts(anchors, anchors.count() * _BYTES_PER_ENTRY, max_broadcast_bytes)))
+
+
 def _scan(keyed: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """Every occurrence of a ``window``. Each document also has a row for its first position, be that a hit or not."""
     sizes = dict(windows.groupBy("length").agg(F.sum(F.octet_length("window") + _BYTES_PER_ENTRY)).collect())
-    parts = max(1, math.ceil(sum(sizes.values()) / max_broadcast_bytes))
-    stretches = (
-        keyed.select("key", "row.doc_id", _words("row.text"))
-        .withColumn("length", F.explode_outer(F.lit(sorted(sizes) or [1])))
-        .withColumn("position", _positions())
-    )
+    passages = _passages(keyed, windows, sorted(sizes) or [1], max_broadcast_bytes)
+    stretches = passages.withColumn("position", _positions())
     same_hash = F.xxhash64(_stretch()) == F.col("hash")
     # An equality would become a second join key, and have the text of every stretch built instead of only a hit's.
     same_words = F.array_join(_stretch(), " ").between(F.col("window"), F.col("window"))
 
-    def scan_for(part: int) -> DataFrame:
-        table = windows.where(F.pmod("hash", F.lit(parts)) == part).select("hash", "window").distinct()
-        found = stretches.join(F.broadcast(table), same_hash & same_words, "left")
-        found = found.where(F.isnotnull("window") | (F.col("position") == 1))
-        columns = ["key", "doc_id", F.size("words").alias("n_words"), "position", "length", "window"]
-        return materialize(found.select(*columns), "hits")
+    def scan_for(table: DataFrame) -> DataFrame:
+        found = (
+            stretches.join(table, same_hash & same_words, "left")
+            .withColumn("position", F.col("words_before") + F.col("position"))
+            .where(F.isnotnull("window") | (F.col("position") == 1))
+        )
+        return materialize(found.select("key", "doc_id", "n_words", "position", "length", "window"), "hits")
 
-    return union_all(map(scan_for, range(parts)))
+    tables = _broadcast_parts(windows.select("hash", "window").distinct(), sum(sizes.values()), max_broadcast_bytes)
+    return union_all(map(scan_for, tables))
 
 
 def _hits(keyed: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
