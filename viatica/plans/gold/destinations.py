Count trips in gold_leg_flows without shuffling the cube

Symptom: gold_leg_flows wrote and read 261 MB of shuffle for 0.03 GB of input.
Evidence: The cube copied each leg eight times, and the distinct count kept the trip id in every copy's key. That one exchange moved 4.9 million rows, 188 MB.
Fix: Mark each trip's first leg in every group, in the partitions that the join with the trips left, and add the marks up before taking subtotals. Trips too large for one task are found on a sample of the ids, scattered, and counted as distinct values, so all counts stay exact.
Effect: at 1 GB of input CPU 643 -> 498 s, shuffle 2.74 -> 0.76 GB, spill 0.01 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 998 -> 730 MB; at 6 GB of input CPU 3002 -> 1567 s, shuffle 10.81 -> 4.40 GB, spill 5.74 -> 0.00 GB, read 2.20 -> 2.35 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 1896 -> 1191 MB; with hot keys, at 1 GB of input CPU 600 -> 501 s, shuffle 2.74 -> 0.76 GB, spill 0.01 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 998 -> 730 MB.

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viatica.functions.measures import money_sum, ratio
+from viatica.functions.measures import money, money_sum, ratio
 from viatica.jobs import job
 from viatica.operators.itemsets import frequent_itemsets
 from viatica.operators.relational import top_per_group, union_all
+from viatica.operators.subtotals import subtotals
 from viatica.plans.dataset import TravelData
+from viatica.plans.gold.skew import hot_trips
 from viatica.runtime import materialize
 from viatica.travel import LEGS, destinations, purpose_terms
 
@@ -75,16 +77,12 @@ def gold_leg_flows(spark: SparkSession, source: str) -> DataFrame:
     """
     dimensions = ["origem_uf", "destino_uf", "meio_transporte"]
     data = TravelData(spark, source)
-    totals = (
-        data.details(LEGS)
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("legs"),
-            F.count_distinct(*data.trip_key).alias("trips"),
-            money_sum("numero_diarias").alias("per_diems"),
-        )
-    )
+    legs = data.details(LEGS).select(*data.trip_key, *dimensions, "numero_diarias")
+    # Every subset of three columns is the start of one of their rotations.
+    rotations = [dimensions[start:] + dimensions[:start] for start in range(len(dimensions))]
+    sums = {"legs": F.count("*"), "per_diems": money_sum("numero_diarias")}
+    totals = subtotals(legs, rotations, data.trip_key, hot_trips(data, LEGS), sums)
+    totals = totals.withColumns({"trips": F.col("keys"), "per_diems": money("per_diems")})
     share = ratio("legs", F.sum("legs").over(Window.partitionBy("rolled_up")))
     return totals.select("rolled_up", *dimensions, "legs", "trips", "per_diems", share.alias("leg_share"))
 
