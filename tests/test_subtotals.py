@@ -1,22 +1,24 @@
 """Subtotals count each key once per group, without shuffling it once per group. All rows are made up for the tests."""
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import trip, write_tables
+from tests.support.builders import payment, trip, write_tables
 from tests.support.comparing import assert_same_rows, run_sql
 from tests.support.plans import counted
 from viatica.operators.joins import HotKeys
 from viatica.operators.subtotals import subtotals
 from viatica.plans.dataset import TravelData
 from viatica.plans.gold.destinations import gold_leg_flows
+from viatica.plans.gold.payments import gold_payment_rollup
 from viatica.plans.gold.skew import hot_trips
 from viatica.plans.silver.build import silver_build
 from viatica.runtime import local_rows
 from viatica.statements import equivalent_sql
-from viatica.travel import LEGS
+from viatica.travel import LEGS, PAYMENTS
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -60,3 +62,23 @@ def test_a_collective_trip_is_found_and_counted_once_in_raw_and_in_stored_silver
     for location in (source, target):
         assert len(hot_trips(TravelData(spark, location), LEGS).pieces) == 1
         assert_same_rows(gold_leg_flows(spark, location), run_sql(source, equivalent_sql(gold_leg_flows)))
+
+
+@pytest.mark.parametrize(("collective_payments", "shuffles"), [(0, 0), (500, 1)])
+def test_payments_are_shuffled_once_more_at_most(spark, tmp_path, collective_payments, shuffles):
+    payments = list(map(payment, TRIP_IDS + ["0"] * collective_payments))
+    source = write_tables(tmp_path, raw_viagem=list(map(trip, TRIP_IDS)), raw_pagamento=payments)
+    for_silver = shuffled_rows(TravelData(spark, source).details(PAYMENTS))
+    assert shuffled_rows(gold_payment_rollup(spark, source)) - for_silver < (shuffles + 0.1) * len(payments)
+
+
+def test_null_names_null_amounts_and_repeated_payments_are_rolled_up(spark, tmp_path):
+    payments = [payment("1", None), payment("2", None), payment("orphan"), payment(None)]
+    payments += [payment("1", amount, nome_orgao_pagador="Body") for amount in ["1,25", "1,25", "5,00", None]]
+    source = write_tables(tmp_path, raw_viagem=[trip("1"), trip("2")], raw_pagamento=payments)
+    total = Decimal("7.50")
+    expected = [(0, None, None, None, 6, 2, total, 2.5), (1, "DIÁRIAS", None, None, 6, 2, total, 2.5)]
+    for depth in (2, 3):
+        expected.append((depth, "DIÁRIAS", None, None, 2, 2, Decimal("0.00"), None))
+        expected.append((depth, "DIÁRIAS", "Body", None, 4, 1, total, 2.5))
+    assert_same_rows(gold_payment_rollup(spark, source), expected)

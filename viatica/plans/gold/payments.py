Stop shuffling every trip once per level in gold_payment_rollup

Symptom: gold_payment_rollup wrote and read 166 MB of shuffle for 0.04 GB of input.
Evidence: The rollup copied each payment four times, and the distinct count kept the trip id in every copy's key. That one exchange moved 2.6 million rows, 112 MB.
Fix: Mark each trip's first payment in every group and add the marks up before rolling up, with the subtotals operator. After the join with the trips, payments are shuffled once if a collective trip had to be split, and otherwise not at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 401 -> 337 s, shuffle 1.73 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.36 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 856 -> 285 MB; at 6 GB of input CPU 1395 -> 1105 s, shuffle 10.47 -> 5.84 GB, spill 0.76 -> 0.00 GB, read 1.98 -> 2.15 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1292 -> 453 MB; with hot keys, at 1 GB of input CPU 339 -> 358 s, shuffle 1.65 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.36 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 822 -> 285 MB.

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viatica.functions.measures import money_sum, ratio
+from viatica.functions.measures import money, money_sum, ratio
 from viatica.jobs import job
+from viatica.operators.subtotals import subtotals
 from viatica.plans.dataset import TravelData
+from viatica.plans.gold.skew import hot_trips
 from viatica.travel import FARE, PAYMENTS, PER_DIEM, REFUND, net_payment, paid_as
 
 
@@ -19,18 +21,16 @@ def gold_payment_rollup(spark: SparkSession, source: str) -> DataFrame:
     """
     levels = ["tipo_pagamento", "nome_orgao_pagador", "nome_ug_pagadora"]
     data = TravelData(spark, source)
-    totals = (
-        data.details(PAYMENTS)
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("payments"),
-            F.count_distinct(*data.trip_key).alias("trips"),
-            money_sum("valor").alias("total_value"),
-            ratio(F.sum("valor"), F.count("valor")).alias("mean_value"),
-        )
+    payments = data.details(PAYMENTS).select(*data.trip_key, *levels, "valor")
+    sums = {"payments": F.count("*"), "amounts": F.count("valor"), "total_value": money_sum("valor")}
+    return subtotals(payments, [levels], data.trip_key, hot_trips(data, PAYMENTS), sums).select(
+        (len(levels) - F.bit_count("rolled_up")).alias("depth"),
+        *levels,
+        "payments",
+        F.col("keys").alias("trips"),
+        money("total_value").alias("total_value"),
+        ratio("total_value", "amounts").alias("mean_value"),
     )
-    return totals.select("depth", *levels, "payments", "trips", "total_value", "mean_value")
 
 
 @job
